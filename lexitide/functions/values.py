@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +19,12 @@ def contains_any(text: Column, markers: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(marker) for marker in markers), F.lit(False))
 
 
+def is_one_of(column: str, texts: Collection[str]) -> Column:
+    """``isin`` for hundreds of texts, handed to Spark in one call. As hexadecimal they need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
+    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)
+
+
 def exact_product(*factors: Column) -> Column:
     """The product of counts as a 38-digit decimal; two corpus-sized counts overflow 64 bits."""
     return reduce(operator.mul, (factor.cast("decimal(38,0)") for factor in factors))

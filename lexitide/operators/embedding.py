@@ -28,12 +28,10 @@ def leading_subspace(matrix: DataFrame, dimensions: int, iterations: int) -> Dat
     vectors = matrix.select(F.col("src").alias("node")).distinct().withColumn("vector", noise)
     product = F.expr(f"array({', '.join(f'sum(weight * vector[{i}])' for i in range(dimensions))})")
     with sending_along(matrix) as send:
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
             vectors = materialize(send(vectors).groupBy("node").agg(product.alias("vector")))
-            vectors = _transform(vectors, _whitening(_gram_matrix(vectors, dimensions)))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    unit = F.transform("vector", lambda value: F.coalesce(F.try_divide(value, F.col("length")), F.lit(0.0)))
-    return vectors.withColumn("length", length).select("node", unit.cast("array<float>").alias("vector"))
+            vectors = _transform(vectors, _whitening(_gram_matrix(vectors, dimensions)), to_unit_length=not remaining)
+    return vectors.withColumn("vector", F.col("vector").cast("array<float>"))
 
 
 def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
@@ -58,12 +56,14 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     return directions[:, kept] / np.sqrt(values[kept]) @ directions[:, kept].T
 
 
-def _transform(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+def _transform(vectors: DataFrame, matrix: np.ndarray, to_unit_length: bool) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = (_as_matrix(batch, len(matrix)) @ matrix).ravel()
+            block = _as_matrix(batch, len(matrix)) @ matrix
+            if to_unit_length:
+                block /= np.maximum(np.linalg.norm(block, axis=1, keepdims=True), np.finfo(float).tiny)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(matrix)
-            yield pa.record_batch({"node": batch.column("node"), "vector": pa.ListArray.from_arrays(offsets, values)})
+            yield batch.set_column(1, "vector", pa.ListArray.from_arrays(offsets, block.ravel()))
 
     return vectors.mapInArrow(multiply, vectors.schema)
 

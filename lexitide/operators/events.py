@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     day = parse_day(F.get("fields", DATE_FIELD))
     has_fields = F.col("line").rlike(r"\t[^\t]")
     if strict:
-        day = F.coalesce(day, F.when(has_fields, reject(BAD_DATE)))
+        day = F.coalesce(day, F.when(has_fields, reject(F.lit(BAD_DATE))))
     # Filters can't move below a generator, so this one-row generator keeps the optimizer from
     # splitting the line again for every condition that a caller adds.
     split = lines.withColumn("fields", F.split("line", "\t")).select(
@@ -67,9 +67,9 @@ def to_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parse_lines(lines, strict).where(F.col("event_date").isNotNull()).drop("problem")
 
 
-def reject(reason: str) -> Column:
+def reject(reason: Column) -> Column:
     """An expression that fails the job, naming the file and quoting the line."""
-    return F.raise_error(F.format_string(f"{reason} in %s: %s", "file_name", "line"))
+    return F.raise_error(F.format_string("%s in %s: %s", reason, "file_name", "line"))
 
 
 def located_events(events: DataFrame, classes: Sequence[str] = VIOLENT_CLASSES) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.graph.edges import Send, sending_along
+from lexitide.operators.graph.edges import Send, relabel, sending_along
 from lexitide.operators.joins import Lookup, both_ways, with_group_totals
 from lexitide.sources.scratch import materialize, materialize_with
 
@@ -33,9 +33,7 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
                 state = materialize(_move(state, send, overall["weight"], level * sweeps + sweep))
 
         merges = Lookup.of(state.select("node", "community"))
-        for end in ("src", "dst"):
-            edges = merges.named(end, f"new_{end}").join_to(edges, [end])
-        edges = materialize(_summed(edges.selectExpr("new_src AS src", "new_dst AS dst", "weight")))
+        edges = materialize(_summed(relabel(edges, merges)))
         degrees = _degrees(edges)
         gain = _modularity(degrees.table, overall["weight"]) - modularity
         if gain > 0:

@@ -8,34 +8,38 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitide.operators.graph.edges import sending_along
+from lexitide.operators.graph.edges import relabel, sending_along
 from lexitide.operators.joins import Lookup, both_ways, with_group_totals
 from lexitide.sources.scratch import materialize, materialize_with
 
 _STEPS_PER_PASS = 3
+_MERGE_RADIUS = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component, size)``; a component is named after its least node.
 
-    Every node merges into whichever of itself and its neighbours comes first in a freshly hashed
-    order. That shrinks any graph by a constant factor on average, so even a long chain takes a
-    logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
+    Every node merges into whichever node within a few links comes first in a freshly hashed order.
+    That shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic
+    number of passes (Bögeholz, Brand and Todor, 2020).
     """
-    links = materialize(links)
-    labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("label", F.col("node"))
+    edges, levels = _symmetric(links), []
     for seed in count():
-        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("src", "dst")))
-        merges = Lookup.of(both_ways(links, "src", "dst").groupBy("src").agg(F.min(first).node.alias("into")))
-        labels = merges.named("label", "into").join_to(labels, ["label"], "left")
-        labels = materialize(labels.select("node", F.coalesce("into", "label").alias("label")))
-        for end in ("src", "dst"):
-            links = merges.named(end, f"new_{end}").join_to(links, [end])
-        links = links.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
-        links, remaining = materialize_with(links.where("src != dst").distinct(), links=F.count("*"))
-        if not remaining["links"]:
+        state = edges.selectExpr("src AS node", f"xxhash64({seed}, src) AS draw", "src AS label").distinct()
+        with sending_along(edges.union(state.select("node", "node"))) as send:
+            for _ in range(_MERGE_RADIUS):
+                state = send(state).groupBy("node").agg(F.expr("min((draw, label)) AS first")).select("node", "first.*")
+            levels.append(Lookup.of(state.drop("draw")))
+        merged = relabel(edges, levels[-1]).where("src != dst").distinct()
+        edges, remaining = materialize_with(merged, edges=F.count("*"))
+        if not remaining["edges"]:
             break
-    sized = with_group_totals(labels, ["label"], component=F.min("node"), size=F.count("*"))
+
+    labels = levels[0].table
+    for level in levels[1:]:
+        labels = level.named("label", "later").join_to(labels, ["label"], "left")
+        labels = labels.select("node", F.coalesce("later", "label").alias("label"))
+    sized = with_group_totals(materialize(labels), ["label"], component=F.min("node"), size=F.count("*"))
     return sized.select("node", "component", "size")
 
 

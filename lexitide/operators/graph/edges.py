@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from lexitide.operators.joins import Salting
+from lexitide.operators.joins import Lookup, Salting
 from lexitide.session import shuffle_partitions
 
 Send = Callable[[DataFrame], DataFrame]
@@ -37,3 +37,11 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
         yield send
     finally:
         edges.unpersist()
+
+
+def relabel(edges: DataFrame, labels: Lookup) -> DataFrame:
+    """Replace both ends of each edge by their label from ``(node, label)`` rows."""
+    relabelled = edges
+    for end in ("src", "dst"):
+        relabelled = labels.named(end, "label").join_to(relabelled, [end]).drop(end).withColumnRenamed("label", end)
+    return relabelled.select(edges.columns)

@@ -10,11 +10,11 @@ from lexitide.operators.graph.edges import sending_along
 from lexitide.operators.joins import with_group_totals
 from lexitide.sources.scratch import materialize, materialize_with
 
-_STEPS_PER_PASS = 4
-_PASSES_REMEMBERED = 6
+_STEPS_PER_PASS = 8
+_PASSES_REMEMBERED = 4
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_passes: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_passes: int = 500) -> DataFrame:
     """``(node, score)``: the stationary distribution of a random walk on ``(src, dst, weight)``.
 
     With probability ``damping`` the walk follows an edge in proportion to its weight; otherwise, and
@@ -22,7 +22,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, m
 
     The scores are proportional to the solution of ``x = 1 + damping * (what flows in)``, which needs
     no global sum between steps. Each pass runs a few steps, starting from the mix of earlier passes
-    whose changes best cancel out (Anderson acceleration); that about halves the number of steps. It
+    whose changes best cancel out (Anderson acceleration); that saves about a third of the steps. It
     stops when a pass changes no score by more than the fraction ``tolerance``.
     """
     if not 0 <= damping < 1:

@@ -11,6 +11,7 @@ from lexitide.session import broadcast_limit, shuffle_partitions
 from lexitide.sources.scratch import materialize, materialize_with
 
 SALT = "_salt"
+MIN_HOT_ROWS = 1_000
 _FIELD_BYTES = 8
 
 
@@ -26,9 +27,10 @@ class Salting:
     def measure(cls, stored: DataFrame, on: Sequence[str]) -> "Salting":
         """Find the keys with over half a task's fair share of rows; there are fewer than ``parts``."""
         parts = 2 * shuffle_partitions(stored.sparkSession)
-        sizes = stored.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-        hot = sizes.where(F.col("count") > max(stored.count() / parts, parts)).collect()
-        return cls(tuple(on), tuple(row.key_hash for row in hot), parts)
+        sizes = stored.groupBy(F.xxhash64(*on)).count().where(F.col("count") >= MIN_HOT_ROWS)
+        largest = sizes.orderBy(F.desc("count")).head(parts)
+        limit = stored.count() / parts if largest else 0
+        return cls(tuple(on), tuple(key_hash for key_hash, size in largest if size > limit), parts)
 
     @property
     def keys(self) -> list[str]:

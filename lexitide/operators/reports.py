@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexitide.functions import events as E
 from lexitide.functions.dates import week_label
-from lexitide.operators.events import BAD_DATE, BAD_MENTIONS, parse_lines, reject
+from lexitide.operators.events import BAD_DATE, BAD_MENTIONS, reject
 from lexitide.operators.trends import HOTSPOT, TRENDING, Rule, apply_rule
 from lexitide.operators.watchlist import Watchlist
 
@@ -98,28 +98,32 @@ def standard_reports(names: Sequence[str], load_watchlist: Callable[[], Watchlis
     ]
 
 
-def report_entries(lines: DataFrame, reports: Sequence[Report], strict: bool = False) -> DataFrame:
-    """What each line adds to the reports: ``(report, event_date, week_start, key, weight, rejected)``.
+def report_entries(parsed: DataFrame, reports: Sequence[Report], strict: bool = False) -> DataFrame:
+    """What each parsed line adds to the reports: ``(report, event_date, week_start, key, weight, rejected)``.
 
     ``rejected`` is null on those rows. A line with a bad date, and an event that a report can't
     weigh, instead give one row whose ``rejected`` holds ``(file_name, line, reason)``; with
     ``strict`` they fail the job.
     """
-    parsed = reduce(lambda rows, report: report.prepare(rows), reports, parse_lines(lines, strict))
 
-    def entry(name: str | None, keys: Column, weight: Column) -> Column:
-        return F.struct(F.lit(name).cast("string").alias("report"), keys.alias("keys"), weight.cast("long").alias("weight"))
+    def entry(name: str, applies: Column, keys: Column, weight: Column) -> Column:
+        fields = {"report": F.lit(name), "keys": F.when(applies, keys), "weight": weight.cast("long")}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    per_report = [entry(report.name, F.when(F.col("problem").isNull(), report.keys), report.weight) for report in reports]
-    bad_date = entry(None, F.when(F.col("problem") == BAD_DATE, F.array(F.lit(""))), F.lit(None))
-    entries = parsed.select(
-        "file_name", "line", "problem", "event_date", "week_start", F.inline(F.array(bad_date, *per_report))
+    all_entries = F.array(
+        entry(BAD_DATE, F.col("problem") == BAD_DATE, F.array(F.lit("")), F.lit(None)),
+        *(entry(report.name, F.col("event_date").isNotNull(), report.keys, report.weight) for report in reports),
     )
     is_rejected = F.col("weight").isNull()
-    entries = entries.withColumn("key", F.explode(F.when(is_rejected, F.slice("keys", 1, 1)).otherwise(F.col("keys"))))
+    reason = F.coalesce("problem", F.lit(BAD_MENTIONS))
+    entries = (
+        reduce(lambda rows, report: report.prepare(rows), reports, parsed)
+        .select("file_name", "line", "problem", "event_date", "week_start", F.inline(all_entries))
+        .withColumn("key", F.explode(F.when(is_rejected, F.slice("keys", 1, 1)).otherwise(F.col("keys"))))
+    )
     if strict:
-        entries = entries.withColumn("weight", F.coalesce("weight", reject(BAD_MENTIONS)))
-    rejected = F.when(is_rejected, F.struct("file_name", "line", F.coalesce("problem", F.lit(BAD_MENTIONS)).alias("reason")))
+        entries = entries.withColumn("weight", F.coalesce("weight", reject(reason)))
+    rejected = F.when(is_rejected, F.struct("file_name", "line", reason.alias("reason")))
     return entries.select("report", "event_date", "week_start", "key", "weight", rejected.alias("rejected"))
 
 

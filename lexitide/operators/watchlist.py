@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.functions.events import ACTOR_NAMES
-from lexitide.functions.values import constant
+from lexitide.functions.values import constant, is_one_of
 from lexitide.operators.joins import lookup
 from lexitide.operators.ranking import top_k
 
@@ -41,7 +42,7 @@ class Watchlist:
     def with_listed(self, rows: DataFrame, name: str, output: str) -> DataFrame:
         """Add ``output``: whether the whole of column ``name`` equals an entry."""
         if self.is_inline:
-            return rows.withColumn(output, F.col(name).isin(sorted({item["entry"] for item in self._inline})))
+            return rows.withColumn(output, is_one_of(name, {item["entry"] for item in self._inline}))
         listed = self.entries.select(F.col("entry").alias(name), F.lit(True).alias(output)).distinct()
         return lookup(rows, listed, [name], "left").fillna({output: False}).select(*rows.columns, output)
 
@@ -53,17 +54,13 @@ class Watchlist:
         With ``whole_word`` an entry needs a space or the text's edge on each side. ``first`` keeps only
         that many items.
         """
-        edge = F.lit(" " if whole_word else "")
-        padded = rows.withColumn("_text", F.concat(edge, text, edge))
+        edge = " " if whole_word else ""
+        padded = F.concat(F.lit(edge), text, F.lit(edge)) if edge else text
         if self.is_inline:
-            found = F.filter(
-                constant(self._inline, _ENTRIES), lambda item: F.contains("_text", F.concat(edge, item.entry, edge))
-            )
-            # One pass of a pattern clears most names without trying every entry.
-            found = F.when(F.col("_text").rlike(_any_of([item["entry"] for item in self._inline])), found)
-            matched = padded.withColumn(output, found if first is None else F.slice(found, 1, first))
+            matched = rows.withColumn(output, self._entries_in(padded, edge, first))
         else:
-            matched = lookup(padded, self._entries_by_text(padded, edge, first).toDF("_text", output), ["_text"], "left")
+            texts = rows.withColumn("_text", padded)
+            matched = lookup(texts, self._entries_by_text(texts, edge, first).toDF("_text", output), ["_text"], "left")
         return matched.select(*rows.columns, F.coalesce(output, constant([], _ENTRIES)).alias(output))
 
     def with_hits(self, events: DataFrame, blocked: str = BLOCKING_TEXT, max_hits: int = HITS_PER_EVENT) -> DataFrame:
@@ -86,9 +83,20 @@ class Watchlist:
         hits = F.transform(F.slice(F.sort_array(F.array_union(in_first, in_second)), 1, max_hits), hit)
         return matched.select(*events.columns, hits.alias("hits"))
 
-    def _entries_by_text(self, rows: DataFrame, edge: Column, first: int | None) -> DataFrame:
+    def _entries_in(self, text: Column, edge: str, first: int | None) -> Column:
+        """One pattern finds the longest entry at each position, which stands for all that it begins with."""
+        pieces = [(edge + item["entry"] + edge, item) for item in self._inline]
+        implied = {longest: [item for piece, item in pieces if longest.startswith(piece)] for longest, _ in pieces}
+        if not implied:
+            return constant([], _ENTRIES)
+        longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(implied, reverse=True))}))"), 1)
+        items = F.transform(longest, lambda piece: constant(implied, f"map<string, {_ENTRIES}>")[piece])
+        found = F.array_distinct(F.sort_array(F.flatten(items)))
+        return found if first is None else F.slice(found, 1, first)
+
+    def _entries_by_text(self, rows: DataFrame, edge: str, first: int | None) -> DataFrame:
         """Cut each distinct text into all pieces as long as some entry, and join those to the list."""
-        entries = self.entries.withColumn("piece", F.concat(edge, "entry", edge))
+        entries = self.entries.withColumn("piece", F.concat(F.lit(edge), "entry", F.lit(edge)))
         lengths = entries.agg(F.collect_set(F.length("piece"))).first()[0]
         pieces = (
             rows.select("_text")
@@ -107,13 +115,11 @@ class Watchlist:
         return found.groupBy("_text").agg(F.sort_array(F.collect_list(F.struct("entry_no", "entry"))))
 
 
-def _any_of(texts: Sequence[str]) -> str:
-    """A pattern that finds any of the literal texts, branching on the first character."""
-
-    def literal(text: str) -> str:
-        return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in text)
-
-    by_initial = groupby(sorted(set(texts)), key=lambda text: text[:1])
-    return "|".join(
-        f"{literal(initial)}(?:{'|'.join(literal(text[1:]) for text in group)})" for initial, group in by_initial
-    )
+def _longest_of(descending: Sequence[str]) -> str:
+    """A pattern for the longest of some distinct literal texts, which branches only where they differ."""
+    shared = commonprefix(descending)
+    literal = "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in shared)
+    if len(descending) == 1:
+        return literal
+    branches = groupby((text[len(shared) :] for text in descending), key=lambda rest: rest[:1])
+    return f"{literal}(?:{'|'.join(_longest_of(list(rests)) for _, rests in branches)})"

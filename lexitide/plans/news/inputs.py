@@ -3,18 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexitide.operators.events import to_events
+from lexitide.operators.events import parse_lines
 from lexitide.operators.watchlist import Watchlist
+from lexitide.sources.event_table import has_event_table, read_ingested
 from lexitide.sources.exports import read_export_lines
 from lexitide.sources.tables import read_table
 
 WatchlistArgument = Watchlist | Sequence[str] | None
 
 
+def read_parsed(spark: SparkSession, source: str) -> DataFrame:
+    """The parsed lines of export files, of a ``news_lines`` table, or of an ingested event table."""
+    if has_event_table(spark, source):
+        return read_ingested(spark, source)
+    return parse_lines(read_export_lines(spark, source))
+
+
 def read_events(spark: SparkSession, source: str) -> DataFrame:
     """The events of a source; lines that aren't events are skipped."""
-    return to_events(read_export_lines(spark, source))
+    return read_parsed(spark, source).where(F.col("event_date").isNotNull())
 
 
 def load_watchlist(spark: SparkSession, source: str, watchlist: WatchlistArgument = None) -> Watchlist:

@@ -1,9 +1,9 @@
 """The weekly reports over a whole archive.
 
-``source`` is a folder of tab-separated export files or a folder with a ``news_lines`` table. A job
-replaces ``<output>/<its name>.txt`` and sets unusable lines aside in a new subfolder of
-``<output>/rejected``; with ``strict`` it stops on them and leaves the earlier report. Without
-``output`` it writes to a scratch folder.
+``source`` is a folder of tab-separated export files, a folder with a ``news_lines`` table, or the
+output of ingestion. A job replaces ``<output>/<its name>.txt`` and sets unusable lines aside in a new
+subfolder of ``<output>/rejected``; with ``strict`` it stops on them and leaves the earlier report.
+Without ``output`` it writes to a scratch folder.
 
 Weeks start on Thursday. The single reports return ``(week, key, total, rank)``, ranked by total with
 ties in code-point order.
@@ -18,21 +18,20 @@ from pyspark.sql import functions as F
 from lexitide.functions.events import VIOLENT_CLASSES
 from lexitide.operators import reports as R
 from lexitide.operators.trends import HOTSPOT, TRENDING, Rule, sum_weights, weekly_lists
-from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist
-from lexitide.sources.exports import read_export_lines
+from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist, read_parsed
 from lexitide.sources.reports import read_reports, write_reports
 from lexitide.sources.scratch import materialize, output_folder
 
 
 def run_reports(
-    lines: DataFrame, reports: Sequence[R.Report], output: str | None = None, strict: bool = False
+    parsed: DataFrame, reports: Sequence[R.Report], output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write any reports from one scan of the lines, and return ``(report, week, key, total, rank)``."""
-    folder = output_folder(lines.sparkSession, output)
+    """Write any reports from one scan of parsed lines, and return ``(report, week, key, total, rank)``."""
+    folder = output_folder(parsed.sparkSession, output)
     # Rejected lines ride through the aggregation as groups of their own, which saves a second scan.
     # The task number keeps a line that is repeated all over the input from ending up in one task.
     task = F.when(F.col("rejected").isNotNull(), F.spark_partition_id())
-    entries = R.report_entries(lines, reports, strict).withColumn("task", task)
+    entries = R.report_entries(parsed, reports, strict).withColumn("task", task)
     tally = materialize(sum_weights(entries, ["report", "week_start", "key", "rejected", "task"]))
 
     rejected = tally.where(F.col("rejected").isNotNull())
@@ -40,7 +39,7 @@ def run_reports(
         folder.path(f"rejected/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}")
     )
     ranked = materialize(R.rank_reports(tally.where(F.col("rejected").isNull()), reports))
-    write_reports(weekly_lists(ranked, ["report"]), folder, [report.name for report in reports])
+    write_reports(weekly_lists(ranked.coalesce(1), ["report"]), folder, [report.name for report in reports])
     return R.labelled(ranked)
 
 
@@ -57,9 +56,9 @@ def weekly_reports_run(
     Returns ``(report, week, line)``.
     """
     folder = output_folder(spark, output)
-    lines = read_export_lines(spark, source)
+    parsed = read_parsed(spark, source)
     chosen = R.standard_reports(reports, lambda: load_watchlist(spark, source, watchlist))
-    run_reports(lines, chosen, folder.location, strict)
+    run_reports(parsed, chosen, folder.location, strict)
     return read_reports(spark, folder, [report.name for report in chosen])
 
 
@@ -154,4 +153,4 @@ def weekly_violent_actors(
 
 
 def _run_one(spark: SparkSession, source: str, report: R.Report, output: str | None, strict: bool) -> DataFrame:
-    return run_reports(read_export_lines(spark, source), [report], output, strict).drop("report")
+    return run_reports(read_parsed(spark, source), [report], output, strict).drop("report")

@@ -14,31 +14,12 @@ from lexitide.operators.events import BLANK, parse_lines, to_events
 from lexitide.operators.ledger import admit_new
 from lexitide.operators.ranking import top_k
 from lexitide.plans.news.places import weekly_violence
+from lexitide.sources import event_table
 from lexitide.sources.exports import read_export_lines, stream_export_lines
 from lexitide.sources.scratch import output_folder
 from lexitide.sources.store import Store
-from lexitide.streaming.running import appending_to, read_appended, run_to_completion
-
-_EVENT_COLUMNS = {
-    "file_name": "STRING",
-    "event_id": "STRING",
-    "event_date": "DATE",
-    "week_start": "DATE",
-    "actor1_code": "STRING",
-    "actor1_name": "STRING",
-    "actor1_country": "STRING",
-    "actor2_code": "STRING",
-    "actor2_name": "STRING",
-    "actor2_country": "STRING",
-    "event_code": "STRING",
-    "root_code": "STRING",
-    "mentions": "INT",
-    "location": "STRING",
-    "location_country": "STRING",
-}
-_INGESTED = ", ".join(
-    f"{name} {kind}" for name, kind in (_EVENT_COLUMNS | {"line": "STRING", "reason": "STRING", "status": "STRING"}).items()
-)
+from lexitide.streaming.running import appending_to, run_to_completion
+
 _LATEST_EVENTS = "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_at TIMESTAMP_NTZ"
 _WEEKLY_TOTALS = "week_start DATE, place STRING, total BIGINT, n_events BIGINT"
 
@@ -51,31 +32,21 @@ def news_event_ingest(spark: SparkSession, source: str, output: str | None = Non
 
     Blank lines are dropped. Lines with a bad date go unchanged to the table's quarantine, or stop the
     job with ``strict``. Each file is loaded exactly once, so a rerun, also after a stop, only adds
-    files that are new. :func:`read_event_table` and :func:`read_quarantine` read ``output`` later.
+    files that are new. ``output`` can then be the source of the reports and analyses, which read just
+    the columns they need instead of parsing text; see also :mod:`lexitide.sources.event_table`.
     """
     folder = output_folder(spark, output)
     parsed = parse_lines(stream_export_lines(spark, source), strict).where(~F.col("problem").eqNullSafe(BLANK))
     is_event = F.col("problem").isNull()
-    rows = parsed.select(
-        *_EVENT_COLUMNS,
-        F.when(~is_event, F.col("line")).alias("line"),
-        F.col("problem").alias("reason"),
-        F.when(is_event, "event").otherwise("quarantined").alias("status"),
+    rows = (
+        parsed.withColumn("line", F.when(~is_event | F.col("mentions").isNull(), F.col("line")))
+        .withColumn("status", F.when(is_event, event_table.EVENT).otherwise(event_table.QUARANTINED))
+        .select(*event_table.STORED_COLUMNS)
+        # Rebalancing gives a small week one file and splits a large one over several tasks.
+        .hint("rebalance", "status", "week_start")
     )
-    # Rebalancing gives a small week one file and splits a large one over several tasks.
-    rows = rows.hint("rebalance", "status", "week_start")
-    run_to_completion(appending_to(rows, folder, "events").partitionBy("status", "week_start"))
-    return read_event_table(spark, folder.location)
-
-
-def read_event_table(spark: SparkSession, output: str) -> DataFrame:
-    """The ingested events. A filter on ``week_start`` reads only those weeks' files."""
-    return _read_ingested(spark, output, "event").select(*_EVENT_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that ingestion set aside: ``(file_name, line, reason)``."""
-    return _read_ingested(spark, output, "quarantined").select("file_name", "line", "reason")
+    run_to_completion(appending_to(rows, folder, event_table.TABLE).partitionBy("status", "week_start"))
+    return event_table.read_event_table(spark, folder.location)
 
 
 def news_event_upsert(
@@ -148,7 +119,3 @@ def _loads(lines: DataFrame, cutoffs: Sequence[str]) -> Iterator[DataFrame]:
         if end:
             load = load.where(F.col("delivered_at") < F.lit(end).cast("timestamp_ntz"))
         yield load
-
-
-def _read_ingested(spark: SparkSession, output: str, status: str) -> DataFrame:
-    return read_appended(spark, output_folder(spark, output), "events", _INGESTED).where(F.col("status") == status)

@@ -1,11 +1,12 @@
 """Models learned from the word pairs."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitide.functions.values import constant
 from lexitide.operators.embedding import leading_subspace
 from lexitide.operators.joins import Lookup, both_ways, lookup
 from lexitide.operators.pairs import (
@@ -18,6 +19,7 @@ from lexitide.operators.pairs import (
 )
 from lexitide.sources.books import read_book_lines, read_lines
 from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.tables import spread
 
 
 def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_every: int = 10) -> DataFrame:
@@ -50,20 +52,81 @@ def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_ever
 
 
 def word_embeddings(
-    spark: SparkSession, source: str, dimensions: int = 32, max_distance: int = 2, iterations: int = 4
+    spark: SparkSession, source: str, dimensions: int = 64, max_distance: int = 2, iterations: int = 3
 ) -> DataFrame:
     """Learn a dense vector for each word, so that words used alike have a large dot product.
 
-    The vectors factorise the positive mutual information of words within ``max_distance`` places of
-    each other (Levy and Goldberg, 2014). Returns ``(word, vector)``, of unit length, for every word
-    that has a neighbour.
+    The vectors factorise the counts of words within ``max_distance`` places of each other. Each count is
+    divided by the roots of both words' totals plus the mean total, so that neither common nor rare words
+    dominate (Qin and Rohe, 2013). Returns ``(word, vector)``, of unit length, for every word that has a
+    neighbour.
     """
     nearby = both_ways(follower_pairs(tokenize(read_lines(spark, source)), max_distance), "word", "neighbor")
-    counts, overall = materialize_with(count_pairs(nearby).toDF("src", "dst", "n"), n=F.sum("n"))
-    totals = Lookup.of(counts.groupBy("src").sum("n").toDF("word", "n"))
+    counts = materialize(count_pairs(nearby).toDF("src", "dst", "n"))
+    totals = Lookup.of(counts.groupBy("src").agg(F.sum("n").alias("n")))
+    mean_total = totals.table.agg(F.avg("n")).first()[0]
     for end in ("src", "dst"):
         counts = totals.named(end, f"{end}_n").join_to(counts, [end])
-    weight = F.log1p(F.col("n") / F.col("src_n") * overall["n"] / F.col("dst_n"))
-    return leading_subspace(counts.select("src", "dst", weight.alias("weight")), dimensions, iterations).toDF(
-        "word", "vector"
+    weight = F.col("n") / F.sqrt((F.col("src_n") + mean_total) * (F.col("dst_n") + mean_total))
+    vectors = leading_subspace(counts.select("src", "dst", weight.alias("weight")), dimensions, iterations)
+    return vectors.withColumnRenamed("node", "word")
+
+
+def book_topics(
+    spark: SparkSession,
+    source: str,
+    n_topics: int = 20,
+    vocabulary_size: int = 10_000,
+    max_book_share: float = 0.9,
+    iterations: int = 30,
+) -> DataFrame:
+    """Learn topics from the words that occur together, and give each book its mix of them.
+
+    The model is latent Dirichlet allocation over the ``vocabulary_size`` words found in most books.
+    Words in more than ``max_book_share`` of the books, such as articles and licence notices, say
+    nothing about a book and are left out. Returns ``(book_id, topic, share, top_words)`` for every book
+    and topic; a book's shares add up to 1, evenly if it has none of the model's words.
+    """
+    counts = materialize(
+        tokenize(read_book_lines(spark, source))
+        .select("book_id", F.explode_outer("tokens").alias("word"))
+        .groupBy("book_id", "word")
+        .count()
+    )
+    vocabulary = _topic_vocabulary(counts, vocabulary_size, max_book_share)
+    size = len(vocabulary)
+    terms = spark.range(1, numPartitions=1).select(F.posexplode(constant(vocabulary, "array<string>")).alias("term", "word"))
+    items = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count"))))
+    # Spark has no built-in that makes a sparse vector; this runs once per book.
+    as_vector = F.udf(lambda terms, counts: SparseVector(size, terms, counts), VectorUDT(), useArrow=False)
+    books = materialize(
+        lookup(counts, terms, ["word"], "left")
+        .groupBy("book_id")
+        .agg(items.alias("items"))
+        .select("book_id", as_vector("items.term", "items.count").alias("features"))
+    )
+
+    mix, top_words = F.array_repeat(F.lit(1 / n_topics), n_topics), [""] * n_topics
+    if vocabulary:
+        books = spread(books)
+        # Priors just above 1 favour few topics per book and few words per topic.
+        priors = {"docConcentration": [1.05], "topicConcentration": 1.005}
+        model = LDA(k=n_topics, optimizer="em", maxIter=iterations, seed=0, **priors).fit(books)
+        for topic in model.describeTopics(10).collect():
+            top_words[topic.topic] = " ".join(vocabulary[term] for term in topic.termIndices)
+        books = model.transform(books).select("book_id", vector_to_array("topicDistribution").alias("mix"))
+        mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(mix)
+    shares = books.select("book_id", F.posexplode(mix).alias("topic", "share"))
+    return shares.withColumn("top_words", F.get(constant(top_words, "array<string>"), F.col("topic")))
+
+
+def _topic_vocabulary(counts: DataFrame, size: int, max_book_share: float) -> list[str]:
+    """At most ``size`` words. Where every word is in nearly all books, those have to do."""
+    n_books = counts.select("book_id").distinct().count()
+    spread_of_words = counts.where(F.col("word").isNotNull()).groupBy("word").agg(F.count("*").alias("n_books"), F.sum("count").alias("n"))
+    best = (
+        spread_of_words.withColumn("everywhere", F.col("n_books") > max_book_share * n_books)
+        .orderBy("everywhere", F.desc("n_books"), F.desc("n"), "word")
+        .head(size)
     )
+    return [row.word for row in best if row.everywhere == best[0].everywhere]

@@ -20,7 +20,7 @@ def write_reports(lists: DataFrame, folder: Folder, names: Sequence[str]) -> Non
     """
     items = F.transform("items", lambda item: F.format_string("(%s,%d)", item.key, item.total))
     lines = (
-        lists.repartition(1)
+        lists.coalesce(1)
         .sortWithinPartitions("report", "week_start")
         .select("report", F.format_string("(%s,[%s])", "week", F.array_join(items, ", ")).alias("line"))
     )

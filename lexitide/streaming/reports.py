@@ -50,14 +50,16 @@ def run_report_stream(
         ranked = R.rank_reports(totals if n_rules == 1 else materialize(totals), reports)
         store.stage("ranked", ranked, str(batch_id) if lateness else WHOLE)
         store.commit()
-        write_reports(weekly_lists(store.read("ranked", _RANKED), ["report"]), folder, [each.name for each in reports])
+        lists = weekly_lists(store.read("ranked", _RANKED).coalesce(1), ["report"])
+        write_reports(lists, folder, [report.name for report in reports])
 
     if any(report.needs_joins for report in reports):
         if lateness:
             raise ValueError("lateness needs a watchlist that is short enough to be matched without joins")
         run_to_completion(_totals_by_batch(lines, reports, strict, folder, publish))
     else:
-        run_to_completion(*_totals_in_state(R.report_entries(lines, reports, strict), lateness, folder, publish))
+        entries = R.report_entries(parse_lines(lines), reports, strict)
+        run_to_completion(*_totals_in_state(entries, lateness, folder, publish))
     return R.labelled(store.read("ranked", _RANKED))
 
 
@@ -194,7 +196,7 @@ def _totals_by_batch(
     group = ["report", "week_start", "key"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(R.report_entries(batch, reports, strict))
+        entries = materialize(R.report_entries(parse_lines(batch), reports, strict))
         rejected = Folder(batch.sparkSession, folder.path("rejected"))
         if not rejected.exists(f"batch={batch_id}"):
             with rejected.staging() as staging:
