@@ -41,7 +41,7 @@ class Salting:
         """Prepare the skewed side. It must be read from files, so that a retried task deals it alike."""
         if not self.hot_hashes:
             return stored
-        return stored.withColumn(SALT, F.monotonically_increasing_id() % self._parts_of_key())
+        return stored.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._parts_of_key()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Prepare the other side."""
@@ -89,7 +89,9 @@ def with_group_totals(stored: DataFrame, by: Sequence[str], **aggregates: Column
     The rows are read twice, so pass a stored frame.
     """
     totals = stored.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup(stored, totals, by)
+    # Inside a struct, null keys match each other.
+    group = F.struct(*by).alias("_group")
+    return lookup(stored.select("*", group), totals.select(group, *aggregates), ["_group"]).drop("_group")
 
 
 def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:

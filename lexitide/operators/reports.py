@@ -122,7 +122,8 @@ def report_entries(parsed: DataFrame, reports: Sequence[Report], strict: bool =
         .withColumn("key", F.explode(F.when(is_rejected, F.slice("keys", 1, 1)).otherwise(F.col("keys"))))
     )
     if strict:
-        entries = entries.withColumn("weight", F.coalesce("weight", reject(reason)))
+        # Naming the key keeps this check from being moved to where events without keys are still present.
+        entries = entries.withColumn("weight", F.coalesce("weight", F.when(F.col("key").isNotNull(), reject(reason))))
     rejected = F.when(is_rejected, F.struct("file_name", "line", reason.alias("reason")))
     return entries.select("report", "event_date", "week_start", "key", "weight", rejected.alias("rejected"))
 

@@ -13,7 +13,7 @@ from lexitide.functions.events import EVENT_CLASSES, VIOLENT_CLASSES, in_classes
 from lexitide.operators.events import located_events
 from lexitide.operators.joins import Lookup
 from lexitide.plans.news.inputs import read_events
-from lexitide.sources.scratch import materialize, materialize_with, output_folder
+from lexitide.sources.scratch import materialize, output_folder
 
 _CLUSTERING_ATTEMPTS = 10
 
@@ -68,17 +68,16 @@ def place_profile_clusters(
     to the new folder ``<output>/mean_profiles`` and returns ``(place, n_events, cluster, distance)``,
     with the Euclidean distance to that mean.
     """
-    profiles, found = materialize_with(
+    profiles = materialize(
         located_events(read_events(spark, source), EVENT_CLASSES)
         .groupBy("place")
         .agg(
             F.count("*").alias("n_events"),
             F.array(*(F.expr(f"count_if(root_code = '{code}') / count(*)") for code in EVENT_CLASSES)).alias("profile"),
         )
-        .where(F.col("n_events") >= min_events),
-        places=F.count("*"),
+        .where(F.col("n_events") >= min_events)
     )
-    clustered = _with_cluster(profiles, n_clusters) if found["places"] else profiles.withColumn("cluster", F.lit(0))
+    clustered = _with_cluster(profiles, n_clusters)
     mean = F.array(*(F.expr(f"avg(profile[{index}])") for index in range(len(EVENT_CLASSES))))
     means = Lookup.of(clustered.groupBy("cluster").agg(F.count("*").alias("n_places"), mean.alias("mean_profile")))
     means.table.write.parquet(output_folder(spark, output).path("mean_profiles"))
@@ -89,10 +88,12 @@ def place_profile_clusters(
 
 def _with_cluster(profiles: DataFrame, n_clusters: int) -> DataFrame:
     """Run k-means until it settles, starting afresh in the rare case that a cluster ends up empty."""
+    k = profiles.select("profile").distinct().limit(n_clusters).count()
+    if k < 2:
+        return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    attainable = profiles.select("profile").distinct().limit(n_clusters).count()
     for seed in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=n_clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-4, predictionCol="cluster").fit(points)
-        if np.count_nonzero(model.summary.clusterSizes) == attainable:
+        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, predictionCol="cluster").fit(points)
+        if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means left a cluster empty in {_CLUSTERING_ATTEMPTS} attempts")

@@ -46,12 +46,15 @@ def run_report_stream(
     store = Store(lines.sparkSession, folder.path("ranked"))
     n_rules = len({report.rule for report in reports})
 
+    def write_files() -> None:
+        lists = weekly_lists(store.read("ranked", _RANKED).coalesce(1), ["report"])
+        write_reports(lists, folder, [report.name for report in reports])
+
     def publish(totals: DataFrame, batch_id: int) -> None:
         ranked = R.rank_reports(totals if n_rules == 1 else materialize(totals), reports)
         store.stage("ranked", ranked, str(batch_id) if lateness else WHOLE)
         store.commit()
-        lists = weekly_lists(store.read("ranked", _RANKED).coalesce(1), ["report"])
-        write_reports(lists, folder, [report.name for report in reports])
+        write_files()
 
     if any(report.needs_joins for report in reports):
         if lateness:
@@ -60,6 +63,8 @@ def run_report_stream(
     else:
         entries = R.report_entries(parse_lines(lines), reports, strict)
         run_to_completion(*_totals_in_state(entries, lateness, folder, publish))
+    if not store.paths("ranked"):
+        write_files()
     return R.labelled(store.read("ranked", _RANKED))
 
 
