@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from lexitide.operators.joins import Lookup, Salting
-from lexitide.session import shuffle_partitions
+from lexitide.session import shuffle_partitions, using_settings
 
 Send = Callable[[DataFrame], DataFrame]
 
+# The steps are alike and their layout is fixed, so neither replanning nor recompiling each one pays.
+_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 @contextmanager
 def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
@@ -34,7 +37,8 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
         return edges.join(senders.hint("merge"), salting.keys).withColumnRenamed("dst", "node")
 
     try:
-        yield send
+        with using_settings(stored_edges.sparkSession, _STEP_SETTINGS):
+            yield send
     finally:
         edges.unpersist()
 

@@ -15,6 +15,7 @@ from lexitide.operators.joins import Lookup
 from lexitide.plans.news.inputs import read_events
 from lexitide.sources.scratch import materialize, output_folder
 
+_STANDARD_DEVIATIONS = 3
 _CLUSTERING_ATTEMPTS = 10
 
 
@@ -24,7 +25,8 @@ def violence_forecast(
     """Forecast each country's violent events one week ahead, for ``n_weeks`` weeks from ``first_week``.
 
     A week's count is expected to move from the count of the week before towards the country's mean
-    over ``history_weeks`` weeks. How far it moves is fitted, by least squares, on the weeks before
+    over ``history_weeks`` weeks, but only by what chance could explain: a larger gap is a crisis or its
+    end, and tends to last. How far it moves is fitted, by least squares, on the weeks before
     ``first_week`` only. Returns ``(country, week_start, actual, previous, forecast)`` for the countries
     with a violent event before ``first_week``.
     """
@@ -49,7 +51,8 @@ def violence_forecast(
             (F.expr("sum(if(lag > 0, count, 0))") / history_weeks).alias("level"),
         )
     )
-    gap, move = F.col("level") - F.col("previous"), F.col("actual") - F.col("previous")
+    chance = _STANDARD_DEVIATIONS * F.sqrt(F.col("previous") + 1)
+    gap, move = (F.greatest(F.least(F.col(to) - F.col("previous"), chance), -chance) for to in ("level", "actual"))
     slope = weeks.where(is_past).agg(F.try_divide(F.sum(gap * move), F.sum(gap * gap))).first()[0]
     reversion = float(np.clip(slope or 0, 0, 1))
     return (
