@@ -4,46 +4,31 @@
 line, less one if both are the same word. The line ``a b a`` gives (a, a, 1), (a, b, 1), (b, a, 2).
 
 The number of pairs is quadratic in line length, so they never become Spark rows one by one.
-Instead the vocabulary is hashed into shards, and a shard's rows of the count matrix are summed as
-integer arrays inside a task:
-
-* Normally a line travels to the shards of its words. The task then has final counts and can cut
-  them to a top list at once, so no pair is shuffled at all.
-* A shard whose lines would exceed ``MAX_SHARD_TOKENS``, as those of common words do in a large
-  corpus, is *crowded* and is never gathered. Its words are counted block by block where the lines
-  are read, and Spark adds up the partial counts by ``(word, neighbor)``, which spreads even the
-  commonest word over all tasks.
+Instead the vocabulary is hashed into shards, each line is shuffled to the shards of its words, and a
+task adds up one shard's rows of the count matrix (:mod:`lexitide.operators.shard_counts`).
+
+* An ordinary shard has at most ``MAX_SHARD_TOKENS`` words of text. Its task has the final counts
+  and cuts them to a top list at once, so no pair is shuffled at all.
+* A larger shard, as those of common words are in a large corpus, is *crowded*. Its lines are salted
+  into as many parts as it takes, and Spark adds up the parts' counts by ``(word, neighbor)``. Even
+  the commonest word is thus spread over all tasks.
 """
 
 import math
-import sys
-import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitide.operators import shard_counts
+from lexitide.operators.joins import lookup
 from lexitide.operators.pairs import PIECE_LENGTH, flatten_neighbors, nest_neighbors, rank_neighbors
+from lexitide.operators.shard_counts import ranked_lists
 from lexitide.session import shuffle_partitions
-from lexitide.sources.scratch import materialize
+from lexitide.sources.scratch import materialize_with
 
-# The task functions travel with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A cell of the count matrix is sorted as one integer: 11 bits of word, 26 of count, 26 of neighbour.
-_BITS = 26
-_MASK = (1 << _BITS) - 1
-_WORDS_PER_STEP = 1 << 11
-_PAIRS_PER_STEP = 1 << 19
-
-MAX_SHARD_TOKENS = _MASK
-MAX_SHARDS = 1 << 22
-_BLOCK_BYTES = 32 << 20
+MAX_SHARD_TOKENS = shard_counts.MAX_TOKENS
 
 _LISTS = "word STRING, offset BIGINT, neighbors ARRAY<STRUCT<neighbor: STRING, n: BIGINT>>"
 
@@ -74,142 +59,62 @@ def _count(
     """Count both kinds of shard. The callbacks bring their finished lists and plain counts to one shape."""
     if k is not None and k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    spark = tokens.sparkSession
-    length = F.size("tokens").cast("long")
-    n_tokens, n_pairs = tokens.agg(F.sum(length), F.sum(length * F.size(F.array_distinct("tokens")))).first()
-    shards = spark.sparkContext.defaultParallelism
-    if (n_tokens or 0) <= MAX_SHARD_TOKENS:
-        return from_lists(_count_gathered(_route(tokens, shards), shards, k, min_count))
-
-    tokens = materialize(tokens.select("tokens"))
-    shards = min(max(shards, math.ceil(2 * n_pairs / MAX_SHARD_TOKENS)), MAX_SHARDS)
-    loads = tokens.select(_each_shard(shards), length.alias("n")).groupBy("shard").agg(F.sum("n").alias("n"))
-    # At most MAX_SHARDS small integers.
-    crowded = materialize(loads.where(F.col("n") > MAX_SHARD_TOKENS).select("shard"))
-    routed = _route(tokens, shards).join(F.broadcast(crowded), "shard", "left_anti")
-    gathered = from_lists(_count_gathered(routed, shards, k, min_count))
-    crowded_shards = crowded.toArrow().column("shard").to_numpy()
-    if not len(crowded_shards):
-        return gathered
-    counts = _count_in_place(tokens, shards, crowded_shards).where(F.col("n") >= min_count)
-    return gathered.unionByName(from_counts(counts))
+    lines, overall = materialize_with(
+        tokens.selectExpr("array_join(tokens, ' ') AS text", "size(tokens) AS length"), tokens=F.sum("length")
+    )
+    lines = lines.where(F.col("length") > 1)
+    shards = tokens.sparkSession.sparkContext.defaultParallelism
+    if (overall["tokens"] or 0) <= MAX_SHARD_TOKENS:
+        # A line of many more words than there are shards goes nearly everywhere, so it isn't worth hashing.
+        targets = F.when(F.col("length") > 2 * shards, F.expr(f"sequence(0, {shards - 1})")).otherwise(_owners(shards))
+        return from_lists(_count_parts(_route(lines, targets), shards, k, min_count))
+
+    # Enough shards that the average one is half full.
+    most_routed = lines.selectExpr("sum(bigint(length) * size(array_distinct(split(text, ' '))))").first()[0] or 0
+    shards = max(shards, math.ceil(2 * most_routed / MAX_SHARD_TOKENS))
+    routed = _salt_crowded(_route(lines, _owners(shards)))
+    finished = _count_parts(routed.where(~F.col("is_crowded")), shards, k, min_count)
+    summed = (
+        _as_counts(_count_parts(routed.where("is_crowded"), shards, None, 1))
+        .groupBy("word", "neighbor")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= min_count)
+    )
+    return from_lists(finished).unionByName(from_counts(summed))
 
 
-def _each_shard(shards: int) -> Column:
-    of_words = F.transform("tokens", lambda word: (F.crc32(word.cast("binary")) % shards).cast("int"))
-    return F.explode(F.array_distinct(of_words)).alias("shard")
+def _owners(shards: int) -> Column:
+    """The shards that own a word of the line."""
+    owners = F.transform(F.split("text", " "), lambda word: (F.crc32(word.cast("binary")) % shards).cast("int"))
+    return F.array_distinct(owners)
 
 
-def _route(tokens: DataFrame, shards: int) -> DataFrame:
-    """One copy of each line for every shard that owns one of its words."""
-    return tokens.withColumn("text", F.array_join("tokens", " ")).select(_each_shard(shards), "text")
+def _route(lines: DataFrame, targets: Column) -> DataFrame:
+    """``(text, length, shard, part)``: a copy of each line for each of its target shards."""
+    return lines.select("*", F.explode(targets).alias("shard"), F.lit(0).alias("part"))
 
 
-def _as_counts(lists: DataFrame) -> DataFrame:
-    return lists.select("word", F.inline("neighbors"))
-
-
-def _count_gathered(routed: DataFrame, shards: int, k: int | None, min_count: int) -> DataFrame:
-    def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _count_lines((batch.column("text") for batch in batches), shards, [key[0].as_py()], k, min_count)
-
-    tasks = min(shards, shuffle_partitions(routed.sparkSession))
-    placed = routed.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
-    return placed.groupBy("shard", "task").applyInArrow(count_shard, _LISTS)
-
-
-def _count_in_place(tokens: DataFrame, shards: int, owned: np.ndarray) -> DataFrame:
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batch.column("text") for batch in batches):
-            yield from _count_lines(block, shards, owned, None, 1)
-
-    partial = _as_counts(tokens.select(F.array_join("tokens", " ").alias("text")).mapInArrow(count_blocks, _LISTS))
-    return partial.groupBy("word", "neighbor").agg(F.sum("n").alias("n"))
-
-
-def _blocks(batches: Iterable[pa.Array]) -> Iterator[list[pa.Array]]:
-    """Group batches of lines into blocks of about ``_BLOCK_BYTES``."""
-    block, size = [], 0
-    for lines in batches:
-        if block and size + lines.nbytes > _BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append(lines)
-        size += lines.nbytes
-    if block:
-        yield block
-
-
-def _count_lines(
-    batches: Iterable[pa.Array], shards: int, owned: Iterable[int], k: int | None, min_count: int
-) -> Iterator[pa.RecordBatch]:
-    """The ranked neighbour lists, over the given lines, of the words in the owned shards."""
-    vocabulary, ids, lengths = _encode(batches)
-    ends = np.cumsum(lengths)
-    is_owned = np.isin([zlib.crc32(word) % shards for word in vocabulary.cast(pa.binary()).to_pylist()], owned)
-
-    # A visit is an owned word and a line that holds it. Each adds that line to the word's counts.
-    places = np.flatnonzero(is_owned[ids])
-    visits, _ = _tally(ids[places].astype(np.int64) << _BITS | np.searchsorted(ends, places, side="right"))
-    words, n_lines = _tally(visits >> _BITS)
-    lines = visits & _MASK
-    first_visit = np.append(0, np.cumsum(n_lines))
-
-    pairs_before = np.append(0, np.cumsum(lengths[lines]))[first_visit[:-1]]
-    step = pairs_before // _PAIRS_PER_STEP + np.arange(len(words)) // _WORDS_PER_STEP
-    for low, high in pairwise(np.append(0, np.cumsum(_tally(step)[1]))):
-        visited = lines[first_visit[low] : first_visit[high]]
-        spans = lengths[visited]
-        cells = np.repeat(np.repeat(np.arange(high - low) << _BITS, n_lines[low:high]), spans)
-        cells |= ids[_ranges(ends[visited] - spans, spans)]
-        cells, counts = _tally(cells)
-        rows, neighbors = cells >> _BITS, cells & _MASK
-        # Every word met itself once on each of its lines.
-        counts[neighbors == words[low:high][rows]] -= n_lines[low:high]
-        ranked = np.sort((rows << 2 * _BITS | (_MASK - counts) << _BITS | neighbors)[counts >= max(min_count, 1)])
-        yield _to_lists(ranked, words[low:high], vocabulary, k)
-
-
-def _encode(batches: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted vocabulary of space-joined lines, each token's place in it, and each line's length."""
-    chunks, lengths = [], []
-    for lines in batches:
-        tokens = pc.split_pattern(lines.filter(pc.match_substring(lines, " ")), " ")
-        chunks.append(tokens.flatten().dictionary_encode())
-        lengths.append(pc.list_value_length(tokens).to_numpy())
-    encoded = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
-    if len(encoded) > _MASK:
-        raise ValueError(f"one Arrow batch of lines holds more than {_MASK} words")
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    place = np.argsort(order).astype(np.int32)
-    return encoded.dictionary.take(order), place[encoded.indices.to_numpy()], np.concatenate(lengths).astype(np.int64)
-
-
-def _to_lists(ranked: np.ndarray, words: np.ndarray, vocabulary: pa.Array, k: int | None) -> pa.RecordBatch:
-    """Unpack sorted cells into each word's list, cut to ``k`` items and split into pieces."""
-    bounds = np.append(np.searchsorted(ranked, np.arange(len(words)) << 2 * _BITS), len(ranked))
-    sizes = np.diff(bounds)
-    if k is not None:
-        sizes = np.minimum(sizes, k)
-        ranked = ranked[_ranges(bounds[:-1], sizes)]
-    n_pieces = -(-sizes // PIECE_LENGTH)
-    offsets = _ranges(np.zeros_like(n_pieces), n_pieces) * PIECE_LENGTH
-    starts = np.repeat(np.cumsum(sizes) - sizes, n_pieces) + offsets
-    items = pa.StructArray.from_arrays(
-        [vocabulary.take(ranked & _MASK), _MASK - (ranked >> _BITS & _MASK)], ["neighbor", "n"]
-    )
-    neighbors = pa.ListArray.from_arrays(np.append(starts, len(ranked)).astype(np.int32), items)
-    return pa.record_batch(
-        {"word": vocabulary.take(np.repeat(words, n_pieces)), "offset": offsets, "neighbors": neighbors}
+def _salt_crowded(routed: DataFrame) -> DataFrame:
+    """Add ``is_crowded``, and deal the lines of such shards into parts of half the size that a task can count."""
+    loads = routed.groupBy("shard").agg(F.sum("length").alias("load")).where(F.col("load") > MAX_SHARD_TOKENS)
+    crowded = loads.select("shard", F.ceil(2 * F.col("load") / MAX_SHARD_TOKENS).alias("parts"))
+    drawn = routed.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    return lookup(drawn, crowded, ["shard"], "left", stored=True).withColumns(
+        {"part": F.pmod("draw", F.coalesce("parts", F.lit(1))), "is_crowded": F.col("parts").isNotNull()}
     )
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
+def _count_parts(routed: DataFrame, shards: int, k: int | None, min_count: int) -> DataFrame:
+    def count_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (batch.column("text") for batch in batches)
+        yield from ranked_lists(lines, key[0].as_py(), shards, k, min_count, PIECE_LENGTH)
 
+    # The parts are few and of similar size, so they are dealt out in turn rather than by hash.
+    tasks = shuffle_partitions(routed.sparkSession)
+    task = ((F.col("shard") + F.col("part")) % tasks).cast("int")
+    placed = routed.select("shard", "part", task.alias("task"), "text").repartitionById(tasks, "task")
+    return placed.groupBy("shard", "part", "task").applyInArrow(count_part, _LISTS)
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start and length, end to end."""
-    indexes = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    indexes += np.arange(len(indexes))
-    return indexes
+
+def _as_counts(lists: DataFrame) -> DataFrame:
+    return lists.select("word", F.inline("neighbors"))

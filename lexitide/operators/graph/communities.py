@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexitide.operators.graph.edges import Send, relabel, sending_along
 from lexitide.operators.joins import Lookup, both_ways, with_group_totals
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.scratch import checkpoint, materialize, materialize_with
 
 
 def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
@@ -28,7 +28,7 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
             degrees.table.selectExpr("node AS src", "node AS dst", "0 AS weight", "degree AS own_degree")
         )
         state = degrees.table.select("node", "degree", F.col("node").alias("community"))
-        with sending_along(materialize(offers)) as send:
+        with sending_along(checkpoint(offers)) as send:
             for sweep in range(sweeps):
                 state = materialize(_move(state, send, overall["weight"], level * sweeps + sweep))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexitide.operators.graph.edges import relabel, sending_along
 from lexitide.operators.joins import Lookup, both_ways, with_group_totals
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize_with
 
 _STEPS_PER_PASS = 3
 _MERGE_RADIUS = 6
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for level in levels[1:]:
         labels = level.named("label", "later").join_to(labels, ["label"], "left")
         labels = labels.select("node", F.coalesce("later", "label").alias("label"))
-    sized = with_group_totals(materialize(labels), ["label"], component=F.min("node"), size=F.count("*"))
+    sized = with_group_totals(checkpoint(labels), ["label"], component=F.min("node"), size=F.count("*"))
     return sized.select("node", "component", "size")
 
 
@@ -49,12 +49,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``source`` is the least of the sources at that distance. Both are null where none can be reached.
     """
     edges = _symmetric(links)
-    state = (
-        edges.select(F.col("src").alias("node"))
-        .distinct()
-        .join(sources.distinct().select("node", F.lit(0).alias("distance"), F.col("node").alias("source")), "node", "left")
-    )
-    state = materialize(state)
+    origins = sources.distinct().selectExpr("node", "0 AS distance", "node AS source")
+    state = checkpoint(edges.selectExpr("src AS node").distinct().join(origins, "node", "left"))
     # A node keeps what it knows by sending it to itself; only the frontier sends to others.
     with sending_along(edges.union(state.select("node", "node"))) as send:
         to_self = F.col("src") == F.col("node")
@@ -68,7 +64,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
                     .agg(F.min(F.when(F.col("distance").isNotNull(), offered)).alias("nearest"))
                     .select("node", "nearest.*")
                 )
-            state, reached = materialize_with(state, farthest=F.max("distance"))
+            state, reached = checkpoint_with(state, farthest=F.max("distance"))
             if reached["farthest"] != first + _STEPS_PER_PASS:
                 break
     return state
@@ -81,7 +77,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     at least h, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013).
     """
     edges = _symmetric(links)
-    degrees, measured = materialize_with(
+    degrees, measured = checkpoint_with(
         edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), total=F.sum("degree")
     )
     # Neighbours are counted per value first, so a node has about the root of the edges at most here.
@@ -99,9 +95,9 @@ def core_numbers(links: DataFrame) -> DataFrame:
                     .groupBy("node")
                     .agg(F.max("core").alias("core"))
                 )
-            state, measured = materialize_with(state, total=F.sum("core"))
+            state, measured = checkpoint_with(state, total=F.sum("core"))
     return degrees.join(state.withColumn("core", F.col("core").cast("int")), "node")
 
 
 def _symmetric(links: DataFrame) -> DataFrame:
-    return materialize(both_ways(links.select("src", "dst"), "src", "dst").distinct())
+    return checkpoint(both_ways(links.select("src", "dst"), "src", "dst").distinct())

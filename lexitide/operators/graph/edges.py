@@ -1,17 +1,25 @@
 """Edges laid out once for many steps."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitide.operators.joins import Lookup, Salting
 from lexitide.session import shuffle_partitions, using_settings
 
 Send = Callable[[DataFrame], DataFrame]
 
+MIN_EDGES_PER_TASK = 50_000
+_MAX_EDGES_PER_TASK = 20_000_000
 # The steps are alike and their layout is fixed, so neither replanning nor recompiling each one pays.
-_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 @contextmanager
@@ -22,30 +30,38 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
     other columns are those of the edge and of the sender's row.
 
     The edges are partitioned by sender and cached, so a step shuffles nodes only. The edges of a hub
-    are dealt out to all tasks.
+    are dealt out to all tasks. Within the block, the session's shuffles are sized to the graph.
     """
+    spark = stored_edges.sparkSession
     salting = Salting.measure(stored_edges, ["src"])
-    edges = (
-        salting.scatter(stored_edges)
-        .repartition(shuffle_partitions(stored_edges.sparkSession), *salting.keys)
-        .sortWithinPartitions(*salting.keys)
-        .persist()
-    )
-
-    def send(state: DataFrame) -> DataFrame:
-        senders = salting.replicate(state.withColumnRenamed("node", "src"))
-        return edges.join(senders.hint("merge"), salting.keys).withColumnRenamed("dst", "node")
-
-    try:
-        with using_settings(stored_edges.sparkSession, _STEP_SETTINGS):
+    tasks = _tasks_for(spark, salting.n_rows)
+    with using_settings(spark, _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        edges = salting.scatter(stored_edges).repartition(tasks, *salting.keys).sortWithinPartitions(*salting.keys)
+
+        def send(state: DataFrame) -> DataFrame:
+            senders = salting.replicate(state.withColumnRenamed("node", "src"))
+            return edges.join(senders.hint("merge"), salting.keys).withColumnRenamed("dst", "node")
+
+        edges.persist()
+        try:
             yield send
-    finally:
-        edges.unpersist()
+        finally:
+            edges.unpersist()
+
 
+def number_nodes(nodes: DataFrame) -> Lookup:
+    """Add an integer ``id`` to distinct ``node`` rows; steps join and group integers much faster than names."""
+    return Lookup.of(nodes.withColumn("id", F.monotonically_increasing_id()))
 
-def relabel(edges: DataFrame, labels: Lookup) -> DataFrame:
+
+def relabel(stored_edges: DataFrame, labels: Lookup) -> DataFrame:
     """Replace both ends of each edge by their label from ``(node, label)`` rows."""
-    relabelled = edges
-    for end in ("src", "dst"):
-        relabelled = labels.named(end, "label").join_to(relabelled, [end]).drop(end).withColumnRenamed("label", end)
-    return relabelled.select(edges.columns)
+    edges = labels.named("src", "src_label").join_to(stored_edges, ["src"], stored=True)
+    edges = labels.named("dst", "dst_label").join_to(edges, ["dst"])
+    return edges.withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")}).select(stored_edges.columns)
+
+
+def _tasks_for(spark: SparkSession, n_edges: int) -> int:
+    """The session's number of tasks, unless they would be too short to be worth starting, or too long."""
+    worthwhile = min(shuffle_partitions(spark), n_edges // MIN_EDGES_PER_TASK + 2)
+    return max(worthwhile, math.ceil(n_edges / _MAX_EDGES_PER_TASK))

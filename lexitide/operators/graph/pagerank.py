@@ -1,20 +1,23 @@
 """Weighted PageRank."""
 
-from itertools import combinations_with_replacement
+import logging
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.graph.edges import sending_along
-from lexitide.operators.joins import with_group_totals
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.operators.graph.edges import number_nodes, sending_along
+from lexitide.operators.joins import Lookup
+from lexitide.sources.scratch import checkpoint_with, materialize
 
-_STEPS_PER_PASS = 8
-_PASSES_REMEMBERED = 4
+_STEPS_PER_PASS = 4
+_PASSES_REMEMBERED = 10
 
+_log = logging.getLogger(__name__)
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_passes: int = 500) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7, max_passes: int = 1_000) -> DataFrame:
     """``(node, score)``: the stationary distribution of a random walk on ``(src, dst, weight)``.
 
     With probability ``damping`` the walk follows an edge in proportion to its weight; otherwise, and
@@ -22,47 +25,75 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
 
     The scores are proportional to the solution of ``x = 1 + damping * (what flows in)``, which needs
     no global sum between steps. Each pass runs a few steps, starting from the mix of earlier passes
-    whose changes best cancel out (Anderson acceleration); that saves about a third of the steps. It
+    whose changes best cancel out (Anderson acceleration); that saves up to half of the steps. It
     stops when a pass changes no score by more than the fraction ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be in [0, 1), not {damping}")
-    edges = materialize(edges)
-    nodes = materialize(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
-    shares = with_group_totals(edges, ["src"], outgoing=F.sum("weight")).select(
-        "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    # An empty loop keeps the nodes that nothing flows into from dropping out of a step.
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    nodes, shares = _transitions(materialize(edges), damping)
 
-    state, start, remembered = nodes, F.lit(1.0), []
+    # Per node, ``scores`` holds the results of the remembered passes, the latest first, and
+    # ``changes`` how far each moved it. ``products`` holds the inner products of those changes.
+    state = nodes.table.selectExpr("id AS node", "array(1d) AS scores", "array(0d) AS changes")
+    mix, products = [1.0], np.zeros((0, 0))
+    measures = _measures()
     with sending_along(shares) as send:
-        for number in range(max_passes):
-            before = state.withColumn("start", start)
-            scores = before.select("node", F.col("start").alias("score"))
+        for number in range(1, max_passes + 1):
+            start = " + ".join(f"scores[{age}] * {part!r}d" for age, part in enumerate(mix))
+            before = state.withColumn("start", F.expr(start))
+            scores = before.selectExpr("node", "start AS score")
             for _ in range(_STEPS_PER_PASS):
                 scores = send(scores).groupBy("node").agg(F.expr("1 + sum(share * score) AS score"))
-
-            remembered = remembered[1 - _PASSES_REMEMBERED :]
-            history = [f"{column}_{earlier}" for earlier in remembered for column in ("score", "change")]
-            remembered.append(number)
-            pairs = list(combinations_with_replacement(remembered, 2))
-            state, measured = materialize_with(
-                scores.join(before.hint("merge"), "node").selectExpr(
-                    "node", *history, f"score AS score_{number}", f"score - start AS change_{number}"
-                ),
-                total=F.sum(f"score_{number}"),
-                largest_change=F.expr(f"max(abs(change_{number}) / greatest(score_{number}, 1))"),
-                **{f"{a}_{b}": F.expr(f"sum(change_{a} * change_{b} / greatest(score_{number}, 1))") for a, b in pairs},
-            )
+            state, measured = checkpoint_with(_remember(before, scores), **measures)
+            _log.info("pass %d changed a score by up to %s", number, measured["largest_change"])
             if (measured["largest_change"] or 0) <= tolerance:
-                return state.select("node", (F.col(f"score_{number}") / measured["total"]).alias("score"))
-            products = np.array([[measured[f"{min(a, b)}_{max(a, b)}"] for b in remembered] for a in remembered])
-            start = sum(F.col(f"score_{earlier}") * part for earlier, part in zip(remembered, _best_mix(products)))
+                scores = state.select("node", F.col("scores")[0] / measured["total"]).toDF("id", "score")
+                return nodes.table.join(scores, "id").select("node", "score")
+            products = _with_latest(products, measured)
+            mix = _best_mix(products)
     raise RuntimeError(f"PageRank did not converge to {tolerance} in {max_passes} passes")
 
 
-def _best_mix(products: np.ndarray) -> list[float]:
+def _transitions(stored_edges: DataFrame, damping: float) -> tuple[Lookup, DataFrame]:
+    """The numbered nodes, and between their numbers the ``share`` of a score that each edge passes on."""
+    ends = stored_edges.selectExpr("stack(2, src, weight, dst, null) AS (node, weight)")
+    nodes = number_nodes(ends.groupBy("node").agg(F.sum("weight")))
+    edges = nodes.named("src", "outgoing", "src_id").join_to(stored_edges, ["src"], stored=True)
+    edges = edges.select("src_id", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+    shares = nodes.named("dst", "unused", "dst_id").join_to(edges, ["dst"]).select("src_id", "dst_id", "share")
+    # An empty loop keeps the nodes that nothing flows into from dropping out of a step.
+    loops = nodes.table.select("id", "id", F.lit(0.0))
+    return nodes, materialize(shares.union(loops).toDF("src", "dst", "share"))
+
+
+def _remember(before: DataFrame, scores: DataFrame) -> DataFrame:
+    """Put a pass's result in front of each node's history. A union, unlike a join, can be checkpointed in a loop."""
+    return (
+        before.unionByName(scores, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr(f"slice(array(max(score)) || max(scores), 1, {_PASSES_REMEMBERED}) AS scores"),
+            F.expr(f"slice(array(max(score) - max(start)) || max(changes), 1, {_PASSES_REMEMBERED}) AS changes"),
+        )
+    )
+
+
+def _measures() -> dict[str, Column]:
+    return {
+        "total": F.expr("sum(scores[0])"),
+        "largest_change": F.expr("max(abs(changes[0]) / greatest(scores[0], 1))"),
+        **{f"product_{age}": F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_PASSES_REMEMBERED)},
+    }
+
+
+def _with_latest(products: np.ndarray, measured: Mapping[str, float]) -> np.ndarray:
+    """Put the latest pass's inner products in the first row and column, and forget the oldest pass."""
+    grown = np.pad(products, (1, 0))[:_PASSES_REMEMBERED, :_PASSES_REMEMBERED]
+    grown[0] = grown[:, 0] = [measured[f"product_{age}"] for age in range(len(grown))]
+    return grown
+
+
+def _best_mix(products: np.ndarray) -> Sequence[float]:
     """The weights, adding up to 1, of the shortest mix of vectors with the given inner products."""
     lengths = np.sqrt(np.diag(products))
     cosines = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))

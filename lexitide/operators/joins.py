@@ -1,4 +1,9 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data.
+
+A frame is called *stored* here if it is read from files without a shuffle: a table, or the result of
+``materialize`` or ``checkpoint``. It is cheap to read again, and a retried task sees the same rows in
+the same order.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lexitide.session import broadcast_limit, shuffle_partitions
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.scratch import checkpoint_with, materialize
 
 SALT = "_salt"
-MIN_HOT_ROWS = 1_000
+# One task joins this many rows in a fraction of a second, so a smaller key is never worth spreading.
+MIN_HOT_ROWS = 100_000
 _FIELD_BYTES = 8
 
 
@@ -22,15 +28,15 @@ class Salting:
     on: tuple[str, ...]
     hot_hashes: tuple[int, ...]
     parts: int
+    n_rows: int
 
     @classmethod
     def measure(cls, stored: DataFrame, on: Sequence[str]) -> "Salting":
         """Find the keys with over half a task's fair share of rows; there are fewer than ``parts``."""
-        parts = 2 * shuffle_partitions(stored.sparkSession)
-        sizes = stored.groupBy(F.xxhash64(*on)).count().where(F.col("count") >= MIN_HOT_ROWS)
-        largest = sizes.orderBy(F.desc("count")).head(parts)
-        limit = stored.count() / parts if largest else 0
-        return cls(tuple(on), tuple(key_hash for key_hash, size in largest if size > limit), parts)
+        parts, n_rows = 2 * shuffle_partitions(stored.sparkSession), stored.count()
+        limit = max(n_rows / parts, MIN_HOT_ROWS)
+        hot = stored.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit).collect() if n_rows > limit else []
+        return cls(tuple(on), tuple(key_hash for key_hash, _ in hot), parts, n_rows)
 
     @property
     def keys(self) -> list[str]:
@@ -38,7 +44,7 @@ class Salting:
         return [*self.on, SALT] if self.hot_hashes else list(self.on)
 
     def scatter(self, stored: DataFrame) -> DataFrame:
-        """Prepare the skewed side. It must be read from files, so that a retried task deals it alike."""
+        """Prepare the skewed side. Rows are dealt by position, so even identical ones are spread."""
         if not self.hot_hashes:
             return stored
         return stored.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._parts_of_key()))
@@ -62,36 +68,38 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        stored, size = materialize_with(table, bytes=F.sum(_row_bytes(table.schema)))
+        """Store the table, and compare its measured bytes with the session's broadcast limit."""
+        stored, size = checkpoint_with(table, bytes=F.sum(_row_bytes(table.schema)))
         return cls(stored, (size["bytes"] or 0) <= broadcast_limit(table.sparkSession))
 
     def named(self, *columns: str) -> "Lookup":
         """The same table under other column names."""
         return Lookup(self.table.toDF(*columns), self.fits_broadcast)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join: by broadcast if the table is small enough, else salted."""
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner", stored: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join: by broadcast if the table is small enough, else salted.
+
+        Salting reads ``rows`` more than once, so it first makes a copy unless they are ``stored``.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        stored = materialize(rows)
-        salting = Salting.measure(stored, on)
-        return salting.scatter(stored).join(salting.replicate(self.table), salting.keys, how).drop(SALT)
+        if not stored:
+            rows = materialize(rows)
+        salting = Salting.measure(rows, on)
+        return salting.scatter(rows).join(salting.replicate(self.table).hint("merge"), salting.keys, how).drop(SALT)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", stored: bool = False) -> DataFrame:
     """Join ``table`` to ``rows``, where one key may hold any share of ``rows``."""
-    return Lookup.of(table).join_to(rows, on, how)
+    return Lookup.of(table).join_to(rows, on, how, stored)
 
 
 def with_group_totals(stored: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task.
-
-    The rows are read twice, so pass a stored frame.
-    """
+    """Add aggregates of each stored row's group. Unlike a window, this never gathers a group in one task."""
     totals = stored.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
     # Inside a struct, null keys match each other.
     group = F.struct(*by).alias("_group")
-    return lookup(stored.select("*", group), totals.select(group, *aggregates), ["_group"]).drop("_group")
+    return lookup(stored.select("*", group), totals.select(group, *aggregates), ["_group"], stored=True).drop("_group")
 
 
 def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:

@@ -4,6 +4,7 @@ A report says under which keys an event counts, with what weight, and by which r
 are picked. Any number of reports share one pass over the lines and one aggregation.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cache, reduce
@@ -20,7 +21,12 @@ from lexitide.operators.watchlist import Watchlist
 
 @dataclass(frozen=True, eq=False)
 class Report:
-    """``prepare`` adds any columns that ``keys`` needs. An event with keys but a null weight is rejected."""
+    """One weekly report.
+
+    ``keys`` is an array of the keys under which an event counts, and ``weight`` what it adds to each;
+    an event with keys but a null weight is rejected. ``prepare`` adds any columns that ``keys`` needs,
+    and ``needs_joins`` says that it does so in a way that only works on batches.
+    """
 
     name: str
     keys: Column
@@ -128,6 +134,18 @@ def report_entries(parsed: DataFrame, reports: Sequence[Report], strict: bool =
     return entries.select("report", "event_date", "week_start", "key", "weight", rejected.alias("rejected"))
 
 
+def accepted_entries(entries: DataFrame) -> DataFrame:
+    """The rows of :func:`report_entries`, or of their totals, that count."""
+    return entries.where(F.col("rejected").isNull())
+
+
+def rejected_lines(parsed: DataFrame, reports: Sequence[Report], strict: bool = False) -> DataFrame:
+    """Only the ``(file_name, line, reason)`` that the reports reject; sound lines are dropped before any matching."""
+    is_suspect = reduce(operator.or_, (report.weight.isNull() for report in reports), F.col("problem") == BAD_DATE)
+    entries = report_entries(parsed.where(is_suspect), reports, strict)
+    return entries.where(F.col("rejected").isNotNull()).select("rejected.*")
+
+
 def rank_reports(totals: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """Apply each report's rule to its stored totals: ``(report, week_start, key, total, rank)``."""
 

@@ -14,7 +14,7 @@ from lexitide.functions.events import (
 from lexitide.operators.ranking import top_k
 from lexitide.operators.trends import sum_weights, top_keys
 from lexitide.plans.news.inputs import read_events
-from lexitide.sources.scratch import materialize
+from lexitide.sources.scratch import checkpoint
 from lexitide.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def country_top_event_codes(spark: SparkSession, source: str, k: int = 5) -> Dat
 
     Returns ``(country, event_code, description, n, share, rank)``; ``share`` is of all the country's events.
     """
-    counts = materialize(
+    counts = checkpoint(
         read_events(spark, source)
         .where(F.col("location_country") != "")
         .groupBy(F.col("location_country").alias("country"), "event_code")

@@ -14,7 +14,7 @@ from lexitide.operators.ranking import rank_within
 from lexitide.operators.trends import TRENDING, Rule, apply_rule, sum_weights
 from lexitide.operators.watchlist import BLOCKING_TEXT
 from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist, read_events
-from lexitide.sources.scratch import materialize
+from lexitide.sources.scratch import checkpoint
 
 
 def watchlist_hits(spark: SparkSession, source: str, watchlist: WatchlistArgument = None) -> DataFrame:
@@ -95,7 +95,7 @@ def leader_rank_changes(spark: SparkSession, source: str, watchlist: WatchlistAr
     )
     totals = load_watchlist(spark, source, watchlist).with_listed(totals, "name", "listed").where("listed")
     ranked = rank_within(totals.drop("listed"), ["week_start"], [F.desc("total"), "name"])
-    ranked = materialize(ranked.withColumn("rank", F.col("rank").cast("int")))
+    ranked = checkpoint(ranked.withColumn("rank", F.col("rank").cast("int")))
     previous = ranked.withColumn("week_start", F.date_add("week_start", DAYS_PER_WEEK)).withColumnsRenamed(
         {"total": "previous_total", "rank": "previous_rank"}
     )

@@ -13,7 +13,7 @@ from lexitide.functions.events import EVENT_CLASSES, VIOLENT_CLASSES, in_classes
 from lexitide.operators.events import located_events
 from lexitide.operators.joins import Lookup
 from lexitide.plans.news.inputs import read_events
-from lexitide.sources.scratch import materialize, output_folder
+from lexitide.sources.scratch import checkpoint, output_folder
 
 _STANDARD_DEVIATIONS = 3
 _CLUSTERING_ATTEMPTS = 10
@@ -31,7 +31,7 @@ def violence_forecast(
     with a violent event before ``first_week``.
     """
     cutoff = week_start(F.lit(date.fromisoformat(first_week)))
-    counts = materialize(
+    counts = checkpoint(
         read_events(spark, source)
         .where(in_classes(VIOLENT_CLASSES) & (F.col("location_country") != ""))
         .groupBy(F.col("location_country").alias("country"), "week_start")
@@ -71,7 +71,7 @@ def place_profile_clusters(
     to the new folder ``<output>/mean_profiles`` and returns ``(place, n_events, cluster, distance)``,
     with the Euclidean distance to that mean.
     """
-    profiles = materialize(
+    profiles = checkpoint(
         located_events(read_events(spark, source), EVENT_CLASSES)
         .groupBy("place")
         .agg(

@@ -14,7 +14,7 @@ from lexitide.operators.joins import with_group_totals
 from lexitide.operators.ranking import top_k
 from lexitide.operators.trends import HOTSPOT, Rule, apply_rule, contenders, sum_weights
 from lexitide.plans.news.inputs import read_events
-from lexitide.sources.scratch import materialize
+from lexitide.sources.scratch import checkpoint
 
 
 def weekly_violence(events: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def hotspot_candidates(spark: SparkSession, source: str, rule: Rule = HOTSPOT) -
     Returns ``(week_start, place, total, n_events, outcome)``. The outcome is ``low_mean``,
     ``outside_top``, ``low_share``, ``low_volume`` or ``hotspot``.
     """
-    totals = materialize(weekly_violence(read_events(spark, source)))
+    totals = checkpoint(weekly_violence(read_events(spark, source)))
     verdict = F.when(~rule.has_share(), "low_share").when(~rule.has_volume(), "low_volume").otherwise("hotspot")
     top = contenders(totals, rule, key="place").select("week_start", "place", verdict.alias("verdict"))
     outcome = F.coalesce("verdict", F.when(rule.has_mean(), "outside_top").otherwise("low_mean"))
@@ -147,6 +147,6 @@ def event_class_transitions(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("from_class", "to_class")
         .agg(F.count("*").alias("n"))
     )
-    return with_group_totals(materialize(transitions), ["from_class"], total=F.sum("n")).select(
+    return with_group_totals(checkpoint(transitions), ["from_class"], total=F.sum("n")).select(
         "from_class", "to_class", "n", (F.col("n") / F.col("total")).alias("probability")
     )

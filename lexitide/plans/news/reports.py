@@ -20,7 +20,7 @@ from lexitide.operators import reports as R
 from lexitide.operators.trends import HOTSPOT, TRENDING, Rule, sum_weights, weekly_lists
 from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist, read_parsed
 from lexitide.sources.reports import read_reports, write_reports
-from lexitide.sources.scratch import materialize, output_folder
+from lexitide.sources.scratch import checkpoint, output_folder
 
 
 def run_reports(
@@ -32,13 +32,13 @@ def run_reports(
     # The task number keeps a line that is repeated all over the input from ending up in one task.
     task = F.when(F.col("rejected").isNotNull(), F.spark_partition_id())
     entries = R.report_entries(parsed, reports, strict).withColumn("task", task)
-    tally = materialize(sum_weights(entries, ["report", "week_start", "key", "rejected", "task"]))
+    tally = checkpoint(sum_weights(entries, ["report", "week_start", "key", "rejected", "task"]))
 
     rejected = tally.where(F.col("rejected").isNotNull())
     rejected.select("rejected.*", F.explode(F.sequence(F.lit(1), "n_events"))).drop("col").write.parquet(
         folder.path(f"rejected/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}")
     )
-    ranked = materialize(R.rank_reports(tally.where(F.col("rejected").isNull()), reports))
+    ranked = checkpoint(R.rank_reports(R.accepted_entries(tally), reports))
     write_reports(weekly_lists(ranked.coalesce(1), ["report"]), folder, [report.name for report in reports])
     return R.labelled(ranked)
 

@@ -45,7 +45,7 @@ def news_event_ingest(spark: SparkSession, source: str, output: str | None = Non
         # Rebalancing gives a small week one file and splits a large one over several tasks.
         .hint("rebalance", "status", "week_start")
     )
-    run_to_completion(appending_to(rows, folder, event_table.TABLE).partitionBy("status", "week_start"))
+    run_to_completion(spark, appending_to(rows, folder, event_table.TABLE).partitionBy("status", "week_start"))
     return event_table.read_event_table(spark, folder.location)
 
 

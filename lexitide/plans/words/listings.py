@@ -21,11 +21,11 @@ from lexitide.operators.pairs import (
     successor_counts,
     tokenize,
 )
-from lexitide.sources.books import read_book_lines, read_lines
+from lexitide.sources.books import read_lines
 from lexitide.sources.files import Folder
 from lexitide.sources.listings import read_listing, write_listing
-from lexitide.sources.scratch import materialize, output_folder
-from lexitide.sources.tables import read_table
+from lexitide.sources.scratch import checkpoint, materialize, output_folder
+from lexitide.sources.tables import read_table, spread
 
 LISTINGS = ("word_cooccurrence", "top_cooccurring_words", "top_successors", "top_followers")
 
@@ -84,9 +84,9 @@ def language_top_successors(spark: SparkSession, source: str, output: str | None
     """
     path = _unused_path(output_folder(spark, output))
     languages = read_table(spark, source, "books").select("book_id", "lang")
-    lines = lookup(read_book_lines(spark, source).drop("line_no"), languages, ["book_id"], "left")
-    counts = successor_counts(lines.fillna({"lang": "unknown"}), ["lang"])
-    ranked = materialize(rank_neighbors(counts, k, ["lang", "word"]))
+    lines = lookup(read_table(spark, source, "book_lines"), languages, ["book_id"], "left", stored=True)
+    counts = successor_counts(spread(lines.select("lang", "line")).fillna({"lang": "unknown"}), ["lang"])
+    ranked = checkpoint(rank_neighbors(counts, k, ["lang", "word"]))
     write_listing(nest_neighbors(ranked, ["lang", "word"]), path, folders_by=["lang"])
     return ranked
 

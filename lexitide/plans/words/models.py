@@ -1,8 +1,6 @@
 """Models learned from the word pairs."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,11 @@ from lexitide.operators.pairs import (
     successor_counts,
     tokenize,
 )
+from lexitide.operators.topics import learn_topics, topic_mixes
 from lexitide.sources.books import read_book_lines, read_lines
-from lexitide.sources.scratch import materialize, materialize_with
-from lexitide.sources.tables import spread
+from lexitide.sources.scratch import checkpoint, materialize
+
+_WORDS_PER_TOPIC = 10
 
 
 def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_every: int = 10) -> DataFrame:
@@ -42,7 +42,7 @@ def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_ever
     place = F.array_position("suggestions", F.col("neighbor"))
     outcomes = {"n_unknown": place.isNull(), "hits_1": place == 1, f"hits_{k}": place > 0}
     return (
-        lookup(counts.where(F.col("book_id").isNotNull()), model, ["word"], "left")
+        lookup(counts.where(F.col("book_id").isNotNull()), model, ["word"], "left", stored=True)
         .groupBy("book_id")
         .agg(
             F.sum("n").alias("n_cases"),
@@ -78,14 +78,14 @@ def book_topics(
     n_topics: int = 20,
     vocabulary_size: int = 10_000,
     max_book_share: float = 0.9,
-    iterations: int = 30,
+    iterations: int = 12,
 ) -> DataFrame:
     """Learn topics from the words that occur together, and give each book its mix of them.
 
-    The model is latent Dirichlet allocation over the ``vocabulary_size`` words found in most books.
-    Words in more than ``max_book_share`` of the books, such as articles and licence notices, say
-    nothing about a book and are left out. Returns ``(book_id, topic, share, top_words)`` for every book
-    and topic; a book's shares add up to 1, evenly if it has none of the model's words.
+    The model covers the ``vocabulary_size`` words found in most books. Words in more than
+    ``max_book_share`` of the books, such as articles and licence notices, say nothing about a book and
+    are left out. Returns ``(book_id, topic, share, top_words)`` for every book and topic; a book's
+    shares add up to 1, evenly if it has none of the model's words.
     """
     counts = materialize(
         tokenize(read_book_lines(spark, source))
@@ -94,38 +94,31 @@ def book_topics(
         .count()
     )
     vocabulary = _topic_vocabulary(counts, vocabulary_size, max_book_share)
-    size = len(vocabulary)
-    terms = spark.range(1, numPartitions=1).select(F.posexplode(constant(vocabulary, "array<string>")).alias("term", "word"))
-    items = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count"))))
-    # Spark has no built-in that makes a sparse vector; this runs once per book.
-    as_vector = F.udf(lambda terms, counts: SparseVector(size, terms, counts), VectorUDT(), useArrow=False)
-    books = materialize(
-        lookup(counts, terms, ["word"], "left")
-        .groupBy("book_id")
-        .agg(items.alias("items"))
-        .select("book_id", as_vector("items.term", "items.count").alias("features"))
+    terms = spark.range(1, numPartitions=1).select(F.posexplode(constant(vocabulary, "array<string>")))
+    items = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count")))
+    books = checkpoint(
+        lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
+        .groupBy(F.col("book_id").alias("id"))
+        .agg(items["term"].alias("terms"), items["count"].alias("counts"))
     )
 
-    mix, top_words = F.array_repeat(F.lit(1 / n_topics), n_topics), [""] * n_topics
-    if vocabulary:
-        books = spread(books)
-        # Priors just above 1 favour few topics per book and few words per topic.
-        priors = {"docConcentration": [1.05], "topicConcentration": 1.005}
-        model = LDA(k=n_topics, optimizer="em", maxIter=iterations, seed=0, **priors).fit(books)
-        for topic in model.describeTopics(10).collect():
-            top_words[topic.topic] = " ".join(vocabulary[term] for term in topic.termIndices)
-        books = model.transform(books).select("book_id", vector_to_array("topicDistribution").alias("mix"))
-        mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(mix)
-    shares = books.select("book_id", F.posexplode(mix).alias("topic", "share"))
-    return shares.withColumn("top_words", F.get(constant(top_words, "array<string>"), F.col("topic")))
+    model = learn_topics(books, len(vocabulary), n_topics, iterations)
+    top_words = [" ".join(vocabulary[term] for term in np.argsort(-topic)[:_WORDS_PER_TOPIC]) for topic in model.T]
+    return (
+        topic_mixes(books, model)
+        .select(F.col("id").alias("book_id"), F.posexplode("mix").alias("topic", "share"))
+        .withColumn("top_words", F.get(constant(top_words, "array<string>"), F.col("topic")))
+    )
 
 
 def _topic_vocabulary(counts: DataFrame, size: int, max_book_share: float) -> list[str]:
     """At most ``size`` words. Where every word is in nearly all books, those have to do."""
     n_books = counts.select("book_id").distinct().count()
-    spread_of_words = counts.where(F.col("word").isNotNull()).groupBy("word").agg(F.count("*").alias("n_books"), F.sum("count").alias("n"))
     best = (
-        spread_of_words.withColumn("everywhere", F.col("n_books") > max_book_share * n_books)
+        counts.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.count("*").alias("n_books"), F.sum("count").alias("n"))
+        .withColumn("everywhere", F.col("n_books") > max_book_share * n_books)
         .orderBy("everywhere", F.desc("n_books"), F.desc("n"), "word")
         .head(size)
     )

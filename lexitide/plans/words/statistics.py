@@ -187,7 +187,7 @@ def book_key_phrases(spark: SparkSession, source: str, k: int = 10, min_count: i
         .where(F.col("peak") >= min_count)
         .drop("peak")
     )
-    scored = lookup(counts.where(F.col("n") >= min_count), books_per_pair, ["word", "neighbor"]).select(
+    scored = lookup(counts.where(F.col("n") >= min_count), books_per_pair, ["word", "neighbor"], stored=True).select(
         "book_id", "word", "neighbor", "n", "n_books", (F.col("n") / F.col("n_books")).alias("score")
     )
     return top_k(scored, ["book_id"], [F.desc("score"), F.desc("n"), "word", "neighbor"], k)

@@ -27,7 +27,7 @@ def successor_counts_merge(
     lines, books = (read_table(spark, source, name) for name in ("book_lines", "books"))
     for cutoff in sorted(cutoffs):
         arrived = books.where(F.col("added_at") < F.lit(cutoff).cast("timestamp_ntz")).select("book_id")
-        merge_successor_counts(store, lookup(lines, arrived, ["book_id"], "left_semi"))
+        merge_successor_counts(store, lookup(lines, arrived, ["book_id"], "left_semi", stored=True))
     merge_successor_counts(store, lines)
     return store.read("successor_counts", _PAIRS)
 

@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitide.sources.scratch import checkpoint
+
 ITEMS_PER_LINE = 10_000_000
+_GAP = "), ("
 
 
 def write_listing(lists: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
@@ -18,13 +21,17 @@ def write_listing(lists: DataFrame, path: str, folders_by: Sequence[str] = ()) -
 
     With ``folders_by``, each value of those columns gets a sorted listing in a subfolder.
     """
-    items = F.transform("neighbors", lambda item: F.concat(F.lit("("), item.neighbor, F.lit(","), item.n, F.lit(")")))
+    items = F.transform("neighbors", lambda item: F.concat_ws(",", item.neighbor, item.n))
+    line_no = F.floor(F.col("offset") / ITEMS_PER_LINE)
+    # Sorting first samples its input, which would otherwise compute the lists twice.
+    pieces = checkpoint(lists.withColumns({"line_no": line_no, "text": F.array_join(items, _GAP)}).drop("neighbors"))
+    order = [*folders_by, "word", "line_no"]
     lines = (
-        lists.select(*folders_by, "word", "offset", F.array_join(items, ", ").alias("text"))
-        .groupBy(*folders_by, "word", F.floor(F.col("offset") / ITEMS_PER_LINE).alias("line_no"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text"))).text, ", ").alias("text"))
-        .orderBy(*folders_by, "word", "line_no")
-        .select(*folders_by, F.concat(F.lit("("), "word", F.lit(",["), "text", F.lit("])")).alias("line"))
+        pieces.repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text"))).text, _GAP).alias("text"))
+        .sortWithinPartitions(*order)
+        .select(*folders_by, F.concat(F.lit("("), "word", F.lit(",[("), "text", F.lit(")])")).alias("line"))
     )
     lines.write.mode("errorifexists").partitionBy(*folders_by).text(path)
 

@@ -1,20 +1,33 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-A result that is read more than once, or that ends an iteration, is written there as Parquet. It
-then survives the loss of any executor, its lineage is cut, and Spark plans the next step with its
-real size. Each application works in a subfolder of its own, which is removed when it ends.
+A result that is read more than once, or that ends an iteration, is stored there. It then survives
+the loss of any executor, and its lineage is cut. There are two ways to store one:
+
+* :func:`materialize` writes Parquet. That suits results as large as the input, because later passes
+  read only the columns they need. Each application writes to a subfolder of its own, which is
+  removed when it ends.
+* :func:`checkpoint` takes Spark's reliable checkpoint. It costs half as much to start, which suits
+  totals and the state of an iteration. Spark removes it once it is no longer referenced if
+  ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+
+A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates. An iteration that
+joins its state to something derived from that state must therefore use :func:`materialize`, or the
+estimate is squared in every pass until planning stalls.
 """
 
 import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lexitide.sources.files import Folder
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 _own_subfolders: dict[str, str] = {}
 
 
@@ -26,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lexitide-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).make_temporary("lexitide"))
     return context.getCheckpointDir()
 
 
@@ -44,15 +57,34 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, and return a frame that reads the stored copy."""
+    """Compute the rows now, and return a frame that reads their Parquet copy."""
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, and return a frame that reads their checkpoint."""
+    shared, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like :func:`materialize`, and also evaluate the named aggregates in the same pass."""
+    return _store_and_measure(materialize, rows, aggregates)
+
+
+def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> Measured:
+    """Like :func:`checkpoint`, and also evaluate the named aggregates in the same pass."""
+    return _store_and_measure(checkpoint, rows, aggregates)
+
+
+def _store_and_measure(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Mapping[str, Column]
+) -> Measured:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get

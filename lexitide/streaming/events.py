@@ -35,7 +35,7 @@ def stream_distinct_events(
     )
     distinct = combine_in_place(events).dropDuplicates(["digest"]).drop("digest")
     rejected = parse_lines(lines).where(F.col("problem") == BAD_DATE).selectExpr("file_name", "line", "problem AS reason")
-    run_to_completion(appending_to(distinct, folder, "events"), appending_to(rejected, folder, "rejected"))
+    run_to_completion(spark, appending_to(distinct, folder, "events"), appending_to(rejected, folder, "rejected"))
     return read_appended(spark, folder, "events", distinct.schema)
 
 
@@ -123,7 +123,7 @@ def stream_hotspot_alerts(
         .groupBy("week_start", "place")
         .applyInPandasWithState(watch, _ALERTS, "total BIGINT", "append", GroupStateTimeout.NoTimeout)
     )
-    run_to_completion(appending_to(alerts, folder, "alerts"))
+    run_to_completion(spark, appending_to(alerts, folder, "alerts"))
     return read_appended(spark, folder, "alerts", _ALERTS)
 
 

@@ -20,7 +20,7 @@ from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist
 from lexitide.sources.exports import stream_export_lines
 from lexitide.sources.files import Folder
 from lexitide.sources.reports import write_reports
-from lexitide.sources.scratch import materialize, output_folder
+from lexitide.sources.scratch import checkpoint, output_folder
 from lexitide.sources.store import WHOLE, Store
 from lexitide.streaming.running import appending_to, each_batch, run_to_completion
 
@@ -42,8 +42,9 @@ def run_report_stream(
     dated that long after its end; later events for it are ignored. That trusts event dates: for a feed
     with stray future dates, :func:`stream_closed_weeks` goes by delivery time instead.
     """
-    folder = output_folder(lines.sparkSession, output)
-    store = Store(lines.sparkSession, folder.path("ranked"))
+    spark = lines.sparkSession
+    folder = output_folder(spark, output)
+    store = Store(spark, folder.path("ranked"))
     n_rules = len({report.rule for report in reports})
 
     def write_files() -> None:
@@ -51,7 +52,7 @@ def run_report_stream(
         write_reports(lists, folder, [report.name for report in reports])
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        ranked = R.rank_reports(totals if n_rules == 1 else materialize(totals), reports)
+        ranked = R.rank_reports(totals if n_rules == 1 else checkpoint(totals), reports)
         store.stage("ranked", ranked, str(batch_id) if lateness else WHOLE)
         store.commit()
         write_files()
@@ -59,10 +60,15 @@ def run_report_stream(
     if any(report.needs_joins for report in reports):
         if lateness:
             raise ValueError("lateness needs a watchlist that is short enough to be matched without joins")
-        run_to_completion(_totals_by_batch(lines, reports, strict, folder, publish))
+        run_to_completion(spark, _totals_by_batch(lines, reports, strict, folder, publish))
     else:
-        entries = R.report_entries(parse_lines(lines), reports, strict)
-        run_to_completion(*_totals_in_state(entries, lateness, folder, publish))
+        parsed = parse_lines(lines)
+        totals = _totals_in_state(R.report_entries(parsed, reports, strict), lateness)
+        run_to_completion(
+            spark,
+            each_batch(totals, folder, "ranked", "append" if lateness else "complete", publish),
+            appending_to(R.rejected_lines(parsed, reports, strict), folder, "rejected"),
+        )
     if not store.paths("ranked"):
         write_files()
     return R.labelled(store.read("ranked", _RANKED))
@@ -171,22 +177,16 @@ def stream_closed_weeks(
     reason = F.when(F.col("problem") == BAD_DATE, BAD_DATE).when(delivered_on >= deadline, "late")
     rejected = parsed.select(*lines.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
     run_to_completion(
-        each_batch(counts, folder, "closed_weeks", "append", publish), appending_to(rejected, folder, "rejected")
+        spark, each_batch(counts, folder, "closed_weeks", "append", publish), appending_to(rejected, folder, "rejected")
     )
     return store.read("closed_weeks", _CLOSED)
 
 
-def _totals_in_state(
-    entries: DataFrame, lateness: str | None, folder: Folder, publish: Callable[[DataFrame, int], None]
-) -> list[DataStreamWriter]:
-    keyed = _accepted(entries).withColumn("event_time", utc_midnight("event_date"))
+def _totals_in_state(entries: DataFrame, lateness: str | None) -> DataFrame:
+    keyed = R.accepted_entries(entries).withColumn("event_time", utc_midnight("event_date"))
     if lateness:
         keyed = keyed.withWatermark("event_time", lateness)
-    totals = window_totals(keyed, by=["report"]).withColumn("week_start", utc_day("window.start")).drop("window")
-    return [
-        each_batch(totals, folder, "ranked", "append" if lateness else "complete", publish),
-        appending_to(_rejected(entries), folder, "rejected"),
-    ]
+    return window_totals(keyed, by=["report"]).withColumn("week_start", utc_day("window.start")).drop("window")
 
 
 def _totals_by_batch(
@@ -201,24 +201,16 @@ def _totals_by_batch(
     group = ["report", "week_start", "key"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(R.report_entries(parse_lines(batch), reports, strict))
+        parsed = parse_lines(batch)
         rejected = Folder(batch.sparkSession, folder.path("rejected"))
         if not rejected.exists(f"batch={batch_id}"):
             with rejected.staging() as staging:
-                _rejected(entries).write.parquet(rejected.path(f"{staging}/lines"))
+                R.rejected_lines(parsed, reports, strict).write.parquet(rejected.path(f"{staging}/lines"))
                 rejected.publish(f"{staging}/lines", f"batch={batch_id}")
-        added = sum_weights(_accepted(entries), group)
+        added = sum_weights(R.accepted_entries(R.report_entries(parsed, reports, strict)), group)
         store.stage("totals", added, str(batch_id))
         store.commit()
         sums = (F.sum(name).alias(name) for name in ("total", "n_events"))
         publish(store.read("totals", added.schema).groupBy(*group).agg(*sums), batch_id)
 
     return each_batch(lines, folder, "totals", "append", add)
-
-
-def _accepted(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("rejected").isNull())
-
-
-def _rejected(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("rejected").isNotNull()).select("rejected.*")

@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lexitide.session import using_settings
 from lexitide.sources.files import Folder
 from lexitide.sources.store import Store
 
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def run_to_completion(*writers: DataStreamWriter) -> None:
+
+def run_to_completion(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams side by side over all input that has arrived. If one fails, all are stopped."""
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with using_settings(spark, _state_settings(spark)):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -49,7 +58,7 @@ def keep_snapshot(aggregated: DataFrame, folder: Folder, name: str) -> DataFrame
         store.stage(name, batch)
         store.commit()
 
-    run_to_completion(each_batch(aggregated, folder, name, "complete", replace))
+    run_to_completion(aggregated.sparkSession, each_batch(aggregated, folder, name, "complete", replace))
     return store.read(name, aggregated.schema)
 
 
@@ -69,5 +78,11 @@ def combine_in_place(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     return rows.mapInArrow(combine, rows.select(*keys, *summed).schema)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State grows with the feed, so it is kept in RocksDB and off the heap, unless the session says otherwise."""
+    settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_ON_DISK.items()}
+    return {key: spark.conf.get(key, value) for key, value in settings.items()}
+
+
 def _checkpointed(rows: DataFrame, folder: Folder, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", folder.path(f"checkpoints/{name}"))

@@ -37,5 +37,5 @@ def stream_top_successors(
         store.commit()
 
     pairs = follower_pairs(tokenize(stream_lines(spark, source, files_per_batch)), max_distance)
-    run_to_completion(each_batch(count_pairs(pairs), folder, "listing", "update", update))
+    run_to_completion(spark, each_batch(count_pairs(pairs), folder, "listing", "update", update))
     return current()

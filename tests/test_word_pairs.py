@@ -91,13 +91,12 @@ def test_counts_equal_plain_python(spark, lines):
 
 
 @pytest.mark.parametrize("shard_tokens", [1, 200], ids=["all shards crowded", "some shards crowded"])
-def test_crowded_shards_are_counted_in_place(spark, monkeypatch, as_if_large, configure, shard_tokens):
+def test_crowded_shards_are_counted_in_parts(spark, monkeypatch, as_if_large, configure, shard_tokens):
     monkeypatch.setattr(cooccurrence, "MAX_SHARD_TOKENS", shard_tokens)
-    monkeypatch.setattr(cooccurrence, "_BLOCK_BYTES", 300)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     tokens, expected = tokens_of(spark, MIXED_LINES), count_cooccurrence(MIXED_LINES)
     top = top_cooccurring(tokens, 3)
-    assert "MapInArrow" in physical_plan(top)
+    assert physical_plan(top).count("FlatMapGroupsInArrow") == 2
     assert rows(top) == rank_pairs(expected, 3)
     assert rows(flatten_neighbors(cooccurrence_lists(tokens))) == rank_pairs(expected)
     assert as_counter(cooccurrence_counts(tokens, 5)) == {pair: n for pair, n in expected.items() if n >= 5}
