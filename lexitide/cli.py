@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -18,7 +19,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then save or preview the rows it returns."""
     options = vars(build_parser().parse_args(argv))
     job, result = getattr(jobs, options.pop("job")), options.pop("result")
-    rows = job(build_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lexitide").setLevel(logging.INFO)
+    spark = build_session(settings=dict(options.pop("conf")))
+    rows = job(spark, **options)
     if result:
         rows.write.parquet(result)
     else:
@@ -39,6 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="the input folder")
         command.add_argument("--result", metavar="FOLDER", help="save the returned rows here as Parquet")
+        command.add_argument(
+            "--conf", type=_read_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_job_options(command, job)
     return parser
 
@@ -63,5 +70,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(flag, type=kind, **shared)
 
 
+def _read_setting(text: str) -> tuple[str, str]:
+    key, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _read_names(path: str) -> list[str]:
     return [name for line in Path(path).read_text(encoding="utf-8").splitlines() if (name := line.strip())]

@@ -29,6 +29,11 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
+def utc_clock(instant: Column | str) -> Column:
+    """What a UTC clock shows at an instant, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -24,8 +24,10 @@ from lexitide.plans.news.models import place_profile_clusters, violence_forecast
 from lexitide.plans.news.places import (
     event_class_transitions,
     hotspot_candidates,
+    hotspot_corrections,
     hotspot_revisions,
     hotspot_streaks,
+    hotspot_top_actors,
     protest_escalation,
     violence_spikes,
     weekly_leading_place,
@@ -64,13 +66,14 @@ from lexitide.plans.words.statistics import (
     neighbor_lists,
     paragraph_top_successors,
     similar_words,
+    successor_examples,
     successor_probabilities,
     top_cooccurring_letters_only,
     top_phrase_successors,
     word_frequencies,
     word_pair_pmi,
 )
-from lexitide.plans.words.tables import successor_counts_merge
+from lexitide.plans.words.tables import book_ingest, successor_counts_merge
 from lexitide.streaming.events import (
     stream_approx_top_actors,
     stream_distinct_events,
@@ -102,6 +105,7 @@ __all__ = [
     "word_pair_pmi",
     "follower_counts_by_distance",
     "successor_probabilities",
+    "successor_examples",
     "top_phrase_successors",
     "paragraph_top_successors",
     "book_key_phrases",
@@ -115,6 +119,7 @@ __all__ = [
     "next_word_model",
     "word_embeddings",
     "book_topics",
+    "book_ingest",
     "successor_counts_merge",
     "weekly_reports_run",
     "weekly_state_actors",
@@ -132,6 +137,8 @@ __all__ = [
     "weekly_leading_place",
     "hotspot_candidates",
     "hotspot_revisions",
+    "hotspot_corrections",
+    "hotspot_top_actors",
     "hotspot_streaks",
     "violence_spikes",
     "protest_escalation",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexitide.functions.dates import parse_day, week_start
 from lexitide.functions.events import VIOLENT_CLASSES, in_classes, mention_weight
 from lexitide.functions.values import parse_int
+from lexitide.operators.ranking import top_k
 
 # Positions in a line, counted from 0.
 DATE_FIELD = 1
@@ -79,6 +80,11 @@ def located_events(events: DataFrame, classes: Sequence[str] = VIOLENT_CLASSES)
     )
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per ``event_id``: that of the latest ``delivered_at``, then of the greatest lower-cased ``line``."""
+    return top_k(versions, ["event_id"], [F.desc("delivered_at"), F.lower("line").desc()], 1).drop("rank")
+
+
 def named_actors(events: DataFrame) -> DataFrame:
     """One row, with ``name``, for each of an event's two actors that has a name."""
     return events.withColumn("name", F.explode(F.array("actor1_name", "actor2_name"))).where(F.col("name") != "")

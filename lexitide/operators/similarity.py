@@ -9,9 +9,9 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.joins import both_ways, lookup, with_group_totals
+from lexitide.operators.joins import Lookup, both_ways, lookup, with_group_totals
 from lexitide.operators.ranking import top_k
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.scratch import checkpoint, checkpoint_with
 from lexitide.sources.tables import spread
 
 _N_HASHES = 64
@@ -32,10 +32,10 @@ def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
     * A pair must share ``min_shared`` features, so it can be found without the last
       ``min_shared - 1`` of an item's common features, taken from rarest to commonest.
     """
-    sets, overall = materialize_with(sets, rows=F.count("*"))
+    sets, overall = checkpoint_with(sets, rows=F.count("*"))
     held = with_group_totals(sets, ["feature"], holders=F.count("*"))
     is_common = F.col("holders") > math.isqrt(overall["rows"])
-    items = materialize(
+    items = checkpoint(
         held.groupBy("item")
         .agg(
             F.count("*").alias("size"),
@@ -57,7 +57,7 @@ def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
     findable = findable.drop("rare").toDF("feature", "other", "other_size", "other_common")
 
     pairs = (
-        lookup(spread(materialize(seekers)), findable, ["feature"])
+        lookup(spread(checkpoint(seekers)), findable, ["feature"])
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other", "size", "other_size")
         .agg((F.sum("rare") + F.max(F.size(F.array_intersect("common", "other_common")))).alias("n_shared"))
@@ -75,31 +75,18 @@ def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int =
     partners. The work is thus linear however full a bucket gets. Reported similarities are exact;
     the bands are tuned for similarities from one half upward.
     """
-    sets = materialize(sets)
-    hashes = [f"min(xxhash64({seed}, hashed)) AS h{seed}" for seed in range(_N_HASHES)]
-    chooser = random.Random(0)
-    bands = (", ".join(f"h{seed}" for seed in chooser.sample(range(_N_HASHES), length)) for length in _BAND_LENGTHS)
-    signatures = materialize(
-        sets.select("item", F.xxhash64("feature").alias("hashed"))
-        .groupBy("item")
-        .agg(F.count("*").alias("size"), *map(F.expr, hashes))
-        .where(F.col("size") >= min_size)
-        .select("item", "size", F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"))
-    )
-    members = signatures.select(F.explode("buckets").alias("bucket"), "item", "size")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(lookup(members, shared, ["bucket"], "left_semi"))
-    delegates = top_k(members, ["bucket"], ["size", "item"], _DELEGATES_PER_BUCKET).drop("rank")
-    candidates = (
-        lookup(members, delegates.toDF("bucket", "other", "other_size"), ["bucket"])
-        .where("(other_size, other) < (size, item)")
-        .where(F.col("other_size") >= F.col("size") * min_similarity)
-        .drop("bucket")
+    sets = checkpoint(sets)
+    candidates = checkpoint(
+        _bucket_mates(_bucket_members(sets, min_size))
+        .where(_most_similarity() >= min_similarity)
+        .select("item", "size", "other", "other_size")
         .distinct()
     )
-    features_of_other = lookup(candidates, sets.toDF("other", "feature"), ["other"])
+    involved = candidates.select(F.explode(F.array("item", "other")).alias("item")).distinct()
+    features = Lookup.of(lookup(sets, involved, ["item"], "left_semi", stored=True))
+    features_of_other = features.named("other", "feature").join_to(candidates, ["other"], stored=True)
     verified = (
-        lookup(features_of_other, sets, ["item", "feature"], "left_semi")
+        features.join_to(features_of_other, ["item", "feature"], "left_semi")
         .groupBy("item", "other", "size", "other_size")
         .agg(F.count("*").alias("n_shared"))
         .select("item", "other", _jaccard())
@@ -108,5 +95,39 @@ def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int =
     return top_k(both_ways(verified, "item", "other"), ["item"], [F.desc("similarity"), "other"], 1).drop("rank")
 
 
+def _bucket_members(sets: DataFrame, min_size: int) -> DataFrame:
+    """Stored ``(bucket, item, size, parity)``: each item falls in one bucket per band of its MinHash values.
+
+    Every feature flips one bit of its item's ``parity``.
+    """
+    hashes = [f"min(xxhash64({seed}, hashed)) AS h{seed}" for seed in range(_N_HASHES)]
+    chooser = random.Random(0)
+    bands = (", ".join(f"h{seed}" for seed in chooser.sample(range(_N_HASHES), length)) for length in _BAND_LENGTHS)
+    signatures = checkpoint(
+        sets.select("item", F.xxhash64("feature").alias("hashed"))
+        .groupBy("item")
+        .agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(hashed & 63)) AS parity"), *map(F.expr, hashes))
+        .where(F.col("size") >= min_size)
+        .selectExpr("item", "size", "parity", f"array({', '.join(f'xxhash64({band})' for band in bands)}) AS buckets")
+    )
+    return signatures.select(F.explode("buckets").alias("bucket"), "item", "size", "parity")
+
+
+def _bucket_mates(members: DataFrame) -> DataFrame:
+    """Each member beside those of its bucket's smallest sets, as ``other``, that precede it."""
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = checkpoint(lookup(members, shared, ["bucket"], "left_semi", stored=True))
+    delegates = top_k(members, ["bucket"], ["size", "item"], _DELEGATES_PER_BUCKET).drop("rank")
+    mates = lookup(members, delegates.toDF("bucket", "other", "other_size", "other_parity"), ["bucket"], stored=True)
+    return mates.where("(other_size, other) < (size, item)").drop("bucket")
+
+
+def _most_similarity() -> Column:
+    """An upper bound: two sets differ in at least as many features as their sizes, or the bits of their parities."""
+    differing = F.expr("greatest(abs(size - other_size), bit_count(parity ^ other_parity))")
+    sizes = F.col("size") + F.col("other_size")
+    return (sizes - differing) / (sizes + differing)
+
+
 def _jaccard() -> Column:
     return (F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))).alias("similarity")

@@ -49,6 +49,11 @@ def sum_weights(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("weight").alias("total"), F.count("*").alias("n_events"))
 
 
+def add_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up results of :func:`sum_weights` that were counted apart."""
+    return totals.groupBy(*by).agg(F.sum("total").alias("total"), F.sum("n_events").alias("n_events"))
+
+
 def window_totals(keyed: DataFrame, duration: str = "7 days", by: Sequence[str] = ()) -> DataFrame:
     """``(*by, window, key, total, n_events)`` over tumbling windows of ``event_time``, batch or stream.
 

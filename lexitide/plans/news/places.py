@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitide.functions.dates import DAYS_PER_WEEK
-from lexitide.functions.events import PROTEST_CLASSES, VIOLENT_CLASSES, in_classes
-from lexitide.operators.events import located_events
-from lexitide.operators.joins import with_group_totals
+from lexitide.functions.events import ACTOR_NAMES, PROTEST_CLASSES, VIOLENT_CLASSES, in_classes
+from lexitide.operators.events import latest_versions, located_events, to_events
+from lexitide.operators.joins import lookup, with_group_totals
 from lexitide.operators.ranking import top_k
-from lexitide.operators.trends import HOTSPOT, Rule, apply_rule, contenders, sum_weights
+from lexitide.operators.trends import HOTSPOT, Rule, apply_rule, contenders, sum_weights, top_keys
 from lexitide.plans.news.inputs import read_events
+from lexitide.sources.exports import read_export_lines
 from lexitide.sources.scratch import checkpoint
 
 
@@ -54,9 +55,37 @@ def hotspot_revisions(spark: SparkSession, source: str, deadline_days: int = 14,
     on_time = F.col("delivered_at").cast("date") < F.date_add("week_start", deadline_days)
     editions = F.when(on_time, F.lit(["first_total", "final_total"])).otherwise(F.lit(["final_total"]))
     events = located_events(read_events(spark, source)).withColumn("edition", F.explode(editions))
-    totals = sum_weights(events, ["edition", "week_start", "place"])
-    hotspots = apply_rule(totals, rule, ["edition", "week_start"], "place")
-    return hotspots.groupBy("week_start", "place").pivot("edition", ["first_total", "final_total"]).max("total")
+    return _compare_editions(events, ["first_total", "final_total"], rule)
+
+
+def hotspot_corrections(spark: SparkSession, source: str, rule: Rule = HOTSPOT) -> DataFrame:
+    """Compare the hotspot report with one that counts each event once, to see what repeats and corrections did.
+
+    The corrected edition has the latest version of every event id, and all events without an id.
+    Returns ``(week_start, place, raw_total, corrected_total)``; a total is null where the place is no hotspot.
+    """
+    events = to_events(read_export_lines(spark, source))
+    has_id = F.col("event_id") != ""
+    # A correction may change an event's class, so versions are settled before violent events are picked.
+    settled = latest_versions(events.where(has_id)).withColumn("edition", F.lit("corrected_total"))
+    editions = F.when(has_id, F.lit(["raw_total"])).otherwise(F.lit(["raw_total", "corrected_total"]))
+    both = events.withColumn("edition", F.explode(editions)).unionByName(settled)
+    return _compare_editions(located_events(both), ["raw_total", "corrected_total"], rule)
+
+
+def hotspot_top_actors(spark: SparkSession, source: str, k: int = 3, rule: Rule = HOTSPOT) -> DataFrame:
+    """Name the actors with most coverage in each hotspot's violent events, to say who is behind it.
+
+    An event adds its weight once to each different name in it. Returns
+    ``(week_start, place, name, total, n_events, rank)``.
+    """
+    names = F.array_remove(F.array_distinct(F.array(*ACTOR_NAMES)), "")
+    # Every event also counts under a null name, which gives the places' own totals in the same pass.
+    events = located_events(read_events(spark, source)).withColumn("name", F.explode(F.array_append(names, None)))
+    totals = checkpoint(sum_weights(events, ["week_start", "place", "name"]))
+    hotspots = apply_rule(totals.where("name IS NULL"), rule, key="place").select("week_start", "place")
+    actors = lookup(totals.where("name IS NOT NULL"), hotspots, ["week_start", "place"], "left_semi", stored=True)
+    return top_keys(actors, k, ["week_start", "place"], "name")
 
 
 def hotspot_streaks(spark: SparkSession, source: str, rule: Rule = HOTSPOT) -> DataFrame:
@@ -150,3 +179,10 @@ def event_class_transitions(spark: SparkSession, source: str) -> DataFrame:
     return with_group_totals(checkpoint(transitions), ["from_class"], total=F.sum("n")).select(
         "from_class", "to_class", "n", (F.col("n") / F.col("total")).alias("probability")
     )
+
+
+def _compare_editions(events: DataFrame, editions: list[str], rule: Rule) -> DataFrame:
+    """The hotspots of each ``edition`` of located events side by side, with one column of totals each."""
+    totals = sum_weights(events, ["edition", "week_start", "place"])
+    hotspots = apply_rule(totals, rule, ["edition", "week_start"], "place")
+    return hotspots.groupBy("week_start", "place").pivot("edition", editions).max("total")

@@ -22,7 +22,8 @@ WITH_NEWS = f"""
     violence AS (SELECT * FROM news WHERE {_VIOLENT} AND place <> ''),
     weekly_violence AS (
         SELECT week_start, place, sum(weight)::BIGINT AS total, count(*) AS n_events FROM violence GROUP BY ALL),
-    actors AS (SELECT *, unnest([actor1_name, actor2_name]) AS name, unnest([actor1_code, actor2_code]) AS code FROM news),
+    actors AS (
+        SELECT *, unnest([actor1_name, actor2_name]) AS name, unnest([actor1_code, actor2_code]) AS code FROM news),
     links AS (
         SELECT unnest([actor1_name, actor2_name]) AS name, unnest([actor2_name, actor1_name]) AS partner, root_code
         FROM news WHERE actor1_name <> '' AND actor2_name <> '' AND actor1_name <> actor2_name)"""
@@ -83,7 +84,9 @@ WEEKLY_VIOLENT_EVENTS = _top_five("'VIOLENT'", f"news WHERE {_VIOLENT}")
 WEEKLY_PROTESTS = _top_five("'PROTEST'", "news WHERE root_code = '14'")
 
 TRENDING_LEADERS = f"""{WITH_NEWS}, {_HITS},
-    totals AS (SELECT week_start, name AS key, sum(mentions)::BIGINT AS total FROM hits WHERE mentions IS NOT NULL GROUP BY ALL)
+    totals AS (
+        SELECT week_start, name AS key, sum(mentions)::BIGINT AS total
+        FROM hits WHERE mentions IS NOT NULL GROUP BY ALL)
     {_labelled(_trending("FROM totals", "key"))}"""
 
 VIOLENCE_HOTSPOTS = f"""{WITH_NEWS}, hotspots AS ({_hotspots("weekly_violence")})
@@ -105,7 +108,8 @@ ALL_WEEKLY_REPORTS = " UNION ALL ".join(
 )
 
 WEEKLY_REPORT_LINES = f"""
-    SELECT report, week, '(' || week || ',[' || string_agg('(' || key || ',' || total || ')', ', ' ORDER BY rank) || '])' AS line
+    SELECT report, week,
+        '(' || week || ',[' || string_agg('(' || key || ',' || total || ')', ', ' ORDER BY rank) || '])' AS line
     FROM ({ALL_WEEKLY_REPORTS}) GROUP BY report, week"""
 
 EVENT_TABLE = f"""{WITH_NEWS}
@@ -114,7 +118,8 @@ EVENT_TABLE = f"""{WITH_NEWS}
     FROM news"""
 
 LATEST_EVENTS = f"""{WITH_NEWS}
-    SELECT DISTINCT ON (event_id) event_id, event_date, root_code, location, mentions, delivered_at::DATE AS delivered_on
+    SELECT DISTINCT ON (event_id) event_id, event_date, root_code, location, mentions,
+        delivered_at::DATE AS delivered_on
     FROM news WHERE event_id <> '' ORDER BY delivered_at DESC, lower(line) DESC"""
 
 WEEKLY_VIOLENCE_TOTALS = f"{WITH_NEWS} SELECT * FROM weekly_violence"
@@ -173,12 +178,34 @@ HOTSPOT_REVISIONS = f"""{WITH_NEWS},
     SELECT week_start, place, a.total AS first_total, b.total AS final_total
     FROM first_edition a FULL JOIN final_edition b USING (week_start, place)"""
 
+HOTSPOT_CORRECTIONS = f"""{WITH_NEWS},
+    settled AS (
+        SELECT * FROM news
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY delivered_at DESC, lower(line) DESC) = 1
+            OR event_id = ''),
+    corrected AS (
+        SELECT week_start, place, sum(weight)::BIGINT AS total, count(*) AS n_events
+        FROM settled WHERE {_VIOLENT} AND place <> '' GROUP BY ALL),
+    raw_edition AS ({_hotspots("weekly_violence")}),
+    corrected_edition AS ({_hotspots("corrected")})
+    SELECT week_start, place, a.total AS raw_total, b.total AS corrected_total
+    FROM raw_edition a FULL JOIN corrected_edition b USING (week_start, place)"""
+
+HOTSPOT_TOP_ACTORS = f"""{WITH_NEWS},
+    hotspots AS ({_hotspots("weekly_violence")}),
+    named AS (SELECT DISTINCT row_id, week_start, place, name, weight FROM actors WHERE {_VIOLENT} AND name <> ''),
+    totals AS (
+        SELECT week_start, place, name, sum(weight)::BIGINT AS total, count(*) AS n_events
+        FROM named SEMI JOIN hotspots USING (week_start, place) GROUP BY ALL)
+    {top_rows("FROM totals", 3, "total DESC, name", "week_start, place")}"""
+
 HOTSPOT_STREAKS = f"""{WITH_NEWS},
     hotspots AS ({_hotspots("weekly_violence")}),
     starts AS (
         SELECT place, week_start AS first_week FROM hotspots a
         WHERE NOT EXISTS (FROM hotspots b WHERE b.place = a.place AND b.week_start = a.week_start - 7))
-    SELECT h.place, first_week, max(week_start) AS last_week, count(*)::INTEGER AS n_weeks, sum(total)::BIGINT AS run_total
+    SELECT h.place, first_week, max(week_start) AS last_week, count(*)::INTEGER AS n_weeks,
+        sum(total)::BIGINT AS run_total
     FROM hotspots h ASOF JOIN starts s ON h.place = s.place AND h.week_start >= s.first_week GROUP BY ALL"""
 
 VIOLENCE_SPIKES = f"""{WITH_NEWS}
@@ -199,7 +226,9 @@ PROTEST_ESCALATION = f"""{WITH_NEWS},
 EVENT_CLASS_TRANSITIONS = f"""{WITH_NEWS},
     leading_class AS (
         SELECT DISTINCT ON (place, event_date) place, event_date, root_code
-        FROM (SELECT place, event_date, root_code, count(*) AS n FROM news WHERE place <> '' AND root_code <> '' GROUP BY ALL)
+        FROM (
+            SELECT place, event_date, root_code, count(*) AS n
+            FROM news WHERE place <> '' AND root_code <> '' GROUP BY ALL)
         ORDER BY n DESC, root_code)
     SELECT a.root_code AS from_class, b.root_code AS to_class, count(*) AS n,
         count(*) / sum(count(*)) OVER (PARTITION BY a.root_code) AS probability
@@ -208,7 +237,8 @@ EVENT_CLASS_TRANSITIONS = f"""{WITH_NEWS},
 
 WEEKLY_COUNTRIES_UNIFIED = f"""{WITH_NEWS},
     named AS (
-        SELECT week_start, coalesce((SELECT min(country) FROM country_codes c WHERE lower(c.code) = u.code), code) AS country
+        SELECT week_start,
+            coalesce((SELECT min(country) FROM country_codes c WHERE lower(c.code) = u.code), code) AS country
         FROM {_COUNTRY_CODES} u)
     {top_rows("SELECT *, count(*) AS total FROM named GROUP BY ALL", 5, "total DESC, country")}"""
 

@@ -10,9 +10,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.operators.events import BLANK, parse_lines, to_events
+from lexitide.operators.events import BLANK, latest_versions, parse_lines, to_events
 from lexitide.operators.ledger import admit_new
-from lexitide.operators.ranking import top_k
+from lexitide.operators.trends import add_totals
 from lexitide.plans.news.places import weekly_violence
 from lexitide.sources import event_table
 from lexitide.sources.exports import read_export_lines, stream_export_lines
@@ -20,7 +20,9 @@ from lexitide.sources.scratch import output_folder
 from lexitide.sources.store import Store
 from lexitide.streaming.running import appending_to, run_to_completion
 
-_LATEST_EVENTS = "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_at TIMESTAMP_NTZ"
+_LATEST_EVENTS = (
+    "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_at TIMESTAMP_NTZ"
+)
 _WEEKLY_TOTALS = "week_start DATE, place STRING, total BIGINT, n_events BIGINT"
 
 _ID_BUCKETS = 256
@@ -70,18 +72,11 @@ def merge_latest_events(store: Store, lines: DataFrame) -> None:
     more than once.
     """
     versions = to_events(lines).where(F.col("event_id") != "")
-    versions = versions.select(
-        "event_id", "event_date", "root_code", "location", "mentions", "delivered_at", F.lower("line").alias("line")
-    )
+    versions = versions.select("event_id", "event_date", "root_code", "location", "mentions", "delivered_at", "line")
     # Ids are issued in sequence. Bucketing ranges of them lets a load rewrite only a few buckets, and
     # unlike a date, an event's bucket never changes.
     id_range = F.left("event_id", F.length("event_id") - _ID_DIGITS_PER_RANGE)
-    store.stage_merge(
-        "latest_events",
-        versions,
-        F.pmod(F.xxhash64(id_range), F.lit(_ID_BUCKETS)),
-        lambda rows: top_k(rows, ["event_id"], [F.desc("delivered_at"), F.desc("line")], 1).drop("rank"),
-    )
+    store.stage_merge("latest_events", versions, F.pmod(F.xxhash64(id_range), F.lit(_ID_BUCKETS)), latest_versions)
     store.commit()
 
 
@@ -105,7 +100,7 @@ def merge_weekly_totals(store: Store, lines: DataFrame) -> None:
         "weekly_totals",
         weekly_violence(to_events(lines)),
         F.col("week_start"),
-        lambda rows: rows.groupBy("week_start", "place").agg(*(F.sum(name).alias(name) for name in ("total", "n_events"))),
+        lambda totals: add_totals(totals, ["week_start", "place"]),
     )
     store.commit()
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lexitide.operators.cooccurrence import cooccurrence_counts
 from lexitide.operators.pairs import successor_pairs, tokenize
 from lexitide.operators.similarity import approx_nearest
-from lexitide.sources.books import read_book_lines, read_lines
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.session import shuffle_partitions
+from lexitide.sources.books import read_lines
+from lexitide.sources.scratch import materialize_with
+from lexitide.sources.tables import read_table
 
 
 def approx_neighbor_counts(spark: SparkSession, source: str, precision: int = 12) -> DataFrame:
@@ -19,30 +21,24 @@ def approx_neighbor_counts(spark: SparkSession, source: str, precision: int = 12
     sketches of its lines, so no pairs are formed. The default has a standard error of 1.6%. Returns
     ``(word, n_lines, n_neighbors)`` for words with a neighbour; ``n_lines`` is exact.
     """
+    # Once the lines are partitioned by their key, a line's words are regrouped without another shuffle.
     lines = (
-        tokenize(read_book_lines(spark, source))
-        .select("book_id", "line_no", F.explode("tokens").alias("word"))
-        .repartition("book_id", "line_no")
-        .groupBy("book_id", "line_no", "word")
-        .agg((F.count("*") > 1).alias("repeated"))
+        tokenize(read_table(spark, source, "book_lines").repartition(shuffle_partitions(spark), "book_id", "line_no"))
+        .select("book_id", "line_no", F.explode_outer("tokens").alias("word"))
         .groupBy("book_id", "line_no")
-        .agg(
-            F.hll_sketch_agg("word", precision).alias("sketch"),
-            F.collect_list(F.struct("word", "repeated")).alias("words"),
-        )
+        .agg(F.hll_sketch_agg("word", precision).alias("sketch"), F.sort_array(F.collect_list("word")).alias("words"))
+    )
+    is_repeat = F.get("words", F.col("index") - 1).eqNullSafe(F.col("word"))
+    uses = lines.select("*", F.posexplode("words").alias("index", "word")).select(
+        "word", F.when(~is_repeat, F.col("sketch")).alias("sketch"), F.size("words").alias("length")
     )
     # The sketches hold the word itself, which is its own neighbour only if it is repeated on a line.
-    n_neighbors = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - (~F.bool_or("repeated")).cast("long")
+    never_repeated = (F.count("sketch") == F.count("*")).cast("long")
+    n_neighbors = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")) - never_repeated, F.lit(1))
     return (
-        lines.select("sketch", F.size("words").alias("n_distinct"), F.inline("words"))
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.greatest(n_neighbors, F.lit(1)).alias("n_neighbors"),
-            F.bool_or(F.col("repeated") | (F.col("n_distinct") > 1)).alias("has_neighbor"),
-        )
-        .where("has_neighbor")
-        .drop("has_neighbor")
+        uses.groupBy("word")
+        .agg(F.count("sketch").alias("n_lines"), F.when(F.max("length") > 1, n_neighbors).alias("n_neighbors"))
+        .where(F.col("n_neighbors").isNotNull())
     )
 
 
@@ -68,8 +64,8 @@ def approx_frequent_pairs(spark: SparkSession, source: str, one_in: int = 10_000
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= threshold)
     )
-    hashes = sorted({row.hashed for row in heavy.collect()})
-    pruned = materialize(tokens.select(F.filter("tokens", lambda word: F.xxhash64(word).isin(hashes)).alias("tokens")))
+    hashes = ", ".join(f"{row.hashed}L" for row in heavy.collect()) or "NULL"
+    pruned = tokens.selectExpr(f"filter(tokens, word -> xxhash64(word) IN ({hashes})) AS tokens")
     return cooccurrence_counts(pruned, threshold).withColumnRenamed("n", "estimate")
 
 

@@ -16,6 +16,7 @@ from lexitide.operators.pairs import (
     tokenize,
 )
 from lexitide.operators.topics import learn_topics, topic_mixes
+from lexitide.session import shuffle_partitions
 from lexitide.sources.books import read_book_lines, read_lines
 from lexitide.sources.scratch import checkpoint, materialize
 
@@ -100,6 +101,7 @@ def book_topics(
         lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
         .groupBy(F.col("book_id").alias("id"))
         .agg(items["term"].alias("terms"), items["count"].alias("counts"))
+        .repartition(shuffle_partitions(spark))
     )
 
     model = learn_topics(books, len(vocabulary), n_topics, iterations)

@@ -93,7 +93,8 @@ LANGUAGE_TOP_SUCCESSORS = f"""
     {_top(10, "lang, word")}"""
 
 SUCCESSOR_COUNTS = f"""
-    WITH {_FOLLOWING} SELECT word, neighbor, count(*) AS n, count(DISTINCT book_id) AS n_books FROM adjacent GROUP BY ALL"""
+    WITH {_FOLLOWING}
+    SELECT word, neighbor, count(*) AS n, count(DISTINCT book_id) AS n_books FROM adjacent GROUP BY ALL"""
 
 LINE_WORDS = f"""
     SELECT book_id, line_no, coalesce(array_to_string({_WORDS}, ' '), '') AS words,
@@ -127,6 +128,11 @@ FOLLOWER_COUNTS_BY_DISTANCE = f"""
 SUCCESSOR_PROBABILITIES = f"""
     WITH {_SUCCESSORS} SELECT *, n / sum(n) OVER (PARTITION BY word) AS probability FROM counts"""
 
+SUCCESSOR_EXAMPLES = f"""
+    WITH {_SUCCESSORS}, best AS ({_top(1)})
+    SELECT DISTINCT ON (word, neighbor) word, neighbor, n, rank, book_id, line_no
+    FROM best JOIN adjacent USING (word, neighbor) ORDER BY book_id, line_no"""
+
 TOP_PHRASE_SUCCESSORS = f"""
     WITH {_places()},
     triples AS (

@@ -139,6 +139,19 @@ def successor_probabilities(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def successor_examples(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
+    """Point to the first line that shows each word with its top successors, as evidence behind the listing.
+
+    Returns ``(word, neighbor, n, rank, book_id, line_no)``; books come in the order of their ids.
+    """
+    counts = (
+        successor_pairs(tokenize(read_book_lines(spark, source)))
+        .groupBy("word", "neighbor")
+        .agg(F.count("*").alias("n"), F.min(F.struct("book_id", "line_no")).alias("first"))
+    )
+    return rank_neighbors(counts, k).select("word", "neighbor", "n", "rank", "first.*")
+
+
 def top_phrase_successors(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Find the words that most often come directly after each two-word phrase.
 

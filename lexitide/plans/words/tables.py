@@ -1,20 +1,48 @@
-"""Word-pair counts that are kept current as books arrive."""
+"""The tables of a library, and word-pair counts that are kept current as books arrive."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitide.operators.joins import lookup
 from lexitide.operators.ledger import admit_new
 from lexitide.operators.pairs import successor_counts
-from lexitide.sources.scratch import output_folder
+from lexitide.operators.ranking import with_position
+from lexitide.sources.scratch import checkpoint, materialize, output_folder
 from lexitide.sources.store import Store
-from lexitide.sources.tables import read_table, spread
+from lexitide.sources.tables import file_name, file_time, read_table, spread
 
 _PAIRS = "word STRING, neighbor STRING, n BIGINT, n_books BIGINT"
 
 
+def book_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn a folder of UTF-8 text files into new ``books`` and ``book_lines`` tables, one book per file.
+
+    ``output`` can then be the source of the jobs that need to know where a line stands. Books are
+    numbered by arrival, so newer files leave the numbers of older ones as they are. A book's title is
+    its file's name; its language and shelf are left null. Returns the ``books`` table.
+    """
+    folder = output_folder(spark, output)
+    book = ["added_at", "title"]
+    lines = materialize(
+        spark.read.text(str(source))
+        .select(file_time(), file_name(), "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        .toDF(*book, "block", "row", "line")
+    )
+    # A large file is read in several blocks. Only their sizes are lined up, never the lines themselves.
+    blocks = checkpoint(lines.groupBy(*book, "block").agg(F.max("row").alias("last_row"), F.count("*").alias("size")))
+    books = with_position(blocks.select(*book).distinct(), book, "book_id")
+    last_line_no = F.sum("size").over(Window.partitionBy(*book).orderBy("block"))
+    shifts = blocks.select(*book, "block", (last_line_no - F.col("last_row")).alias("shift")).join(books, book)
+
+    numbered = lookup(lines, shifts, [*book, "block"], stored=True)
+    numbered.selectExpr("book_id", "row + shift AS line_no", "line").write.parquet(folder.path("book_lines.parquet"))
+    catalogue = books.selectExpr("book_id", "title", "string(null) AS lang", "string(null) AS shelf", "added_at")
+    catalogue.write.parquet(folder.path("books.parquet"))
+    return read_table(spark, folder.location, "books")
+
+
 def successor_counts_merge(
     spark: SparkSession, source: str, output: str | None = None, cutoffs: Sequence[str] = ("2024-02-01",)
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.sources.files import Folder
-from lexitide.sources.tables import file_stream, has_table, read_table, stream_table
+from lexitide.sources.tables import file_name, file_stream, file_time, has_table, read_table, stream_table
 
 
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -39,11 +39,5 @@ def _text_schema(spark: SparkSession, source: str) -> str:
 
 
 def _with_delivery(text: DataFrame) -> DataFrame:
-    # Spark reports file names percent-encoded, where a plus sign stands for itself.
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified = F.unix_micros("_metadata.file_modification_time")
-    return text.select(
-        (F.col("file_name") if "file_name" in text.columns else own_name).alias("file_name"),
-        F.timestamp_add("MICROSECOND", modified, F.lit("1970-01-01").cast("timestamp_ntz")).alias("delivered_at"),
-        "line",
-    )
+    name = F.col("file_name") if "file_name" in text.columns else file_name()
+    return text.select(name.alias("file_name"), file_time().alias("delivered_at"), "line")

@@ -1,8 +1,10 @@
-"""Parquet tables. A table ``name`` is the file or folder ``name.parquet`` in a source folder."""
+"""Scans and Parquet tables. A table ``name`` is the file or folder ``name.parquet`` in a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lexitide.functions.dates import utc_clock
 from lexitide.sources.files import Folder
 
 SCHEMAS = {
@@ -39,6 +41,17 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
     return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{source}/{{{name}.parquet}}")
 
 
+def file_name() -> Column:
+    """The name of the file that a row of a scan comes from."""
+    # Spark reports it percent-encoded, where a plus sign stands for itself.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def file_time() -> Column:
+    """When the file that a row of a scan comes from was last modified, in UTC."""
+    return utc_clock("_metadata.file_modification_time")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work; a large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

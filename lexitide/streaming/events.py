@@ -34,7 +34,8 @@ def stream_distinct_events(
         F.unhex(F.sha2("line", 256)).alias("digest"), "event_id", "event_date", "root_code", "location"
     )
     distinct = combine_in_place(events).dropDuplicates(["digest"]).drop("digest")
-    rejected = parse_lines(lines).where(F.col("problem") == BAD_DATE).selectExpr("file_name", "line", "problem AS reason")
+    problems = parse_lines(lines).select("file_name", "line", F.col("problem").alias("reason"))
+    rejected = problems.where(F.col("reason") == BAD_DATE)
     run_to_completion(spark, appending_to(distinct, folder, "events"), appending_to(rejected, folder, "rejected"))
     return read_appended(spark, folder, "events", distinct.schema)
 

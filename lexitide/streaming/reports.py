@@ -15,7 +15,16 @@ from lexitide.functions.dates import utc_day, utc_midnight
 from lexitide.functions.events import VIOLENT_CLASSES
 from lexitide.operators import reports as R
 from lexitide.operators.events import BAD_DATE, parse_lines
-from lexitide.operators.trends import HOTSPOT, TRENDING, Rule, sum_weights, top_keys, weekly_lists, window_totals
+from lexitide.operators.trends import (
+    HOTSPOT,
+    TRENDING,
+    Rule,
+    add_totals,
+    sum_weights,
+    top_keys,
+    weekly_lists,
+    window_totals,
+)
 from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist
 from lexitide.sources.exports import stream_export_lines
 from lexitide.sources.files import Folder
@@ -93,7 +102,11 @@ def stream_weekly_reports(
 
 
 def stream_state_actors(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the weekly counts of state and non-state actors current. Returns ``(week, key, total, rank)``."""
     lines = stream_export_lines(spark, source, files_per_batch)
@@ -159,7 +172,8 @@ def stream_closed_weeks(
 
     # Counts are filed under the time they fall due. Spark follows the slower of two watermarks, which
     # is always the clock of deliveries, so an event dated in the future closes nothing.
-    filed = parsed.select(utc_midnight(F.greatest(deadline, delivered_on)), F.when(delivered_on < deadline, F.col("event_code")))
+    counted_code = F.when(delivered_on < deadline, F.col("event_code"))
+    filed = parsed.select(utc_midnight(F.greatest(deadline, delivered_on)), counted_code)
     clock = lines.select(utc_midnight(delivered_on), F.lit(None).cast("string"))
     filed, clock = (rows.toDF("due", "event_code").withWatermark("due", "0 seconds") for rows in (filed, clock))
     counts = filed.union(clock).groupBy("due", "event_code").agg(F.count("event_code").alias("total"))
@@ -210,7 +224,6 @@ def _totals_by_batch(
         added = sum_weights(R.accepted_entries(R.report_entries(parsed, reports, strict)), group)
         store.stage("totals", added, str(batch_id))
         store.commit()
-        sums = (F.sum(name).alias(name) for name in ("total", "n_events"))
-        publish(store.read("totals", added.schema).groupBy(*group).agg(*sums), batch_id)
+        publish(add_totals(store.read("totals", added.schema), group), batch_id)
 
     return each_batch(lines, folder, "totals", "append", add)

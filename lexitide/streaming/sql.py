@@ -29,6 +29,7 @@ VIOLENCE_EPISODES = f"""{WITH_NEWS},
     FROM numbered GROUP BY place, episode"""
 
 HOTSPOT_ALERTS = f"""{WITH_NEWS},
-    running AS (SELECT *, sum(weight) OVER (PARTITION BY week_start, place ORDER BY delivered_at) AS total FROM violence)
+    running AS (
+        SELECT *, sum(weight) OVER (PARTITION BY week_start, place ORDER BY delivered_at) AS total FROM violence)
     SELECT DISTINCT ON (week_start, place) week_start, place, delivered_at::DATE AS alert_date, total::BIGINT AS total
     FROM running WHERE total > 100 ORDER BY delivered_at"""

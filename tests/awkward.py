@@ -8,9 +8,15 @@ from tests.support import event_line, write_tables
 
 _WORDS = ["the", "The,", "of", "don't", "“é”", "é", "ЖУК", "жук", "44", "\U0001f65a", "�", "﻿a", "--", "a\x01"]
 _SPACES = [" "] * 12 + ["  ", "\t", "\xa0", "　", "\x1c", "\x85", " ", "\x0b"]
-_NAMES = ["", "", "ANA", "Ana Bel", "BEL", "BANANA", "ANA FORD", "O'NEÉ", "Q. RO", "QX RO", "A(B", " ANA", "\\E$", "COURT"]
+_PLAIN_NAMES = ["", "", "ANA", "Ana Bel", "BEL", "BANANA", "ANA FORD"]
+_NAMES = [*_PLAIN_NAMES, "O'NEÉ", "Q. RO", "QX RO", "A(B", " ANA", "\\E$", "COURT"]
 _ENTRIES = ["bel", "ana bel", "ana", "ana", "o'neé", "q. ro", "ford", "a(b", "nobody", "an", "\\e$"]
-_BAD_DATES = ["20240230", "2024019", "2024-01-09", " 20240109", "202401090000", "", "20240109\x85", "２０２４０１０９", "00000101"]
+_MISSHAPEN_DATES = ["2024019", "2024-01-09", " 20240109", "202401090000", "", "20240109\x85", "２０２４０１０９"]
+_BAD_DATES = ["20240230", *_MISSHAPEN_DATES, "00000101"]
+_PLACES = ["", "Hot, Spot", "HOT, SPOT", "Öst", '"(x]']
+_LINKS = ["", "a-b", "https://x.example/a/up--up-down?q=/z-z"]
+_COUNTRIES = [("AAA", "actor", "Aland"), ("AA", "place", "Aland"), ("aa", "place", "Åland"), ("BB", "place", "cc")]
+_USERS = [None, 9, 10, *range(-2, 5)]
 _MENTIONS = ["+5", "005", "0", "-2", "-300", "n/a", "5.0", "1e2", " 7", "", "3000000000", "2147483647", "٣"]
 
 
@@ -32,10 +38,10 @@ def write_awkward_source(folder: Path) -> str:
         documents=list(enumerate([*texts, texts[0], None, ""])),
         news_lines=_news_lines(draw),
         watchlist=[(10 * number - 30, entry) for number, entry in enumerate(_ENTRIES)][::-1],
-        country_codes=[("AAA", "actor", "Aland"), ("AA", "place", "Aland"), ("aa", "place", "Åland"), ("BB", "place", "cc")],
+        country_codes=_COUNTRIES,
         event_codes=[("190", "19", "Fight"), ("042", "04", "Visit"), ("X1", "04", "Other")],
         events=[
-            (draw.choice([None, *[start + timedelta(hours=draw.randrange(700))] * 9]), draw.choice([None, 9, 10, *range(-2, 5)]))
+            (draw.choice([None, *[start + timedelta(hours=draw.randrange(700))] * 9]), draw.choice(_USERS))
             for _ in range(300)
         ],
     )
@@ -70,9 +76,9 @@ def _news_lines(draw: random.Random) -> list[tuple]:
             code=draw.choice(["", "190", "042", "42", "X1", '"141', "200"]),
             root=draw.choice(["14", "14", "17", "18", "19", "19", "20", "04", "019", "--", ""]),
             mentions=draw.choice(_MENTIONS) if draw.random() < 0.15 else draw.choice([1, 3, 4, 4, 60]),
-            place=draw.choice(["", "Hot, Spot", "HOT, SPOT", "Öst", '"(x]', f"p{draw.randrange(25)}", f"p{draw.randrange(25)}"]),
+            place=draw.choice([*_PLACES, f"p{draw.randrange(25)}", f"p{draw.randrange(25)}"]),
             country=draw.choice(["", "AA", "BB", "CC"]),
-            link=draw.choice(["", "a-b", "https://x.example/a/up--up-down?q=/z-z", f"https://x.example/w{number % 7}-{number % 5}"]),
+            link=draw.choice([*_LINKS, f"https://x.example/w{number % 7}-{number % 5}"]),
         )
         if draw.random() < 0.06:
             line = draw.choice([None, "", "\t\t", "20240109", "x\t\t", "\t20240109", line[:40], line + "\textra"])

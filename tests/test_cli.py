@@ -6,7 +6,7 @@ from tests.support import deliver, event_line, rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def test_every_job_has_help(capsys):

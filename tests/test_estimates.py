@@ -53,7 +53,8 @@ def test_distinct_actors_by_week_and_overall(spark, tmp_path):
 
 def test_mention_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
     draw = random.Random(2)
-    groups = {"19": [long_tailed(draw, 10**6) for _ in range(20_000)], "": [-2, 7], "04": [2**31 - 1], "14": list(range(150))}
+    large = [long_tailed(draw, 10**6) for _ in range(20_000)]
+    groups = {"19": large, "": [-2, 7], "04": [2**31 - 1], "14": list(range(150))}
     lines = [event_line("20240104", root=root, mentions=value) for root in groups for value in [*groups[root], "n/a"]]
     found = rows(jobs.approx_mention_quantiles(spark, deliver(tmp_path, "a.tsv", lines)))
     assert {row[1]: row[2] for row in found} == {root: len(values) for root, values in groups.items()}
@@ -78,5 +79,6 @@ def test_top_actors_stay_within_bounds_across_batches_and_restarts(spark, tmp_pa
         assert week_total == counts[week].total()
         assert counts[week][name] >= 0.005 * week_total
         assert abs(estimate - counts[week][name]) <= 0.0025 * week_total
-    required = {(week, name) for week in counts for name, n in counts[week].most_common(100) if n >= 0.01 * counts[week].total()}
+    least = {week: 0.01 * counts[week].total() for week in counts}
+    required = {(week, name) for week in counts for name, n in counts[week].items() if n >= least[week]}
     assert required and required <= {row[:2] for row in found}

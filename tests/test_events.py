@@ -26,7 +26,8 @@ def test_lines_are_events_blank_or_badly_dated(spark):
 def test_fields_are_lower_cased_untrimmed_and_empty_when_missing(spark):
     cut_short = "\t".join(event_line("20240109", name1=' "Ö" ', place="Lost").split("\t")[:20])
     event = to_events(frame(spark, [cut_short])).first()
-    assert (event.event_date, event.actor1_name, event.location, event.mentions) == (date(2024, 1, 9), ' "ö" ', "", None)
+    assert (event.event_date, event.actor1_name) == (date(2024, 1, 9), ' "ö" ')
+    assert (event.location, event.mentions) == ("", None)
 
 
 def test_mentions_are_32_bit_integers_of_sign_and_digits(spark):

@@ -89,6 +89,8 @@ def test_planted_blocs_are_recovered(spark, tmp_path):
     blocs = [[f"{letter}{n}" for n in range(6)] for letter in "abcd"] + [["x0", "x1"]]
     links = [pair for bloc in blocs for pair in combinations(bloc, 2)] + [("a0", "b0"), ("b0", "c0"), ("c0", "d0")]
     expected = [
-        (name, bloc[0], len(bloc), sum(name in link for link in links), len(bloc) - 1) for bloc in blocs for name in bloc
+        (name, bloc[0], len(bloc), sum(name in link for link in links), len(bloc) - 1)
+        for bloc in blocs
+        for name in bloc
     ]
     assert rows(jobs.actor_communities(spark, exports_of(tmp_path, links))) == expected

@@ -17,7 +17,11 @@ def books(tmp_path):
 
 def test_listing_has_one_word_and_its_list_per_line(spark, books, tmp_path):
     jobs.word_cooccurrence(spark, books, str(tmp_path / "out"))
-    assert lines_in(tmp_path / "out") == ["(a,[(b,2), (a,1), (c,1)])", "(b,[(a,3), (c,1)])", "(c,[(a,2), (b,1), (c,1)])"]
+    assert lines_in(tmp_path / "out") == [
+        "(a,[(b,2), (a,1), (c,1)])",
+        "(b,[(a,3), (c,1)])",
+        "(c,[(a,2), (b,1), (c,1)])",
+    ]
 
 
 def test_words_ascend_across_files_and_read_back_exactly(spark, tmp_path, as_if_large):
@@ -37,7 +41,9 @@ def test_an_overlong_list_continues_on_the_next_line(spark, tmp_path, monkeypatc
     assert result.count() == 50_000
 
 
-@pytest.mark.parametrize("job", [jobs.word_cooccurrence, jobs.top_cooccurring_words, jobs.top_successors, jobs.top_followers])
+@pytest.mark.parametrize(
+    "job", [jobs.word_cooccurrence, jobs.top_cooccurring_words, jobs.top_successors, jobs.top_followers]
+)
 def test_an_existing_output_is_refused(spark, books, tmp_path, job):
     with pytest.raises(FileExistsError):
         job(spark, books, str(tmp_path))

@@ -22,7 +22,8 @@ def test_words_used_alike_get_close_vectors_without_ever_meeting(spark, tmp_path
     lines = [None, "", "solo"]
     for _ in range(3000):
         role = draw.randrange(8)
-        lines.append(f"before{role}x{draw.randrange(4)} role{role}x{draw.randrange(3)} after{role}x{draw.randrange(4)} the")
+        before, word, after = draw.randrange(4), draw.randrange(3), draw.randrange(4)
+        lines.append(f"before{role}x{before} role{role}x{word} after{role}x{after} the")
     vectors = dict(rows(jobs.word_embeddings(spark, write_library(tmp_path, [lines]), dimensions=16)))
     assert len(vectors) == 8 * 11 + 1
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
@@ -61,7 +62,9 @@ def test_the_forecast_beats_last_week_and_never_looks_ahead(spark, tmp_path):
 
     countries = sorted({country for country, _ in counts} - {"new", ""})
     assert [row[:4] for row in found] == [
-        (c, week, counts[c, week], counts[c, week - timedelta(weeks=1)]) for c in countries for week in sorted(weeks[:4])
+        (c, week, counts[c, week], counts[c, week - timedelta(weeks=1)])
+        for c in countries
+        for week in sorted(weeks[:4])
     ]
     actual, previous, forecast = np.array([row[2:] for row in found]).T
     assert forecast.min() >= 0
@@ -87,7 +90,7 @@ def test_place_types_are_recovered_with_their_mean_profiles(spark, tmp_path):
     assert [row[:2] for row in found] == [(place, 25) for place in sorted(classes)]
     assert sorted(cluster for _, cluster in {(place[:5], cluster) for place, _, cluster, _ in found}) == [0, 1, 2, 3, 4]
     profiles = {place: np.bincount(roots, minlength=21)[1:] / 25 for place, roots in classes.items()}
-    written = {row.cluster: row.mean_profile for row in spark.read.parquet(str(tmp_path / "out" / "mean_profiles")).collect()}
+    written = dict(rows(spark.read.parquet(str(tmp_path / "out" / "mean_profiles")).select("cluster", "mean_profile")))
     for place, _, cluster, distance in found:
         mean = np.mean([profiles[other] for other in profiles if other[:5] == place[:5]], axis=0)
         assert written[cluster] == pytest.approx(mean)

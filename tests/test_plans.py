@@ -5,6 +5,7 @@ import pytest
 from lexitide import jobs
 from lexitide.operators.reports import REPORT_NAMES, report_entries, standard_reports
 from lexitide.plans.news.inputs import load_watchlist, read_parsed
+from lexitide.sources import scratch
 from tests.support import physical_plan
 
 
@@ -14,6 +15,19 @@ def source(data_dir, configure):
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the results that a job measures and stores on its way."""
+    plans, store = [], scratch._store_and_measure
+
+    def record(how, rows, aggregates):
+        plans.append(physical_plan(rows))
+        return store(how, rows, aggregates)
+
+    monkeypatch.setattr(scratch, "_store_and_measure", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -42,9 +56,11 @@ def test_nine_reports_share_one_scan_and_need_no_shuffle_for_their_keys(spark, s
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("job", [jobs.top_phrase_successors, jobs.follower_counts_by_distance, jobs.top_cooccurring_letters_only])
-def test_text_is_tokenized_once_and_only_its_column_is_read(spark, source, job):
-    plan = physical_plan(job(spark, source))
+@pytest.mark.parametrize(
+    "job", [jobs.top_phrase_successors, jobs.follower_counts_by_distance, jobs.top_cooccurring_letters_only]
+)
+def test_text_is_tokenized_once_and_only_its_column_is_read(spark, source, stored_plans, job):
+    plan = physical_plan(job(spark, source)) + "".join(stored_plans)
     assert plan.count("regexp_extract_all") == 1
     assert "ReadSchema: struct<line:string>" in plan
 

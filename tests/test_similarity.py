@@ -17,7 +17,10 @@ def jaccard(a: set, b: set) -> float:
 def test_most_similar_is_exact_despite_common_features_and_copies(spark, min_shared):
     draw = random.Random(min_shared)
     sets = {
-        f"i{n:03d}": {*draw.sample("ABCD", draw.randrange(5)), *(f"f{draw.randrange(90)}" for _ in range(draw.randrange(4)))}
+        f"i{n:03d}": {
+            *draw.sample("ABCD", draw.randrange(5)),
+            *(f"f{draw.randrange(90)}" for _ in range(draw.randrange(4))),
+        }
         for n in range(200)
     }
     sets |= {f"copy{n}": {"A", "B", "E"} for n in range(100)}

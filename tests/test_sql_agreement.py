@@ -78,6 +78,9 @@ STATEMENTS = {
     jobs.approx_frequent_pairs: words.FREQUENT_PAIRS,
     jobs.next_word_model: words.NEXT_WORD_MODEL,
     jobs.stream_weekly_reports: news.ALL_WEEKLY_REPORTS,
+    jobs.hotspot_corrections: news.HOTSPOT_CORRECTIONS,
+    jobs.hotspot_top_actors: news.HOTSPOT_TOP_ACTORS,
+    jobs.successor_examples: words.SUCCESSOR_EXAMPLES,
 }
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

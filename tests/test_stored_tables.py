@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lexitide import jobs
 from lexitide.plans.news.tables import merge_latest_events, merge_weekly_totals
 from lexitide.plans.words.tables import merge_successor_counts
+from lexitide.sources.books import read_book_lines
 from lexitide.sources.event_table import read_event_table, read_quarantine
-from lexitide.sources.scratch import materialize, shared_folder
+from lexitide.sources.scratch import checkpoint_with, materialize, shared_folder
 from lexitide.sources.store import Store
 from tests.support import deliver, event_line, rows
 
@@ -39,6 +40,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_checkpoints_are_reliable_ones_in_the_configured_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("rdd-*"))
+    stored, measured = checkpoint_with(spark.range(4), total=F.sum("id"))
+    assert set(folder.rglob("rdd-*")) - before
+    assert (stored.count(), measured) == (4, {"total": 6})
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -91,7 +100,8 @@ def test_the_latest_version_wins_in_any_order_and_survives_a_stop(spark, tmp_pat
     def stored():
         return rows(Store(spark, str(tmp_path)).read("latest_events", "event_id STRING, event_date DATE, mentions INT"))
 
-    early = load(spark, 1, event_line("20240109", id=1, mentions=9), event_line("20240109", id="01"), event_line("20240109"))
+    day = "20240109"
+    early = load(spark, 1, event_line(day, id=1, mentions=9), event_line(day, id="01"), event_line(day))
     late = load(spark, 2, event_line("20230505", id=1, mentions=2), event_line("20230505", id=1, mentions=3))
     merge_latest_events(Store(spark, str(tmp_path)), late)
     stop_before_commit(spark, tmp_path, merge_latest_events, early)
@@ -112,10 +122,23 @@ def test_a_load_revises_only_its_weeks_and_counts_once(spark, tmp_path):
     for lines in (second, first.union(second)):
         store = Store(spark, str(tmp_path))
         merge_weekly_totals(store, lines)
-        assert rows(store.read("weekly_totals", TOTALS)) == [(date(2024, 1, 4), "a", 15, 3), (date(2024, 2, 8), "a", 5, 1)]
+        totals = rows(store.read("weekly_totals", TOTALS))
+        assert totals == [(date(2024, 1, 4), "a", 15, 3), (date(2024, 2, 8), "a", 5, 1)]
     assert store.paths("weekly_totals")["2024-02-08"] == untouched and Path(untouched).exists()
 
 
+def test_text_files_become_books_whose_lines_keep_their_order(spark, tmp_path, configure, as_if_large):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    texts = {"z é+1.txt": [f"line {n % 50}" if n % 7 else "" for n in range(900)], "a.txt": ["same", "same"]}
+    for day, (name, lines) in enumerate(texts.items(), 1):
+        source = deliver(tmp_path / "in", name, lines, at=f"2024-01-0{day}")
+    books = rows(jobs.book_ingest(spark, source, str(tmp_path / "out")).select("book_id", "title", "added_at"))
+    assert books == [(1, "z é+1.txt", datetime(2024, 1, 1)), (2, "a.txt", datetime(2024, 1, 2))]
+    assert rows(read_book_lines(spark, str(tmp_path / "out"))) == [
+        (book_id, line_no, line) for book_id, name, _ in books for line_no, line in enumerate(texts[name], 1)
+    ]
+
+
 def test_a_book_offered_again_is_not_added_twice(spark, tmp_path):
     library = spark.createDataFrame([(1, "a b a b"), (2, "a b c"), (3, None)], "book_id BIGINT, line STRING")
     merge_successor_counts(Store(spark, str(tmp_path)), library.where("book_id = 1"))

@@ -74,7 +74,8 @@ def test_leaders_with_bad_mentions_are_set_aside_or_stop_the_stream(spark, feed,
     feed.deliver("2024-01-11", event_line("20240110", name2="Tesh", mentions=3), event_line("20240110", name1="Tesh"))
     with pytest.raises(StreamingQueryException, match="bad_mentions in 1.tsv"):
         feed.run(jobs.stream_trending_leaders, watchlist=watchlist, strict=True)
-    assert feed.run(jobs.stream_trending_leaders, watchlist=watchlist) == [(LABEL, "ana lomi", 4, 2), (LABEL, "tesh", 7, 1)]
+    leaders = feed.run(jobs.stream_trending_leaders, watchlist=watchlist)
+    assert leaders == [(LABEL, "ana lomi", 4, 2), (LABEL, "tesh", 7, 1)]
     assert feed.rejected() == [("1.tsv", "bad_mentions")]
 
 
@@ -122,6 +123,14 @@ def test_a_line_sent_again_years_later_is_stored_once(feed):
     assert feed.rejected() == [("0.tsv", "bad_date")]
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, feed):
+    feed.deliver("2024-01-10", event_line("20240109", id=1))
+    before = spark.conf.getAll
+    feed.run(jobs.stream_distinct_events)
+    assert "RocksDBStateStoreProvider" in (feed.output / "checkpoints" / "events" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_protest_counts_on_seven_days(feed):
     feed.deliver("2024-01-10", event_line("20240109", root="14", country="AA", mentions=5))
     feed.run(jobs.stream_rolling_protests)
@@ -142,7 +151,8 @@ def test_a_late_event_joins_two_episodes(feed):
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
 def test_an_alert_is_raised_once_at_the_delivery_that_passes_the_volume(feed, files_per_batch):
-    feed.deliver("2024-01-05", violence("20240104", 100), violence("20240104", 200, "B"), violence("20240104", -150, "B"))
+    cancelled_out = [violence("20240104", mentions, "B") for mentions in (200, -150)]
+    feed.deliver("2024-01-05", violence("20240104", 100), *cancelled_out)
     assert feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch) == []
     feed.deliver("2024-01-06", violence("20240105", "n/a"))
     feed.deliver("2024-01-07", violence("20240106", -50))

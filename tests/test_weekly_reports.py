@@ -42,8 +42,11 @@ def test_all_nine_reports_of_a_small_archive(spark, exports, tmp_path):
         "weekly_protests": ["(PROTEST,1)"],
         "weekly_violent_actors": ["(NO-VIOLENT,9), (VIOLENT,1)", "(NO-VIOLENT,1), (VIOLENT,1)"],
     }
-    expected = [(name, week, f"({week},[{items}])") for name in expected for week, items in zip((FIRST, SECOND), expected[name])]
-    assert rows(lines) == sorted(expected)
+    assert rows(lines) == sorted(
+        (name, week, f"({week},[{items}])")
+        for name in expected
+        for week, items in zip((FIRST, SECOND), expected[name])
+    )
     text = (tmp_path / "out" / "weekly_violent_events.txt").read_text()
     assert text == f"({FIRST},[(VIOLENT,2)])\n({SECOND},[(VIOLENT,1)])\n"
 
@@ -120,7 +123,8 @@ def test_thresholds_are_strict(spark, rule, totals, n_events, kept):
 
 
 def test_any_log_can_be_ranked_by_weight_and_window(spark, tmp_path):
-    days = spark.sql("SELECT timestamp'2024-01-01 23:30:00Z' + make_dt_interval(0, id) AS at, 'k' AS who, 2 AS w FROM range(3)")
+    hourly = "timestamp'2024-01-01 23:30:00Z' + make_dt_interval(0, id) AS at"
+    days = spark.range(3).selectExpr(hourly, "'k' AS who", "2 AS w")
     source = write_tables(tmp_path)
     days.write.parquet(f"{source}/log.parquet")
     trends = jobs.keyed_log_trends(spark, source, table="log", time="at", key="who", weight="w", days=1)

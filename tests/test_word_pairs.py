@@ -57,7 +57,8 @@ def test_unknown_cleaning_rule_is_refused(spark):
 
 def test_cooccurrence_of_one_sentence(spark):
     counts = as_counter(cooccurrence_counts(tokens_of(spark, [SENTENCE])))
-    assert (counts["theseus", "to"], counts["theseus", "me"], counts["to", "theseus"], counts["to", "to"]) == (2, 1, 1, 1)
+    assert (counts["theseus", "to"], counts["theseus", "me"]) == (2, 1)
+    assert (counts["to", "theseus"], counts["to", "to"]) == (1, 1)
     assert (len(counts), counts.total()) == (73, 81)
 
 
