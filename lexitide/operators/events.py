@@ -43,15 +43,14 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``problem`` is null for an event, ``blank`` for a line with under two fields once trailing tabs
     are removed, and otherwise ``bad_date``. With ``strict``, a bad date fails the job instead.
     """
-    day = parse_day(F.get("fields", DATE_FIELD))
+    day = parse_day(F.col("date_text"))
     has_fields = F.col("line").rlike(r"\t[^\t]")
     if strict:
         day = F.coalesce(day, F.when(has_fields, reject(F.lit(BAD_DATE))))
-    # Filters can't move below a generator, so this one-row generator keeps the optimizer from
-    # splitting the line again for every condition that a caller adds.
-    split = lines.withColumn("fields", F.split("line", "\t")).select(
-        *lines.columns, F.inline(F.array(F.struct("fields", day.alias("event_date"))))
-    )
+    # The date is read from the head of the line, so a line that a filter on it drops is never split.
+    head = F.split(F.substring_index("line", "\t", DATE_FIELD + 1), "\t")
+    dated = _with_column_once(lines.withColumn("date_text", F.get(head, DATE_FIELD)), "event_date", day)
+    split = _with_column_once(dated, "fields", F.split("line", "\t"))
     return split.select(
         *lines.columns,
         "event_date",
@@ -94,3 +93,12 @@ def actor_links(events: DataFrame) -> DataFrame:
     """The events between two different named actors, from ``src`` to ``dst``."""
     links = events.withColumnsRenamed({"actor1_name": "src", "actor2_name": "dst"})
     return links.where("src != '' AND dst != '' AND src != dst")
+
+
+def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters read rather than compute again.
+
+    The optimizer copies a column's expression into every filter that it moves down, but it moves none
+    below a generator. This is a generator of one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

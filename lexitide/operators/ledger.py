@@ -1,6 +1,5 @@
 """Counting each unit of input once, however often it is offered."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,5 +15,5 @@ def admit_new(store: Store, ledger: str, rows: DataFrame, unit: Sequence[str]) -
     """
     offered = rows.select(*unit).distinct()
     new = Lookup.of(offered.join(store.read(ledger, offered.schema), list(unit), "left_anti"))
-    store.stage(ledger, new.table, partition=uuid.uuid4().hex)
+    store.stage_append(ledger, new.table)
     return new.join_to(rows, unit, "left_semi")

@@ -9,9 +9,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexitide.operators.events import BLANK, latest_versions, parse_lines, to_events
 from lexitide.operators.ledger import admit_new
+from lexitide.operators.ranking import top_k
 from lexitide.operators.trends import add_totals
 from lexitide.plans.news.places import weekly_violence
 from lexitide.sources import event_table
@@ -69,14 +71,25 @@ def merge_latest_events(store: Store, lines: DataFrame) -> None:
     """Insert new event ids and replace older versions; events without an id are skipped.
 
     The latest delivery wins, then the greatest lower-cased line, so loads may come in any order and
-    more than once.
+    more than once. Raw lines are needed only for such ties. They are kept in a table of their own that
+    is never rewritten, so a merge moves just the few typed columns of the stored events.
     """
-    versions = to_events(lines).where(F.col("event_id") != "")
-    versions = versions.select("event_id", "event_date", "root_code", "location", "mentions", "delivered_at", "line")
-    # Ids are issued in sequence. Bucketing ranges of them lets a load rewrite only a few buckets, and
-    # unlike a date, an event's bucket never changes.
+    columns = StructType.fromDDL(_LATEST_EVENTS).names
+    versions = to_events(lines).where(F.col("event_id") != "").select(*columns, "line")
+    # Only lines delivered at the same time can tie with this load's; Parquet's statistics skip the rest.
+    span = lines.agg(F.min("delivered_at").cast("string"), F.max("delivered_at").cast("string")).first()
+    in_span = F.col("delivered_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
+    rivals = store.read("winning_lines", versions.schema).where(in_span)
+    winners = store.stage_append("winning_lines", latest_versions(versions.union(rivals)))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["event_id"], [F.desc("delivered_at"), F.desc("load_no")], 1).drop("rank")
+
+    # Ids are issued in sequence. Bucketing ranges of them lets a load of new events rewrite only a few
+    # buckets, and unlike a date, an event's bucket never changes.
     id_range = F.left("event_id", F.length("event_id") - _ID_DIGITS_PER_RANGE)
-    store.stage_merge("latest_events", versions, F.pmod(F.xxhash64(id_range), F.lit(_ID_BUCKETS)), latest_versions)
+    bucket = F.pmod(F.xxhash64(id_range), F.lit(_ID_BUCKETS))
+    store.stage_merge("latest_events", winners.select(*columns, F.lit(store.version).alias("load_no")), bucket, newest)
     store.commit()
 
 

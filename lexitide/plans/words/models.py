@@ -7,16 +7,8 @@ from pyspark.sql import functions as F
 from lexitide.functions.values import constant
 from lexitide.operators.embedding import leading_subspace
 from lexitide.operators.joins import Lookup, both_ways, lookup
-from lexitide.operators.pairs import (
-    count_pairs,
-    follower_pairs,
-    nest_neighbors,
-    rank_neighbors,
-    successor_counts,
-    tokenize,
-)
+from lexitide.operators.pairs import count_pairs, follower_pairs, rank_neighbors, successor_counts, tokenize
 from lexitide.operators.topics import learn_topics, topic_mixes
-from lexitide.session import shuffle_partitions
 from lexitide.sources.books import read_book_lines, read_lines
 from lexitide.sources.scratch import checkpoint, materialize
 
@@ -101,7 +93,7 @@ def book_topics(
         lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
         .groupBy(F.col("book_id").alias("id"))
         .agg(items["term"].alias("terms"), items["count"].alias("counts"))
-        .repartition(shuffle_partitions(spark))
+        .repartition(spark.sparkContext.defaultParallelism)
     )
 
     model = learn_topics(books, len(vocabulary), n_topics, iterations)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitide.sources.files import Folder
-from lexitide.sources.scratch import materialize_with
+from lexitide.sources.scratch import checkpoint_with
 
 WHOLE = "all"
 
@@ -32,6 +32,11 @@ class Store:
         if commits := self._folder.names("commits/*.json"):
             self._manifest = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
 
+    @property
+    def version(self) -> int:
+        """How many commits the store has had."""
+        return self._manifest["version"]
+
     def paths(self, table: str) -> dict[str, str]:
         """The current folder of each partition of a table."""
         return {part: self._folder.path(name) for part, name in self._manifest["tables"].get(table, {}).items()}
@@ -51,6 +56,12 @@ class Store:
         """Write rows that replace an unpartitioned table, or one partition, at the next commit."""
         rows.write.parquet(self.stage_path(table, partition))
 
+    def stage_append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows that are added to a table at the next commit, and return a frame that reads them."""
+        path = self.stage_path(table, uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def stage_merge(
         self, table: str, rows: DataFrame, partition_by: Column, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -59,7 +70,7 @@ class Store:
         ``partition_by`` must be a date or a bucket number, so that there are few partitions.
         """
         part = partition_by.cast("string")
-        rows, found = materialize_with(rows, parts=F.collect_set(part))
+        rows, found = checkpoint_with(rows, parts=F.collect_set(part))
         merged = combine(self.read(table, rows.schema, set(found["parts"])).unionByName(rows))
         name = self._new_name()
         # Rebalancing gives a small partition one file and splits a large one over several tasks.
@@ -73,7 +84,7 @@ class Store:
         staged, self._staged = self._staged, {}
         tables = self._manifest["tables"]
         manifest = {
-            "version": self._manifest["version"] + 1,
+            "version": self.version + 1,
             "tables": tables | {table: tables.get(table, {}) | parts for table, parts in staged.items()},
         }
         draft = f"commits/{uuid.uuid4().hex}.draft"

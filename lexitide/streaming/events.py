@@ -1,12 +1,10 @@
 """Stateful jobs on a stream of export files. Nothing is too late for them."""
 
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexitide.functions.dates import utc_day, utc_midnight
 from lexitide.functions.events import PROTEST_CLASSES, in_classes, mention_weight
@@ -14,7 +12,8 @@ from lexitide.operators.events import BAD_DATE, located_events, named_actors, pa
 from lexitide.operators.trends import HOTSPOT, sum_weights
 from lexitide.sources.exports import stream_export_lines
 from lexitide.sources.scratch import output_folder
-from lexitide.streaming.running import appending_to, combine_in_place, keep_snapshot, read_appended, run_to_completion
+from lexitide.sources.store import Store
+from lexitide.streaming.running import appending_to, each_batch, keep_snapshot, read_appended, run_to_completion
 
 _ALERTS = "week_start DATE, place STRING, alert_date DATE, total BIGINT"
 
@@ -33,7 +32,7 @@ def stream_distinct_events(
     events = to_events(lines).select(
         F.unhex(F.sha2("line", 256)).alias("digest"), "event_id", "event_date", "root_code", "location"
     )
-    distinct = combine_in_place(events).dropDuplicates(["digest"]).drop("digest")
+    distinct = _drop_nearby_repeats(events).dropDuplicates(["digest"]).drop("digest")
     problems = parse_lines(lines).select("file_name", "line", F.col("problem").alias("reason"))
     rejected = problems.where(F.col("reason") == BAD_DATE)
     run_to_completion(spark, appending_to(distinct, folder, "events"), appending_to(rejected, folder, "rejected"))
@@ -97,35 +96,33 @@ def stream_hotspot_alerts(
     """Raise one alert as soon as a place's violence coverage for a week passes ``min_total``.
 
     The running sum is tested after each delivery, so files must arrive in order of delivery. Alerts are
-    appended to ``<output>/alerts`` and never change. Returns ``(week_start, place, alert_date, total)``.
+    appended to the table ``alerts`` of the store ``<output>/alerts`` and never change. Returns its
+    ``(week_start, place, alert_date, total)``.
     """
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        deliveries = Counter()
-        for batch in batches:
-            for delivered_at, weight in zip(batch["delivered_at"].to_numpy(), batch["weight"].tolist()):
-                deliveries[delivered_at] += weight
-        (total,) = state.get if state.exists else (0,)
-        # The sum stops at the alert, so a stored sum above the limit means it was raised.
-        if state.exists and total > min_total:
-            return
-        for delivered_at in sorted(deliveries):
-            total += deliveries[delivered_at]
-            if total > min_total:
-                alert = (*key, pd.Timestamp(delivered_at).date(), total)
-                yield pd.DataFrame([alert], columns=["week_start", "place", "alert_date", "total"])
-                break
-        state.update((total,))
-
     folder = output_folder(spark, output)
+    store = Store(spark, folder.path("alerts"))
+    group = ["week_start", "place"]
+    # An event counts under its delivery and under a null one that stands for all. A batch then emits, for
+    # each place and week it touched, the sum so far and what each of its deliveries added to that.
     events = located_events(to_events(stream_export_lines(spark, source, files_per_batch)))
-    alerts = (
-        combine_in_place(events.select("week_start", "place", "delivered_at", "weight"), summed=["weight"])
-        .groupBy("week_start", "place")
-        .applyInPandasWithState(watch, _ALERTS, "total BIGINT", "append", GroupStateTimeout.NoTimeout)
-    )
-    run_to_completion(spark, appending_to(alerts, folder, "alerts"))
-    return read_appended(spark, folder, "alerts", _ALERTS)
+    events = events.withColumn("delivery", F.explode(F.array("delivered_at", F.lit(None))))
+    sums = events.groupBy(*group, "delivery").agg(F.sum("weight").alias("weight"))
+
+    def raise_alerts(changed: DataFrame, _batch_id: int) -> None:
+        # The sum after a delivery is the sum so far, less what later deliveries added.
+        backwards = Window.partitionBy(*group).orderBy(F.desc_nulls_first("delivery"))
+        signed = F.when(F.col("delivery").isNull(), F.col("weight")).otherwise(-F.col("weight"))
+        running = changed.withColumn("total", F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+        passed = (
+            running.where(F.col("total") > min_total)
+            .groupBy(*group)
+            .agg(F.min("delivery").cast("date").alias("alert_date"), F.min_by("total", "delivery").alias("total"))
+        )
+        store.stage_append("alerts", passed.join(store.read("alerts", _ALERTS), group, "left_anti"))
+        store.commit()
+
+    run_to_completion(spark, each_batch(sums, folder, "alerts", "update", raise_alerts))
+    return store.read("alerts", _ALERTS)
 
 
 def stream_approx_top_actors(
@@ -150,3 +147,16 @@ def stream_approx_top_actors(
         .where(F.col("estimate") >= F.col("week_total") * (0.75 * min_share))
     )
     return keep_snapshot(frequent, output_folder(spark, output), "top_actors")
+
+
+def _drop_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle.
+
+    Streaming de-duplication sends every copy of a row to one task, so a flood of copies is thinned first.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -1,8 +1,7 @@
 """Sinks that survive restarts, and running streams to their end."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -62,22 +61,6 @@ def keep_snapshot(aggregated: DataFrame, folder: Folder, name: str) -> DataFrame
     return store.read(name, aggregated.schema)
 
 
-def combine_in_place(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
-    """Merge neighbouring rows that are equal apart from the ``summed`` columns, without a shuffle.
-
-    Spark sends every row of a key to one task for streaming de-duplication and custom state. This
-    shrinks a hot key to one row per Arrow batch first.
-    """
-    keys = [column for column in rows.columns if column not in summed]
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in summed])
-            yield from merged.rename_columns([*keys, *summed]).to_batches()
-
-    return rows.mapInArrow(combine, rows.select(*keys, *summed).schema)
-
-
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State grows with the feed, so it is kept in RocksDB and off the heap, unless the session says otherwise."""
     settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_ON_DISK.items()}
