@@ -1,72 +1,44 @@
-"""Dense vectors from a sparse symmetric matrix, without ever holding a vocabulary in one place."""
-
-import sys
-from collections.abc import Iterator
+"""Dense vectors from counts of items in contexts, by randomised low-rank approximation."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.graph.edges import sending_along
-from lexitide.sources.scratch import materialize
-
-# The task functions travel with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lexitide.operators.sparse_rows import OfRow, map_rows, sum_by_term
 
 
-def leading_subspace(matrix: DataFrame, dimensions: int, iterations: int) -> DataFrame:
-    """``(node, vector)``: unit-length rows of the leading singular vectors of ``(src, dst, weight)``.
+def embed_rows(rows: DataFrame, n_terms: int, dimensions: int, iterations: int) -> DataFrame:
+    """``(id, vector)`` of unit length for :mod:`sparse rows <lexitide.operators.sparse_rows>`.
 
-    Hashed start vectors are multiplied by the matrix and made orthonormal, ``iterations`` times over
-    (Halko, Martinsson and Tropp, 2011). A multiplication is a join and a sum; only a
-    ``dimensions``-square matrix is ever collected.
+    Each count is divided by the roots of its row's and its term's totals, both raised by the mean total of
+    a row, so that neither common nor rare ones dominate (Qin and Rohe, 2013). The rows are then projected
+    on random directions that ``iterations`` passes have turned towards the matrix's leading ones (Halko,
+    Martinsson and Tropp, 2011). More passes favour broad classes of rows over fine distinctions.
     """
-    matrix = materialize(matrix)
-    noise = F.expr(f"transform(sequence(1, {dimensions}), i -> hash(xxhash64(i, node)) / 2147483648d)")
-    vectors = matrix.select(F.col("src").alias("node")).distinct().withColumn("vector", noise)
-    product = F.expr(f"array({', '.join(f'sum(weight * vector[{i}])' for i in range(dimensions))})")
-    with sending_along(matrix) as send:
-        for remaining in reversed(range(iterations)):
-            vectors = materialize(send(vectors).groupBy("node").agg(product.alias("vector")))
-            vectors = _transform(vectors, _whitening(_gram_matrix(vectors, dimensions)), to_unit_length=not remaining)
-    return vectors.withColumn("vector", F.col("vector").cast("array<float>"))
-
-
-def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((dimensions, dimensions))
-        for batch in batches:
-            block = _as_matrix(batch, dimensions)
-            gram += block.T @ block
-        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+    if not 1 <= dimensions <= n_terms:
+        raise ValueError(f"dimensions must be between 1 and {n_terms}, not {dimensions}")
+    totals = sum_by_term(rows, (n_terms, 1), lambda _, counts: counts[:, None]).ravel()
+    mean_total = totals.sum() / max(rows.count(), 1)
 
-    partial = vectors.select("vector").mapInArrow(partial_sums, "cell BIGINT, value DOUBLE")
-    gram = np.zeros(dimensions * dimensions)
-    for cell, value in partial.groupBy("cell").sum("value").collect():
-        gram[cell] = value
-    return gram.reshape(dimensions, dimensions)
+    def weights(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return counts / np.sqrt((counts.sum() + mean_total) * (totals[terms] + mean_total))
 
+    basis = np.random.default_rng(0).standard_normal((n_terms, dimensions), dtype=np.float32)
+    for _ in range(iterations):
+        basis = _refined(basis, rows, weights)
 
-def _whitening(gram: np.ndarray) -> np.ndarray:
-    """The inverse square root of a Gram matrix; directions in which there is no data are dropped."""
-    values, directions = np.linalg.eigh(gram)
-    kept = values > 1e-12 * values.max()
-    return directions[:, kept] / np.sqrt(values[kept]) @ directions[:, kept].T
+    def project(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        vector = weights(terms, counts) @ basis[terms]
+        return vector / (np.linalg.norm(vector) or 1)
 
+    return map_rows(rows, project).withColumn("vector", F.col("vector").cast("array<float>"))
 
-def _transform(vectors: DataFrame, matrix: np.ndarray, to_unit_length: bool) -> DataFrame:
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = _as_matrix(batch, len(matrix)) @ matrix
-            if to_unit_length:
-                block /= np.maximum(np.linalg.norm(block, axis=1, keepdims=True), np.finfo(float).tiny)
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(matrix)
-            yield batch.set_column(1, "vector", pa.ListArray.from_arrays(offsets, block.ravel()))
 
-    return vectors.mapInArrow(multiply, vectors.schema)
+def _refined(basis: np.ndarray, rows: DataFrame, weights: OfRow) -> np.ndarray:
+    """Multiply the basis by the matrix and by its transpose, and make it orthonormal again."""
 
+    def of_row(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        row = weights(terms, counts)
+        return row[:, None] * (row @ basis[terms])
 
-def _as_matrix(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
-    return batch.column("vector").flatten().to_numpy().reshape(-1, dimensions)
+    return np.linalg.qr(sum_by_term(rows, basis.shape, of_row)).Q.astype(np.float32, order="C")

@@ -1,0 +1,77 @@
+"""Learning from a count matrix with any number of rows but a bounded number of columns.
+
+A row is ``(id, terms, counts)``, where ``terms`` are the numbers of its non-zero columns. A pass reads
+the rows where they lie and shuffles only sums with one row per column. Such a sum has the size of the
+model, however large the matrix, and is all that is ever collected.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexitide.sources.scratch import checkpoint
+
+# The task functions travel with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OfRow = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+MAX_MODEL_CELLS = 20_000_000
+_CELLS_PER_BLOCK = 100_000
+_BLOCKS = "start BIGINT, cells BINARY"
+
+
+def to_sparse_rows(counts: DataFrame) -> DataFrame:
+    """Gather distinct ``(id, term, count)`` into stored rows, spread over all cores. Null terms are left out."""
+    items = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count")))
+    rows = counts.groupBy("id").agg(items["term"].alias("terms"), items["count"].alias("counts"))
+    return checkpoint(rows.repartition(counts.sparkSession.sparkContext.defaultParallelism, F.xxhash64("id")))
+
+
+def sum_by_term(rows: DataFrame, shape: tuple[int, int], of_row: OfRow) -> np.ndarray:
+    """Add up ``of_row(terms, counts)``, which has one vector for each of the row's terms, term by term."""
+    if shape[0] * shape[1] > MAX_MODEL_CELLS:
+        raise ValueError(f"a model of {shape[0]} by {shape[1]} has more than {MAX_MODEL_CELLS} cells")
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for terms, counts in _each_row(batch):
+                sums[terms] += of_row(terms, counts)
+        for start in range(0, sums.size, _CELLS_PER_BLOCK):
+            yield _block(start, sums.ravel()[start : start + _CELLS_PER_BLOCK])
+
+    blocks = rows.mapInArrow(sum_partition, _BLOCKS).groupBy("start").applyInArrow(_sum_block, _BLOCKS)
+    total = np.zeros(shape)
+    for start, cells in blocks.collect():
+        total.ravel()[start : start + _CELLS_PER_BLOCK] = np.frombuffer(cells)
+    return total
+
+
+def map_rows(rows: DataFrame, of_row: OfRow) -> DataFrame:
+    """``(id, vector)``, where the vector is ``of_row(terms, counts)``."""
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [of_row(terms, counts) for terms, counts in _each_row(batch)]
+            yield pa.record_batch({"id": batch.column("id"), "vector": pa.array(vectors, pa.list_(pa.float64()))})
+
+    return rows.mapInArrow(map_batches, f"id {dict(rows.dtypes)['id']}, vector ARRAY<DOUBLE>")
+
+
+def _each_row(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(*(batch.column(name).to_numpy(zero_copy_only=False) for name in ("terms", "counts")))
+
+
+def _sum_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch.column("cells"))
+    yield _block(key[0].as_py(), sum(parts))
+
+
+def _block(start: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "cells": [cells.tobytes()]})

@@ -1,22 +1,19 @@
 """Topics of a collection of texts, by expectation maximisation (Hofmann, 1999; Asuncion et al., 2009).
 
-A text is one row of ``(id, terms, counts)``, where terms are places in a vocabulary of bounded size.
-An iteration reads the texts where they lie and shuffles only sums of the model's size, so the number
-of texts is unlimited. The model, one probability per term and topic, is all that is ever collected.
+Texts are :mod:`sparse rows <lexitide.operators.sparse_rows>` over a vocabulary of bounded size.
 """
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from lexitide.operators.sparse_rows import map_rows, sum_by_term
+
 # The task functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_MODEL_CELLS = 20_000_000
 # Small pseudo-counts keep every probability positive and still favour few topics per text.
 _TOPIC_PRIOR = 0.05
 _TERM_PRIOR = 0.005
@@ -25,8 +22,6 @@ _STEPS_PER_TEXT = 20
 
 def learn_topics(texts: DataFrame, n_terms: int, n_topics: int, iterations: int) -> np.ndarray:
     """The probability of each term (row) under each topic (column)."""
-    if n_terms * n_topics > MAX_MODEL_CELLS:
-        raise ValueError(f"{n_terms} terms by {n_topics} topics is more than {MAX_MODEL_CELLS} probabilities")
     model = _normalised(np.random.default_rng(0).exponential(size=(n_terms, n_topics)))
     for _ in range(iterations if n_terms else 0):
         model = _normalised(_expected_counts(texts, model) + _TERM_PRIOR)
@@ -34,38 +29,18 @@ def learn_topics(texts: DataFrame, n_terms: int, n_topics: int, iterations: int)
 
 
 def topic_mixes(texts: DataFrame, model: np.ndarray) -> DataFrame:
-    """``(id, mix)``: each text's shares of the topics. A text without terms has equal shares."""
-
-    def mix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mixes = [_mix(model[terms], counts) for terms, counts in _each_text(batch)]
-            yield pa.record_batch({"id": batch.column("id"), "mix": pa.array(mixes, pa.list_(pa.float64()))})
-
-    return texts.mapInArrow(mix_batches, "id BIGINT, mix ARRAY<DOUBLE>")
+    """``(id, vector)``: each text's shares of the topics. A text without terms has equal shares."""
+    return map_rows(texts, lambda terms, counts: _mix(model[terms], counts))
 
 
 def _expected_counts(texts: DataFrame, model: np.ndarray) -> np.ndarray:
     """How many of each term's occurrences the model puts down to each topic."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(model)
-        for terms, counts in (text for batch in batches for text in _each_text(batch)):
-            mix = _mix(model[terms], counts)
-            sums[terms] += np.outer(counts / (model[terms] @ mix), mix)
-        seen = np.flatnonzero(sums[:, 0])
-        yield pa.record_batch([seen, *(sums * model)[seen].T], ["term", *topics])
-
-    topics = [f"topic_{number}" for number in range(model.shape[1])]
-    partial = texts.mapInArrow(partial_sums, ", ".join(["term BIGINT", *(f"{topic} DOUBLE" for topic in topics)]))
-    terms, *sums = partial.groupBy("term").sum(*topics).toArrow().columns
-    expected = np.zeros_like(model)
-    expected[terms.to_numpy()] = np.column_stack(sums)
-    return expected
-
-
-def _each_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for terms, counts in zip(batch.column("terms"), batch.column("counts")):
-        yield terms.values.to_numpy(), counts.values.to_numpy()
+    def of_text(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        joint = model[terms] * _mix(model[terms], counts)
+        return joint * (counts / joint.sum(axis=1))[:, None]
+
+    return sum_by_term(texts, model.shape, of_text)
 
 
 def _mix(of_terms: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.functions.values import constant
-from lexitide.operators.embedding import leading_subspace
-from lexitide.operators.joins import Lookup, both_ways, lookup
-from lexitide.operators.pairs import count_pairs, follower_pairs, rank_neighbors, successor_counts, tokenize
+from lexitide.operators.embedding import embed_rows
+from lexitide.operators.joins import lookup
+from lexitide.operators.pairs import follower_pairs, rank_neighbors, successor_counts, tokenize
+from lexitide.operators.sparse_rows import to_sparse_rows
 from lexitide.operators.topics import learn_topics, topic_mixes
 from lexitide.sources.books import read_book_lines, read_lines
-from lexitide.sources.scratch import checkpoint, materialize
+from lexitide.sources.scratch import materialize
 
 _WORDS_PER_TOPIC = 10
 
@@ -45,24 +46,24 @@ def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_ever
 
 
 def word_embeddings(
-    spark: SparkSession, source: str, dimensions: int = 64, max_distance: int = 2, iterations: int = 3
+    spark: SparkSession,
+    source: str,
+    dimensions: int = 64,
+    max_distance: int = 2,
+    context_buckets: int = 65_536,
+    iterations: int = 1,
 ) -> DataFrame:
     """Learn a dense vector for each word, so that words used alike have a large dot product.
 
-    The vectors factorise the counts of words within ``max_distance`` places of each other. Each count is
-    divided by the roots of both words' totals plus the mean total, so that neither common nor rare words
-    dominate (Qin and Rohe, 2013). Returns ``(word, vector)``, of unit length, for every word that has a
-    neighbour.
+    A word's contexts are the words within ``max_distance`` places of it, and on which side they stand.
+    They are hashed into ``context_buckets``, which bounds the model without leaving any word out. Returns
+    ``(word, vector)``, of unit length, for every word that has a neighbour.
     """
-    nearby = both_ways(follower_pairs(tokenize(read_lines(spark, source)), max_distance), "word", "neighbor")
-    counts = materialize(count_pairs(nearby).toDF("src", "dst", "n"))
-    totals = Lookup.of(counts.groupBy("src").agg(F.sum("n").alias("n")))
-    mean_total = totals.table.agg(F.avg("n")).first()[0]
-    for end in ("src", "dst"):
-        counts = totals.named(end, f"{end}_n").join_to(counts, [end])
-    weight = F.col("n") / F.sqrt((F.col("src_n") + mean_total) * (F.col("dst_n") + mean_total))
-    vectors = leading_subspace(counts.select("src", "dst", weight.alias("weight")), dimensions, iterations)
-    return vectors.withColumnRenamed("node", "word")
+    contexts = follower_pairs(tokenize(read_lines(spark, source)), max_distance).selectExpr(
+        "stack(2, word, hash(neighbor, 'after'), neighbor, hash(word, 'before')) AS (id, context)"
+    )
+    counts = contexts.groupBy("id", F.pmod("context", F.lit(context_buckets)).alias("term")).count()
+    return embed_rows(to_sparse_rows(counts), context_buckets, dimensions, iterations).toDF("word", "vector")
 
 
 def book_topics(
@@ -88,19 +89,14 @@ def book_topics(
     )
     vocabulary = _topic_vocabulary(counts, vocabulary_size, max_book_share)
     terms = spark.range(1, numPartitions=1).select(F.posexplode(constant(vocabulary, "array<string>")))
-    items = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count")))
-    books = checkpoint(
-        lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
-        .groupBy(F.col("book_id").alias("id"))
-        .agg(items["term"].alias("terms"), items["count"].alias("counts"))
-        .repartition(spark.sparkContext.defaultParallelism)
-    )
+    counts = lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
+    books = to_sparse_rows(counts.withColumnRenamed("book_id", "id"))
 
     model = learn_topics(books, len(vocabulary), n_topics, iterations)
     top_words = [" ".join(vocabulary[term] for term in np.argsort(-topic)[:_WORDS_PER_TOPIC]) for topic in model.T]
     return (
         topic_mixes(books, model)
-        .select(F.col("id").alias("book_id"), F.posexplode("mix").alias("topic", "share"))
+        .select(F.col("id").alias("book_id"), F.posexplode("vector").alias("topic", "share"))
         .withColumn("top_words", F.get(constant(top_words, "array<string>"), F.col("topic")))
     )
 
