@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexitide.functions.dates import parse_day, week_start
 from lexitide.functions.events import VIOLENT_CLASSES, in_classes, mention_weight
 from lexitide.functions.values import parse_int
+from lexitide.operators.columns import with_column_once
 from lexitide.operators.ranking import top_k
 
 # Positions in a line, counted from 0.
@@ -49,8 +50,8 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         day = F.coalesce(day, F.when(has_fields, reject(F.lit(BAD_DATE))))
     # The date is read from the head of the line, so a line that a filter on it drops is never split.
     head = F.split(F.substring_index("line", "\t", DATE_FIELD + 1), "\t")
-    dated = _with_column_once(lines.withColumn("date_text", F.get(head, DATE_FIELD)), "event_date", day)
-    split = _with_column_once(dated, "fields", F.split("line", "\t"))
+    dated = with_column_once(lines.withColumn("date_text", F.get(head, DATE_FIELD)), "event_date", day)
+    split = with_column_once(dated, "fields", F.split("line", "\t"))
     return split.select(
         *lines.columns,
         "event_date",
@@ -93,12 +94,3 @@ def actor_links(events: DataFrame) -> DataFrame:
     """The events between two different named actors, from ``src`` to ``dst``."""
     links = events.withColumnsRenamed({"actor1_name": "src", "actor2_name": "dst"})
     return links.where("src != '' AND dst != '' AND src != dst")
-
-
-def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters read rather than compute again.
-
-    The optimizer copies a column's expression into every filter that it moves down, but it moves none
-    below a generator. This is a generator of one row.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitide.operators.columns import both_ways
 from lexitide.operators.graph.edges import Send, relabel, sending_along
-from lexitide.operators.joins import Lookup, both_ways, with_group_totals
+from lexitide.operators.joins import Lookup, with_group_totals
 from lexitide.sources.scratch import checkpoint, materialize, materialize_with
 
 

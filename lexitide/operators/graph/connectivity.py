@@ -8,8 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitide.operators.columns import both_ways
 from lexitide.operators.graph.edges import relabel, sending_along
-from lexitide.operators.joins import Lookup, both_ways, with_group_totals
+from lexitide.operators.joins import Lookup, with_group_totals
 from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize_with
 
 _STEPS_PER_PASS = 3

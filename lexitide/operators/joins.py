@@ -102,12 +102,6 @@ def with_group_totals(stored: DataFrame, by: Sequence[str], **aggregates: Column
     return lookup(stored.select("*", group), totals.select(group, *aggregates), ["_group"], stored=True).drop("_group")
 
 
-def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Each row as it is and with two columns swapped, in one pass over the input."""
-    swapped = F.stack(F.lit(2), left, right, right, left).alias(left, right)
-    return pairs.select(swapped, *(column for column in pairs.columns if column not in (left, right)))
-
-
 def _row_bytes(schema: StructType) -> Column:
     """Roughly the uncompressed size of a row."""
     varying = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | StructType))

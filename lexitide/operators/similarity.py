@@ -9,11 +9,14 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.joins import Lookup, both_ways, lookup, with_group_totals
+from lexitide.operators.columns import both_ways, with_column_once
+from lexitide.operators.joins import Lookup, lookup
 from lexitide.operators.ranking import top_k
 from lexitide.sources.scratch import checkpoint, checkpoint_with
 from lexitide.sources.tables import spread
 
+_COMMON_FRACTION = 0.125
+
 _N_HASHES = 64
 # Short bands catch pairs near a similarity of one half; long ones tell closer partners from those.
 _BAND_LENGTHS = [3] * 56 + [5] * 8
@@ -23,19 +26,16 @@ _DELEGATES_PER_BUCKET = 3
 def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
     """Exactly each item's ``k`` most similar others: ``(item, other, n_shared, similarity, rank)``.
 
-    Items meet through the features they share. A feature held by more items than the square root of
-    all rows is *common*, and there are at most that many such features. Its holders are not paired
-    with each other, because two exact shortcuts apply:
-
-    * Among items with the same common features, the smallest are the most similar to anyone they
-      share nothing else with. Only those ``k + 1`` can be found through a common feature.
-    * A pair must share ``min_shared`` features, so it can be found without the last
-      ``min_shared - 1`` of an item's common features, taken from rarest to commonest.
+    Items meet through the features they share. A feature is *common* if its holders outnumber a fixed
+    fraction of the square root of all rows. That bounds both the holders of any other feature and the
+    number of common ones, so each item can carry a list of its common features.
     """
     sets, overall = checkpoint_with(sets, rows=F.count("*"))
-    held = with_group_totals(sets, ["feature"], holders=F.count("*"))
-    is_common = F.col("holders") > math.isqrt(overall["rows"])
-    items = checkpoint(
+    features = sets.groupBy("feature").agg(F.count("*").alias("holders"))
+    held = lookup(sets, features.withColumn("number", F.monotonically_increasing_id()), ["feature"], stored=True)
+    held = held.select("item", F.col("number").alias("feature"), "holders")
+    is_common = F.col("holders") > max(_COMMON_FRACTION * math.sqrt(overall["rows"]), k + 1)
+    items = Lookup.of(
         held.groupBy("item")
         .agg(
             F.count("*").alias("size"),
@@ -45,26 +45,50 @@ def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
         .where(F.col("shareable") >= min_shared)
         .drop("shareable")
     )
+    rare = items.join_to(held.where(~is_common & (F.col("holders") > 1)), ["item"])
 
-    def common_postings(holders: DataFrame) -> DataFrame:
-        needed = F.slice("common", 1, F.greatest(F.size("common") - (min_shared - 1), F.lit(0)))
-        return holders.select(F.explode(needed).alias("feature"), "item", "size", "common", F.lit(0).alias("rare"))
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = pairs.where(F.col("n_shared") >= min_shared).select("item", "other", "n_shared", _jaccard())
+        return _most_similar_first(scored, k)
 
-    rare = held.where(~is_common & (F.col("holders") > 1)).drop("holders")
-    rare = lookup(rare, items, ["item"]).select("feature", "item", "size", "common", F.lit(1).alias("rare"))
-    seekers = rare.union(common_postings(items))
-    findable = rare.union(common_postings(top_k(items, ["common"], ["size", "item"], k + 1)))
-    findable = findable.drop("rare").toDF("feature", "other", "other_size", "other_common")
+    # A pair that is found both ways has its full count where it shares a rare feature.
+    found = best(_pairs_by_rare_features(rare)).union(best(_pairs_by_common_features(items.table, k, min_shared)))
+    merged = found.groupBy("item", "other").agg(*(F.max(name).alias(name) for name in ("n_shared", "similarity")))
+    return _most_similar_first(merged, k)
 
-    pairs = (
-        lookup(spread(checkpoint(seekers)), findable, ["feature"])
-        .where(F.col("item") != F.col("other"))
+
+def _pairs_by_rare_features(holders: DataFrame) -> DataFrame:
+    """The items that share a rare feature, with all they share counted in ``n_shared``."""
+    return (
+        _meet(holders, holders)
         .groupBy("item", "other", "size", "other_size")
-        .agg((F.sum("rare") + F.max(F.size(F.array_intersect("common", "other_common")))).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-        .select("item", "other", "n_shared", _jaccard())
+        .agg((F.count("*") + F.max(F.size("shared_common"))).alias("n_shared"))
     )
-    return top_k(pairs, ["item"], [F.desc("similarity"), "other"], k)
+
+
+def _pairs_by_common_features(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The pairs that can win on common features alone, with those counted in ``n_shared``.
+
+    The holders of a common feature are not all paired with each other, because two exact shortcuts apply:
+
+    * Among items with the same common features, the smallest are the most similar to anyone they
+      share nothing else with. Only those ``k + 1`` need to be found.
+    * A pair must share ``min_shared`` features, so it can be found without the last
+      ``min_shared - 1`` of an item's common features, taken from rarest to commonest.
+    """
+    needed = F.explode(F.slice("common", 1, F.greatest(F.size("common") - (min_shared - 1), F.lit(0))))
+    findable = top_k(items, ["common"], ["size", "item"], k + 1)
+    pairs = _meet(items.withColumn("feature", needed), findable.withColumn("feature", needed))
+    # A pair is kept only where it meets first, so it needs no shuffle to be counted once.
+    return pairs.where("shared_common[0] = feature").withColumn("n_shared", F.size("shared_common").cast("long"))
+
+
+def _meet(seekers: DataFrame, findable: DataFrame) -> DataFrame:
+    """Each seeker beside the others that hold the same ``feature``, with the common features they share."""
+    columns = ["feature", "item", "size", "common"]
+    others = findable.select(columns).toDF("feature", "other", "other_size", "other_common")
+    pairs = lookup(spread(checkpoint(seekers.select(columns))), others, ["feature"]).where("item != other")
+    return with_column_once(pairs, "shared_common", F.array_intersect("common", "other_common"))
 
 
 def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int = 1) -> DataFrame:
@@ -78,7 +102,7 @@ def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int =
     sets = checkpoint(sets)
     candidates = checkpoint(
         _bucket_mates(_bucket_members(sets, min_size))
-        .where(_most_similarity() >= min_similarity)
+        .where(_similarity_bound() >= min_similarity)
         .select("item", "size", "other", "other_size")
         .distinct()
     )
@@ -92,7 +116,7 @@ def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int =
         .select("item", "other", _jaccard())
         .where(F.col("similarity") >= min_similarity)
     )
-    return top_k(both_ways(verified, "item", "other"), ["item"], [F.desc("similarity"), "other"], 1).drop("rank")
+    return _most_similar_first(both_ways(verified, "item", "other"), 1).drop("rank")
 
 
 def _bucket_members(sets: DataFrame, min_size: int) -> DataFrame:
@@ -122,7 +146,11 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
     return mates.where("(other_size, other) < (size, item)").drop("bucket")
 
 
-def _most_similarity() -> Column:
+def _most_similar_first(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["item"], [F.desc("similarity"), "other"], k)
+
+
+def _similarity_bound() -> Column:
     """An upper bound: two sets differ in at least as many features as their sizes, or the bits of their parities."""
     differing = F.expr("greatest(abs(size - other_size), bit_count(parity ^ other_parity))")
     sizes = F.col("size") + F.col("other_size")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.functions.events import VIOLENT_CLASSES, in_classes
+from lexitide.operators.columns import both_ways
 from lexitide.operators.events import actor_links
 from lexitide.operators.graph.communities import communities
 from lexitide.operators.graph.connectivity import core_numbers, nearest_sources
 from lexitide.operators.graph.pagerank import pagerank
-from lexitide.operators.joins import Lookup, both_ways, with_group_totals
+from lexitide.operators.joins import Lookup, with_group_totals
 from lexitide.operators.ranking import top_k
 from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist, read_events
 from lexitide.sources.scratch import materialize
