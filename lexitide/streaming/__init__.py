@@ -3,8 +3,8 @@
 A job reads its ``source`` as a stream of files, works off everything that has arrived, and stops.
 Its results and checkpoints live in ``output``. Started again with the same ``output``, after a stop
 or on a schedule, it continues without losing or recounting a line. Without ``output`` it starts
-afresh in a scratch folder. ``files_per_batch`` limits the size of a batch and never changes the
-final result.
+afresh in a scratch folder. ``files_per_batch`` limits the size of a batch; unless a job says that it
+depends on the order of delivery, neither order nor batching changes the final result.
 
 ``sql.py`` states the final results in plain DuckDB SQL, and the tests compare the two.
 """

@@ -95,9 +95,9 @@ def stream_hotspot_alerts(
 ) -> DataFrame:
     """Raise one alert as soon as a place's violence coverage for a week passes ``min_total``.
 
-    The running sum is tested after each delivery, so files must arrive in order of delivery. Alerts are
-    appended to the table ``alerts`` of the store ``<output>/alerts`` and never change. Returns its
-    ``(week_start, place, alert_date, total)``.
+    The running sum is tested after each delivery, so files must arrive in order of delivery, and the lines
+    of one delivery in one batch. Alerts are appended to the table ``alerts`` of the store
+    ``<output>/alerts`` and never change. Returns its ``(week_start, place, alert_date, total)``.
     """
     folder = output_folder(spark, output)
     store = Store(spark, folder.path("alerts"))

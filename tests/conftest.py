@@ -11,9 +11,10 @@ def spark():
     session = build_session(
         "local[4]",
         {
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The inputs are too small for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -49,3 +50,4 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("lexitide.operators.joins.MIN_HOT_ROWS", 2)
+    monkeypatch.setattr("lexitide.operators.graph.edges.MIN_EDGES_PER_TASK", 1)

@@ -17,6 +17,13 @@ def test_every_job_has_help(capsys):
         assert "usage: lexitide" in capsys.readouterr().out
 
 
+def test_spark_settings_are_key_value_pairs():
+    parser = cli.build_parser()
+    assert parser.parse_args(["line_words", "in", "--conf", "a=b=c"]).conf == [("a", "b=c")]
+    with pytest.raises(SystemExit, match="2"):
+        parser.parse_args(["line_words", "in", "--conf", "a"])
+
+
 def test_word_listings_from_the_command_line(spark, tmp_path):
     source = deliver(tmp_path / "in", "book.txt", ["a b c d"])
     output, result = str(tmp_path / "out"), str(tmp_path / "result")

@@ -9,7 +9,9 @@ import pytest
 
 from lexitide import jobs
 from lexitide.operators.graph.connectivity import connected_components, nearest_sources
+from lexitide.operators.graph.edges import sending_along
 from lexitide.operators.graph.pagerank import pagerank
+from lexitide.sources.scratch import checkpoint
 from tests.support import deliver, event_line, rows, split_words
 
 
@@ -53,6 +55,17 @@ def test_pagerank_fails_rather_than_return_unconverged_scores(spark):
         pagerank(edges, max_passes=1)
 
 
+def test_steps_survive_the_loss_of_their_cache_and_restore_the_settings(spark):
+    edges = checkpoint(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst"))
+    state, before = spark.range(1).toDF("node"), spark.conf.getAll
+    with sending_along(edges) as send:
+        for _ in range(3):
+            state = checkpoint(send(state).select("node"))
+            spark.catalog.clearCache()
+    assert rows(state) == [(3,)]
+    assert spark.conf.getAll == before
+
+
 def test_components_of_a_long_chain_and_a_star(spark, as_if_large):
     chain = [f"c{n:03d}" for n in range(150)]
     star = [f"s{n:03d}" for n in range(100)]

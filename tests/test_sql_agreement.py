@@ -7,7 +7,7 @@ from lexitide.plans.news import sql as news
 from lexitide.plans.words import sql as words
 from lexitide.streaming import sql as streams
 from tests.awkward import write_awkward_source
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 
 STATEMENTS = {
     jobs.word_cooccurrence: words.WORD_COOCCURRENCE,
@@ -83,6 +83,21 @@ STATEMENTS = {
     jobs.successor_examples: words.SUCCESSOR_EXAMPLES,
 }
 
+# These choose their plan by the measured size of something.
+MEASURING = [
+    jobs.word_cooccurrence,
+    jobs.word_pair_pmi,
+    jobs.approx_frequent_pairs,
+    jobs.language_top_successors,
+    jobs.paragraph_top_successors,
+    jobs.book_key_phrases,
+    jobs.similar_words,
+    jobs.likely_phrases,
+    jobs.successor_counts_merge,
+    jobs.hotspot_top_actors,
+]
+
+each_job_that_measures = pytest.mark.parametrize("job", MEASURING, ids=lambda job: job.__name__)
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
@@ -100,3 +115,15 @@ def test_on_the_sample_tables(spark, data_dir, job):
 @each_job
 def test_on_awkward_rows(spark, awkward, job):
     assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward)
+
+
+@each_job_that_measures
+def test_on_the_paths_of_large_inputs(spark, awkward, as_if_large, monkeypatch, job):
+    monkeypatch.setattr("lexitide.operators.cooccurrence.MAX_SHARD_TOKENS", 1_500)
+    assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward)
+
+
+@each_job_that_measures
+def test_on_empty_tables(spark, tmp_path, job):
+    source = write_tables(tmp_path)
+    assert_matches_sql(job(spark, source), STATEMENTS[job], source)

@@ -111,6 +111,14 @@ def test_the_latest_version_wins_in_any_order_and_survives_a_stop(spark, tmp_pat
         assert stored() == [("01", date(2024, 1, 9), None), ("1", date(2023, 5, 5), 3)]
 
 
+@pytest.mark.parametrize("order", [(1, 3, 2), (3, 1, 3)])
+def test_versions_delivered_together_are_settled_by_their_lines_across_loads(spark, tmp_path, order):
+    store = Store(spark, str(tmp_path))
+    for mentions in order:
+        merge_latest_events(store, load(spark, 1, event_line("20240109", id=7, mentions=mentions)))
+    assert rows(store.read("latest_events", "event_id STRING, mentions INT")) == [("7", 3)]
+
+
 def test_a_load_revises_only_its_weeks_and_counts_once(spark, tmp_path):
     january, february = (event_line(day, root="19", place="A", mentions=5) for day in ("20240109", "20240209"))
     first, second = load(spark, 1, january, february), load(spark, 2, january, january)

@@ -156,6 +156,8 @@ def test_an_alert_is_raised_once_at_the_delivery_that_passes_the_volume(feed, fi
     assert feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch) == []
     feed.deliver("2024-01-06", violence("20240105", "n/a"))
     feed.deliver("2024-01-07", violence("20240106", -50))
+    with failing_after_commit():
+        feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch)
     alerts = [(WEEK, "a", date(2024, 1, 6), 101)]
     assert feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch) == alerts
     feed.deliver("2024-01-08", violence("20240107", 500))
