@@ -13,8 +13,6 @@ def spark():
         {
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The inputs are too small for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
