@@ -1,5 +1,7 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) with parallel moves."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from lexitide.operators.graph.edges import Send, relabel, sending_along
 from lexitide.operators.joins import Lookup, with_group_totals
 from lexitide.sources.scratch import checkpoint, materialize, materialize_with
 
+_log = logging.getLogger(__name__)
+
 
 def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
     """``(node, community)`` for undirected ``(src, dst, weight)`` links between different nodes.
@@ -37,6 +41,7 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
         edges = materialize(_summed(relabel(edges, merges)))
         degrees = _degrees(edges)
         gain = _modularity(degrees.table, overall["weight"]) - modularity
+        _log.info("level %d reached a modularity of %.4f", level, modularity + gain)
         if gain > 0:
             members = merges.named("community", "merged").join_to(members, ["community"])
             members = members.select("node", F.col("merged").alias("community"))

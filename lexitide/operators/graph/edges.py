@@ -36,13 +36,17 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
     salting = Salting.measure(stored_edges, ["src"])
     tasks = _tasks_for(spark, salting.n_rows)
     with using_settings(spark, _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}):
-        edges = salting.scatter(stored_edges).repartition(tasks, *salting.keys).sortWithinPartitions(*salting.keys)
+        edges = (
+            salting.scatter(stored_edges.withColumnRenamed("dst", "node"))
+            .repartition(tasks, *salting.keys)
+            .sortWithinPartitions(*salting.keys)
+            .persist()
+        )
 
         def send(state: DataFrame) -> DataFrame:
             senders = salting.replicate(state.withColumnRenamed("node", "src"))
-            return edges.join(senders.hint("merge"), salting.keys).withColumnRenamed("dst", "node")
+            return edges.join(senders.hint("merge"), salting.keys)
 
-        edges.persist()
         try:
             yield send
         finally:

@@ -30,6 +30,7 @@ def ranked_lists(
 ) -> Iterator[pa.RecordBatch]:
     """``(word, offset, neighbors)`` for the shard's words, over batches of space-joined lines."""
     vocabulary, tokens, lengths = _encode(lines)
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(lengths)
     is_owned = np.array([zlib.crc32(word) % shards == shard for word in vocabulary.cast(pa.binary()).to_pylist()])
 
@@ -60,12 +61,13 @@ def _encode(batches: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarr
         tokens = pc.split_pattern(lines, " ")
         chunks.append(tokens.flatten().dictionary_encode())
         lengths.append(pc.list_value_length(tokens).to_numpy())
-    encoded = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
-    if len(encoded) > MAX_TOKENS:
+    if sum(map(len, chunks)) > MAX_TOKENS:
         raise ValueError(f"the lines are too long to be split into parts of at most {MAX_TOKENS} words")
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+    order = pc.sort_indices(chunks[0].dictionary).to_numpy()
     place = np.argsort(order).astype(np.int32)
-    return encoded.dictionary.take(order), place[encoded.indices.to_numpy()], np.concatenate(lengths).astype(np.int64)
+    tokens = np.concatenate([place[chunk.indices.to_numpy()] for chunk in chunks])
+    return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths).astype(np.int64)
 
 
 def _rank(cells: np.ndarray, counts: np.ndarray, k: int | None, min_count: int) -> np.ndarray:

@@ -18,13 +18,11 @@ from lexitide.operators.trends import add_totals
 from lexitide.plans.news.places import weekly_violence
 from lexitide.sources import event_table
 from lexitide.sources.exports import read_export_lines, stream_export_lines
-from lexitide.sources.scratch import output_folder
+from lexitide.sources.scratch import checkpoint, output_folder
 from lexitide.sources.store import Store
 from lexitide.streaming.running import appending_to, run_to_completion
 
-_LATEST_EVENTS = (
-    "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_at TIMESTAMP_NTZ"
-)
+_LATEST_EVENTS = "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_on DATE"
 _WEEKLY_TOTALS = "week_start DATE, place STRING, total BIGINT, n_events BIGINT"
 
 _ID_BUCKETS = 256
@@ -63,8 +61,7 @@ def news_event_upsert(
     store = Store(spark, output_folder(spark, output).location)
     for lines in _loads(read_export_lines(spark, source), cutoffs):
         merge_latest_events(store, lines)
-    latest = store.read("latest_events", _LATEST_EVENTS)
-    return latest.withColumn("delivered_on", F.col("delivered_at").cast("date")).drop("delivered_at")
+    return store.read("latest_events", _LATEST_EVENTS)
 
 
 def merge_latest_events(store: Store, lines: DataFrame) -> None:
@@ -74,22 +71,23 @@ def merge_latest_events(store: Store, lines: DataFrame) -> None:
     more than once. Raw lines are needed only for such ties. They are kept in a table of their own that
     is never rewritten, so a merge moves just the few typed columns of the stored events.
     """
-    columns = StructType.fromDDL(_LATEST_EVENTS).names
+    columns = [*StructType.fromDDL(_LATEST_EVENTS).names, "delivered_at"]
+    lines = lines.withColumn("delivered_on", F.col("delivered_at").cast("date"))
     versions = to_events(lines).where(F.col("event_id") != "").select(*columns, "line")
-    # Only lines delivered at the same time can tie with this load's; Parquet's statistics skip the rest.
-    span = lines.agg(F.min("delivered_at").cast("string"), F.max("delivered_at").cast("string")).first()
-    in_span = F.col("delivered_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
-    rivals = store.read("winning_lines", versions.schema).where(in_span)
+    # Only lines of the same days can tie with this load's; Parquet's statistics skip the rest.
+    days = lines.agg(F.min("delivered_on"), F.max("delivered_on")).first()
+    rivals = store.read("winning_lines", versions.schema).where(F.col("delivered_on").between(*days))
     winners = store.stage_append("winning_lines", latest_versions(versions.union(rivals)))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return top_k(rows, ["event_id"], [F.desc("delivered_at"), F.desc("load_no")], 1).drop("rank")
+    def newest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return top_k(rows, by, [F.desc("delivered_at"), F.desc("load_no")], 1).drop("rank")
 
     # Ids are issued in sequence. Bucketing ranges of them lets a load of new events rewrite only a few
     # buckets, and unlike a date, an event's bucket never changes.
     id_range = F.left("event_id", F.length("event_id") - _ID_DIGITS_PER_RANGE)
     bucket = F.pmod(F.xxhash64(id_range), F.lit(_ID_BUCKETS))
-    store.stage_merge("latest_events", winners.select(*columns, F.lit(store.version).alias("load_no")), bucket, newest)
+    typed = winners.select(*columns, F.lit(store.version).alias("load_no"))
+    store.stage_merge("latest_events", typed, bucket, ["event_id"], newest)
     store.commit()
 
 
@@ -109,12 +107,8 @@ def weekly_totals_merge(
 def merge_weekly_totals(store: Store, lines: DataFrame) -> None:
     """Add a load of whole deliveries to the weeks it touches; deliveries added before are skipped."""
     lines = admit_new(store, "counted_deliveries", lines, ["file_name", "delivered_at"])
-    store.stage_merge(
-        "weekly_totals",
-        weekly_violence(to_events(lines)),
-        F.col("week_start"),
-        lambda totals: add_totals(totals, ["week_start", "place"]),
-    )
+    totals = checkpoint(weekly_violence(to_events(lines)))
+    store.stage_merge("weekly_totals", totals, F.col("week_start"), ["week_start", "place"], add_totals)
     store.commit()
 
 

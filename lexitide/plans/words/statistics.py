@@ -4,7 +4,7 @@ Jobs that name a book or a line need a source with a ``book_lines`` table; the o
 folder of text files. Ties are always broken in code-point order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitide.functions.text import words
@@ -25,6 +25,8 @@ from lexitide.operators.similarity import most_similar
 from lexitide.sources.books import read_book_lines, read_document_lines, read_lines
 from lexitide.sources.scratch import materialize, materialize_with
 
+LINES_PER_BLOCK = 256
+
 
 def line_words(spark: SparkSession, source: str) -> DataFrame:
     """Show every line's words under both cleaning rules, to see what each rule keeps.
@@ -175,11 +177,16 @@ def paragraph_top_successors(spark: SparkSession, source: str, k: int = 10) -> D
         F.try_element_at("tokens", F.lit(1)).alias("first_word"),
         F.try_element_at("tokens", F.lit(-1)).alias("last_word"),
     )
-    # Line numbers have gaps, and a window per book would put the longest book in one task.
-    ends = with_position(ends, ["book_id", "line_no"], "position")
-    closing = ends.select("book_id", (F.col("position") + 1).alias("position"), F.col("last_word").alias("word"))
-    opening = ends.select("book_id", "position", F.col("first_word").alias("neighbor"))
-    across = closing.dropna().join(opening.dropna(), ["book_id", "position"])
+    # A window per book would put the longest book in one task, and line numbers have gaps. So the lines
+    # are counted off into blocks, and the last line of a block also opens the next.
+    blocks = F.sequence(*(F.floor((F.col("position") + ahead) / LINES_PER_BLOCK) for ahead in (0, 1)))
+    before = F.lag("last_word").over(Window.partitionBy("book_id", "block").orderBy("position"))
+    across = (
+        with_position(ends, ["book_id", "line_no"], "position")
+        .withColumn("block", F.explode(blocks))
+        .select(before.alias("word"), F.col("first_word").alias("neighbor"))
+        .dropna()
+    )
     pairs = across.select("word", "neighbor", F.lit(True).alias("across")).unionByName(
         successor_pairs(tokens).select("word", "neighbor", F.lit(False).alias("across"))
     )

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs take many checkpoints and need only the latest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Measured sizes arrive as listener events, which a busy application drops once this queue is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Equal stages then share one compiled class.

@@ -8,15 +8,16 @@ whoever looks after retention.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitide.sources.files import Folder
-from lexitide.sources.scratch import checkpoint_with
+
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 WHOLE = "all"
 
@@ -63,21 +64,22 @@ class Store:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def stage_merge(
-        self, table: str, rows: DataFrame, partition_by: Column, combine: Callable[[DataFrame], DataFrame]
+        self, table: str, stored: DataFrame, partition_by: Column, key: Sequence[str], combine: Combine
     ) -> None:
-        """Rewrite just the partitions that ``rows`` fall in, as ``combine`` of their old and new rows.
+        """Rewrite just the partitions that new rows fall in. They are read repeatedly, so pass a stored frame.
 
-        ``partition_by`` must be a date or a bucket number, so that there are few partitions.
+        ``partition_by`` must be a date or a bucket number that follows from the ``key``, so that there are
+        few partitions. Each key may occur once among the new rows. ``combine(rows, by)`` reduces the old
+        and the new row that agree in the columns ``by`` to one.
         """
         part = partition_by.cast("string")
-        rows, found = checkpoint_with(rows, parts=F.collect_set(part))
-        merged = combine(self.read(table, rows.schema, set(found["parts"])).unionByName(rows))
+        touched = {value for (value,) in stored.select(part).distinct().collect()}
+        rows = self.read(table, stored.schema, touched).unionByName(stored).withColumn("part", part)
+        # One shuffle brings equal keys together, gives a small partition one file and splits a large one.
+        merged = combine(rows.repartitionByRange("part", *key), ["part", *key])
         name = self._new_name()
-        # Rebalancing gives a small partition one file and splits a large one over several tasks.
-        merged.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(
-            self._folder.path(name)
-        )
-        self._staged.setdefault(table, {}).update({value: f"{name}/part={value}" for value in found["parts"]})
+        merged.write.partitionBy("part").parquet(self._folder.path(name))
+        self._staged.setdefault(table, {}).update({value: f"{name}/part={value}" for value in touched})
 
     def commit(self) -> None:
         """Publish everything staged."""
@@ -93,9 +95,12 @@ class Store:
         self._manifest = manifest
 
     def obsolete_paths(self) -> list[str]:
-        """Data folders of superseded or unfinished commits. Meaningful only while no job is writing."""
-        current = {name.split("/")[1] for parts in self._manifest["tables"].values() for name in parts.values()}
-        return [self._folder.path(f"data/{name}") for name in self._folder.names("data/*") if name not in current]
+        """Data folders that are superseded or were never committed. Meaningful only while no job is writing."""
+        current = {name for parts in self._manifest["tables"].values() for name in parts.values()}
+        # A merge writes several partitions to one folder, and later merges may replace only some of them.
+        parents = {"data", *map(posixpath.dirname, current)}
+        found = {f"{parent}/{name}" for parent in parents for name in self._folder.names(f"{parent}/[!_]*")}
+        return [self._folder.path(name) for name in sorted(found - current - parents)]
 
     @staticmethod
     def _new_name() -> str:

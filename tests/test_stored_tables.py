@@ -124,7 +124,7 @@ def test_a_load_revises_only_its_weeks_and_counts_once(spark, tmp_path):
     first, second = load(spark, 1, january, february), load(spark, 2, january, january)
     store = Store(spark, str(tmp_path))
     merge_weekly_totals(store, first)
-    untouched = store.paths("weekly_totals")["2024-02-08"]
+    revised, untouched = (store.paths("weekly_totals")[week] for week in ("2024-01-04", "2024-02-08"))
 
     stop_before_commit(spark, tmp_path, merge_weekly_totals, second)
     for lines in (second, first.union(second)):
@@ -133,6 +133,8 @@ def test_a_load_revises_only_its_weeks_and_counts_once(spark, tmp_path):
         totals = rows(store.read("weekly_totals", TOTALS))
         assert totals == [(date(2024, 1, 4), "a", 15, 3), (date(2024, 2, 8), "a", 5, 1)]
     assert store.paths("weekly_totals")["2024-02-08"] == untouched and Path(untouched).exists()
+    assert revised in store.obsolete_paths()
+    assert not any(untouched.startswith(path) for path in store.obsolete_paths())
 
 
 def test_text_files_become_books_whose_lines_keep_their_order(spark, tmp_path, configure, as_if_large):
