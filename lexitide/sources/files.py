@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob pattern, sorted."""
         matches = self._files.globStatus(self._resolve(pattern)) or []
