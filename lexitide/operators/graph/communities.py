@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from lexitide.operators.columns import both_ways
 from lexitide.operators.graph.edges import Send, relabel, sending_along
 from lexitide.operators.joins import Lookup, with_group_totals
+from lexitide.session import in_own_session
 from lexitide.sources.scratch import checkpoint, materialize, materialize_with
 
 _log = logging.getLogger(__name__)
 
 
-def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
+@in_own_session
+def communities(links: DataFrame, min_gain: float = 0.005, max_passes: int = 1_000) -> DataFrame:
     """``(node, community)`` for undirected ``(src, dst, weight)`` links between different nodes.
 
-    At each level nodes move, in a few sweeps, to the neighbouring community that raises modularity
-    most; the communities then become the nodes of the next level. It stops when a level gains less
-    than ``min_gain``, and a level that loses is discarded.
+    At each level nodes move, sweep after sweep, to the neighbouring community that raises modularity
+    most; the communities then become the nodes of the next level. Both sweeps and levels go on until
+    they gain less than ``min_gain``, and a level that loses is discarded. If either has not settled
+    after ``max_passes``, the job fails.
     """
     edges, overall = materialize_with(_summed(both_ways(links, "src", "dst")), weight=F.sum("weight"))
     degrees = _degrees(edges)
@@ -26,7 +29,7 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
     if not overall["weight"]:
         return members
     modularity = _modularity(degrees.table, overall["weight"])
-    for level in range(max_levels):
+    for level in range(max_passes):
         with_degree = degrees.named("dst", "own_degree", "loop").join_to(edges, ["dst"]).drop("loop")
         # A loop of no weight offers every node its present community.
         offers = with_degree.where("src != dst").unionByName(
@@ -34,8 +37,7 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
         )
         state = degrees.table.select("node", "degree", F.col("node").alias("community"))
         with sending_along(checkpoint(offers)) as send:
-            for sweep in range(sweeps):
-                state = materialize(_move(state, send, overall["weight"], level * sweeps + sweep))
+            state = _settle(state, send, overall["weight"], min_gain, max_passes)
 
         merges = Lookup.of(state.select("node", "community"))
         edges = materialize(_summed(relabel(edges, merges)))
@@ -47,8 +49,23 @@ def communities(links: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain
             members = members.select("node", F.col("merged").alias("community"))
             modularity += gain
         if gain < min_gain:
-            break
-    return members
+            return members
+    raise RuntimeError(f"communities still gained {min_gain} or more after {max_passes} levels")
+
+
+def _settle(state: DataFrame, send: Send, total_weight: int, min_gain: float, max_sweeps: int) -> DataFrame:
+    """Sweep until the nodes that had to stay have little to gain, or two sweeps have gained little."""
+    reached = []
+    for sweep in range(max_sweeps):
+        moved, measured = materialize_with(
+            _move(state, send, total_weight, sweep), before=F.sum("home_gain"), forgone=F.sum("forgone_gain")
+        )
+        state = moved.select(state.columns)
+        # Apart from a constant, this is the modularity that the sweep started from.
+        reached.append(measured["before"] / total_weight)
+        if 2 * measured["forgone"] / total_weight < min_gain or sweep >= 2 and reached[-1] - reached[-3] < min_gain:
+            return state
+    raise RuntimeError(f"communities still gained {min_gain} or more after {max_sweeps} sweeps")
 
 
 def _move(state: DataFrame, send: Send, total_weight: int, sweep: int) -> DataFrame:
@@ -72,7 +89,11 @@ def _move(state: DataFrame, send: Send, total_weight: int, sweep: int) -> DataFr
     )
     moves = F.expr("home.is_open AND (NOT best.is_open OR best.draw < home.draw)")
     return choices.select(
-        "node", "degree", F.when(moves, F.col("best.community")).otherwise(F.col("home.community")).alias("community")
+        "node",
+        "degree",
+        F.when(moves, F.col("best.community")).otherwise(F.col("home.community")).alias("community"),
+        F.col("home.gain").alias("home_gain"),
+        F.when(moves, 0).otherwise(F.expr("best.gain - home.gain")).alias("forgone_gain"),
     )
 
 

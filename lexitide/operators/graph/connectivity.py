@@ -3,20 +3,24 @@
 Each function takes ``(src, dst)`` links between different nodes, in any direction and with repeats.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitide.operators.columns import both_ways
-from lexitide.operators.graph.edges import relabel, sending_along
+from lexitide.operators.graph.edges import Send, relabel, sending_along
 from lexitide.operators.joins import Lookup, with_group_totals
-from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize_with
+from lexitide.session import in_own_session
+from lexitide.sources.scratch import checkpoint, materialize, materialize_with
 
 _STEPS_PER_PASS = 3
+_FIRST_PASSES = 4
 _MERGE_RADIUS = 6
 
 
+@in_own_session
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component, size)``; a component is named after its least node.
 
@@ -44,60 +48,79 @@ def connected_components(links: DataFrame) -> DataFrame:
     return sized.select("node", "component", "size")
 
 
+@in_own_session
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance, source)``: the fewest links to any of the ``(node)`` rows in ``sources``.
 
     ``source`` is the least of the sources at that distance. Both are null where none can be reached.
+
+    Only the frontier sends, and a step needs to know only the layer before it. At doubling intervals
+    the edges of settled nodes are dropped, so a long tail doesn't drag the whole graph along.
     """
     edges = _symmetric(links)
-    origins = sources.distinct().selectExpr("node", "0 AS distance", "node AS source")
-    state = checkpoint(edges.selectExpr("src AS node").distinct().join(origins, "node", "left"))
-    # A node keeps what it knows by sending it to itself; only the frontier sends to others.
-    with sending_along(edges.union(state.select("node", "node"))) as send:
-        to_self = F.col("src") == F.col("node")
-        offered = F.struct((F.col("distance") + (~to_self).cast("int")).alias("distance"), "source")
-        for first in count(step=_STEPS_PER_PASS):
-            for frontier in range(first, first + _STEPS_PER_PASS):
-                state = (
-                    send(state)
-                    .where(to_self | (F.col("distance") == frontier))
-                    .groupBy("node")
-                    .agg(F.min(F.when(F.col("distance").isNotNull(), offered)).alias("nearest"))
-                    .select("node", "nearest.*")
-                )
-            state, reached = checkpoint_with(state, farthest=F.max("distance"))
-            if reached["farthest"] != first + _STEPS_PER_PASS:
-                break
-    return state
-
-
+    nodes = edges.selectExpr("src AS node").distinct()
+    recent = checkpoint(nodes.join(sources, "node", "semi").selectExpr("node", "0 AS distance", "node AS source"))
+    layers, frontier = [recent], 0
+    for doublings in count():
+        with sending_along(edges) as send:
+            for _ in range(_FIRST_PASSES << doublings):
+                recent = recent.where(F.col("distance") >= frontier - 1)
+                for distance in range(frontier, frontier + _STEPS_PER_PASS):
+                    offers = send(recent.where(F.col("distance") == distance))
+                    known = recent.union(offers.selectExpr("node", "distance + 1", "source"))
+                    recent = known.groupBy("node").agg(F.expr("min((distance, source)) AS best")).select("node", "best.*")
+                recent, reached = materialize_with(recent, farthest=F.max("distance"))
+                layers.append(recent.where(F.col("distance") > frontier))
+                frontier += _STEPS_PER_PASS
+                if reached["farthest"] != frontier:
+                    return nodes.join(reduce(DataFrame.union, layers), "node", "left")
+        layers = [materialize(reduce(DataFrame.union, layers))]
+        settled = Lookup.of(layers[0].where(F.col("distance") < frontier).select("node"))
+        edges = materialize(settled.named("src").join_to(edges, ["src"], "anti", stored=True))
+
+
+@in_own_session
 def core_numbers(links: DataFrame) -> DataFrame:
     """``(node, degree, core)``: the largest k such that the node is in a set where all have k neighbours.
 
     Starting from its degree, each node lowers its value to the largest h for which h neighbours have
     at least h, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013).
+
+    A node keeps a tally of its neighbours' values, so only nodes that changed send. A fall cannot lower
+    a value above the one it fell from; at doubling intervals such nodes are settled and lose their edges.
     """
     edges = _symmetric(links)
-    degrees, measured = checkpoint_with(
-        edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), total=F.sum("degree")
-    )
-    # Neighbours are counted per value first, so a node has about the root of the edges at most here.
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    state, previous = degrees.withColumnRenamed("degree", "core"), None
-    with sending_along(edges) as send:
-        while measured["total"] != previous:
-            previous = measured["total"]
-            for _ in range(_STEPS_PER_PASS):
-                state = (
-                    send(state)
-                    .groupBy("node", "core")
-                    .count()
-                    .select("node", F.least("core", at_least).alias("core"))
-                    .groupBy("node")
-                    .agg(F.max("core").alias("core"))
-                )
-            state, measured = checkpoint_with(state, total=F.sum("core"))
-    return degrees.join(state.withColumn("core", F.col("core").cast("int")), "node")
+    degrees = checkpoint(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
+    unknown = 2**63 - 1
+    tallies = degrees.selectExpr("node", f"{unknown} AS value", "degree AS n", "degree AS core", f"{unknown} AS before")
+    settled = []
+    for doublings in count():
+        with sending_along(edges) as send:
+            for _ in range(_FIRST_PASSES << doublings):
+                for _ in range(_STEPS_PER_PASS):
+                    tallies = _lower_cores(tallies, send)
+                tallies, fallen = materialize_with(tallies, highest=F.expr("max(if(before > core, before, NULL))"))
+                if fallen["highest"] is None:
+                    cores = reduce(DataFrame.union, settled, tallies).selectExpr("node", "int(core)").distinct()
+                    return degrees.join(cores, "node")
+        settled.append(tallies.where(F.col("core") > fallen["highest"]))
+        tallies = tallies.where(F.col("core") <= fallen["highest"])
+        unsettled = Lookup.of(tallies.select("node").distinct())
+        for end in ("src", "dst"):
+            edges = materialize(unsettled.named(end).join_to(edges, [end], "semi", stored=True))
+
+
+def _lower_cores(tallies: DataFrame, send: Send) -> DataFrame:
+    """One step. A row says that ``n`` neighbours have ``value``, and that the node went from ``before`` to ``core``."""
+    changes = send(tallies.where("before > core").select("node", "before", "core").distinct())
+    news = changes.selectExpr("node", "stack(2, before, -1, core, 1) AS (value, n)").groupBy("node", "value").sum("n")
+    known = tallies.drop("before").union(news.withColumn("core", F.lit(None))).repartition("node")
+    summed = known.groupBy("node", "value").agg(F.sum("n").alias("n"), F.max("core").alias("core"))
+    # Neighbours are counted per value, so a node has about the root of the edges at most here.
+    of_node = Window.partitionBy("node")
+    supported = summed.withColumn("supported", F.least("value", F.sum("n").over(of_node.orderBy(F.desc("value")))))
+    core, before = (F.max(column).over(of_node) for column in ("supported", "core"))
+    return supported.select("node", "value", "n", core.alias("core"), before.alias("before")).where("n > 0")
 
 
 def _symmetric(links: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
     other columns are those of the edge and of the sender's row.
 
     The edges are partitioned by sender and cached, so a step shuffles nodes only. The edges of a hub
-    are dealt out to all tasks. Within the block, the session's shuffles are sized to the graph.
+    are dealt out to all tasks. Within the block, the session's shuffles are sized to the graph, so the
+    caller should run ``in_own_session``.
     """
     spark = stored_edges.sparkSession
     salting = Salting.measure(stored_edges, ["src"])

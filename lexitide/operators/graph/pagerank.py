@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitide.operators.graph.edges import number_nodes, sending_along
 from lexitide.operators.joins import Lookup
+from lexitide.session import in_own_session
 from lexitide.sources.scratch import checkpoint_with, materialize
 
 _STEPS_PER_PASS = 4
@@ -17,6 +18,7 @@ _PASSES_REMEMBERED = 10
 _log = logging.getLogger(__name__)
 
 
+@in_own_session
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7, max_passes: int = 1_000) -> DataFrame:
     """``(node, score)``: the stationary distribution of a random walk on ``(src, dst, weight)``.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from lexitide.session import broadcast_limit, shuffle_partitions
 from lexitide.sources.scratch import checkpoint_with, materialize
@@ -104,6 +104,7 @@ def with_group_totals(stored: DataFrame, by: Sequence[str], **aggregates: Column
 
 def _row_bytes(schema: StructType) -> Column:
     """Roughly the uncompressed size of a row."""
-    varying = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | StructType))
+    unsized = StringType | BinaryType | ArrayType | StructType
+    varying = (field.name for field in schema if isinstance(field.dataType, unsized))
     lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
     return sum(lengths, F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("long"))

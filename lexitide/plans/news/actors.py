@@ -59,14 +59,15 @@ def conflict_core_actors(spark: SparkSession, source: str) -> DataFrame:
     return core_numbers(links).toDF("name", "n_partners", "core_number")
 
 
-def actor_communities(spark: SparkSession, source: str) -> DataFrame:
+def actor_communities(spark: SparkSession, source: str, min_gain: float = 0.005) -> DataFrame:
     """Split the network of actors into blocs that deal mostly among themselves.
 
     Returns ``(name, community, community_size, n_events, n_inside)``. A bloc is named after its most
     active member; ``n_inside`` is the part of the actor's ``n_events`` that stays within its bloc.
+    Blocs are improved until that raises their modularity by less than ``min_gain``.
     """
     links = materialize(_weighted_links(spark, source))
-    blocs = Lookup.of(communities(links))
+    blocs = Lookup.of(communities(links, min_gain))
     dealings = both_ways(links, "src", "dst")
     for end in ("src", "dst"):
         dealings = blocs.named(end, f"{end}_bloc").join_to(dealings, [end])

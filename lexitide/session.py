@@ -1,10 +1,11 @@
 """Spark sessions, and the session settings that the operators size their work by."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +44,26 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def in_own_session(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator on a copy of its first argument's session, so that no other query sees its settings."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        copy = spark.newSession()
+        for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+            copy.conf.set(key, value)
+        return move_to(spark, operator(move_to(copy, rows), *arguments, **options))
+
+    return run
+
+
+def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a frame of another session of the application."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the output of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
