@@ -36,6 +36,11 @@ class Words(NamedTuple):
         filled = pc.binary_length(words).to_numpy() > 0
         return cls.of(words.filter(filled), offsets_of(sums(filled, list_offsets(parts))))
 
+    def rewritten(self, rewrite: Callable[[pa.Array], pa.Array]) -> "Words":
+        """The same texts with each distinct word rewritten once; words that become equal share a code."""
+        changed = Words.of(rewrite(self.distinct), self.offsets)
+        return Words(changed.distinct, changed.codes[self.codes], self.offsets)
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of its words' values, given one value or row for each distinct word."""
         return sums(values.take(self.codes, axis=0), self.offsets)

@@ -96,9 +96,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 def _letter_words(texts: pa.Array) -> Words:
     """Words in lower case and with letters only; one that had no letter is empty."""
-    words = Words.split(texts)
-    plain = Words.of(pc.utf8_lower(pc.replace_substring_regex(words.distinct, r"\PL+", "")), words.offsets)
-    return Words(plain.distinct, plain.codes[words.codes], words.offsets)
+    return Words.split(texts).rewritten(lambda words: pc.utf8_lower(pc.replace_substring_regex(words, r"\PL+", "")))
 
 
 def _has_letters(words: Words) -> np.ndarray:

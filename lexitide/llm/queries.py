@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.llm.bpe import encode_texts
+from lexitide.llm.embedding_dedup import embedding_classes
 from lexitide.llm.language import fit_language_filters, identify_languages
+from lexitide.llm.line_dedup import dedup_lines
+from lexitide.llm.minhash import near_duplicate_classes
 from lexitide.llm.packing import pack_pieces
 from lexitide.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from lexitide.llm.quality import assess_quality
 from lexitide.llm.token_counts import UnigramModel, count_tokens
+from lexitide.llm.toxicity import fit_toxicity, score_toxicity
 from lexitide.llm.vocabularies import tokenizer_file
 from lexitide.sources.files import Folder
+from lexitide.sources.tables import read_table
 
+TOXIC_FROM = 0.7
 _MIN_BYTES_PER_CORE = 4 << 20
 
 
@@ -22,6 +28,31 @@ def read_corpus(spark: SparkSession, source: str, name: str = "documents") -> Da
     return table.repartition(cores) if folder.size(f"{name}.parquet") < cores * _MIN_BYTES_PER_CORE else table
 
 
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier in the corpus, exactly or nearly."""
+    return dedup_lines(read_corpus(spark, source))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels of the two thirds that are not ``held_out``."""
+    docs, held_out = read_corpus(spark, source), _in_fold(1, of=3)
+    model = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_windows", "worst_word"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies: a similarity of 0.75 or more on shingles of five words links two."""
+    return near_duplicate_classes(read_corpus(spark, source))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links and group: a cosine of 0.93 or more links two of one label."""
+    return embedding_classes(read_corpus(spark, source, "embeddings"))
+
+
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The pre-tokens and unigram tokens of each document, over a vocabulary of 32,000 pieces."""
     model = UnigramModel.read(tokenizer_file("piece_bpe_32k.model", tokenizers), ranked=True)
