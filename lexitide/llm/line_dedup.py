@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
-from lexitide.llm.documents import other_columns, text_or_empty, with_new_text
+from lexitide.llm.documents import other_columns, with_new_text
 from lexitide.llm.linking import Stored
 from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import with_group_totals
 
 # The bits used of each long. Their counters must divide a long evenly, and this has many divisors.
 _WORD_BITS = 60
-_COUNTER_BITS = (6, 10, 12, 15, 20, 30)
+_NARROW_COUNTER, _WIDE_COUNTERS = 5, (10, 15, 20, 30)
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _TILE_LINES, _TILE_CHARS = 1000, 1_000_000
 
@@ -98,28 +98,41 @@ def simhash(lines: DataFrame, max_words: int, fuzzy: FuzzyLines = FuzzyLines())
     """``(node, sketch)`` from distinct ``(node, line)`` rows: the normal form's length, and the fingerprint.
 
     A bit is set if more than half of the words' hashes have it. One long holds several counters side by
-    side, each wide enough for ``max_words``, so a sum counts several bits at once. Adding a bias then
-    carries each majority into its counter's top bit.
+    side, so one sum counts several bits. Runs of words are summed in narrow counters, of which a long holds
+    many, and the runs in counters wide enough for ``max_words``. Adding a bias then carries each majority
+    into its counter's top bit.
     """
-    width = next(bits for bits in _COUNTER_BITS if max_words < 1 << bits)
-    ones, top = sum(1 << at for at in range(0, _WORD_BITS, width)), width - 1
-    longs, shifts = range(fuzzy.n_longs), range(width)
+    narrow, wide = _NARROW_COUNTER, next(bits for bits in _WIDE_COUNTERS if max_words < 1 << bits)
+    ones, run_words, longs = _lowest_bits(wide), (1 << narrow) - 1, range(fuzzy.n_longs)
 
     worded = with_column_once(lines, "words", _words(F.col("line")))
-    worded = with_column_once(worded, "length", F.length(F.array_join("words", " ")).cast("long"))
-    votes = worded.select("node", "length", F.explode(F.array_distinct("words")).alias("word"))
-    votes = votes.selectExpr("node", "length", *(f"xxhash64(word, {n}) AS hash{n}" for n in longs))
-    counters = votes.groupBy("node").agg(
-        F.max("length").alias("length"),
-        F.expr(f"({(1 << top) - 1} - count(*) DIV 2) * {ones}L AS bias"),
-        *(F.expr(f"sum(shiftright(hash{n}, {at}) & {ones}L) AS count{n}_{at}") for n in longs for at in shifts),
+    worded = with_column_once(worded, "length", F.length(F.concat_ws(" ", "words")).cast("long"))
+    votes = worded.select("node", "length", F.posexplode(F.array_distinct("words")).alias("index", "word"))
+    votes = votes.selectExpr("node", "length", f"index DIV {run_words} AS run", "xxhash64(word) AS hash")
+    votes = votes.selectExpr("*", *(f"xxhash64({n}, hash) AS hash{n}" for n in longs))
+    in_run = (f"sum((hash{n} >> {at}) & {_lowest_bits(narrow)}L) AS run{n}_{at}" for n in longs for at in range(narrow))
+    runs = votes.groupBy("node", "length", "run").agg(F.count("*").alias("n_words"), *map(F.expr, in_run))
+
+    # From here each long has a row of its own, which keeps the generated code small enough for the JIT compiler.
+    cells = [cell for n in longs for cell in (F.lit(n), *(f"run{n}_{at}" for at in range(narrow)))]
+    stacked = F.stack(F.lit(len(longs)), *cells).alias("number", *(f"run{at}" for at in range(narrow)))
+    in_line = (f"sum((run{at % narrow} >> {at - at % narrow}) & {ones * run_words}L) AS line{at}" for at in range(wide))
+    bias = f"({(1 << wide - 1) - 1} - sum(n_words) DIV 2) * {ones}L AS bias"
+    majority = " | ".join(f"(((line{at} + bias) & {ones << wide - 1}L) >> {wide - 1 - at})" for at in range(wide))
+    return (
+        runs.select("node", "length", "n_words", stacked)
+        .groupBy("node", "length", "number")
+        .agg(*map(F.expr, [bias, *in_line]))
+        .withColumn("bits", F.expr(majority))
+        .groupBy("node", "length")
+        .agg(*(F.expr(f"bit_or(if(number = {n}, bits, 0)) AS bits{n}") for n in longs))
+        .select("node", F.struct("length", *(f"bits{n}" for n in longs)).alias("sketch"))
     )
 
-    def majority(n: int) -> Column:
-        bits = (f"shiftleft(shiftright(count{n}_{at} + bias, {top}) & {ones}L, {at})" for at in shifts)
-        return F.expr(" | ".join(bits)).alias(f"bits{n}")
 
-    return counters.select("node", F.struct("length", *map(majority, longs)).alias("sketch"))
+def _lowest_bits(width: int) -> int:
+    """A long in which every counter of that width holds 1."""
+    return sum(1 << at for at in range(0, _WORD_BITS, width))
 
 
 def _words(line: Column) -> Column:
@@ -132,12 +145,12 @@ def _word_cost(a: Column, b: Column) -> Column:
 
 
 def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("content")).alias("document")
+    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
 
 
 def _rewrite(docs: DataFrame, carried: Column, fuzzy: FuzzyLines) -> DataFrame:
     rows = docs.select(carried, "text", _document()).join(_repeated_positions(docs, fuzzy), "document", "left")
-    rows = with_column_once(rows, "lines", F.split(F.make_valid_utf8("text"), "\n"))
+    rows = with_column_once(rows, "lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
     shortened = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
     rows = with_column_once(rows, "new_text", F.when(F.col("positions").isNull(), F.col("text")).otherwise(shortened))
@@ -148,7 +161,7 @@ def _rewrite(docs: DataFrame, carried: Column, fuzzy: FuzzyLines) -> DataFrame:
 def _repeated_positions(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """``(document, positions)`` of the lines to remove. Equal lines are one node, named by their 64-bit hash."""
     lines = with_column_once(docs.select("doc_id", "text"), "document", _document())
-    lines = lines.select("document", F.posexplode(F.split(text_or_empty(), "\n")).alias("position", "line"))
+    lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     lines = lines.select(F.struct("document", "position").alias("place"), F.xxhash64("line").alias("node"), "line")
     worded = lines.where(F.col("line").rlike(_WORD_CHARACTER))
     places = Stored.of(worded.select("place", "node", F.octet_length("line").alias("n_bytes"))).rows
