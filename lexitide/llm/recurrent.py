@@ -34,12 +34,20 @@ class Network(NamedTuple):
         """One logit per window. Attention skips the steps where ``filled[step, window]`` is false."""
         return self._pool(self._run(windows), filled)[0]
 
-    def gradients(self, windows: np.ndarray, filled: np.ndarray, labels: np.ndarray) -> tuple["Network", np.ndarray]:
-        """The gradients of the mean cross-entropy, by the weights and by the windows."""
+    def gradients(
+        self, windows: np.ndarray, filled: np.ndarray, labels: np.ndarray, false_alarms: float
+    ) -> tuple["Network", np.ndarray]:
+        """The gradients of the mean cross-entropy, by the weights and by the windows.
+
+        The share ``false_alarms`` of true zeros is taken to be labelled 1, so that a 1 for which the
+        window gives no reason pulls little.
+        """
         tape = []
         states = self._run(windows, tape)
         logits, weights, votes = self._pool(states, filled)
-        by_logit = (sigmoid(logits) - labels.astype(logits.dtype)) / len(labels)
+        believed = sigmoid(logits)
+        truly_one = labels.astype(logits.dtype) * believed / (believed + false_alarms * (1 - believed))
+        by_logit = (believed - truly_one) / len(labels)
         by_vote = by_logit * weights
         by_relevance = by_vote * (votes - (logits - self.output_bias))
         by_state = self.output[:, None] * by_vote[:, None] + self.attention[:, None] * by_relevance[:, None]

@@ -54,6 +54,8 @@ class Training:
     """The most documents of each label in the sample."""
     max_bytes: int = 8 << 20
     """The most bytes of text of each label in the sample; texts are taken whole."""
+    false_alarms: float = 0.01
+    """How often a harmless text is expected to carry the label 1; above 0."""
     steps: int = 160
     documents_per_step: int = 24
     n_inputs: int = 8
@@ -215,7 +217,7 @@ def _train(
         windows[windows >= 0] = local
         vectors = reading.vectors(embeddings, codes)
         worst = windows[:, _worst_windows(network, vectors, windows, offsets)[0]]
-        by_weight, by_input = network.gradients(vectors[worst], worst >= 0, labels[texts])
+        by_weight, by_input = network.gradients(vectors[worst], worst >= 0, labels[texts], training.false_alarms)
 
         pace = min(1, 2 * (1 - step / training.steps))
         optimizer.step(by_weight, pace * training.rate)
