@@ -7,6 +7,7 @@ from lexitide.plans.news.actors import (
     conflict_core_actors,
     leader_distances,
 )
+from lexitide.plans.news.archive import news_archive_compaction
 from lexitide.plans.news.countries import (
     country_activity_rollup,
     country_top_event_codes,
@@ -30,6 +31,7 @@ from lexitide.plans.news.places import (
     hotspot_top_actors,
     protest_escalation,
     violence_spikes,
+    violence_zones,
     weekly_leading_place,
 )
 from lexitide.plans.news.quality import delivery_delay_profile, news_file_validation, news_unlisted_codes
@@ -90,90 +92,4 @@ from lexitide.streaming.reports import (
 )
 from lexitide.streaming.words import stream_top_successors
 
-__all__ = [
-    "word_cooccurrence",
-    "top_cooccurring_words",
-    "top_successors",
-    "top_followers",
-    "language_top_successors",
-    "word_association_run",
-    "line_words",
-    "word_frequencies",
-    "top_cooccurring_letters_only",
-    "document_top_cooccurring",
-    "neighbor_lists",
-    "word_pair_pmi",
-    "follower_counts_by_distance",
-    "successor_probabilities",
-    "successor_examples",
-    "top_phrase_successors",
-    "paragraph_top_successors",
-    "book_key_phrases",
-    "similar_words",
-    "word_centrality",
-    "word_clusters",
-    "likely_phrases",
-    "approx_neighbor_counts",
-    "approx_frequent_pairs",
-    "approx_nearest_words",
-    "next_word_model",
-    "word_embeddings",
-    "book_topics",
-    "book_ingest",
-    "successor_counts_merge",
-    "weekly_reports_run",
-    "weekly_state_actors",
-    "trending_leaders",
-    "violence_hotspots",
-    "weekly_top_countries",
-    "weekly_top_event_codes",
-    "weekly_top_leaders",
-    "weekly_violent_events",
-    "weekly_protests",
-    "weekly_violent_actors",
-    "news_file_validation",
-    "news_unlisted_codes",
-    "delivery_delay_profile",
-    "weekly_leading_place",
-    "hotspot_candidates",
-    "hotspot_revisions",
-    "hotspot_corrections",
-    "hotspot_top_actors",
-    "hotspot_streaks",
-    "violence_spikes",
-    "protest_escalation",
-    "event_class_transitions",
-    "weekly_countries_unified",
-    "weekly_conflict_pairs",
-    "country_activity_rollup",
-    "country_top_event_codes",
-    "watchlist_hits",
-    "watchlist_entry_audit",
-    "trending_leaders_whole_word",
-    "leader_rank_changes",
-    "actor_top_partners",
-    "actor_influence",
-    "leader_distances",
-    "conflict_core_actors",
-    "actor_communities",
-    "rising_link_words",
-    "keyed_log_trends",
-    "approx_distinct_actors",
-    "approx_mention_quantiles",
-    "news_event_ingest",
-    "news_event_upsert",
-    "weekly_totals_merge",
-    "violence_forecast",
-    "place_profile_clusters",
-    "stream_weekly_reports",
-    "stream_state_actors",
-    "stream_trending_leaders",
-    "stream_violence_hotspots",
-    "stream_closed_weeks",
-    "stream_distinct_events",
-    "stream_rolling_protests",
-    "stream_violence_episodes",
-    "stream_hotspot_alerts",
-    "stream_approx_top_actors",
-    "stream_top_successors",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -18,6 +18,7 @@ from lexitide.operators.ranking import top_k
 # Positions in a line, counted from 0.
 DATE_FIELD = 1
 MENTIONS_FIELD = 31
+LATITUDE_FIELD, LONGITUDE_FIELD = 53, 54
 TEXT_FIELDS = {
     "event_id": 0,
     "actor1_code": 5,
@@ -80,9 +81,9 @@ def located_events(events: DataFrame, classes: Sequence[str] = VIOLENT_CLASSES)
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, *tie_breaks: str) -> DataFrame:
     """One row per ``event_id``: that of the latest ``delivered_at``, then of the greatest lower-cased ``line``."""
-    return top_k(versions, ["event_id"], [F.desc("delivered_at"), F.lower("line").desc()], 1).drop("rank")
+    return top_k(versions, ["event_id"], [F.desc("delivered_at"), F.lower("line").desc(), *tie_breaks], 1).drop("rank")
 
 
 def named_actors(events: DataFrame) -> DataFrame:

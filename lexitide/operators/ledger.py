@@ -8,12 +8,15 @@ from lexitide.operators.joins import Lookup
 from lexitide.sources.store import Store
 
 
-def admit_new(store: Store, ledger: str, rows: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """The rows whose ``unit``, such as a book or a delivery, isn't in the store's ``ledger`` table yet.
+def admit_new(store: Store, ledger: str, offered: DataFrame, identity: Sequence[str]) -> Lookup | None:
+    """The offered units, such as books or deliveries, whose ``identity`` the store's ``ledger`` table lacks.
 
-    Those units are staged for the ledger, so the commit that adds their rows also records them.
+    They are staged for the ledger, so the commit that adds their rows also records them. Returns
+    ``None`` if there are none.
     """
-    offered = rows.select(*unit).distinct()
-    new = Lookup.of(offered.join(store.read(ledger, offered.schema), list(unit), "left_anti"))
+    known = store.read(ledger, offered.select(*identity).schema)
+    new = Lookup.of(offered.dropDuplicates(list(identity)).join(known, list(identity), "left_anti"))
+    if new.table.isEmpty():
+        return None
     store.stage_append(ledger, new.table)
-    return new.join_to(rows, unit, "left_semi")
+    return new

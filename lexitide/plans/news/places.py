@@ -4,15 +4,16 @@ Events are first summed per place and day or week. A window over one place then
 date, however many events the place has. Weeks start on Thursday; ties go to the least text.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitide.functions.dates import DAYS_PER_WEEK
-from lexitide.functions.events import ACTOR_NAMES, PROTEST_CLASSES, VIOLENT_CLASSES, in_classes
-from lexitide.operators.events import latest_versions, located_events, to_events
+from lexitide.functions.events import ACTOR_NAMES, PROTEST_CLASSES, VIOLENT_CLASSES, in_classes, mention_weight
+from lexitide.operators.events import LATITUDE_FIELD, LONGITUDE_FIELD, latest_versions, located_events, to_events
 from lexitide.operators.joins import lookup, with_group_totals
 from lexitide.operators.ranking import top_k
 from lexitide.operators.trends import HOTSPOT, Rule, apply_rule, contenders, sum_weights, top_keys
+from lexitide.operators.zones import with_zone
 from lexitide.plans.news.inputs import read_events
 from lexitide.sources.exports import read_export_lines
 from lexitide.sources.scratch import checkpoint
@@ -109,6 +110,41 @@ def hotspot_streaks(spark: SparkSession, source: str, rule: Rule = HOTSPOT) -> D
     )
 
 
+def violence_zones(spark: SparkSession, source: str, max_km: float = 100) -> DataFrame:
+    """Join each week's nearby sites of violence into zones, to show crises that spread over many place names.
+
+    Sites are the distinct coordinates of violent events, and a zone holds all that hops of up to ``max_km``
+    connect. Returns ``(week_start, rank, latitude, longitude, n_sites, n_events, total)``, ranked by the
+    ``total`` of mentions; the coordinates are those of the zone's southernmost, then westernmost, site.
+    """
+
+    def degrees(field: int, limit: int) -> Column:
+        text = F.get(F.split("line", "\t"), field)
+        value = text.try_cast("double")
+        return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z") & (F.abs(value) <= limit), value)
+
+    events = to_events(read_export_lines(spark, source)).where(in_classes(VIOLENT_CLASSES))
+    located = events.select(
+        "week_start",
+        degrees(LATITUDE_FIELD, 90).alias("latitude"),
+        degrees(LONGITUDE_FIELD, 180).alias("longitude"),
+        mention_weight(default=1).alias("weight"),
+    )
+    sites = sum_weights(located.dropna(), ["week_start", "latitude", "longitude"])
+    zones = (
+        with_zone(sites, "week_start", max_km)
+        .groupBy("week_start", "zone")
+        .agg(
+            F.min(F.struct("latitude", "longitude")).alias("least"),
+            F.count("*").alias("n_sites"),
+            *(F.sum(name).alias(name) for name in ("n_events", "total")),
+        )
+    )
+    # Zones lie a hop apart, so the size of the globe bounds a week's.
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("total"), "least"))
+    return zones.select("week_start", rank.alias("rank"), "least.*", "n_sites", "n_events", "total")
+
+
 def violence_spikes(
     spark: SparkSession, source: str, baseline_weeks: int = 4, min_events: int = 5, factor: float = 3
 ) -> DataFrame:

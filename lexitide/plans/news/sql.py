@@ -319,3 +319,33 @@ KEYED_LOG_TRENDS = f"""
         FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
     SELECT *, total / sum(total) OVER (PARTITION BY week_start) AS share
     FROM ({top_rows("FROM totals", 5, "total DESC, user_id")}) QUALIFY share > 0.05"""
+
+ARCHIVE_FOLDERS = f"""{WITH_NEWS}
+    SELECT coalesce(strftime(event_date, '%Y/%m'), 'undated') AS folder, count(*) AS n_lines,
+        count(DISTINCT coalesce(line, '')) AS n_distinct, sum(strlen(coalesce(line, '')))::BIGINT AS n_bytes,
+        count(*) FILTER ({_VIOLENT}) AS n_violent
+    FROM parsed GROUP BY folder"""
+
+VIOLENCE_ZONES = f"""{WITH_NEWS},
+    coordinates AS (
+        SELECT week_start, weight, [
+            try_cast(regexp_extract(text, '^[+-]?[0-9]+([.][0-9]+)?$') AS DOUBLE) + 0
+            FOR text IN string_split(line, chr(9))[54:55]] AS degrees
+        FROM news WHERE {_VIOLENT}),
+    sites AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY latitude, longitude) AS site FROM (
+            SELECT week_start, degrees[1] AS latitude, degrees[2] AS longitude, count(*) AS n, sum(weight) AS weight
+            FROM coordinates WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY ALL)),
+    hops AS MATERIALIZED (
+        SELECT a.site, b.site AS other FROM sites a JOIN sites b USING (week_start)
+        WHERE sin(radians(a.latitude - b.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
+            * sin(radians(a.longitude - b.longitude) / 2) ** 2 <= sin(100 / 6371 / 2) ** 2),
+    reached (site, origin) AS (
+        SELECT site, site FROM sites
+        UNION
+        SELECT other, origin FROM reached JOIN hops USING (site) WHERE origin < other)
+    SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY sum(weight) DESC, origin)::INTEGER AS rank,
+        arg_min(latitude, site) AS latitude, arg_min(longitude, site) AS longitude, count(*) AS n_sites,
+        sum(n)::BIGINT AS n_events, sum(weight)::BIGINT AS total
+    FROM sites JOIN (SELECT site, min(origin) AS origin FROM reached GROUP BY site) USING (site)
+    GROUP BY week_start, origin"""

@@ -20,6 +20,7 @@ from lexitide.sources import event_table
 from lexitide.sources.exports import read_export_lines, stream_export_lines
 from lexitide.sources.scratch import checkpoint, output_folder
 from lexitide.sources.store import Store
+from lexitide.sources.tables import has_table
 from lexitide.streaming.running import appending_to, run_to_completion
 
 _LATEST_EVENTS = "event_id STRING, event_date DATE, root_code STRING, location STRING, mentions INT, delivered_on DATE"
@@ -69,7 +70,8 @@ def merge_latest_events(store: Store, lines: DataFrame) -> None:
 
     The latest delivery wins, then the greatest lower-cased line, so loads may come in any order and
     more than once. Raw lines are needed only for such ties. They are kept in a table of their own that
-    is never rewritten, so a merge moves just the few typed columns of the stored events.
+    is only appended to, so a merge moves just the few typed columns of the stored events. A load that
+    brings no new winner changes no table.
     """
     columns = [*StructType.fromDDL(_LATEST_EVENTS).names, "delivered_at"]
     lines = lines.withColumn("delivered_on", F.col("delivered_at").cast("date"))
@@ -77,7 +79,11 @@ def merge_latest_events(store: Store, lines: DataFrame) -> None:
     # Only lines of the same days can tie with this load's; Parquet's statistics skip the rest.
     days = lines.agg(F.min("delivered_on"), F.max("delivered_on")).first()
     rivals = store.read("winning_lines", versions.schema).where(F.col("delivered_on").between(*days))
-    winners = store.stage_append("winning_lines", latest_versions(versions.union(rivals)))
+    contest = versions.withColumn("is_new", F.lit(True)).union(rivals.withColumn("is_new", F.lit(False)))
+    winners = store.stage_append("winning_lines", latest_versions(contest, "is_new").where("is_new").drop("is_new"))
+    if winners.isEmpty():
+        store.discard()
+        return
 
     def newest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         return top_k(rows, by, [F.desc("delivered_at"), F.desc("load_no")], 1).drop("rank")
@@ -100,16 +106,23 @@ def weekly_totals_merge(
     """
     store = Store(spark, output_folder(spark, output).location)
     for lines in _loads(read_export_lines(spark, source), cutoffs):
-        merge_weekly_totals(store, lines)
+        merge_weekly_totals(store, lines, times_are_recorded=has_table(spark, source, "news_lines"))
     return store.read("weekly_totals", _WEEKLY_TOTALS)
 
 
-def merge_weekly_totals(store: Store, lines: DataFrame) -> None:
-    """Add a load of whole deliveries to the weeks it touches; deliveries added before are skipped."""
-    lines = admit_new(store, "counted_deliveries", lines, ["file_name", "delivered_at"])
-    totals = checkpoint(weekly_violence(to_events(lines)))
-    store.stage_merge("weekly_totals", totals, F.col("week_start"), ["week_start", "place"], add_totals)
-    store.commit()
+def merge_weekly_totals(store: Store, lines: DataFrame, times_are_recorded: bool = False) -> None:
+    """Add a load of whole deliveries to the weeks it touches; deliveries added before are skipped.
+
+    A delivery is known by its name and a fingerprint of its lines, because touching or copying a file
+    changes its time. If ``times_are_recorded``, as in a table, another time also makes another delivery.
+    """
+    delivery = ["file_name", "delivered_at"]
+    offered = lines.groupBy(*delivery).agg(F.sum(F.xxhash64("line").cast("decimal(28, 0)")).alias("fingerprint"))
+    identity = [*delivery, "fingerprint"] if times_are_recorded else ["file_name", "fingerprint"]
+    if new := admit_new(store, "counted_deliveries", offered, identity):
+        totals = checkpoint(weekly_violence(to_events(new.join_to(lines, delivery, "left_semi"))))
+        store.stage_merge("weekly_totals", totals, F.col("week_start"), ["week_start", "place"], add_totals)
+        store.commit()
 
 
 def _loads(lines: DataFrame, cutoffs: Sequence[str]) -> Iterator[DataFrame]:

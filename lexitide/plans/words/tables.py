@@ -5,42 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitide.operators.joins import lookup
+from lexitide.operators.joins import lookup, with_group_totals
 from lexitide.operators.ledger import admit_new
 from lexitide.operators.pairs import successor_counts
 from lexitide.operators.ranking import with_position
-from lexitide.sources.scratch import checkpoint, materialize, output_folder
+from lexitide.sources.files import Folder
+from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize, output_folder
 from lexitide.sources.store import Store
-from lexitide.sources.tables import file_name, file_time, read_table, spread
+from lexitide.sources.tables import file_time, list_files, path_below, read_table, spread, text_files
 
 _PAIRS = "word STRING, neighbor STRING, n BIGINT, n_books BIGINT"
+_BOOKS, _LINES = "books.parquet", "book_lines.parquet"
 
 
 def book_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn a folder of UTF-8 text files into new ``books`` and ``book_lines`` tables, one book per file.
+    """Turn a folder tree of UTF-8 text files into ``books`` and ``book_lines`` tables, one book per file.
 
-    ``output`` can then be the source of the jobs that need to know where a line stands. Books are
-    numbered by arrival, so newer files leave the numbers of older ones as they are. A book's title is
-    its file's name; its language and shelf are left null. Returns the ``books`` table.
+    ``output`` can then be the source of the word jobs. A file ``<number>.txt`` has that number as its id;
+    other files, and all but the first with one number, get the next ids in order of arrival. Lines end at
+    CRLF, LF or CR and are otherwise unchanged, but for a byte-order mark at the start of a file.
+
+    Each table appears whole or not at all, and one that exists is left alone, so a rerun completes a stopped
+    run. Returns the written ``(book_id, folder, n_lines, line_no, line)``, with line 0 for an empty book.
     """
     folder = output_folder(spark, output)
-    book = ["added_at", "title"]
-    lines = materialize(
-        spark.read.text(str(source))
-        .select(file_time(), file_name(), "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
-        .toDF(*book, "block", "row", "line")
-    )
+    if missing := [name for name in (_LINES, _BOOKS) if not folder.exists(name)]:
+        tables = _library_tables(spark, source)
+        with folder.staging() as staging:
+            for name in missing:
+                tables[name].write.parquet(folder.path(f"{staging}/{name}"))
+            for name in missing:
+                folder.publish(f"{staging}/{name}", name)
+
+    books = spark.read.parquet(folder.path(_BOOKS)).select("book_id", "folder", "n_lines")
+    empty = books.where("n_lines = 0").selectExpr("*", "0L AS line_no", "string(NULL) AS line")
+    return empty.unionByName(lookup(read_table(spark, folder.location, "book_lines"), books, ["book_id"], stored=True))
+
+
+def _library_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    place = path_below(spark, source), "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = text_files(spark, source).select(file_time(), *place, "line")
+    lines = materialize(lines.toDF("added_at", "path", "block", "row", "line"))
     # A large file is read in several blocks. Only their sizes are lined up, never the lines themselves.
-    blocks = checkpoint(lines.groupBy(*book, "block").agg(F.max("row").alias("last_row"), F.count("*").alias("size")))
-    books = with_position(blocks.select(*book).distinct(), book, "book_id")
-    last_line_no = F.sum("size").over(Window.partitionBy(*book).orderBy("block"))
-    shifts = blocks.select(*book, "block", (last_line_no - F.col("last_row")).alias("shift")).join(books, book)
+    sizes = F.max("row").alias("last_row"), F.count("*").alias("size")
+    blocks = checkpoint(lines.groupBy("path", "added_at", "block").agg(*sizes))
+    files = blocks.groupBy("path", "added_at").agg(F.sum("size").alias("n_lines"))
+    books = _number_books(list_files(spark, source).join(files, "path", "left").fillna({"n_lines": 0}))
 
-    numbered = lookup(lines, shifts, [*book, "block"], stored=True)
-    numbered.selectExpr("book_id", "row + shift AS line_no", "line").write.parquet(folder.path("book_lines.parquet"))
-    catalogue = books.selectExpr("book_id", "title", "string(null) AS lang", "string(null) AS shelf", "added_at")
-    catalogue.write.parquet(folder.path("books.parquet"))
-    return read_table(spark, folder.location, "books")
+    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
+    shifts = blocks.select("path", "block", (last_line_no - F.col("last_row")).alias("shift"))
+    numbered = lookup(lines, shifts.join(books.select("path", "book_id"), "path"), ["path", "block"], stored=True)
+    return {
+        _LINES: numbered.selectExpr("book_id", "row + shift AS line_no", "line"),
+        _BOOKS: books.selectExpr(
+            "book_id",
+            "substring_index(path, '/', -1) AS title",
+            "string(NULL) AS lang",
+            "string(NULL) AS shelf",
+            "added_at",
+            "regexp_replace(path, '/?[^/]+$', '') AS folder",
+            "n_lines",
+        ),
+    }
+
+
+def _number_books(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract("path", r"(?:^|/)(-?[0-9]+)\.txt$", 1).try_cast("long")
+    files, numbers = checkpoint_with(files.withColumn("book_id", number), last=F.max("book_id"))
+    claims = with_group_totals(files, ["book_id"], first=F.min("path"))
+    has_own = F.col("book_id").isNotNull() & (F.col("path") == F.col("first"))
+    others = with_position(claims.where(~has_own), ["added_at", "path"], "book_id")
+    return claims.where(has_own).union(others.withColumn("book_id", F.col("book_id") + (numbers["last"] or 0)))
 
 
 def successor_counts_merge(
@@ -57,18 +92,34 @@ def successor_counts_merge(
         arrived = books.where(F.col("added_at") < F.lit(cutoff).cast("timestamp_ntz")).select("book_id")
         merge_successor_counts(store, lookup(lines, arrived, ["book_id"], "left_semi", stored=True))
     merge_successor_counts(store, lines)
-    return store.read("successor_counts", _PAIRS)
+    return read_successor_counts(store)
 
 
 def merge_successor_counts(store: Store, book_lines: DataFrame) -> None:
-    """Add a load of whole books, as ``(book_id, line)`` rows; books added before are skipped."""
-    lines = spread(admit_new(store, "counted_books", book_lines.select("book_id", "line"), ["book_id"]))
+    """Add a load of whole books, as ``(book_id, line)`` rows; books added before are skipped.
+
+    The load's counts become a new part of the table. Parts are folded into it only once the smaller ones
+    reach half their size, so the table has few parts and a pair is rewritten a logarithmic number of times.
+    """
+    new = admit_new(store, "counted_books", book_lines.select("book_id"), ["book_id"])
+    if not new:
+        return
+    lines = spread(new.join_to(book_lines.select("book_id", "line"), ["book_id"], "left_semi"))
     added = successor_counts(lines, ["book_id"]).select("word", "neighbor", "n", F.lit(1).alias("n_books"))
-    merged = (
-        store.read("successor_counts", _PAIRS)
-        .unionByName(added)
-        .groupBy("word", "neighbor")
-        .agg(F.sum("n").alias("n"), F.sum("n_books").alias("n_books"))
-    )
-    store.stage("successor_counts", merged)
+
+    sizes = {part: Folder(lines.sparkSession, path).size() for part, path in store.paths("successor_counts").items()}
+    folded = sorted(sizes, key=sizes.get)
+    while folded and sizes[folded[-1]] > 2 * sum(map(sizes.get, folded[:-1])):
+        folded.pop()
+    store.stage_append("successor_counts", _add_up(store.read("successor_counts", _PAIRS, folded).union(added)))
+    store.stage_drop("successor_counts", folded)
     store.commit()
+
+
+def read_successor_counts(store: Store) -> DataFrame:
+    """The stored ``(word, neighbor, n, n_books)``, one row per pair."""
+    return _add_up(store.read("successor_counts", _PAIRS))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word", "neighbor").agg(F.sum("n").alias("n"), F.sum("n_books").alias("n_books"))

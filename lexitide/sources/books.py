@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitide.functions.text import text_lines
-from lexitide.sources.tables import file_stream, has_table, read_table, spread, stream_table
+from lexitide.sources.tables import has_table, read_table, spread, stream_table, stream_text_files, text_files
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``(line)`` from the source's ``book_lines`` table if it has one, else from its text files."""
+    """``(line)`` from the source's ``book_lines`` table if it has one, else from its text files at any depth."""
     if has_table(spark, source, "book_lines"):
         return spread(read_table(spark, source, "book_lines").select("line"))
-    return spread(spark.read.text(str(source)).toDF("line"))
+    return spread(text_files(spark, source))
 
 
 def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_lines` as a stream of the source's files."""
     if has_table(spark, source, "book_lines"):
         return stream_table(spark, source, "book_lines", files_per_batch).select("line")
-    return file_stream(spark, "line STRING", files_per_batch).text(str(source))
+    return stream_text_files(spark, source, files_per_batch)
 
 
 def read_book_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw lines of news-event exports, as ``(file_name, delivered_at, line)``.
 
-A source is a folder with a ``news_lines`` table, or a folder of tab-separated text files. A text
-file counts as delivered when it was last modified. An export too large for one file may come as a
-subfolder ``file_name=<name>`` of part files; then all exports of that source must come that way.
+A source is a folder with a ``news_lines`` table, or a folder of tab-separated text files with subfolders
+at any depth. A text file is named by its path below the source, and counts as delivered when it was last
+modified. An export too large for one file may come as a subfolder ``file_name=<name>`` of part files.
 """
 
 from functools import reduce
@@ -10,22 +10,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.sources.files import Folder
-from lexitide.sources.tables import file_name, file_stream, file_time, has_table, read_table, stream_table
+from lexitide.sources.tables import (
+    file_time,
+    has_table,
+    path_below,
+    percent_decoded,
+    read_table,
+    stream_table,
+    stream_text_files,
+    text_files,
+)
+
+_IN_PARTS = "^(.*/|)file_name=([^/]*)/[^/]*$"
 
 
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """All lines of a source, repeats included. A missing folder fails; an empty one has no rows."""
     if has_table(spark, source, "news_lines"):
         return read_table(spark, source, "news_lines")
-    return _with_delivery(spark.read.schema(_text_schema(spark, source)).text(str(source)))
+    return _with_delivery(text_files(spark, source), source)
 
 
 def stream_export_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_export_lines` as a stream of the source's files, oldest first."""
     if has_table(spark, source, "news_lines"):
         return stream_table(spark, source, "news_lines", files_per_batch)
-    return _with_delivery(file_stream(spark, _text_schema(spark, source), files_per_batch).text(str(source)))
+    return _with_delivery(stream_text_files(spark, source, files_per_batch), source)
 
 
 def union_exports(*feeds: DataFrame) -> DataFrame:
@@ -33,11 +43,8 @@ def union_exports(*feeds: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, feeds)
 
 
-def _text_schema(spark: SparkSession, source: str) -> str:
-    in_parts = Folder(spark, source).names("file_name=*")
-    return "line STRING, file_name STRING" if in_parts else "line STRING"
-
-
-def _with_delivery(text: DataFrame) -> DataFrame:
-    name = F.col("file_name") if "file_name" in text.columns else file_name()
+def _with_delivery(text: DataFrame, source: str) -> DataFrame:
+    path = path_below(text.sparkSession, source)
+    whole = F.concat(F.regexp_extract(path, _IN_PARTS, 1), percent_decoded(F.regexp_extract(path, _IN_PARTS, 2)))
+    name = F.when(path.rlike(_IN_PARTS), whole).otherwise(path)
     return text.select(name.alias("file_name"), file_time().alias("delivered_at"), "line")

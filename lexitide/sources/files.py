@@ -24,10 +24,25 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
+    def depth(self) -> int:
+        """The number of segments in the folder's absolute path."""
+        return self._files.makeQualified(self._resolve("")).depth()
+
     def size(self, name: str = "") -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
+    def largest_file(self, name: str = "") -> int:
+        """The bytes of the largest file at any depth."""
+        entries = self._files.listStatus(self._resolve(name))
+        return max(
+            (
+                entry.getLen() if entry.isFile() else self.largest_file(posixpath.join(name, entry.getPath().getName()))
+                for entry in entries
+            ),
+            default=0,
+        )
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob pattern, sorted."""
         matches = self._files.globStatus(self._resolve(pattern)) or []
@@ -54,6 +69,7 @@ class Folder:
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        self._files.mkdirs(self._resolve(name).getParent())
         context.rename(self._resolve(staged), self._resolve(name), options)
 
     @contextmanager

@@ -11,6 +11,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._staged: dict[str, dict[str, str]] = {}
+        self._staged: dict[str, dict[str, str | None]] = {}
         self._manifest = {"version": 0, "tables": {}}
         if commits := self._folder.names("commits/*.json"):
             self._manifest = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
@@ -38,6 +39,11 @@ class Store:
         """How many commits the store has had."""
         return self._manifest["version"]
 
+    @property
+    def notes(self) -> dict[str, Any]:
+        """The latest value of every note that was passed to :meth:`commit`."""
+        return self._manifest.get("notes", {})
+
     def paths(self, table: str) -> dict[str, str]:
         """The current folder of each partition of a table."""
         return {part: self._folder.path(name) for part, name in self._manifest["tables"].get(table, {}).items()}
@@ -53,15 +59,15 @@ class Store:
         self._staged.setdefault(table, {})[partition] = name
         return self._folder.path(name)
 
-    def stage(self, table: str, rows: DataFrame, partition: str = WHOLE) -> None:
-        """Write rows that replace an unpartitioned table, or one partition, at the next commit."""
-        rows.write.parquet(self.stage_path(table, partition))
+    def stage(self, table: str, rows: DataFrame, partition: str = WHOLE) -> DataFrame:
+        """Write rows that replace an unpartitioned table, or one partition, at the next commit, and read them."""
+        path = self.stage_path(table, partition)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def stage_append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write rows that are added to a table at the next commit, and return a frame that reads them."""
-        path = self.stage_path(table, uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.stage(table, rows, uuid.uuid4().hex)
 
     def stage_merge(
         self, table: str, stored: DataFrame, partition_by: Column, key: Sequence[str], combine: Combine
@@ -81,14 +87,21 @@ class Store:
         merged.write.partitionBy("part").parquet(self._folder.path(name))
         self._staged.setdefault(table, {}).update({value: f"{name}/part={value}" for value in touched})
 
-    def commit(self) -> None:
-        """Publish everything staged."""
+    def stage_drop(self, table: str, partitions: Collection[str]) -> None:
+        """Take partitions out of a table at the next commit. Their folders stay, as obsolete ones."""
+        self._staged.setdefault(table, {}).update(dict.fromkeys(partitions))
+
+    def discard(self) -> None:
+        """Forget everything staged."""
+        self._staged = {}
+
+    def commit(self, **notes: Any) -> None:
+        """Publish everything staged, together with small JSON values such as how far a stream has come."""
         staged, self._staged = self._staged, {}
-        tables = self._manifest["tables"]
-        manifest = {
-            "version": self.version + 1,
-            "tables": tables | {table: tables.get(table, {}) | parts for table, parts in staged.items()},
-        }
+        tables = dict(self._manifest["tables"])
+        for table, parts in staged.items():
+            tables[table] = {part: name for part, name in (tables.get(table, {}) | parts).items() if name}
+        manifest = {"version": self.version + 1, "tables": tables, "notes": self.notes | notes}
         draft = f"commits/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(manifest))
         self._folder.publish(draft, f"commits/{manifest['version']:010d}.json")

@@ -1,5 +1,6 @@
 """Scans and Parquet tables. A table ``name`` is the file or folder ``name.parquet`` in a source folder."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -41,10 +42,31 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
     return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{source}/{{{name}.parquet}}")
 
 
-def file_name() -> Column:
-    """The name of the file that a row of a scan comes from."""
-    # Spark reports it percent-encoded, where a plus sign stands for itself.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def text_files(spark: SparkSession, source: str) -> DataFrame:
+    """``(line)`` from the text files of a folder and of its subfolders at any depth."""
+    return spark.read.schema("line STRING").text(str(source), recursiveFileLookup=True)
+
+
+def stream_text_files(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    """:func:`text_files` as a stream."""
+    return file_stream(spark, "line STRING", files_per_batch).text(str(source), recursiveFileLookup=True)
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``(path)`` below ``source`` of all its :func:`text_files`, also of empty ones, which a scan skips."""
+    listed = pa.table({"uri": pa.array(text_files(spark, source).inputFiles(), pa.string())})
+    return spark.createDataFrame(listed).select(path_below(spark, source, "uri").alias("path"))
+
+
+def path_below(spark: SparkSession, source: str, uri: str = "_metadata.file_path") -> Column:
+    """The path from ``source`` to the file that a row of a scan comes from; its name if it is the source."""
+    top = rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]+){{0,{Folder(spark, source).depth()}}}/"
+    return percent_decoded(F.regexp_replace(uri, top, ""))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the encoding of paths, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def file_time() -> Column:

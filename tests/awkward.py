@@ -16,6 +16,8 @@ _BAD_DATES = ["20240230", *_MISSHAPEN_DATES, "00000101"]
 _PLACES = ["", "Hot, Spot", "HOT, SPOT", "Öst", '"(x]']
 _LINKS = ["", "a-b", "https://x.example/a/up--up-down?q=/z-z"]
 _COUNTRIES = [("AAA", "actor", "Aland"), ("AA", "place", "Aland"), ("aa", "place", "Åland"), ("BB", "place", "cc")]
+_LATITUDES = ["0", "-0.0", "+0.5", "0.50", "1.3", "89.7", "90", "90.1", "1e1", "1.", ""]
+_LONGITUDES = ["0", "0.8", "1.6", "2.6", "179.8", "-179.8", "-180", "181", " 1", ".5", "n/a", "0.1", "00.1"]
 _USERS = [None, 9, 10, *range(-2, 5)]
 _MENTIONS = ["+5", "005", "0", "-2", "-300", "n/a", "5.0", "1e2", " 7", "", "3000000000", "2147483647", "٣"]
 
@@ -78,6 +80,8 @@ def _news_lines(draw: random.Random) -> list[tuple]:
             mentions=draw.choice(_MENTIONS) if draw.random() < 0.15 else draw.choice([1, 3, 4, 4, 60]),
             place=draw.choice([*_PLACES, f"p{draw.randrange(25)}", f"p{draw.randrange(25)}"]),
             country=draw.choice(["", "AA", "BB", "CC"]),
+            latitude=_LATITUDES[number % len(_LATITUDES)],
+            longitude=_LONGITUDES[number % len(_LONGITUDES)],
             link=draw.choice([*_LINKS, f"https://x.example/w{number % 7}-{number % 5}"]),
         )
         if draw.random() < 0.06:

@@ -25,12 +25,15 @@ _POSITIONS = {
     "mentions": 31,
     "place": 50,
     "country": 51,
+    "latitude": 53,
+    "longitude": 54,
     "link": 57,
 }
 _TIME = pa.timestamp("us")
 _TABLES = {
     "book_lines": {"book_id": pa.int64(), "line_no": pa.int64(), "line": pa.string()},
     "books": {"book_id": pa.int64(), "lang": pa.string(), "added_at": _TIME},
+    "book_files": {"book_id": pa.int64(), "folder": pa.string(), "content": pa.string()},
     "documents": {"doc_id": pa.int64(), "text": pa.string()},
     "news_lines": {"file_name": pa.string(), "delivered_at": _TIME, "line": pa.string()},
     "watchlist": {"entry_no": pa.int64(), "entry": pa.string()},

@@ -81,6 +81,8 @@ STATEMENTS = {
     jobs.hotspot_corrections: news.HOTSPOT_CORRECTIONS,
     jobs.hotspot_top_actors: news.HOTSPOT_TOP_ACTORS,
     jobs.successor_examples: words.SUCCESSOR_EXAMPLES,
+    jobs.violence_zones: news.VIOLENCE_ZONES,
+    jobs.news_archive_compaction: news.ARCHIVE_FOLDERS,
 }
 
 # These choose their plan by the measured size of something.
@@ -95,6 +97,7 @@ MEASURING = [
     jobs.likely_phrases,
     jobs.successor_counts_merge,
     jobs.hotspot_top_actors,
+    jobs.violence_zones,
 ]
 
 each_job_that_measures = pytest.mark.parametrize("job", MEASURING, ids=lambda job: job.__name__)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from lexitide import jobs
 from lexitide.plans.news.tables import merge_latest_events, merge_weekly_totals
-from lexitide.plans.words.tables import merge_successor_counts
+from lexitide.plans.words.tables import merge_successor_counts, read_successor_counts
 from lexitide.sources.books import read_book_lines
 from lexitide.sources.event_table import read_event_table, read_quarantine
+from lexitide.sources.files import Folder
 from lexitide.sources.scratch import checkpoint_with, materialize, shared_folder
 from lexitide.sources.store import Store
+from lexitide.sources.tables import read_table
 from tests.support import deliver, event_line, rows
 
 TOTALS = "week_start DATE, place STRING, total BIGINT, n_events BIGINT"
@@ -142,7 +144,8 @@ def test_text_files_become_books_whose_lines_keep_their_order(spark, tmp_path, c
     texts = {"z é+1.txt": [f"line {n % 50}" if n % 7 else "" for n in range(900)], "a.txt": ["same", "same"]}
     for day, (name, lines) in enumerate(texts.items(), 1):
         source = deliver(tmp_path / "in", name, lines, at=f"2024-01-0{day}")
-    books = rows(jobs.book_ingest(spark, source, str(tmp_path / "out")).select("book_id", "title", "added_at"))
+    jobs.book_ingest(spark, source, str(tmp_path / "out"))
+    books = rows(read_table(spark, str(tmp_path / "out"), "books").select("book_id", "title", "added_at"))
     assert books == [(1, "z é+1.txt", datetime(2024, 1, 1)), (2, "a.txt", datetime(2024, 1, 2))]
     assert rows(read_book_lines(spark, str(tmp_path / "out"))) == [
         (book_id, line_no, line) for book_id, name, _ in books for line_no, line in enumerate(texts[name], 1)
@@ -156,5 +159,52 @@ def test_a_book_offered_again_is_not_added_twice(spark, tmp_path):
     for _ in range(2):
         store = Store(spark, str(tmp_path))
         merge_successor_counts(store, library)
-        counts = store.read("successor_counts", "word STRING, neighbor STRING, n BIGINT, n_books BIGINT")
-        assert rows(counts) == [("a", "b", 3, 2), ("b", "a", 1, 1), ("b", "c", 1, 1)]
+        assert rows(read_successor_counts(store)) == [("a", "b", 3, 2), ("b", "a", 1, 1), ("b", "c", 1, 1)]
+        assert store.version == 2
+
+
+def test_small_loads_are_folded_together_and_leave_a_large_part_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    merge_successor_counts(store, spark.range(20_000).selectExpr("0L AS book_id", "'a b w' || id AS line"))
+    (large,) = store.paths("successor_counts").values()
+    for book_id in range(1, 5):
+        merge_successor_counts(store, spark.range(book_id, book_id + 1).selectExpr("id AS book_id", "'a b' AS line"))
+    assert large in store.paths("successor_counts").values() and len(store.paths("successor_counts")) <= 3
+    assert rows(read_successor_counts(store).where("word = 'a'")) == [("a", "b", 20_004, 5)]
+
+
+def test_a_touched_or_copied_file_is_not_added_twice(spark, tmp_path):
+    lines, output = [event_line("20240109", root="19", place="A", mentions=7)], str(tmp_path / "out")
+    for folder, at in (("in", "2024-01-10"), ("in", "2024-03-10"), ("copy", "2024-05-10")):
+        totals = jobs.weekly_totals_merge(spark, deliver(tmp_path / folder, "a.tsv", lines, at), output, cutoffs=())
+        assert rows(totals) == [(date(2024, 1, 4), "a", 7, 1)]
+    totals = jobs.weekly_totals_merge(spark, deliver(tmp_path / "in", "a.tsv", lines * 2), output, cutoffs=())
+    assert rows(totals) == [(date(2024, 1, 4), "a", 21, 3)]
+
+
+def test_a_replayed_upsert_changes_no_table(spark, tmp_path):
+    source = deliver(tmp_path / "in", "a.tsv", [event_line("20240109", id=n % 2, mentions=n) for n in range(3)])
+    for _ in range(2):
+        assert jobs.news_event_upsert(spark, source, str(tmp_path / "out")).count() == 2
+        store = Store(spark, str(tmp_path / "out"))
+        assert (store.version, store.read("winning_lines", "line STRING").count()) == (1, 2)
+
+
+def test_a_tree_of_books_keeps_its_numbers_and_empty_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    files = {"7.txt": "\ufeffa\r\n\ufeffb\rc\x0c \n\nd", "x +y/z/3.txt": "", "x +y/7.txt": "\n", "5.txt": "\ufeff"}
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    folders, publish = (str(tmp_path / "in"), str(tmp_path / "out")), Folder.publish
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", publish_and_stop)
+        jobs.book_ingest(spark, *folders)
+    lines = [(7, "", 5, number, line) for number, line in enumerate(["a", "\ufeffb", "c\x0c ", "", "d"], 1)]
+    expected = [(3, "x +y/z", 0, 0, None), (5, "", 0, 0, None), *lines, (8, "x +y", 1, 1, "")]
+    for _ in range(2):
+        assert rows(jobs.book_ingest(spark, *folders)) == expected
