@@ -24,8 +24,7 @@ class Report:
     """One weekly report.
 
     ``keys`` is an array of the keys under which an event counts, and ``weight`` what it adds to each;
-    an event with keys but a null weight is rejected. ``prepare`` adds any columns that ``keys`` needs,
-    and ``needs_joins`` says that it does so in a way that only works on batches.
+    an event with keys but a null weight is rejected. ``prepare`` adds any columns that ``keys`` needs.
     """
 
     name: str
@@ -33,7 +32,6 @@ class Report:
     rule: Rule = Rule()
     weight: Column = field(default_factory=lambda: F.lit(1))
     prepare: Callable[[DataFrame], DataFrame] = lambda events: events
-    needs_joins: bool = False
 
 
 def state_actors() -> Report:
@@ -41,9 +39,7 @@ def state_actors() -> Report:
 
 
 def trending_leaders(watchlist: Watchlist, rule: Rule = TRENDING) -> Report:
-    return Report(
-        "trending_leaders", F.col("hits.name"), rule, E.mention_weight(), watchlist.with_hits, not watchlist.is_inline
-    )
+    return Report("trending_leaders", F.col("hits.name"), rule, E.mention_weight(), watchlist.with_hits)
 
 
 def violence_hotspots(classes: Sequence[str] = E.VIOLENT_CLASSES, rule: Rule = HOTSPOT) -> Report:
@@ -63,9 +59,7 @@ def top_leaders(watchlist: Watchlist, k: int = 5) -> Report:
         return reduce(lambda rows, name: watchlist.with_listed(rows, name, f"{name}_listed"), E.ACTOR_NAMES, events)
 
     first, second = (F.array_repeat(name, F.col(f"{name}_listed").cast("int")) for name in E.ACTOR_NAMES)
-    return Report(
-        "weekly_top_leaders", F.concat(first, second), Rule(k), prepare=prepare, needs_joins=not watchlist.is_inline
-    )
+    return Report("weekly_top_leaders", F.concat(first, second), Rule(k), prepare=prepare)
 
 
 def violent_events() -> Report:

@@ -11,11 +11,12 @@ from lexitide.functions.events import PROTEST_CLASSES, in_classes, mention_weigh
 from lexitide.operators.events import BAD_DATE, located_events, named_actors, parse_lines, to_events
 from lexitide.operators.trends import HOTSPOT, sum_weights
 from lexitide.sources.exports import stream_export_lines
-from lexitide.sources.scratch import output_folder
+from lexitide.sources.scratch import materialize, output_folder
 from lexitide.sources.store import Store
 from lexitide.streaming.running import appending_to, each_batch, keep_snapshot, read_appended, run_to_completion
 
 _ALERTS = "week_start DATE, place STRING, alert_date DATE, total BIGINT"
+_PENDING = "week_start DATE, place STRING, delivery TIMESTAMP_NTZ, total BIGINT"
 
 
 def stream_distinct_events(
@@ -95,9 +96,10 @@ def stream_hotspot_alerts(
 ) -> DataFrame:
     """Raise one alert as soon as a place's violence coverage for a week passes ``min_total``.
 
-    The running sum is tested after each delivery, so files must arrive in order of delivery, and the lines
-    of one delivery in one batch. Alerts are appended to the table ``alerts`` of the store
-    ``<output>/alerts`` and never change. Returns its ``(week_start, place, alert_date, total)``.
+    The running sum is tested after each delivery, so files must arrive in order of delivery. A delivery may
+    span batches: its alerts are pending until a later delivery appears or all available input is read.
+    Alerts are appended to the table ``alerts`` of the store ``<output>/alerts`` and never change. Returns
+    its ``(week_start, place, alert_date, total)``.
     """
     folder = output_folder(spark, output)
     store = Store(spark, folder.path("alerts"))
@@ -108,20 +110,32 @@ def stream_hotspot_alerts(
     events = events.withColumn("delivery", F.explode(F.array("delivered_at", F.lit(None))))
     sums = events.groupBy(*group, "delivery").agg(F.sum("weight").alias("weight"))
 
-    def raise_alerts(changed: DataFrame, _batch_id: int) -> None:
+    def raise_alerts(passed: DataFrame) -> None:
+        first = passed.groupBy(*group).agg(
+            F.min("delivery").cast("date").alias("alert_date"), F.min_by("total", "delivery").alias("total")
+        )
+        store.stage_append("alerts", first.join(store.read("alerts", _ALERTS), group, "left_anti"))
+
+    def test_sums(batch: DataFrame, _batch_id: int) -> None:
+        changed = materialize(batch)
         # The sum after a delivery is the sum so far, less what later deliveries added.
         backwards = Window.partitionBy(*group).orderBy(F.desc_nulls_first("delivery"))
         signed = F.when(F.col("delivery").isNull(), F.col("weight")).otherwise(-F.col("weight"))
         running = changed.withColumn("total", F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
-        passed = (
-            running.where(F.col("total") > min_total)
-            .groupBy(*group)
-            .agg(F.min("delivery").cast("date").alias("alert_date"), F.min_by("total", "delivery").alias("total"))
-        )
-        store.stage_append("alerts", passed.join(store.read("alerts", _ALERTS), group, "left_anti"))
+        untouched = store.read("pending", _PENDING).join(changed, [*group, "delivery"], "left_anti")
+        passed = untouched.unionByName(running.where(F.col("total") > min_total).drop("weight"))
+
+        newest = changed.agg(F.max("delivery").cast("string")).first()[0]
+        is_over = (F.col("delivery") < F.lit(newest).cast("timestamp_ntz")).eqNullSafe(True)
+        raise_alerts(passed.where(is_over))
+        store.stage("pending", passed.where(~is_over))
         store.commit()
 
-    run_to_completion(spark, each_batch(sums, folder, "alerts", "update", raise_alerts))
+    run_to_completion(spark, each_batch(sums, folder, "alerts", "update", test_sums))
+    if store.paths("pending"):
+        raise_alerts(store.read("pending", _PENDING))
+        store.stage_drop("pending", store.paths("pending"))
+        store.commit()
     return store.read("alerts", _ALERTS)
 
 

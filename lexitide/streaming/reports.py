@@ -1,17 +1,16 @@
 """The weekly reports on a stream of export files.
 
 They have the same rows, files and settings as the batch jobs in :mod:`lexitide.plans.news.reports`.
-Spark's state holds one total per week and key; a week's keys are ranked anew after every batch.
+A stream keeps one total per week and key; a week's keys are ranked anew after every batch.
 Unusable lines are appended to ``<output>/rejected``, or stop the job with ``strict``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from lexitide.functions.dates import utc_day, utc_midnight
+from lexitide.functions.dates import DAYS_PER_WEEK, utc_day, utc_midnight
 from lexitide.functions.events import VIOLENT_CLASSES
 from lexitide.operators import reports as R
 from lexitide.operators.events import BAD_DATE, parse_lines
@@ -29,10 +28,13 @@ from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist
 from lexitide.sources.exports import stream_export_lines
 from lexitide.sources.files import Folder
 from lexitide.sources.reports import write_reports
-from lexitide.sources.scratch import checkpoint, output_folder
-from lexitide.sources.store import WHOLE, Store
+from lexitide.sources.scratch import output_folder
+from lexitide.sources.store import Store
 from lexitide.streaming.running import appending_to, each_batch, run_to_completion
 
+LATE = "late"
+
+_TOTALS = "report STRING, week_start DATE, key STRING, total BIGINT, n_events BIGINT"
 _RANKED = "report STRING, week_start DATE, key STRING, total BIGINT, rank INT"
 _CLOSED = "week_start DATE, event_code STRING, total BIGINT, rank INT"
 
@@ -46,41 +48,77 @@ def run_report_stream(
 ) -> DataFrame:
     """Keep any reports current on a stream of lines, and return ``(report, week, key, total, rank)``.
 
-    By default nothing is too late, and every week is reported, the unfinished one too. With a
-    ``lateness`` such as ``"14 days"``, a week is reported once and its state dropped when an event is
-    dated that long after its end; later events for it are ignored. That trusts event dates: for a feed
-    with stray future dates, :func:`stream_closed_weeks` goes by delivery time instead.
+    Each batch is counted like a table, so its keys may take joins, as with a watchlist of any length.
+    One commit adds the counts to the stored totals and notes the batch, so none is added twice.
+
+    By default nothing is too late, and every week is reported, the unfinished one too. With a ``lateness``
+    such as ``"14 days"``, a week is reported once, and its totals dropped, when deliveries reach that long
+    after its end. Event dates close no week. Events delivered from then on are rejected as ``late``.
     """
     spark = lines.sparkSession
     folder = output_folder(spark, output)
     store = Store(spark, folder.path("ranked"))
-    n_rules = len({report.rule for report in reports})
+    group = ["report", "week_start", "key"]
+
+    def closed_at(*times: Column | str | None) -> Column:
+        """Whether any of these times has reached the deadline of the row's week."""
+        if not lateness:
+            return F.lit(False)
+        deadline = F.date_add("week_start", DAYS_PER_WEEK).cast("timestamp_ntz") + F.lit(lateness).cast("interval")
+        latest = F.array_max(F.array(*(F.lit(time).cast("timestamp_ntz") for time in times)))
+        return (latest >= deadline).eqNullSafe(True)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parsed, before = parse_lines(batch), store.notes.get("clock")
+        is_late = closed_at(F.col("delivered_at"), before)
+        on_time, late = parsed.where(~is_late), parsed.where(is_late).select("file_name", "line", F.lit(LATE))
+        _set_aside(R.rejected_lines(on_time, reports, strict).union(late), folder, batch_id)
+
+        added = R.accepted_entries(R.report_entries(on_time, reports, strict)).select(*group, "weight", F.lit(1))
+        totals = add_totals(store.read("totals", _TOTALS).where(~closed_at(before)).union(added), group)
+        totals = store.stage("totals", totals)
+        if lateness:
+            clock = max(filter(None, [before, batch.agg(F.max("delivered_at").cast("string")).first()[0]]), default=None)
+            store.stage_append("ranked", R.rank_reports(totals.where(closed_at(clock)), reports))
+            store.commit(batch=batch_id, clock=clock)
+        else:
+            store.stage("ranked", R.rank_reports(totals, reports))
+            store.commit(batch=batch_id)
 
-    def write_files() -> None:
-        lists = weekly_lists(store.read("ranked", _RANKED).coalesce(1), ["report"])
-        write_reports(lists, folder, [report.name for report in reports])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if store.notes.get("batch") != batch_id:
+            add(batch, batch_id)
+        _write_files(store, folder, reports)
+
+    run_to_completion(spark, each_batch(lines, folder, "totals", "append", handle))
+    return _finished(store, folder, reports)
+
+
+def run_stateful_report(
+    lines: DataFrame, report: R.Report, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Keep a report that needs no watchlist current, as a windowed aggregation in Spark's state store.
+
+    Nothing is too late. Returns ``(week, key, total, rank)``.
+    """
+    spark = lines.sparkSession
+    folder = output_folder(spark, output)
+    store = Store(spark, folder.path("ranked"))
+    parsed = parse_lines(lines)
+    entries = R.accepted_entries(R.report_entries(parsed, [report], strict))
+    totals = window_totals(entries.withColumn("event_time", utc_midnight("event_date")), by=["report"])
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        ranked = R.rank_reports(totals if n_rules == 1 else checkpoint(totals), reports)
-        store.stage("ranked", ranked, str(batch_id) if lateness else WHOLE)
+    def publish(current: DataFrame, _batch_id: int) -> None:
+        store.stage("ranked", R.rank_reports(current.withColumn("week_start", utc_day("window.start")), [report]))
         store.commit()
-        write_files()
+        _write_files(store, folder, [report])
 
-    if any(report.needs_joins for report in reports):
-        if lateness:
-            raise ValueError("lateness needs a watchlist that is short enough to be matched without joins")
-        run_to_completion(spark, _totals_by_batch(lines, reports, strict, folder, publish))
-    else:
-        parsed = parse_lines(lines)
-        totals = _totals_in_state(R.report_entries(parsed, reports, strict), lateness)
-        run_to_completion(
-            spark,
-            each_batch(totals, folder, "ranked", "append" if lateness else "complete", publish),
-            appending_to(R.rejected_lines(parsed, reports, strict), folder, "rejected"),
-        )
-    if not store.paths("ranked"):
-        write_files()
-    return R.labelled(store.read("ranked", _RANKED))
+    run_to_completion(
+        spark,
+        each_batch(totals, folder, "ranked", "complete", publish),
+        appending_to(R.rejected_lines(parsed, [report], strict), folder, "rejected"),
+    )
+    return _finished(store, folder, [report]).drop("report")
 
 
 def stream_weekly_reports(
@@ -95,7 +133,8 @@ def stream_weekly_reports(
 ) -> DataFrame:
     """Keep all nine weekly reports, or the named ones, current with one stream.
 
-    Returns ``(report, week, key, total, rank)``.
+    With a ``lateness`` such as ``"14 days"``, a week is reported once, when deliveries reach that long
+    after its end, and later events go to ``<output>/rejected``. Returns ``(report, week, key, total, rank)``.
     """
     chosen = R.standard_reports(reports, lambda: load_watchlist(spark, source, watchlist))
     return run_report_stream(stream_export_lines(spark, source, files_per_batch), chosen, output, strict, lateness)
@@ -110,7 +149,7 @@ def stream_state_actors(
 ) -> DataFrame:
     """Keep the weekly counts of state and non-state actors current. Returns ``(week, key, total, rank)``."""
     lines = stream_export_lines(spark, source, files_per_batch)
-    return run_report_stream(lines, [R.state_actors()], output, strict).drop("report")
+    return run_stateful_report(lines, R.state_actors(), output, strict)
 
 
 def stream_trending_leaders(
@@ -145,7 +184,7 @@ def stream_violence_hotspots(
     Returns ``(week, key, total, rank)``.
     """
     lines = stream_export_lines(spark, source, files_per_batch)
-    return run_report_stream(lines, [R.violence_hotspots(classes, rule)], output, strict).drop("report")
+    return run_stateful_report(lines, R.violence_hotspots(classes, rule), output, strict)
 
 
 def stream_closed_weeks(
@@ -188,7 +227,7 @@ def stream_closed_weeks(
             store.stage("closed_weeks", ranked, str(batch_id))
             store.commit()
 
-    reason = F.when(F.col("problem") == BAD_DATE, BAD_DATE).when(delivered_on >= deadline, "late")
+    reason = F.when(F.col("problem") == BAD_DATE, BAD_DATE).when(delivered_on >= deadline, LATE)
     rejected = parsed.select(*lines.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
     run_to_completion(
         spark, each_batch(counts, folder, "closed_weeks", "append", publish), appending_to(rejected, folder, "rejected")
@@ -196,34 +235,20 @@ def stream_closed_weeks(
     return store.read("closed_weeks", _CLOSED)
 
 
-def _totals_in_state(entries: DataFrame, lateness: str | None) -> DataFrame:
-    keyed = R.accepted_entries(entries).withColumn("event_time", utc_midnight("event_date"))
-    if lateness:
-        keyed = keyed.withWatermark("event_time", lateness)
-    return window_totals(keyed, by=["report"]).withColumn("week_start", utc_day("window.start")).drop("window")
+def _set_aside(lines: DataFrame, folder: Folder, batch_id: int) -> None:
+    rejected = Folder(lines.sparkSession, folder.path("rejected"))
+    if not rejected.exists(f"batch={batch_id}"):
+        with rejected.staging() as staging:
+            lines.write.parquet(rejected.path(f"{staging}/lines"))
+            rejected.publish(f"{staging}/lines", f"batch={batch_id}")
 
 
-def _totals_by_batch(
-    lines: DataFrame,
-    reports: Sequence[R.Report],
-    strict: bool,
-    folder: Folder,
-    publish: Callable[[DataFrame, int], None],
-) -> DataStreamWriter:
-    """For reports whose keys take joins that a stream can't do: count each batch, and store the counts."""
-    store = Store(lines.sparkSession, folder.path("totals"))
-    group = ["report", "week_start", "key"]
+def _write_files(store: Store, folder: Folder, reports: Sequence[R.Report]) -> None:
+    lists = weekly_lists(store.read("ranked", _RANKED).coalesce(1), ["report"])
+    write_reports(lists, folder, [report.name for report in reports])
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        rejected = Folder(batch.sparkSession, folder.path("rejected"))
-        if not rejected.exists(f"batch={batch_id}"):
-            with rejected.staging() as staging:
-                R.rejected_lines(parsed, reports, strict).write.parquet(rejected.path(f"{staging}/lines"))
-                rejected.publish(f"{staging}/lines", f"batch={batch_id}")
-        added = sum_weights(R.accepted_entries(R.report_entries(parsed, reports, strict)), group)
-        store.stage("totals", added, str(batch_id))
-        store.commit()
-        publish(add_totals(store.read("totals", added.schema), group), batch_id)
 
-    return each_batch(lines, folder, "totals", "append", add)
+def _finished(store: Store, folder: Folder, reports: Sequence[R.Report]) -> DataFrame:
+    if not store.paths("ranked"):
+        _write_files(store, folder, reports)
+    return R.labelled(store.read("ranked", _RANKED))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lexitide import jobs
-from lexitide.operators.watchlist import Watchlist
+from lexitide.operators.watchlist import MAX_INLINE_ENTRIES, Watchlist
 from lexitide.sources.store import Store
 from tests.support import deliver, event_line, rows
 
@@ -41,8 +41,8 @@ def failing_after_commit():
     """The worst moment to fail: the output has the batch, but the checkpoint doesn't know."""
     commit = Store.commit
 
-    def commit_and_fail(store):
-        commit(store)
+    def commit_and_fail(store, **notes):
+        commit(store, **notes)
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -84,16 +84,34 @@ def test_an_empty_feed_has_an_empty_report(feed):
     assert (feed.output / "weekly_state_actors.txt").read_text() == ""
 
 
-def test_with_a_lateness_a_week_is_reported_once(feed):
-    options = {"reports": ["weekly_violent_events"], "lateness": "2 days"}
-    feed.deliver("2024-01-13", violence("20240109", 1), violence("20240112", 1))
+def test_a_watchlist_may_outgrow_the_plan_between_runs(spark, feed):
+    names = ["lomi", *(f"nobody{number}" for number in range(MAX_INLINE_ENTRIES))]
+    options = {"reports": ["trending_leaders"], "lateness": "2 days"}
+    feed.deliver("2024-01-10", event_line("20240109", name1="Lomi", mentions=4), event_line("DAY"))
+    assert feed.run(jobs.stream_weekly_reports, watchlist=names[:-1], **options) == []
+    feed.deliver("2024-01-11", event_line("20240109", name1="Lomi", mentions=3), event_line("DAY"))
+    feed.deliver("2024-01-13", "")
+    with failing_after_commit():
+        feed.run(jobs.stream_weekly_reports, watchlist=names, **options)
+    assert feed.run(jobs.stream_weekly_reports, watchlist=names, **options) == [("trending_leaders", LABEL, "lomi", 7, 1)]
+    assert feed.rejected() == [("0.tsv", "bad_date"), ("1.tsv", "bad_date")]
+    assert [path.name for path in (feed.output / "checkpoints").iterdir()] == ["totals"]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_with_a_lateness_deliveries_close_a_week_and_late_events_are_set_aside(feed, files_per_batch):
+    options = {"reports": ["weekly_violent_events"], "lateness": "2 days", "files_per_batch": files_per_batch}
+    feed.deliver("2024-01-10", violence("20240109", 1), violence("20420117", 1))
+    feed.deliver("2024-01-12T23:59:59", violence("20240110", 1), violence("20240112", 1))
     assert feed.run(jobs.stream_weekly_reports, **options) == []
-    feed.deliver("2024-01-15", violence("20240110", 1), violence("20240114", 1))
+    feed.deliver("2024-01-13", violence("20240110", 1), violence("20240113", 1))
     first = ("weekly_violent_events", LABEL, "VIOLENT", 2, 1)
     assert feed.run(jobs.stream_weekly_reports, **options) == [first]
-    feed.deliver("2024-01-25", violence("20240110", 1), violence("20240124", 1))
+    feed.deliver("2024-01-11", violence("20240110", 1))
+    feed.deliver("2024-01-25", violence("20240124", 1))
     second = ("weekly_violent_events", "2024_1_11/2024_1_18", "VIOLENT", 2, 1)
     assert feed.run(jobs.stream_weekly_reports, **options) == [second, first]
+    assert feed.rejected() == [("2.tsv", "late"), ("3.tsv", "late")]
 
 
 def test_weeks_close_by_delivery_time_and_leave_the_state(spark, feed):
@@ -164,6 +182,18 @@ def test_an_alert_is_raised_once_at_the_delivery_that_passes_the_volume(feed, fi
     assert feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch) == alerts
 
 
+@pytest.mark.parametrize(("files_per_batch", "fails"), [(None, False), (1, False), (1, True)])
+def test_alerts_wait_for_all_files_of_a_delivery(feed, files_per_batch, fails):
+    for x, y, z in ((120, 150, -100), (130, -100, 150)):
+        feed.deliver("2024-01-05", *(violence("20240104", *pair) for pair in zip((x, y, z), "xyz")))
+    feed.deliver("2024-01-05", violence("20240104", 101, "w"))
+    if fails:
+        with failing_after_commit():
+            feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch)
+    alerts = [(WEEK, "w", date(2024, 1, 5), 101), (WEEK, "x", date(2024, 1, 5), 250)]
+    assert feed.run(jobs.stream_hotspot_alerts, files_per_batch=files_per_batch) == alerts
+
+
 def test_a_successor_outside_the_top_keeps_its_count(feed):
     assert feed.run(jobs.stream_top_successors, k=1) == []
     feed.deliver("2024-01-01", "a b", "a b", "a b", "a c", "a c", "x y")
