@@ -1,18 +1,20 @@
 """Word listings: text files with one word and its neighbours per line, sorted by word.
 
 A line reads ``(word,[(neighbor,n), (neighbor,n)])``, most frequent neighbour first. Words hold
-neither white space nor ASCII punctuation, so nothing needs quoting. A list of more than ten million
-neighbours, which would come near the largest row Spark can hold, continues on the next line.
+neither white space nor ASCII punctuation, so nothing needs quoting. A line may be longer than any
+row that Spark can hold; it is then written and read in pieces.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitide.sources.scratch import checkpoint
+from lexitide.sources.files import Folder
+from lexitide.sources.scratch import checkpoint, checkpoint_with
 
-ITEMS_PER_LINE = 10_000_000
+MAX_ITEMS_PER_ROW = 1_000_000
+MAX_BYTES_PER_ROW = 128 << 20
 _GAP = "), ("
 
 
@@ -22,36 +24,88 @@ def write_listing(lists: DataFrame, path: str, folders_by: Sequence[str] = ()) -
     With ``folders_by``, each value of those columns gets a sorted listing in a subfolder.
     """
     items = F.transform("neighbors", lambda item: F.concat_ws(",", item.neighbor, item.n))
-    line_no = F.floor(F.col("offset") / ITEMS_PER_LINE)
     # Sorting first samples its input, which would otherwise compute the lists twice.
-    pieces = checkpoint(lists.withColumns({"line_no": line_no, "text": F.array_join(items, _GAP)}).drop("neighbors"))
-    order = [*folders_by, "word", "line_no"]
-    lines = (
-        pieces.repartitionByRange(*order)
-        .groupBy(*order)
+    rendered = lists.withColumn("text", F.array_join(items, _GAP)).drop("neighbors")
+    pieces, longest = checkpoint_with(rendered, offset=F.max("offset"))
+    pieces = pieces.repartitionByRange(*folders_by, "word")
+    if (longest["offset"] or 0) < MAX_ITEMS_PER_ROW:
+        rows, row_end = _whole_lines(pieces, folders_by), "\n"
+    else:
+        rows, row_end = _line_pieces(pieces, folders_by), ")"
+    rows.write.mode("errorifexists").partitionBy(*folders_by).text(path, lineSep=row_end)
+
+
+def read_listing(spark: SparkSession, path: str | list[str], k: int | None = None) -> DataFrame:
+    """Read a listing as ``(word, neighbor, n, rank)``; with ``k``, only each word's first ``k`` items."""
+    paths = [path] if isinstance(path, str) else path
+    fits = all(Folder(spark, folder).largest_file() <= MAX_BYTES_PER_ROW for folder in paths)
+    items = _split_lines(spark, paths, k) if fits else _gather_items(spark, paths, k)
+    return items.select(
+        "word",
+        F.substr(F.substring_index("item", ",", 1), F.lit(2)).alias("neighbor"),
+        F.substring_index(F.substring_index("item", ")", 1), ",", -1).cast("long").alias("n"),
+        (F.col("index") + 1).cast("int").alias("rank"),
+    )
+
+
+def _whole_lines(pieces: DataFrame, folders_by: Sequence[str]) -> DataFrame:
+    return (
+        pieces.groupBy(*folders_by, "word")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text"))).text, _GAP).alias("text"))
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*folders_by, "word")
         .select(*folders_by, F.concat(F.lit("("), "word", F.lit(",[("), "text", F.lit(")])")).alias("line"))
     )
-    lines.write.mode("errorifexists").partitionBy(*folders_by).text(path)
 
 
-def read_listing(spark: SparkSession, path: str | list[str], k: int | None = None) -> DataFrame:
-    """Read a listing as ``(word, neighbor, n, rank)``; with ``k``, only each line's first ``k`` items.
+def _line_pieces(pieces: DataFrame, folders_by: Sequence[str]) -> DataFrame:
+    """Rows that spell the lines if each is followed by a closing bracket; Spark must end a row with something.
 
-    ``rank`` is the item's place on its line.
+    The line feed thus goes before a word, unless it is the first of its file.
     """
+    is_last = F.lead("offset").over(Window.partitionBy(*folders_by, "word").orderBy("offset")).isNull()
+    placed = checkpoint(pieces.withColumn("is_last", is_last)).withColumn("task", F.spark_partition_id())
+    # One row for each file that will be written.
+    firsts = placed.groupBy("task", *folders_by).agg(F.min("word").alias("first"))
+    opening = "if(offset > 0, ', (', if(word = first, '(', '\\n(') || word || ',[(')"
+    return (
+        placed.join(F.broadcast(firsts), ["task", *folders_by])
+        .sortWithinPartitions(*folders_by, "word", "offset")
+        .select(*folders_by, F.expr(f"{opening} || text || if(is_last, ')]', '') AS piece"))
+    )
+
+
+def _split_lines(spark: SparkSession, paths: list[str], k: int | None) -> DataFrame:
     body = F.substring_index(F.substring_index("value", "[", -1), "]", 1)
     if k is not None:
         body = F.substring_index(body, " ", k)
-    items = (
-        spark.read.text(path)
+    return (
+        spark.read.text(paths)
         .select(F.substr(F.substring_index("value", ",", 1), F.lit(2)).alias("word"), body.alias("body"))
         .select("word", F.posexplode(F.split("body", " ")).alias("index", "item"))
     )
-    return items.select(
-        "word",
-        F.substr(F.substring_index("item", ",", 1), F.lit(2)).alias("neighbor"),
-        F.substring_index(F.substring_index("item", ")", 1), ",", -1).cast("long").alias("n"),
-        (F.col("index") + 1).alias("rank"),
+
+
+def _gather_items(spark: SparkSession, paths: list[str], k: int | None) -> DataFrame:
+    """Read item by item. An item belongs to the last word before it in its block, or else in an earlier block."""
+    items = (
+        spark.read.text(paths, lineSep=" ")
+        .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
+        .select("file", "block", F.explode(F.array_remove(F.split("value", "\n"), "")).alias("item"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("row")
+    word = F.substr(F.substring_index("item", ",", 1), F.lit(2)).alias("word")
+    head = F.last(F.when(F.col("item").contains("["), F.struct("place", word)), ignorenulls=True).over(in_block)
+    items = checkpoint(items.withColumn("place", F.row_number().over(in_block)).withColumn("head", head))
+
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = items.groupBy("file", "block").agg(F.count("*").alias("size"), F.max("head").alias("head"))
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    placed_head = F.expr("if(head IS NULL, NULL, (before + head.place AS place, head.word AS word))")
+    carried = blocks.select("file", "block", "before", F.max(placed_head).over(earlier).alias("carried"))
+    found = items.join(carried, ["file", "block"]).selectExpr(
+        "coalesce(head.word, carried.word) AS word",
+        "place - coalesce(head.place, carried.place - before) AS index",
+        "substring_index(item, '[', -1) AS item",
     )
+    return found if k is None else found.where(F.col("index") < k)

@@ -33,12 +33,17 @@ def test_words_ascend_across_files_and_read_back_exactly(spark, tmp_path, as_if_
     assert rows(result) == rank_pairs(count_cooccurrence(lines), 10)
 
 
-def test_an_overlong_list_continues_on_the_next_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(listings, "ITEMS_PER_LINE", 20_000)
-    source = deliver(tmp_path / "in", "a.txt", [f"hub w{n}" for n in range(25_000)])
-    result = jobs.word_cooccurrence(spark, source, str(tmp_path / "out"))
-    assert [line.count("(w") for line in lines_in(tmp_path / "out") if line.startswith("(hub,")] == [20_000, 5_000]
-    assert result.count() == 50_000
+def test_a_list_too_long_for_one_row_is_still_one_line(spark, tmp_path, monkeypatch, configure, as_if_large):
+    lines = [f"hub w{n}" for n in range(25_000)]
+    source = deliver(tmp_path / "in", "a.txt", lines)
+    jobs.word_cooccurrence(spark, source, str(tmp_path / "whole"))
+    monkeypatch.setattr(listings, "MAX_ITEMS_PER_ROW", 20_000)
+    monkeypatch.setattr(listings, "MAX_BYTES_PER_ROW", 1000)
+    configure("spark.sql.files.maxPartitionBytes", "70000")
+    jobs.word_cooccurrence(spark, source, str(tmp_path / "out"))
+    assert [line.count("(w") for line in lines_in(tmp_path / "out") if line.startswith("(hub,")] == [25_000]
+    assert lines_in(tmp_path / "out") == lines_in(tmp_path / "whole")
+    assert rows(listings.read_listing(spark, str(tmp_path / "out"))) == rank_pairs(count_cooccurrence(lines))
 
 
 @pytest.mark.parametrize(
@@ -71,7 +76,9 @@ def test_listings_without_pairs_have_zeros(spark, tmp_path):
     assert [row[1:] for row in summary] == [(0, 0, 0)] * 4
 
 
-def test_each_language_gets_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("items_per_row", [0, 100], ids=["in pieces", "whole"])
+def test_each_language_gets_a_folder(spark, tmp_path, monkeypatch, items_per_row):
+    monkeypatch.setattr(listings, "MAX_ITEMS_PER_ROW", items_per_row)
     source = write_tables(tmp_path / "in", book_lines=[(1, 1, "b a b"), (2, 1, "x y")], books=[(1, "qaa")])
     jobs.language_top_successors(spark, source, str(tmp_path / "out"))
     assert lines_in(tmp_path / "out" / "lang=qaa") == ["(a,[(b,1)])", "(b,[(a,1)])"]
