@@ -3,54 +3,76 @@
 ``n(word, neighbor)`` sums, over the lines that hold the word, the neighbour's occurrences on that
 line, less one if both are the same word. The line ``a b a`` gives (a, a, 1), (a, b, 1), (b, a, 2).
 
-The number of pairs is quadratic in line length, so they never become Spark rows one by one.
-Instead the vocabulary is hashed into shards, each line is shuffled to the shards of its words, and a
-task adds up one shard's rows of the count matrix (:mod:`lexitide.operators.shard_counts`).
-
-* An ordinary shard has at most ``MAX_SHARD_TOKENS`` words of text. Its task has the final counts
-  and cuts them to a top list at once, so no pair is shuffled at all.
-* A larger shard, as those of common words are in a large corpus, is *crowded*. Its lines are salted
-  into as many parts as it takes, and Spark adds up the parts' counts by ``(word, neighbor)``. Even
-  the commonest word is thus spread over all tasks.
+Equal lines are first collapsed into one with a weight. The number of pairs is quadratic in line length,
+so they never become Spark rows one by one: tasks add them up (:mod:`lexitide.operators.shard_counts`).
+The vocabulary is hashed into shards, and a word's list is finished where its shard is.
+
+* Pairs are summed where their lines lie, and only the sums are shuffled, as *stripes* of a word's
+  neighbours (Lin and Dyer, 2010). An ordinary shard's stripes fit in one task, which adds and ranks them.
+* The stripes of a *crowded* shard, as those of common words are, do not. Spark adds them up by
+  ``(word, neighbor)``, which spreads even the commonest word over all tasks and can spill.
+* A corpus that fits in one task is smaller than its sums, so there each core gets a copy of the lines.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators import shard_counts
-from lexitide.operators.joins import lookup
 from lexitide.operators.pairs import PIECE_LENGTH, flatten_neighbors, nest_neighbors, rank_neighbors
-from lexitide.operators.shard_counts import ranked_lists
+from lexitide.operators.shard_counts import MAX_TOKENS, as_lists, as_stripes, ranked_pairs
 from lexitide.session import shuffle_partitions
 from lexitide.sources.scratch import materialize_with
+from lexitide.sources.tables import spread
 
-MAX_SHARD_TOKENS = shard_counts.MAX_TOKENS
+MAX_SHARD_TOKENS = MAX_TOKENS // 2
 
 _LISTS = "word STRING, offset BIGINT, neighbors ARRAY<STRUCT<neighbor: STRING, n: BIGINT>>"
 
 
-def cooccurrence_counts(tokens: DataFrame, min_count: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class DistinctLines:
+    """The stored ``(text, length, copies)`` of a corpus's different lines, and how many words they have."""
+
+    rows: DataFrame
+    n_tokens: int
+
+    @classmethod
+    def of(cls, tokens: "DataFrame | DistinctLines") -> "DistinctLines":
+        """Each task collapses its own equal lines before the shuffle."""
+        if isinstance(tokens, cls):
+            return tokens
+        lines = tokens.groupBy(F.array_join("tokens", " ").alias("text"), F.size("tokens").alias("length"))
+        rows, overall = materialize_with(lines.agg(F.count("*").alias("copies")), tokens=F.sum("length"))
+        return cls(rows, overall["tokens"] or 0)
+
+    def tokens(self) -> DataFrame:
+        """``(tokens, copies)`` of the lines that have words, for jobs that count more than pairs."""
+        return self.rows.where("length > 0").select(F.split("text", " ").alias("tokens"), "copies")
+
+
+def cooccurrence_counts(tokens: DataFrame | DistinctLines, min_count: int = 1) -> DataFrame:
     """``(word, neighbor, n)`` for every pair with ``n`` of at least ``min_count``."""
-    return _count(tokens, None, min_count, _as_counts, lambda counts: counts)
+    return _count(tokens, None, min_count, lambda lists: lists.select("word", F.inline("neighbors")), lambda same: same)
 
 
-def top_cooccurring(tokens: DataFrame, k: int) -> DataFrame:
+def top_cooccurring(tokens: DataFrame | DistinctLines, k: int) -> DataFrame:
     """``(word, neighbor, n, rank)`` for each word's ``k`` most frequent neighbours."""
     ranked = _count(tokens, k, 1, flatten_neighbors, lambda counts: rank_neighbors(counts, k))
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def cooccurrence_lists(tokens: DataFrame, k: int | None = None) -> DataFrame:
+def cooccurrence_lists(tokens: DataFrame | DistinctLines, k: int | None = None) -> DataFrame:
     """``(word, offset, neighbors)``: each word's ranked neighbours, all or the first ``k``, in pieces."""
-    return _count(tokens, k, 1, lambda lists: lists, lambda counts: nest_neighbors(rank_neighbors(counts, k)))
+    return _count(tokens, k, 1, lambda same: same, lambda counts: nest_neighbors(rank_neighbors(counts, k)))
 
 
 def _count(
-    tokens: DataFrame,
+    tokens: DataFrame | DistinctLines,
     k: int | None,
     min_count: int,
     from_lists: Callable[[DataFrame], DataFrame],
@@ -59,23 +81,29 @@ def _count(
     """Count both kinds of shard. The callbacks bring their finished lists and plain counts to one shape."""
     if k is not None and k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    lines, overall = materialize_with(
-        tokens.selectExpr("array_join(tokens, ' ') AS text", "size(tokens) AS length"), tokens=F.sum("length")
-    )
-    lines = lines.where(F.col("length") > 1)
-    shards = tokens.sparkSession.sparkContext.defaultParallelism
-    if (overall["tokens"] or 0) <= MAX_SHARD_TOKENS:
+    corpus = DistinctLines.of(tokens)
+    lines = corpus.rows.where("length > 1")
+    shards = lines.sparkSession.sparkContext.defaultParallelism
+    if corpus.n_tokens <= MAX_SHARD_TOKENS:
+        owners = F.array_distinct(F.transform(F.split("text", " "), lambda word: _shard(word, shards)))
         # A line of many more words than there are shards goes nearly everywhere, so it isn't worth hashing.
-        targets = F.when(F.col("length") > 2 * shards, F.expr(f"sequence(0, {shards - 1})")).otherwise(_owners(shards))
-        return from_lists(_count_parts(_route(lines, targets), shards, k, min_count))
-
-    # Enough shards that the average one is half full.
-    most_routed = lines.selectExpr("sum(bigint(length) * size(array_distinct(split(text, ' '))))").first()[0] or 0
-    shards = max(shards, math.ceil(2 * most_routed / MAX_SHARD_TOKENS))
-    routed = _salt_crowded(_route(lines, _owners(shards)))
-    finished = _count_parts(routed.where(~F.col("is_crowded")), shards, k, min_count)
+        targets = F.when(F.col("length") > 2 * shards, F.expr(f"sequence(0, {shards - 1})")).otherwise(owners)
+        return from_lists(_finish(lines.withColumn("shard", F.explode(targets)), shards, k, min_count))
+
+    # A shard's load, the length of all its words' lines, bounds its stripes. The average one is a quarter full.
+    visits = lines.select("length", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    most_pairs = lines.selectExpr("sum(bigint(length) * length)").first()[0] or 0
+    shards = max(shards, math.ceil(4 * most_pairs / MAX_SHARD_TOKENS))
+    shard = _shard(F.col("word"), shards).alias("shard")
+    loads = visits.groupBy(shard).agg(F.sum("length").alias("load"))
+    crowded = np.zeros(shards, bool)
+    crowded[[row.shard for row in loads.where(F.col("load") > MAX_SHARD_TOKENS).collect()]] = True
+
+    as_line = F.concat_ws(" ", "word", "neighbors").alias("text"), F.col("n").alias("copies")
+    finished = _finish(_sum_in_place(lines, ~crowded).select(shard, *as_line), None, k, min_count)
     summed = (
-        _as_counts(_count_parts(routed.where("is_crowded"), shards, None, 1))
+        _sum_in_place(lines, crowded)
+        .select("word", F.explode(F.split("neighbors", " ")).alias("neighbor"), "n")
         .groupBy("word", "neighbor")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
@@ -83,38 +111,36 @@ def _count(
     return from_lists(finished).unionByName(from_counts(summed))
 
 
-def _owners(shards: int) -> Column:
-    """The shards that own a word of the line."""
-    owners = F.transform(F.split("text", " "), lambda word: (F.crc32(word.cast("binary")) % shards).cast("int"))
-    return F.array_distinct(owners)
+def _shard(word: Column, shards: int) -> Column:
+    return (F.crc32(word.cast("binary")) % shards).cast("int")
 
 
-def _route(lines: DataFrame, targets: Column) -> DataFrame:
-    """``(text, length, shard, part)``: a copy of each line for each of its target shards."""
-    return lines.select("*", F.explode(targets).alias("shard"), F.lit(0).alias("part"))
+def _sum_in_place(lines: DataFrame, shards: np.ndarray) -> DataFrame:
+    """The stripes of the words in the marked shards, summed over as many of a task's lines as fit in memory."""
+    limit = MAX_SHARD_TOKENS // 2
 
+    def sum_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_tokens = [], 0
+        for batch in batches:
+            if held and n_tokens >= limit:
+                yield from map(as_stripes, ranked_pairs(held, shards))
+                held, n_tokens = [], 0
+            held.append(batch)
+            n_tokens += batch["length"].to_numpy().sum()
+        if held:
+            yield from map(as_stripes, ranked_pairs(held, shards))
 
-def _salt_crowded(routed: DataFrame) -> DataFrame:
-    """Add ``is_crowded``, and deal the lines of such shards into parts of half the size that a task can count."""
-    loads = routed.groupBy("shard").agg(F.sum("length").alias("load")).where(F.col("load") > MAX_SHARD_TOKENS)
-    crowded = loads.select("shard", F.ceil(2 * F.col("load") / MAX_SHARD_TOKENS).alias("parts"))
-    drawn = routed.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-    return lookup(drawn, crowded, ["shard"], "left", stored=True).withColumns(
-        {"part": F.pmod("draw", F.coalesce("parts", F.lit(1))), "is_crowded": F.col("parts").isNotNull()}
-    )
+    return spread(lines).mapInArrow(sum_lines, "word STRING, neighbors STRING, n BIGINT")
 
 
-def _count_parts(routed: DataFrame, shards: int, k: int | None, min_count: int) -> DataFrame:
-    def count_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (batch.column("text") for batch in batches)
-        yield from ranked_lists(lines, key[0].as_py(), shards, k, min_count, PIECE_LENGTH)
+def _finish(routed: DataFrame, shards: int | None, k: int | None, min_count: int) -> DataFrame:
+    """The lists of each shard, from whole lines or, without the number of ``shards``, from stripes."""
 
-    # The parts are few and of similar size, so they are dealt out in turn rather than by hash.
-    tasks = shuffle_partitions(routed.sparkSession)
-    task = ((F.col("shard") + F.col("part")) % tasks).cast("int")
-    placed = routed.select("shard", "part", task.alias("task"), "text").repartitionById(tasks, "task")
-    return placed.groupBy("shard", "part", "task").applyInArrow(count_part, _LISTS)
+    def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owned = np.arange(shards) == key[0].as_py() if shards else None
+        yield from (as_lists(ranked, PIECE_LENGTH) for ranked in ranked_pairs(batches, owned, k, min_count))
 
-
-def _as_counts(lists: DataFrame) -> DataFrame:
-    return lists.select("word", F.inline("neighbors"))
+    # The shards are few and of similar size, so they are dealt out in turn rather than by hash.
+    tasks = shuffle_partitions(routed.sparkSession)
+    placed = routed.selectExpr("shard", f"shard % {tasks} AS task", "text", "copies").repartitionById(tasks, "task")
+    return placed.groupBy("shard", "task").applyInArrow(count_shard, _LISTS)

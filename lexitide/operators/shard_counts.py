@@ -1,4 +1,4 @@
-"""The step of co-occurrence counting that runs inside a task: adding up the lines of one shard.
+"""The step of co-occurrence counting that runs inside a task: adding up ``(text, copies)`` lines.
 
 Words are numbered in code-point order. A *cell* packs a word's row and a neighbour's number into one
 integer, so that counting is a sort. With the count packed between the two, ranking is another.
@@ -17,25 +17,32 @@ from pyspark import cloudpickle
 # These functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A word's number, a line's number and a count each fit in 26 bits, which leaves 11 for the row.
+# A word's number, a line's number and a count's level each fit in 26 bits, which leaves 11 for the row.
 _BITS = 26
 _MASK = MAX_TOKENS = (1 << _BITS) - 1
 _ROWS_PER_STEP = 1 << 11
 # Small enough for the processor's cache.
 _CELLS_PER_STEP = 1 << 17
 
+Ranked = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
-def ranked_lists(
-    lines: Iterable[pa.Array], shard: int, shards: int, k: int | None, min_count: int, piece_length: int
-) -> Iterator[pa.RecordBatch]:
-    """``(word, offset, neighbors)`` for the shard's words, over batches of space-joined lines."""
-    vocabulary, tokens, lengths = _encode(lines)
+
+def ranked_pairs(
+    lines: Iterable[pa.RecordBatch], shards: np.ndarray | None, k: int | None = None, min_count: int = 1
+) -> Iterator[Ranked]:
+    """The vocabulary, and words, neighbours and counts in the order of a listing, some whole words at a time.
+
+    A line counts for its words in the shards that ``shards`` marks, or without it for its first word only.
+    """
+    vocabulary, tokens, lengths, copies = _encode(lines)
     pa.default_memory_pool().release_unused()
     ends = np.cumsum(lengths)
-    is_owned = np.array([zlib.crc32(word) % shards == shard for word in vocabulary.cast(pa.binary()).to_pylist()])
+    places = ends - lengths
+    if shards is not None:
+        is_owned = shards[[zlib.crc32(word) % len(shards) for word in vocabulary.cast(pa.binary()).to_pylist()]]
+        places = np.flatnonzero(is_owned[tokens])
 
-    # A visit is an owned word and a line that holds it. Each adds that line to the word's counts.
-    places = np.flatnonzero(is_owned[tokens])
+    # A visit is a word and a line that counts for it. Each adds that line to the word's counts.
     visits, _ = _tally(tokens[places].astype(np.int64) << _BITS | np.searchsorted(ends, places, side="right"))
     words, n_lines = _tally(visits >> _BITS)
     visited = visits & _MASK
@@ -45,61 +52,71 @@ def ranked_lists(
     step = cells_before // _CELLS_PER_STEP + np.arange(len(words)) // _ROWS_PER_STEP
     for low, high in pairwise(np.append(0, np.cumsum(_tally(step)[1]))):
         on_lines = visited[first_visit[low] : first_visit[high]]
-        spans = lengths[on_lines]
-        cells = np.repeat(np.repeat(np.arange(high - low) << _BITS, n_lines[low:high]), spans)
-        cells |= tokens[_ranges(ends[on_lines] - spans, spans)]
-        cells, counts = _tally(cells)
+        spans, weights, rows = lengths[on_lines], copies[on_lines], np.arange(high - low) << _BITS
+        met = np.repeat(np.repeat(rows, n_lines[low:high]), spans) | tokens[_ranges(ends[on_lines] - spans, spans)]
+        cells, counts = _tally(met)
+        again = np.where(weights > 1, spans, 0)
+        repeated = np.searchsorted(cells, met[_ranges(np.cumsum(spans) - spans, again)])
+        np.add.at(counts, repeated, np.repeat(weights - 1, again))
         # Every word met itself once on each of its lines.
-        counts[np.searchsorted(cells, np.arange(high - low) << _BITS | words[low:high])] -= n_lines[low:high]
-        yield _to_lists(_rank(cells, counts, k, min_count), words[low:high], vocabulary, k, piece_length)
+        own_lines = np.add.reduceat(weights, first_visit[low:high] - first_visit[low])
+        counts[np.searchsorted(cells, rows | words[low:high])] -= own_lines
+        row, neighbors, counts = _rank(cells, counts, k, min_count)
+        yield vocabulary, words[low + row], neighbors, counts
+
+
+def as_lists(ranked: Ranked, piece_length: int) -> pa.RecordBatch:
+    """``(word, offset, neighbors)``: each word's list, in pieces."""
+    vocabulary, words, neighbors, counts = ranked
+    firsts = np.flatnonzero(np.diff(words, prepend=-1))
+    n_pieces = -(-np.diff(firsts, append=len(words)) // piece_length)
+    offsets = _ranges(np.zeros_like(n_pieces), n_pieces) * piece_length
+    starts = np.repeat(firsts, n_pieces) + offsets
+    items = pa.StructArray.from_arrays([vocabulary.take(neighbors), counts], ["neighbor", "n"])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), items)
+    return pa.record_batch({"word": vocabulary.take(words[starts]), "offset": offsets, "neighbors": lists})
 
 
-def _encode(batches: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted vocabulary of space-joined lines, each token's place in it, and each line's length."""
-    chunks, lengths = [], []
+def as_stripes(ranked: Ranked) -> pa.RecordBatch:
+    """``(word, neighbors, n)``: a row for all of a word's neighbours that have one count, joined by spaces."""
+    vocabulary, words, neighbors, counts = ranked
+    starts = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(counts, prepend=-1))
+    lists = pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), vocabulary.take(neighbors))
+    joined = pc.binary_join(lists, " ")
+    return pa.record_batch({"word": vocabulary.take(words[starts]), "neighbors": joined, "n": counts[starts]})
+
+
+def _encode(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted vocabulary of space-joined lines, each token's place in it, and each line's length and copies."""
+    chunks, lengths, copies = [], [], []
     for lines in batches:
-        tokens = pc.split_pattern(lines, " ")
+        tokens = pc.split_pattern(lines["text"], " ")
         chunks.append(tokens.flatten().dictionary_encode())
-        lengths.append(pc.list_value_length(tokens).to_numpy())
+        lengths.append(pc.list_value_length(tokens).to_numpy().astype(np.int64))
+        copies.append(np.array(lines["copies"]))
     if sum(map(len, chunks)) > MAX_TOKENS:
         raise ValueError(f"the lines are too long to be split into parts of at most {MAX_TOKENS} words")
     chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
     order = pc.sort_indices(chunks[0].dictionary).to_numpy()
     place = np.argsort(order).astype(np.int32)
     tokens = np.concatenate([place[chunk.indices.to_numpy()] for chunk in chunks])
-    return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths).astype(np.int64)
+    return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths), np.concatenate(copies)
 
 
-def _rank(cells: np.ndarray, counts: np.ndarray, k: int | None, min_count: int) -> np.ndarray:
-    """Pack the counts into the cells that can be listed, and sort by row, falling count and neighbour."""
+def _rank(cells: np.ndarray, counts: np.ndarray, k: int | None, min_count: int) -> tuple[np.ndarray, ...]:
+    """The rows, neighbours and counts of the cells that are listed, by row, falling count and neighbour."""
     wanted = counts >= max(min_count, 1)
     if k is not None:
         # Most cells count 1. Those that come after k others of their row, besides its own word, can't win.
         rows = cells >> _BITS
         wanted[k + 1 :] &= (counts[k + 1 :] > 1) | (rows[k + 1 :] != rows[: -k - 1])
     cells, counts = cells[wanted], counts[wanted]
-    return np.sort((cells >> _BITS) << 2 * _BITS | (_MASK - counts) << _BITS | cells & _MASK)
-
-
-def _to_lists(
-    ranked: np.ndarray, words: np.ndarray, vocabulary: pa.Array, k: int | None, piece_length: int
-) -> pa.RecordBatch:
-    """Unpack ranked cells into each word's list, cut to ``k`` items and split into pieces."""
-    bounds = np.append(np.searchsorted(ranked, np.arange(len(words)) << 2 * _BITS), len(ranked))
-    sizes = np.diff(bounds)
+    values, levels = np.unique(counts, return_inverse=True) if counts.max(initial=0) > _MASK else (None, counts)
+    ranked = np.sort((cells >> _BITS) << 2 * _BITS | (_MASK - levels) << _BITS | cells & _MASK)
     if k is not None:
-        sizes = np.minimum(sizes, k)
-        ranked = ranked[_ranges(bounds[:-1], sizes)]
-    n_pieces = -(-sizes // piece_length)
-    offsets = _ranges(np.zeros_like(n_pieces), n_pieces) * piece_length
-    starts = np.repeat(np.cumsum(sizes) - sizes, n_pieces) + offsets
-    items = pa.StructArray.from_arrays(
-        [vocabulary.take(ranked & _MASK), _MASK - (ranked >> _BITS & _MASK)], ["neighbor", "n"]
-    )
-    neighbors = pa.ListArray.from_arrays(np.append(starts, len(ranked)).astype(np.int32), items)
-    return pa.record_batch(
-        {"word": vocabulary.take(np.repeat(words, n_pieces)), "offset": offsets, "neighbors": neighbors}
-    )
+        ranked = np.append(ranked[:k], ranked[k:][ranked[k:] >> 2 * _BITS != ranked[:-k] >> 2 * _BITS])
+    levels = _MASK - (ranked >> _BITS & _MASK)
+    return ranked >> 2 * _BITS, ranked & _MASK, levels if values is None else values[levels]
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

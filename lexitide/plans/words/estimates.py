@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.operators.cooccurrence import cooccurrence_counts
+from lexitide.operators.cooccurrence import DistinctLines
 from lexitide.operators.pairs import successor_pairs, tokenize
 from lexitide.operators.similarity import approx_nearest
 from lexitide.session import shuffle_partitions
 from lexitide.sources.books import read_lines
-from lexitide.sources.scratch import materialize_with
 from lexitide.sources.tables import read_table
 
 
@@ -46,27 +45,31 @@ def approx_frequent_pairs(spark: SparkSession, source: str, one_in: int = 10_000
     """Find the same-line pairs that make up at least one in ``one_in`` of all pair counts.
 
     A pair can't count more than its word's whole list, nor more than its neighbour occurs. At most
-    ``3 * one_in`` words pass one of those tests however large the library is, and only they are
-    paired. Returns ``(word, neighbor, estimate)``; with this pruning the estimates are exact.
+    ``one_in`` words pass the first test and twice as many the second, however large the library is, and
+    only they are paired. Returns ``(word, neighbor, estimate)``; with this pruning the estimates are exact.
     """
-    others = F.size("tokens").cast("long") - 1
-    tokens, overall = materialize_with(
-        tokenize(read_lines(spark, source)), n=F.sum(F.size(F.array_distinct("tokens")) * others)
-    )
-    threshold = max(math.ceil((overall["n"] or 0) / one_in), 1)
-    tokens = tokens.where(others > 0)
-    as_word = tokens.select(F.lit("word").alias("role"), others.alias("n"), F.explode(F.array_distinct("tokens")))
-    as_neighbor = tokens.select(F.lit("neighbor"), F.lit(1), F.explode("tokens"))
-    # Hashes keep the list small, and a collision only lets a needless word through.
-    heavy = (
-        as_word.union(as_neighbor)
-        .groupBy("role", F.xxhash64("col").alias("hashed"))
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= threshold)
+    lines = DistinctLines.of(tokenize(read_lines(spark, source))).tokens().where(F.size("tokens") > 1)
+    distinct, list_part = F.array_distinct("tokens"), F.col("copies") * (F.size("tokens") - 1)
+    threshold = max(math.ceil((lines.agg(F.sum(F.size(distinct) * list_part)).first()[0] or 0) / one_in), 1)
+
+    def is_heavy(name: str, words: Column, weight: Column) -> Column:
+        # Hashes keep the list small, and a collision only lets a needless word through.
+        sums = lines.select(weight.alias("n"), F.explode(words)).groupBy(F.xxhash64("col")).agg(F.sum("n").alias("n"))
+        hashes = ", ".join(f"{hashed}L" for hashed, _ in sums.where(F.col("n") >= threshold).collect())
+        return F.expr(f"xxhash64({name}) IN ({hashes or 'NULL'})")
+
+    # Each neighbour is paired once for each occurrence; the first is the word itself if the two are equal.
+    is_itself = (F.col("word") == F.col("neighbor")) & (F.array_position("tokens", F.col("word")) == F.col("index") + 1)
+    return (
+        lines.withColumn("words", distinct)
+        .select("*", F.posexplode("tokens").alias("index", "neighbor"))
+        .where(is_heavy("neighbor", F.col("tokens"), F.col("copies")))
+        .withColumn("word", F.explode("words"))
+        .where(is_heavy("word", distinct, list_part) & ~is_itself)
+        .groupBy("word", "neighbor")
+        .agg(F.sum("copies").alias("estimate"))
+        .where(F.col("estimate") >= threshold)
     )
-    hashes = ", ".join(f"{row.hashed}L" for row in heavy.collect()) or "NULL"
-    pruned = tokens.selectExpr(f"filter(tokens, word -> xxhash64(word) IN ({hashes})) AS tokens")
-    return cooccurrence_counts(pruned, threshold).withColumnRenamed("n", "estimate")
 
 
 def approx_nearest_words(

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.operators.cooccurrence import cooccurrence_lists
+from lexitide.operators.cooccurrence import DistinctLines, cooccurrence_lists
 from lexitide.operators.joins import lookup
 from lexitide.operators.pairs import (
     count_pairs,
@@ -108,15 +108,15 @@ def word_association_run(
     folder = output_folder(spark, output)
     paths = [_unused_path(folder, name) for name in LISTINGS]
     complete, cooccurring, successors, followers = paths
-    tokens = materialize(tokenize(read_lines(spark, source), mode))
+    lines = DistinctLines.of(tokenize(read_lines(spark, source), mode))
 
-    write_listing(cooccurrence_lists(tokens), complete)
+    write_listing(cooccurrence_lists(lines), complete)
     _write_top(read_listing(spark, complete, cooccurring_k).drop("rank"), cooccurring_k, cooccurring)
 
     following = materialize(
-        follower_pairs(tokens, max_distance)
+        follower_pairs(lines.tokens(), max_distance)
         .groupBy("word", "neighbor")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("distance") == 1).alias("n_adjacent"))
+        .agg(F.sum("copies").alias("n"), F.expr("sum(if(distance = 1, copies, 0)) AS n_adjacent"))
     )
     adjacent = following.where(F.col("n_adjacent") > 0).select("word", "neighbor", F.col("n_adjacent").alias("n"))
     _write_top(adjacent, k, successors)

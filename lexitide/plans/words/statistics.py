@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitide.functions.text import words
 from lexitide.functions.values import exact_product
-from lexitide.operators.cooccurrence import cooccurrence_counts, cooccurrence_lists, top_cooccurring
+from lexitide.operators.cooccurrence import DistinctLines, cooccurrence_counts, cooccurrence_lists, top_cooccurring
 from lexitide.operators.joins import Lookup, lookup, with_group_totals
 from lexitide.operators.pairs import (
     collocations,
@@ -23,7 +23,7 @@ from lexitide.operators.pairs import (
 from lexitide.operators.ranking import top_k, with_position
 from lexitide.operators.similarity import most_similar
 from lexitide.sources.books import read_book_lines, read_document_lines, read_lines
-from lexitide.sources.scratch import materialize, materialize_with
+from lexitide.sources.scratch import materialize
 
 LINES_PER_BLOCK = 256
 
@@ -106,15 +106,14 @@ def word_pair_pmi(spark: SparkSession, source: str, min_lines: int = 5) -> DataF
     Returns ``(word_a, word_b, n_lines, pmi)`` with ``word_a < word_b``, for pairs on at least
     ``min_lines`` lines. ``pmi`` is the pointwise mutual information in bits, over lines with words.
     """
-    present = read_lines(spark, source).select(F.array_distinct(words("line")).alias("tokens"))
-    present, overall = materialize_with(present, lines=F.count_if(F.size("tokens") > 0))
-    lines_per_word = Lookup.of(
-        present.select(F.explode("tokens").alias("word")).groupBy("word").count().where(F.col("count") >= min_lines)
-    )
+    present = DistinctLines.of(read_lines(spark, source).select(F.array_distinct(words("line")).alias("tokens")))
+    n_lines = present.tokens().agg(F.sum("copies")).first()[0] or 0
+    uses = present.tokens().select(F.explode("tokens").alias("word"), "copies")
+    lines_per_word = Lookup.of(uses.groupBy("word").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_lines))
     pairs = cooccurrence_counts(present, min_lines).toDF("word_a", "word_b", "n_lines").where("word_a < word_b")
     for side in "ab":
         pairs = lines_per_word.named(f"word_{side}", f"lines_{side}").join_to(pairs, [f"word_{side}"])
-    observed = exact_product(F.col("n_lines"), F.lit(overall["lines"]))
+    observed = exact_product(F.col("n_lines"), F.lit(n_lines))
     expected = exact_product(F.col("lines_a"), F.col("lines_b"))
     pmi = F.log2(observed.cast("double") / expected.cast("double"))
     return pairs.where(observed > expected).select("word_a", "word_b", "n_lines", pmi.alias("pmi"))

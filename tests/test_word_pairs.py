@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from lexitide.functions.text import words
 from lexitide.operators import cooccurrence
-from lexitide.operators.cooccurrence import cooccurrence_counts, cooccurrence_lists, top_cooccurring
+from lexitide.operators.cooccurrence import DistinctLines, cooccurrence_counts, cooccurrence_lists, top_cooccurring
 from lexitide.operators.pairs import (
     count_pairs,
     flatten_neighbors,
@@ -97,12 +97,27 @@ def test_crowded_shards_are_counted_in_parts(spark, monkeypatch, as_if_large, co
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     tokens, expected = tokens_of(spark, MIXED_LINES), count_cooccurrence(MIXED_LINES)
     top = top_cooccurring(tokens, 3)
-    assert physical_plan(top).count("FlatMapGroupsInArrow") == 2
+    assert physical_plan(top).count("MapInArrow") == 2
     assert rows(top) == rank_pairs(expected, 3)
     assert rows(flatten_neighbors(cooccurrence_lists(tokens))) == rank_pairs(expected)
     assert as_counter(cooccurrence_counts(tokens, 5)) == {pair: n for pair, n in expected.items() if n >= 5}
 
 
+@pytest.mark.parametrize("shard_tokens", [3, 10**6], ids=["summed in place", "sent to all cores"])
+def test_a_repeated_line_is_stored_once_and_counts_beyond_32_bits(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(cooccurrence, "MAX_SHARD_TOKENS", shard_tokens)
+    corpus = DistinctLines.of(tokens_of(spark, ["a b a"] * 1000 + ["a c"]))
+    assert rows(corpus.rows) == [("a b a", 3, 1000), ("a c", 2, 1)]
+    flooded = DistinctLines(corpus.rows.selectExpr("text", "length", "bigint(pow(copies, 4)) AS copies"), 5)
+    assert rows(top_cooccurring(flooded, 3)) == [
+        ("a", "a", 10**12, 1),
+        ("a", "b", 10**12, 2),
+        ("a", "c", 1, 3),
+        ("b", "a", 2 * 10**12, 1),
+        ("c", "a", 1, 1),
+    ]
+
+
 def test_a_very_long_line_counts_in_full(spark):
     vocabulary = [f"w{number:04d}" for number in range(3000)]
     top = rows(top_cooccurring(tokens_of(spark, [" ".join(vocabulary + ["w2999"] * 2)]), 1))
