@@ -1,44 +1,73 @@
 """Dense vectors from counts of items in contexts, by randomised low-rank approximation."""
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.sparse_rows import OfRow, map_rows, sum_by_term
+from lexitide.operators.count_matrix import CountMatrix, Tile, as_matrix, draws, sum_over_tiles
+from lexitide.sources.scratch import checkpoint
 
+# The task functions travel with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def embed_rows(rows: DataFrame, n_terms: int, dimensions: int, iterations: int) -> DataFrame:
-    """``(id, vector)`` of unit length for :mod:`sparse rows <lexitide.operators.sparse_rows>`.
 
-    Each count is divided by the roots of its row's and its term's totals, both raised by the mean total of
-    a row, so that neither common nor rare ones dominate (Qin and Rohe, 2013). The rows are then projected
-    on random directions that ``iterations`` passes have turned towards the matrix's leading ones (Halko,
-    Martinsson and Tropp, 2011). More passes favour broad classes of rows over fine distinctions.
-    """
-    if not 1 <= dimensions <= n_terms:
-        raise ValueError(f"dimensions must be between 1 and {n_terms}, not {dimensions}")
-    totals = sum_by_term(rows, (n_terms, 1), lambda _, counts: counts[:, None]).ravel()
-    mean_total = totals.sum() / max(rows.count(), 1)
+def embed_rows(matrix: CountMatrix, mean_total: float, dimensions: int, iterations: int) -> DataFrame:
+    """``(id, vector)`` of unit length for the rows of a matrix.
 
-    def weights(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return counts / np.sqrt((counts.sum() + mean_total) * (totals[terms] + mean_total))
+    Each count is divided by the roots of its row's and its term's totals, both raised by ``mean_total``,
+    so that neither common nor rare ones dominate (Qin and Rohe, 2013). The rows are then projected on random
+    directions, drawn from each term's hash, that ``iterations`` passes have turned towards the matrix's
+    leading ones (Halko, Martinsson and Tropp, 2011). More passes favour broad classes over fine distinctions.
 
-    basis = np.random.default_rng(0).standard_normal((n_terms, dimensions), dtype=np.float32)
+    On the way, the last element of every vector is the total of its row or term.
+    """
+    if dimensions < 1:
+        raise ValueError(f"dimensions must be at least 1, not {dimensions}")
+    terms = sum_over_tiles(matrix, None, lambda tile, _: tile.by_term(np.ones((len(tile.ids), 1))))
+    rows = sum_over_tiles(matrix, terms, partial(_project_at_random, mean_total, dimensions))
     for _ in range(iterations):
-        basis = _refined(basis, rows, weights)
+        terms = checkpoint(sum_over_tiles(matrix, rows, partial(_project_back, mean_total)))
+        rows = sum_over_tiles(matrix, terms, partial(_project, mean_total, _whitening(terms, mean_total, dimensions)))
+    rows = rows.select("key", F.slice("vector", 1, dimensions).alias("vector"))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    lengths = F.array_repeat(F.greatest(length, F.lit(1e-30)), dimensions)
+    return rows.select("key", F.zip_with("vector", lengths, lambda a, b: (a / b).cast("float"))).toDF("id", "vector")
+
+
+def _project_at_random(mean_total: float, dimensions: int, tile: Tile, totals: np.ndarray) -> tuple:
+    return tile.by_row(_with_ones((draws(tile.terms, dimensions) - 0.5) / np.sqrt(totals + mean_total)))
+
+
+def _project_back(mean_total: float, tile: Tile, rows: np.ndarray) -> tuple:
+    return tile.by_term(_with_ones(rows[:, :-1] / (rows[:, -1:] + mean_total)))
+
+
+def _project(mean_total: float, whitening: np.ndarray, tile: Tile, terms: np.ndarray) -> tuple:
+    return tile.by_row(_with_ones(terms[:, :-1] / (terms[:, -1:] + mean_total) @ whitening))
 
-    def project(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        vector = weights(terms, counts) @ basis[terms]
-        return vector / (np.linalg.norm(vector) or 1)
 
-    return map_rows(rows, project).withColumn("vector", F.col("vector").cast("array<float>"))
+def _with_ones(vectors: np.ndarray) -> np.ndarray:
+    return np.pad(vectors, [(0, 0), (0, 1)], constant_values=1)
 
 
-def _refined(basis: np.ndarray, rows: DataFrame, weights: OfRow) -> np.ndarray:
-    """Multiply the basis by the matrix and by its transpose, and make it orthonormal again."""
+def _whitening(terms: DataFrame, mean_total: float, dimensions: int) -> np.ndarray:
+    """The matrix that makes the directions orthonormal, from their ``dimensions ** 2`` inner products."""
 
-    def of_row(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        row = weights(terms, counts)
-        return row[:, None] * (row @ basis[terms])
+    def inner_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(pa.chunked_array([batch["vector"]])).astype(np.float64)
+            directions = vectors[:, :-1] / np.sqrt(vectors[:, -1:] + mean_total)
+            yield pa.record_batch({"cell": np.arange(dimensions**2), "product": (directions.T @ directions).ravel()})
 
-    return np.linalg.qr(sum_by_term(rows, basis.shape, of_row)).Q.astype(np.float32, order="C")
+    products = terms.select("vector").mapInArrow(inner_products, "cell BIGINT, product DOUBLE")
+    gram = np.zeros((dimensions, dimensions))
+    for cell, product in products.groupBy("cell").sum("product").collect():
+        gram.flat[cell] = product
+    strengths, axes = np.linalg.eigh(gram)
+    return axes / np.sqrt(np.where(strengths > 1e-10 * strengths.max(), strengths, np.inf))

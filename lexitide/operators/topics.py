@@ -1,15 +1,19 @@
 """Topics of a collection of texts, by expectation maximisation (Hofmann, 1999; Asuncion et al., 2009).
 
-Texts are :mod:`sparse rows <lexitide.operators.sparse_rows>` over a vocabulary of bounded size.
+Texts are the whole rows of a :mod:`count matrix <lexitide.operators.count_matrix>`. The model is a table
+with a row per term, so the vocabulary may be of any size; only one total per topic leaves the executors.
 """
 
 import sys
+from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lexitide.operators.sparse_rows import map_rows, sum_by_term
+from lexitide.operators.count_matrix import CountMatrix, Tile, draws, sum_over_tiles
+from lexitide.sources.scratch import materialize_with
 
 # The task functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,36 +24,38 @@ _TERM_PRIOR = 0.005
 _STEPS_PER_TEXT = 20
 
 
-def learn_topics(texts: DataFrame, n_terms: int, n_topics: int, iterations: int) -> np.ndarray:
-    """The probability of each term (row) under each topic (column)."""
-    model = _normalised(np.random.default_rng(0).exponential(size=(n_terms, n_topics)))
-    for _ in range(iterations if n_terms else 0):
-        model = _normalised(_expected_counts(texts, model) + _TERM_PRIOR)
-    return model
+def learn_topics(texts: CountMatrix, n_topics: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """``(term, vector)`` with each term's occurrences by topic, and ``(id, vector)`` with each text's shares."""
+    if n_topics < 1 or iterations < 1:
+        raise ValueError("there must be at least one topic and one iteration")
+    measures = {f"total{topic}": F.sum(F.col("vector")[topic] + _TERM_PRIOR) for topic in range(n_topics)}
+    model, totals = None, np.ones(n_topics, np.float32)
+    for _ in range(iterations):
+        model, measured = materialize_with(sum_over_tiles(texts, model, partial(_expected_counts, totals)), **measures)
+        totals = np.array([measured[name] or 1 for name in measures], np.float32)
+    mixes = sum_over_tiles(texts, model, lambda tile, counts: (tile.ids, _fit_texts(totals, tile, counts)[1]))
+    return model.selectExpr("key AS term", "vector"), mixes.selectExpr("key AS id", "vector")
 
 
-def topic_mixes(texts: DataFrame, model: np.ndarray) -> DataFrame:
-    """``(id, vector)``: each text's shares of the topics. A text without terms has equal shares."""
-    return map_rows(texts, lambda terms, counts: _mix(model[terms], counts))
-
-
-def _expected_counts(texts: DataFrame, model: np.ndarray) -> np.ndarray:
+def _expected_counts(totals: np.ndarray, tile: Tile, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many of each term's occurrences the model puts down to each topic."""
+    of_terms, mixes, surprises = _fit_texts(totals, tile, counts)
+    return tile.terms, of_terms * tile._replace(counts=surprises).by_term(mixes)[1]
 
-    def of_text(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        joint = model[terms] * _mix(model[terms], counts)
-        return joint * (counts / joint.sum(axis=1))[:, None]
 
-    return sum_by_term(texts, model.shape, of_text)
+def _fit_texts(totals: np.ndarray, tile: Tile, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms' probabilities, the shares that make the texts likeliest, and each count over its probability.
 
+    Before there is a model, the probabilities are random.
+    """
+    of_terms = (counts + _TERM_PRIOR) / totals if counts.size else -np.log(draws(tile.terms, len(totals)))
+    of_entries, sizes = of_terms.T.take(tile.column, axis=1), np.bincount(tile.row)
 
-def _mix(of_terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The shares of the topics that make one text likeliest."""
-    mix = _normalised(np.ones(of_terms.shape[1]))
-    for _ in range(_STEPS_PER_TEXT):
-        mix = _normalised(mix * (counts / (of_terms @ mix) @ of_terms) + _TOPIC_PRIOR)
-    return mix
+    def surprises(mixes: np.ndarray) -> np.ndarray:
+        return tile.counts / np.einsum("te,te->e", of_entries, np.repeat(mixes, sizes, axis=1))
 
-
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=0)
+    mixes = np.ones((len(totals), len(tile.ids)), np.float32)
+    for _ in range(_STEPS_PER_TEXT):
+        mixes = mixes * np.add.reduceat(of_entries * surprises(mixes), np.cumsum(sizes) - sizes, axis=1) + _TOPIC_PRIOR
+        mixes /= mixes.sum(axis=0)
+    return of_terms, mixes.T, surprises(mixes)

@@ -1,17 +1,16 @@
 """Models learned from the word pairs."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitide.functions.values import constant
+from lexitide.operators.count_matrix import cut_into_tiles
 from lexitide.operators.embedding import embed_rows
 from lexitide.operators.joins import lookup
 from lexitide.operators.pairs import follower_pairs, rank_neighbors, successor_counts, tokenize
-from lexitide.operators.sparse_rows import to_sparse_rows
-from lexitide.operators.topics import learn_topics, topic_mixes
+from lexitide.operators.ranking import top_k
+from lexitide.operators.topics import learn_topics
 from lexitide.sources.books import read_book_lines, read_lines
-from lexitide.sources.scratch import materialize
+from lexitide.sources.scratch import materialize, materialize_with
 
 _WORDS_PER_TOPIC = 10
 
@@ -46,70 +45,52 @@ def next_word_model(spark: SparkSession, source: str, k: int = 10, hold_out_ever
 
 
 def word_embeddings(
-    spark: SparkSession,
-    source: str,
-    dimensions: int = 64,
-    max_distance: int = 2,
-    context_buckets: int = 65_536,
-    iterations: int = 1,
+    spark: SparkSession, source: str, dimensions: int = 64, max_distance: int = 2, iterations: int = 1
 ) -> DataFrame:
     """Learn a dense vector for each word, so that words used alike have a large dot product.
 
     A word's contexts are the words within ``max_distance`` places of it, and on which side they stand.
-    They are hashed into ``context_buckets``, which bounds the model without leaving any word out. Returns
-    ``(word, vector)``, of unit length, for every word that has a neighbour.
+    Returns ``(word, vector)``, of unit length, for every word that has a neighbour.
     """
     contexts = follower_pairs(tokenize(read_lines(spark, source)), max_distance).selectExpr(
-        "stack(2, word, hash(neighbor, 'after'), neighbor, hash(word, 'before')) AS (id, context)"
+        "stack(2, word, xxhash64(neighbor, 'after'), neighbor, xxhash64(word, 'before')) AS (word, term)"
     )
-    counts = contexts.groupBy("id", F.pmod("context", F.lit(context_buckets)).alias("term")).count()
-    return embed_rows(to_sparse_rows(counts), context_buckets, dimensions, iterations).toDF("word", "vector")
+    counts = materialize(contexts.groupBy("word", "term").count()).withColumn("id", F.xxhash64("word"))
+    totals = counts.groupBy("id", "word").agg(F.sum("count").alias("total"))
+    words, overall = materialize_with(totals, mean=F.avg("total"))
+    vectors = embed_rows(cut_into_tiles(counts, whole_rows=False), overall["mean"] or 1, dimensions, iterations)
+    return words.join(vectors, "id").select("word", "vector")
 
 
 def book_topics(
-    spark: SparkSession,
-    source: str,
-    n_topics: int = 20,
-    vocabulary_size: int = 10_000,
-    max_book_share: float = 0.9,
-    iterations: int = 12,
+    spark: SparkSession, source: str, n_topics: int = 20, max_book_share: float = 0.9, iterations: int = 12
 ) -> DataFrame:
     """Learn topics from the words that occur together, and give each book its mix of them.
 
-    The model covers the ``vocabulary_size`` words found in most books. Words in more than
-    ``max_book_share`` of the books, such as articles and licence notices, say nothing about a book and
-    are left out. Returns ``(book_id, topic, share, top_words)`` for every book and topic; a book's
-    shares add up to 1, evenly if it has none of the model's words.
+    The model covers the whole vocabulary but for the words in more than ``max_book_share`` of the books,
+    such as articles and licence notices, which say nothing about a book. Returns
+    ``(book_id, topic, share, top_words)`` for every book and topic; a book's shares add up to 1, evenly
+    if it has no other words than those.
     """
     counts = materialize(
         tokenize(read_book_lines(spark, source))
-        .select("book_id", F.explode_outer("tokens").alias("word"))
-        .groupBy("book_id", "word")
+        .select(F.col("book_id").alias("id"), F.explode_outer("tokens").alias("word"))
+        .groupBy("id", "word")
         .count()
     )
-    vocabulary = _topic_vocabulary(counts, vocabulary_size, max_book_share)
-    terms = spark.range(1, numPartitions=1).select(F.posexplode(constant(vocabulary, "array<string>")))
-    counts = lookup(counts, terms.toDF("term", "word"), ["word"], "left", stored=True)
-    books = to_sparse_rows(counts.withColumnRenamed("book_id", "id"))
+    books, library = materialize_with(counts.select("id").distinct(), size=F.count("*"))
+    spread_of_words = counts.dropna().groupBy("word").agg(F.count("*").alias("n_books"))
+    words, rarest = materialize_with(spread_of_words.withColumn("term", F.xxhash64("word")), n_books=F.min("n_books"))
+    # Where every word is in nearly all books, those have to do.
+    everywhere = words.where(F.col("n_books") > max(max_book_share * library["size"], rarest["n_books"] or 0))
+    telling = lookup(counts.dropna(), everywhere.select("word"), ["word"], "left_anti", stored=True)
+    texts = cut_into_tiles(telling.withColumn("term", F.xxhash64("word")), whole_rows=True)
+    model, mixes = learn_topics(texts, n_topics, iterations)
 
-    model = learn_topics(books, len(vocabulary), n_topics, iterations)
-    top_words = [" ".join(vocabulary[term] for term in np.argsort(-topic)[:_WORDS_PER_TOPIC]) for topic in model.T]
-    return (
-        topic_mixes(books, model)
-        .select(F.col("id").alias("book_id"), F.posexplode("vector").alias("topic", "share"))
-        .withColumn("top_words", F.get(constant(top_words, "array<string>"), F.col("topic")))
-    )
-
-
-def _topic_vocabulary(counts: DataFrame, size: int, max_book_share: float) -> list[str]:
-    """At most ``size`` words. Where every word is in nearly all books, those have to do."""
-    n_books = counts.select("book_id").distinct().count()
-    best = (
-        counts.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.count("*").alias("n_books"), F.sum("count").alias("n"))
-        .withColumn("everywhere", F.col("n_books") > max_book_share * n_books)
-        .orderBy("everywhere", F.desc("n_books"), F.desc("n"), "word")
-        .head(size)
-    )
-    return [row.word for row in best if row.everywhere == best[0].everywhere]
+    uses = model.select("term", F.posexplode("vector").alias("topic", "n"))
+    best = top_k(uses, ["topic"], [F.desc("n"), "term"], _WORDS_PER_TOPIC).join(words, "term")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, " ")
+    shares = F.coalesce("vector", F.array_repeat(F.lit(1 / n_topics), n_topics))
+    rows = books.join(mixes, "id", "left").select("id", F.posexplode(shares).alias("topic", "share"))
+    described = lookup(rows, best.groupBy("topic").agg(listed.alias("top_words")), ["topic"], "left")
+    return described.selectExpr("id AS book_id", "topic", "share", "coalesce(top_words, '') AS top_words")

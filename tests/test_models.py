@@ -49,6 +49,20 @@ def test_topics_recover_the_subjects_of_books(spark, tmp_path):
     assert shares == pytest.approx(np.array([*np.tile(np.eye(3), (6, 1)), [0.5, 0.5, 0], [1 / 3] * 3]), abs=0.05)
 
 
+def test_topics_cover_subjects_whose_words_are_all_rare(spark, tmp_path):
+    draw, common = random.Random(1), " ".join(f"c{number}" for number in range(10_500))
+    books = [subject_lines(draw, SUBJECTS[book % 2], 400) for book in range(4)] + [[common]] * 6
+    found = rows(jobs.book_topics(spark, write_library(tmp_path, books), n_topics=6, iterations=8))
+    main = [max(found[6 * book : 6 * book + 6], key=lambda row: row[2]) for book in range(4)]
+    assert [{word[:3] for word in top_words.split()} for *_, top_words in main] == [{"sea", "the"}, {"law", "the"}] * 2
+
+
+def test_the_models_of_a_library_without_words(spark, tmp_path):
+    source = write_library(tmp_path, [[None]])
+    assert rows(jobs.word_embeddings(spark, source)) == []
+    assert rows(jobs.book_topics(spark, source, n_topics=2, iterations=1)) == [(0, 0, 0.5, ""), (0, 1, 0.5, "")]
+
+
 def violent_weeks(counts: Counter) -> list[str]:
     return [event_line(f"{week:%Y%m%d}", root="19", country=country) for country, week in counts.elements()]
 
