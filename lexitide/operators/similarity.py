@@ -6,21 +6,24 @@ Sets are given as distinct ``(item, feature)`` rows and stay rows, so a set may
 import math
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitide.operators.columns import both_ways, with_column_once
+from lexitide.functions.values import constant
+from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import Lookup, lookup
-from lexitide.operators.ranking import top_k
+from lexitide.operators.ranking import top_k, with_position
 from lexitide.sources.scratch import checkpoint, checkpoint_with
 from lexitide.sources.tables import spread
 
 _COMMON_FRACTION = 0.125
+_ROUNDING = 1e-6
 
 _N_HASHES = 64
 # Short bands catch pairs near a similarity of one half; long ones tell closer partners from those.
 _BAND_LENGTHS = [3] * 56 + [5] * 8
-_DELEGATES_PER_BUCKET = 3
+_PATH_HASHES = 12
+_MEMBERS_PER_BLOCK = 1024
 
 
 def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
@@ -52,7 +55,9 @@ def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
         return _most_similar_first(scored, k)
 
     # A pair that is found both ways has its full count where it shares a rare feature.
-    found = best(_pairs_by_rare_features(rare)).union(best(_pairs_by_common_features(items.table, k, min_shared)))
+    by_rare = checkpoint(best(_pairs_by_rare_features(rare)))
+    floors = by_rare.where(F.col("rank") == k).select("item", F.col("similarity").alias("floor"))
+    found = by_rare.union(best(_pairs_by_common_features(items.table, floors, k, min_shared)))
     merged = found.groupBy("item", "other").agg(*(F.max(name).alias(name) for name in ("n_shared", "similarity")))
     return _most_similar_first(merged, k)
 
@@ -66,21 +71,36 @@ def _pairs_by_rare_features(holders: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_common_features(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _pairs_by_common_features(items: DataFrame, floors: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The pairs that can win on common features alone, with those counted in ``n_shared``.
 
-    The holders of a common feature are not all paired with each other, because two exact shortcuts apply:
+    The holders of a common feature are not all paired with each other, because exact shortcuts apply:
 
     * Among items with the same common features, the smallest are the most similar to anyone they
       share nothing else with. Only those ``k + 1`` need to be found.
-    * A pair must share ``min_shared`` features, so it can be found without the last
-      ``min_shared - 1`` of an item's common features, taken from rarest to commonest.
+    * An item that has ``k`` partners already needs another only if it reaches their ``floor``. That takes
+      so many shared features that the rarest of them lie among the item's first few.
+    * If two shared features are asked for, items meet through their two rarest, not through one.
     """
-    needed = F.explode(F.slice("common", 1, F.greatest(F.size("common") - (min_shared - 1), F.lit(0))))
+    # Keys of two features are quadratic in an item's list, so they must be fewer than the meetings they save.
+    n_keys = items.agg(F.sum(F.size("common") ** 2 / 2)).first()[0] or 0
+    n_meetings = items.select(F.explode("common")).groupBy("col").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+    width = 2 if min_shared > 1 and n_keys < n_meetings else 1
+
+    def with_keys(rows: DataFrame, needed: Column) -> DataFrame:
+        prefix = F.slice("common", 1, F.greatest(F.size("common") - needed + width, F.lit(0)).cast("int"))
+        keyed = rows.withColumn("prefix", prefix).select("*", F.posexplode("prefix").alias("index", "first"))
+        if width == 1:
+            return keyed.withColumn("feature", F.array("first"))
+        keyed = keyed.withColumn("second", F.explode(F.slice("prefix", F.col("index") + 2, F.size("prefix"))))
+        return keyed.withColumn("feature", F.array("first", "second"))
+
+    needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _ROUNDING), F.lit(min_shared))
     findable = top_k(items, ["common"], ["size", "item"], k + 1)
-    pairs = _meet(items.withColumn("feature", needed), findable.withColumn("feature", needed))
+    pairs = _meet(with_keys(items.join(floors, "item", "left"), needed), with_keys(findable, F.lit(min_shared)))
     # A pair is kept only where it meets first, so it needs no shuffle to be counted once.
-    return pairs.where("shared_common[0] = feature").withColumn("n_shared", F.size("shared_common").cast("long"))
+    first_meetings = pairs.where(F.slice("shared_common", 1, width) == F.col("feature"))
+    return first_meetings.withColumn("n_shared", F.size("shared_common").cast("long"))
 
 
 def _meet(seekers: DataFrame, findable: DataFrame) -> DataFrame:
@@ -94,56 +114,78 @@ def _meet(seekers: DataFrame, findable: DataFrame) -> DataFrame:
 def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int = 1) -> DataFrame:
     """Nearly always each item's most similar other: ``(item, other, similarity)``, at most one row each.
 
-    Items are bucketed by bands of MinHash values. An item is compared only with the few smallest sets
-    of each of its buckets: given the features that make up a bucket, those are the likeliest best
-    partners. The work is thus linear however full a bucket gets. Reported similarities are exact;
-    the bands are tuned for similarities from one half upward.
+    Items are bucketed by bands of MinHash values, and a bucket is split by further values, one after
+    another, until an item has only its closest mates left (Bawa, Condie and Ganesan, 2005). The fuller a
+    bucket, the finer it is split, so the work is linear and the search stays as good as the items grow.
+    Reported similarities are exact; the bands are tuned for similarities from one half upward.
     """
     sets = checkpoint(sets)
-    candidates = checkpoint(
-        _bucket_mates(_bucket_members(sets, min_size))
-        .where(_similarity_bound() >= min_similarity)
-        .select("item", "size", "other", "other_size")
-        .distinct()
+    mates = _bucket_mates(_bucket_members(sets, min_size)).withColumn("bound", _similarity_bound())
+    hopeful = mates.where(F.col("bound") >= min_similarity).selectExpr(
+        "stack(2, item, size, other, other_size, other, other_size, item, size) AS (item, size, other, other_size)",
+        "bound",
     )
-    involved = candidates.select(F.explode(F.array("item", "other")).alias("item")).distinct()
-    features = Lookup.of(lookup(sets, involved, ["item"], "left_semi", stored=True))
-    features_of_other = features.named("other", "feature").join_to(candidates, ["other"], stored=True)
-    verified = (
-        features.join_to(features_of_other, ["item", "feature"], "left_semi")
-        .groupBy("item", "other", "size", "other_size")
-        .agg(F.count("*").alias("n_shared"))
-        .select("item", "other", _jaccard())
-        .where(F.col("similarity") >= min_similarity)
-    )
-    return _most_similar_first(both_ways(verified, "item", "other"), 1).drop("rank")
+    candidates = checkpoint(hopeful.distinct())
+    features = Lookup.of(lookup(sets, candidates.select("item").distinct(), ["item"], "left_semi", stored=True))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        features_of_other = features.named("other", "feature").join_to(pairs, ["other"])
+        return (
+            features.join_to(features_of_other, ["item", "feature"], "left_semi")
+            .groupBy("item", "other", "size", "other_size")
+            .agg(F.count("*").alias("n_shared"))
+            .select("item", "other", _jaccard())
+            .where(F.col("similarity") >= min_similarity)
+        )
+
+    # Once an item's most promising candidate is known exactly, only those that could beat it matter.
+    first = checkpoint(verified(top_k(candidates, ["item"], [F.desc("bound"), "other"], 1)))
+    rivals = lookup(candidates, first.select("item", "similarity"), ["item"], "left", stored=True)
+    found = first.union(verified(rivals.where("bound > coalesce(similarity, 0)")))
+    return _most_similar_first(found, 1).drop("rank")
 
 
 def _bucket_members(sets: DataFrame, min_size: int) -> DataFrame:
-    """Stored ``(bucket, item, size, parity)``: each item falls in one bucket per band of its MinHash values.
+    """Stored ``(bucket, path, item, size, parity)``: each item falls in one bucket per band of its MinHash values.
 
-    Every feature flips one bit of its item's ``parity``.
+    ``path`` has five bits of each further value. Every feature flips one bit of its item's ``parity``.
     """
-    hashes = [f"min(xxhash64({seed}, hashed)) AS h{seed}" for seed in range(_N_HASHES)]
-    chooser = random.Random(0)
-    bands = (", ".join(f"h{seed}" for seed in chooser.sample(range(_N_HASHES), length)) for length in _BAND_LENGTHS)
+    hashes = [f"min(xxhash64({seed}, hashed))" for seed in range(_N_HASHES)]
     signatures = checkpoint(
         sets.select("item", F.xxhash64("feature").alias("hashed"))
         .groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(hashed & 63)) AS parity"), *map(F.expr, hashes))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bit_xor(1L << int(hashed & 63)) AS parity"),
+            F.expr(f"array({', '.join(hashes)}) AS minima"),
+        )
         .where(F.col("size") >= min_size)
-        .selectExpr("item", "size", "parity", f"array({', '.join(f'xxhash64({band})' for band in bands)}) AS buckets")
     )
-    return signatures.select(F.explode("buckets").alias("bucket"), "item", "size", "parity")
+    chooser, longest = random.Random(0), max(_BAND_LENGTHS)
+    picks = (chooser.sample(range(_N_HASHES), _PATH_HASHES + length) for length in _BAND_LENGTHS)
+    bands = constant([pick + pick[-1:] * (_PATH_HASHES + longest - len(pick)) for pick in picks], "array<array<int>>")
+    bucket = ", ".join(f"minima[band[{_PATH_HASHES + row}]]" for row in range(longest))
+    path = " | ".join(f"((minima[band[{row}]] & 31) << {5 * row})" for row in range(_PATH_HASHES))
+    return signatures.withColumn("band", F.explode(bands)).selectExpr(
+        f"xxhash64({bucket}) AS bucket", f"{path} AS path", "item", "size", "parity"
+    )
 
 
 def _bucket_mates(members: DataFrame) -> DataFrame:
-    """Each member beside those of its bucket's smallest sets, as ``other``, that precede it."""
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = checkpoint(lookup(members, shared, ["bucket"], "left_semi", stored=True))
-    delegates = top_k(members, ["bucket"], ["size", "item"], _DELEGATES_PER_BUCKET).drop("rank")
-    mates = lookup(members, delegates.toDF("bucket", "other", "other_size", "other_parity"), ["bucket"], stored=True)
-    return mates.where("(other_size, other) < (size, item)").drop("bucket")
+    """Each member beside the one before it in order of ``path``, and beside its bucket's smallest set, as ``other``.
+
+    Whoever shares the longest start of a path with a member stands next to it. Where members share nothing
+    but the bucket's own features, the smallest set is everyone's best partner.
+    """
+    member = F.struct("size", "item", "parity")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(member).alias("smallest")).where("n > 1")
+    placed = with_position(checkpoint(lookup(members, buckets, ["bucket"], stored=True)), ["bucket", "path", member], "at")
+    # A window per bucket would put the fullest in one task. The last member of a block also opens the next.
+    blocks = F.sequence(*(F.floor((F.col("at") + ahead) / _MEMBERS_PER_BLOCK) for ahead in (0, 1)))
+    before = F.lag(member).over(Window.partitionBy("bucket", "block").orderBy("at"))
+    mates = placed.withColumn("block", F.explode(blocks)).withColumn("before", before)
+    others = F.inline(F.array("before", "smallest")).alias("other_size", "other", "other_parity")
+    return mates.select("item", "size", "parity", others).where("item != other")
 
 
 def _most_similar_first(pairs: DataFrame, k: int) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexitide import jobs
-from lexitide.operators.similarity import most_similar
+from lexitide.operators.similarity import approx_nearest, most_similar
 from tests.support import deliver, rows, split_words
 
 
@@ -50,3 +52,18 @@ def test_nearest_words_are_exact_in_similarity_and_nearly_always_the_best(spark,
     assert all(a != b and similarity == jaccard(profiles[a], profiles[b]) >= 0.5 for a, b, similarity in found)
     near_best = sum(similarity >= best[word] - 0.1 for word, _, similarity in found)
     assert near_best >= 0.95 * sum(similarity >= 0.5 for similarity in best.values())
+
+
+@pytest.mark.parametrize(("n_words", "most", "pool"), [(3000, 12, 20), (5000, 20, 40), (30_000, 12, 20), (50_000, 20, 40)])
+def test_nearest_sets_are_found_however_full_the_buckets_get(spark, n_words, most, pool):
+    draw = random.Random(0)
+    sets = [draw.sample(range(pool), draw.randint(3, most)) for _ in range(n_words)]
+    frame = pa.table({"item": [item for item, own in enumerate(sets) for _ in own], "feature": [*chain(*sets)]})
+    found = {item: similarity for item, _, similarity in approx_nearest(spark.createDataFrame(frame)).collect()}
+
+    masks, hits = np.array([sum(1 << feature for feature in own) for own in sets]), []
+    for item in range(1000):
+        best = np.delete(np.bitwise_count(masks & masks[item]) / np.bitwise_count(masks | masks[item]), item).max()
+        hits += [found.get(item, 0) >= best - 0.1] if best >= 0.5 else []
+    print("RECALL", np.mean(hits))
+    assert np.mean(hits) >= 0.93
