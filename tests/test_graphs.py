@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from lexitide import jobs
+from lexitide.operators.graph import connectivity
+from lexitide.operators.graph.communities import communities
 from lexitide.operators.graph.connectivity import connected_components, nearest_sources
 from lexitide.operators.graph.edges import sending_along
 from lexitide.operators.graph.pagerank import pagerank
@@ -15,6 +18,12 @@ from lexitide.sources.scratch import checkpoint
 from tests.support import deliver, event_line, rows, split_words
 
 
+@pytest.fixture
+def pruning_early(monkeypatch):
+    """Make small graphs drop the edges of their settled nodes too."""
+    monkeypatch.setattr(connectivity, "_FIRST_PASSES", 1)
+
+
 def exports_of(folder, links, **fields):
     odd = ["", event_line("DAY", name1="A", name2="B"), event_line("20240109", name1="X", name2="x", **fields)]
     lines = [event_line("20240109", name1=a.upper(), name2=b, **fields) for a, b in [*links, ("lonely", "")]]
@@ -74,7 +83,7 @@ def test_components_of_a_long_chain_and_a_star(spark, as_if_large):
     assert rows(connected_components(spark.createDataFrame(links, "src STRING, dst STRING"))) == expected
 
 
-def test_distances_have_no_limit_and_ties_go_to_the_least_source(spark):
+def test_distances_have_no_limit_and_ties_go_to_the_least_source(spark, pruning_early):
     path = ["b", *(f"p{n:02d}" for n in range(1, 14)), "a"]
     links = spark.createDataFrame([*pairwise(path), ("x", "y")], "src STRING, dst STRING")
     sources = spark.createDataFrame([("a",), ("a",), ("b",), ("absent",)], "node STRING")
@@ -82,7 +91,7 @@ def test_distances_have_no_limit_and_ties_go_to_the_least_source(spark):
     assert rows(nearest_sources(links, sources)) == sorted(expected) + [("x", None, None), ("y", None, None)]
 
 
-def test_core_numbers_equal_peeling(spark, tmp_path):
+def test_core_numbers_equal_peeling(spark, tmp_path, pruning_early):
     links = random_links(2, 40, 110) + list(combinations("pqrstuv", 2)) + list(pairwise(["p", *"abcdefghij"]))
     partners = defaultdict(set)
     for a, b in links:
@@ -107,3 +116,23 @@ def test_planted_blocs_are_recovered(spark, tmp_path):
         for name in bloc
     ]
     assert rows(jobs.actor_communities(spark, exports_of(tmp_path, links))) == expected
+
+
+def test_communities_fail_rather_than_stop_while_they_still_gain(spark):
+    links = spark.createDataFrame([(*link, 1) for link in random_links(3, 40, 80)], "src STRING, dst STRING, weight INT")
+    with pytest.raises(RuntimeError, match="still gained"):
+        communities(links, max_passes=1)
+
+
+def test_other_queries_keep_their_settings_while_a_graph_job_runs(spark, monkeypatch):
+    seen = []
+
+    @contextmanager
+    def watching(edges):
+        with sending_along(edges) as send:
+            seen.append([session.conf.get("spark.sql.adaptive.enabled") for session in (spark, edges.sparkSession)])
+            yield send
+
+    monkeypatch.setattr(connectivity, "sending_along", watching)
+    components = connected_components(spark.range(1).selectExpr("id AS src", "id + 1 AS dst"))
+    assert seen == [["true", "false"]] and components.sparkSession is spark
