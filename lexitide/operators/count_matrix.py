@@ -65,7 +65,8 @@ def cut_into_tiles(stored_counts: DataFrame, whole_rows: bool) -> CountMatrix:
         entries = entries.sort_by([("id", "ascending"), ("term", "ascending")])
         (ids, row), (terms, column) = (np.unique(entries[name], return_inverse=True) for name in ("id", "term"))
         fields = zip(_FIELD_TYPES.items(), Tile(ids, terms, row, column, entries["count"].to_numpy()))
-        return pa.table({"tile": entries["tile"][:1]} | {name: [a.astype(kind).tobytes()] for (name, kind), a in fields})
+        packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in fields}
+        return pa.table({"tile": entries["tile"][:1], **packed})
 
     schema = ", ".join(["tile INT", *(f"{name} BINARY" for name in _FIELD_TYPES)])
     entries = stored_counts.select(tile, "id", "term", "count").repartitionById(down * across, "tile")

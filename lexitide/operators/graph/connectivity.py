@@ -67,8 +67,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
                 recent = recent.where(F.col("distance") >= frontier - 1)
                 for distance in range(frontier, frontier + _STEPS_PER_PASS):
                     offers = send(recent.where(F.col("distance") == distance))
-                    known = recent.union(offers.selectExpr("node", "distance + 1", "source"))
-                    recent = known.groupBy("node").agg(F.expr("min((distance, source)) AS best")).select("node", "best.*")
+                    known = recent.union(offers.selectExpr("node", "distance + 1", "source")).groupBy("node")
+                    recent = known.agg(F.expr("min((distance, source)) AS best")).select("node", "best.*")
                 recent, reached = materialize_with(recent, farthest=F.max("distance"))
                 layers.append(recent.where(F.col("distance") > frontier))
                 frontier += _STEPS_PER_PASS

@@ -84,7 +84,8 @@ def _pairs_by_common_features(items: DataFrame, floors: DataFrame, k: int, min_s
     """
     # Keys of two features are quadratic in an item's list, so they must be fewer than the meetings they save.
     n_keys = items.agg(F.sum(F.size("common") ** 2 / 2)).first()[0] or 0
-    n_meetings = items.select(F.explode("common")).groupBy("col").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+    holders = items.select(F.explode("common")).groupBy("col").count()
+    n_meetings = holders.agg(F.sum(F.col("count") ** 2)).first()[0] or 0
     width = 2 if min_shared > 1 and n_keys < n_meetings else 1
 
     def with_keys(rows: DataFrame, needed: Column) -> DataFrame:
@@ -179,7 +180,8 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
     """
     member = F.struct("size", "item", "parity")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(member).alias("smallest")).where("n > 1")
-    placed = with_position(checkpoint(lookup(members, buckets, ["bucket"], stored=True)), ["bucket", "path", member], "at")
+    sharing = checkpoint(lookup(members, buckets, ["bucket"], stored=True))
+    placed = with_position(sharing, ["bucket", "path", member], "at")
     # A window per bucket would put the fullest in one task. The last member of a block also opens the next.
     blocks = F.sequence(*(F.floor((F.col("at") + ahead) / _MEMBERS_PER_BLOCK) for ahead in (0, 1)))
     before = F.lag(member).over(Window.partitionBy("bucket", "block").orderBy("at"))

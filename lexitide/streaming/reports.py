@@ -78,7 +78,8 @@ def run_report_stream(
         totals = add_totals(store.read("totals", _TOTALS).where(~closed_at(before)).union(added), group)
         totals = store.stage("totals", totals)
         if lateness:
-            clock = max(filter(None, [before, batch.agg(F.max("delivered_at").cast("string")).first()[0]]), default=None)
+            newest = batch.agg(F.max("delivered_at").cast("string")).first()[0]
+            clock = max(filter(None, [before, newest]), default=None)
             store.stage_append("ranked", R.rank_reports(totals.where(closed_at(clock)), reports))
             store.commit(batch=batch_id, clock=clock)
         else:

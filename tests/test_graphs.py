@@ -119,7 +119,7 @@ def test_planted_blocs_are_recovered(spark, tmp_path):
 
 
 def test_communities_fail_rather_than_stop_while_they_still_gain(spark):
-    links = spark.createDataFrame([(*link, 1) for link in random_links(3, 40, 80)], "src STRING, dst STRING, weight INT")
+    links = spark.createDataFrame(random_links(3, 40, 80), "src STRING, dst STRING").selectExpr("*", "1 AS weight")
     with pytest.raises(RuntimeError, match="still gained"):
         communities(links, max_passes=1)
 

@@ -54,7 +54,9 @@ def test_nearest_words_are_exact_in_similarity_and_nearly_always_the_best(spark,
     assert near_best >= 0.95 * sum(similarity >= 0.5 for similarity in best.values())
 
 
-@pytest.mark.parametrize(("n_words", "most", "pool"), [(3000, 12, 20), (5000, 20, 40), (30_000, 12, 20), (50_000, 20, 40)])
+@pytest.mark.parametrize(
+    ("n_words", "most", "pool"), [(3000, 12, 20), (5000, 20, 40), (30_000, 12, 20), (50_000, 20, 40)]
+)
 def test_nearest_sets_are_found_however_full_the_buckets_get(spark, n_words, most, pool):
     draw = random.Random(0)
     sets = [draw.sample(range(pool), draw.randint(3, most)) for _ in range(n_words)]

@@ -93,7 +93,8 @@ def test_a_watchlist_may_outgrow_the_plan_between_runs(spark, feed):
     feed.deliver("2024-01-13", "")
     with failing_after_commit():
         feed.run(jobs.stream_weekly_reports, watchlist=names, **options)
-    assert feed.run(jobs.stream_weekly_reports, watchlist=names, **options) == [("trending_leaders", LABEL, "lomi", 7, 1)]
+    reported = feed.run(jobs.stream_weekly_reports, watchlist=names, **options)
+    assert reported == [("trending_leaders", LABEL, "lomi", 7, 1)]
     assert feed.rejected() == [("0.tsv", "bad_date"), ("1.tsv", "bad_date")]
     assert [path.name for path in (feed.output / "checkpoints").iterdir()] == ["totals"]
 

@@ -89,7 +89,8 @@ def test_exactly_three_times_the_baseline_is_no_spike(run):
 
 
 def test_zones_follow_chains_and_cross_the_date_line(run):
-    sites = [(0, 0), ("-0.0", "0.00"), (0, 0.899), (0, 1.798), (0, 2.698), (10, 179.9), (10, -179.9), (91, 0), ("1e1", 0)]
+    sites = [(0, 0), ("-0.0", "0.00"), (0, 0.899), (0, 1.798), (0, 2.698)]
+    sites += [(10, 179.9), (10, -179.9), (91, 0), ("1e1", 0)]
     assert run(jobs.violence_zones, *(violence("", 2, latitude=north, longitude=east) for north, east in sites)) == [
         (WEEK, 1, 0, 0, 3, 4, 8),
         (WEEK, 2, 10, -179.9, 2, 2, 4),
@@ -118,7 +119,8 @@ def test_news_file_validation(run):
 
 
 def test_unlisted_codes_ignore_case_and_scheme_but_not_leading_zeros(run):
-    lines = [event_line(DAY, code="42", country1="ZZ", country2="zz"), event_line("20240104", code="042", country1="zz")]
+    lines = [event_line(DAY, code="42", country1="ZZ", country2="zz")]
+    lines += [event_line("20240104", code="042", country1="zz")]
     lists = {"event_codes": [("042", "04", "Visit")], "country_codes": [("AAA", "actor", "Aland")]}
     assert run(jobs.news_unlisted_codes, *lines, event_line(DAY, country="aaa"), **lists) == [
         ("actor_country", "zz", 3, WEEK, date(2024, 1, 9)),
