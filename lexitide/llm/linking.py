@@ -77,7 +77,10 @@ def member_contents(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame, plausible: Column, contents: DataFrame) -> DataFrame:
-    """``(src, dst, src_text, dst_text)`` for each pivot and member that are ``plausible``, from ``(node, text)`` rows."""
+    """``(src, dst, src_text, dst_text)`` for each pivot and member that are ``plausible``.
+
+    That test may use ``sketch`` and ``pivot.sketch``. ``contents`` are the members' ``(node, text)`` rows.
+    """
     pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "sketch")).alias("pivot"))
     pairs = lookup(members, pivots, ["bucket"], stored=True).where((F.col("node") != F.col("pivot.node")) & plausible)
     pairs = pairs.selectExpr("pivot.node AS src", "node AS dst").distinct()
@@ -138,7 +141,9 @@ def stray_tiles(families: DataFrame, load: Column) -> DataFrame:
     return tiled.drop("largest", "total", "n_groups")
 
 
-def tiles(rows: DataFrame, key: str, on_left: Column, left_load: Column, on_right: Column, right_load: Column) -> DataFrame:
+def tiles(
+    rows: DataFrame, key: str, on_left: Column, left_load: Column, on_right: Column, right_load: Column
+) -> DataFrame:
     """Copy rows so that each left row meets each right row of its ``key`` in exactly one ``tile``.
 
     Each side of a key is cut into as many blocks as its load says, by the hash of ``node``, and a tile is

@@ -80,7 +80,8 @@ class MinHash:
         shingles, offsets = self.shingle_sets(texts)
         filled = np.diff(offsets) > 0
         halves = mix(shingles).view(np.uint32).reshape(-1, 2).T.copy()
-        factors, shifts = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        factors, shifts = random.integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
         minima, permuted = np.zeros((len(texts), self.permutations), np.uint64), np.empty(len(shingles), np.uint32)
         for number, (factor, shift) in enumerate(zip(factors | 1, shifts)):
             np.multiply(halves[number % 2], factor, out=permuted)
@@ -113,9 +114,12 @@ class MinHash:
 
     def differing_in_columns(self, a: Column, b: Column) -> Column:
         """How many minima differ: each one's bits are folded onto its lowest, and those are counted."""
-        words = [a[i].bitwiseXOR(b[i]) for i in range(self.permutations * self.bits // 64)]
-        folded = (reduce(lambda x, y: x.bitwiseOR(y), (F.shiftrightunsigned(w, n) for n in range(self.bits))) for w in words)
-        return sum(F.bit_count(word.bitwiseAND(self._lowest_bits)) for word in folded)
+
+        def count(word: Column) -> Column:
+            folded = reduce(lambda x, y: x.bitwiseOR(y), (F.shiftright(word, shift) for shift in range(self.bits)))
+            return F.bit_count(folded.bitwiseAND(self._lowest_bits))
+
+        return sum(count(a[index].bitwiseXOR(b[index])) for index in range(self.permutations * self.bits // 64))
 
     def differing_in_arrays(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         folded = reduce(np.bitwise_or, ((a ^ b) >> shift for shift in range(self.bits)))
@@ -163,7 +167,7 @@ def _node() -> Column:
 def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
     results = "n_shingles long, signature array<long>, buckets array<long>"
     sketches = Stored.of(map_texts(docs, lambda: minhash.sketch, results, ["doc_id", _node()])).rows
-    items = sketches.where("n_shingles > 0").select("node", F.struct("n_shingles", "signature").alias("sketch"), "buckets")
+    items = sketches.where("n_shingles > 0").selectExpr("node", "(n_shingles, signature) AS sketch", "buckets")
     groups = _link(Stored.of(items.distinct()).rows, docs.select(_node(), text_or_empty().alias("text")), minhash)
 
     placed = Stored.of(linking.with_group(sketches.select("node", "doc_id", "n_shingles"), groups)).rows
@@ -185,7 +189,8 @@ def _link(items: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     families = linking.open_families(members, groups)
     if not families.n:
         return groups
-    hopeful = Stored.of(families.rows.join(_sharing_enough(contents.join(families.rows, "node", "semi"), minhash), "node"))
+    unsettled = contents.join(families.rows, "node", "semi")
+    hopeful = Stored.of(families.rows.join(_sharing_enough(unsettled, minhash), "node"))
     load = F.greatest(F.lit(1 / _TILE_DOCUMENTS), own.n_shingles / _TILE_SHINGLES)
     tiled = linking.stray_tiles(hopeful.rows, load).select("tile", "is_left", "group", "sketch.signature", "text")
     return linking.merge_groups(groups, map_tiles(tiled, partial(_confirm_tiles, minhash), _LINKS))
@@ -219,7 +224,8 @@ def _confirm_pairs(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Itera
             shingles, offsets = minhash.shingle_sets(texts.dictionary)
             sets, (src, dst) = np.split(shingles, offsets[1:-1]), texts.indices.to_numpy().reshape(2, -1)
             shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(src, dst)])
-            yield pairs.select(["src", "dst"]).filter(minhash.links(shared, np.diff(offsets)[src], np.diff(offsets)[dst]))
+            linked = minhash.links(shared, np.diff(offsets)[src], np.diff(offsets)[dst])
+            yield pairs.select(["src", "dst"]).filter(linked)
 
 
 def _confirm_tiles(minhash: MinHash, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

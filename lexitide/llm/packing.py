@@ -54,7 +54,8 @@ def pack_pieces(docs: DataFrame, vocabulary: str | Path, length: int = 1024, sep
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(str(vocabulary))
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+    splits_plainly = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not splits_plainly:
         raise ValueError(f"{vocabulary} is not a plain byte-level tokenizer")
     if length < 1 or not 0 <= separator < tokenizer.get_vocab_size():
         raise ValueError("the length must be positive, and the separator an id of the vocabulary")

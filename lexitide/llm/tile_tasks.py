@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from lexitide.llm.arrays import run_starts
 
+Compare = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
-def map_tiles(tiled: DataFrame, compare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+
+def map_tiles(tiled: DataFrame, compare: Compare, schema: str) -> DataFrame:
     """Call ``compare`` with batches of whole tiles, in each of which the right side comes first.
 
     Most tiles are a few rows, so a call for each one, as a grouped map makes, would cost more than its work.

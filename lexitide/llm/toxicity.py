@@ -118,9 +118,9 @@ class _Reading(NamedTuple):
         offsets = offsets_of(1 + n_grams + np.clip(chars - 1, 0, LONGEST_STEM))
         rows = np.empty(offsets[-1], np.int32)
         for part in bounded_slices(chars, _CHARS_PER_PASS):
-            free = offsets[:-1][part] + 1
-            rows[free - 1] = hash_strings(words.distinct[part]) % TABLE_ROWS
-            for grams, gram_offsets in [*character_grams(words.distinct[part], GRAM_ORDERS), _stems(words.distinct[part])]:
+            some, free = words.distinct[part], offsets[:-1][part] + 1
+            rows[free - 1] = hash_strings(some) % TABLE_ROWS
+            for grams, gram_offsets in [*character_grams(some, GRAM_ORDERS), _stems(some)]:
                 rows[ranges(free, np.diff(gram_offsets))] = (grams & TABLE_ROWS - 1) + TABLE_ROWS
                 free += np.diff(gram_offsets)
         return cls(words, rows, offsets)
@@ -223,7 +223,8 @@ def _train(
         optimizer.step(by_weight, pace * training.rate)
         # Plain gradient steps move a rare word little, so the network cannot just memorise documents.
         rows, row_offsets = reading.rows_of(codes[worst[worst >= 0]])
-        by_row = by_input[worst >= 0][owners(row_offsets)] * np.where(rows < TABLE_ROWS, _WORD_WEIGHT, _GRAM_WEIGHT)[:, None]
+        shares = np.where(rows < TABLE_ROWS, _WORD_WEIGHT, _GRAM_WEIGHT)
+        by_row = shares[:, None] * by_input[worst >= 0][owners(row_offsets)]
         np.subtract.at(embeddings, rows, pace * training.embedding_rate * by_row)
 
 

@@ -27,14 +27,14 @@ def shingles(text: str | None) -> set:
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
     sets = dict(enumerate(map(shingles, texts)))
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and 4 * len(x & y) >= 3 * len(x | y)]
     return [(n, len(sets[n]), least, n == least) for n, least in least_reachable(sets, links).items()]
 
 
 def test_components_equal_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(minhash, "_TILE_DOCUMENTS", 25)
     draw = random.Random(0)
-    lost_original, passage, long_text, chain = sentence(draw, 110), sentence(draw, 60), sentence(draw, 3000), [sentence(draw, 60)]
+    lost_original, passage, long_text, *chain = (sentence(draw, n_words) for n_words in (110, 60, 3000, 60))
     for _ in range(25):
         chain.append(edited(draw, chain[-1], 1))
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, long_text, edited(draw, long_text, 60), "One\tTWO", "one two", "É", "é"]
@@ -65,7 +65,8 @@ def test_bit_counts_estimate_the_similarity_without_bias(spark, bits):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     draw = random.Random(1)
     a, b, c, d = (sentence(draw, 80) for _ in range(4))
-    given = [(5, a), (5, a), (7, edited(draw, a, 1)), (None, a), (5, b), (None, c), (None, c), (8, d), (9, None), (10, "")]
+    given = [(5, a), (5, a), (7, edited(draw, a, 1)), (None, a), (5, b)]
+    given += [(None, c), (None, c), (8, d), (9, None), (10, "")]
     docs = with_clashing_columns(spark.createDataFrame(given, "doc_id BIGINT, text STRING"))
     expected = [(None, c), *sorted([(5, a), (5, b)]), (8, d), (9, None), (10, "")]
     assert rows(drop_near_duplicates(docs)) == [(*row, *CLASHING_NAMES) for row in expected]

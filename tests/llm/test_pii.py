@@ -36,8 +36,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_base_spans_equal_plain_patterns_on_random_fragments(spark):
     draw = random.Random(0)
-    fragments = [*"a_@.-+ ()7😀\n", "  ", "x@y.zz", "1.2.3.", "0255.", "256", "0.", "4111 1111 1111 1111", "4222222222222"]
-    fragments += ["+49 30 1234567", " version ", " isbn "]
+    fragments = [*"a_@.-+ ()7😀\n", "  ", "x@y.zz", "1.2.3.", "0255.", "256", "0."]
+    fragments += ["4111 1111 1111 1111", "4222222222222", "+49 30 1234567", " version ", " isbn "]
     texts = [*ODD_TEXTS, *("".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(2000))]
     found = rows(find_personal_data(documents(spark, texts), BASE_RECOGNIZERS))
     assert [[span[:3] for span in spans] for _, spans in found] == [plain_spans(text or "") for text in texts]

@@ -17,7 +17,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     draw = random.Random(0)
     a, b, c, d, footer = (sentence(draw, 40) for _ in range(5))
     rewrapped = "\n".join(" ".join(d.split()[start : start + 20]) for start in (0, 20))
-    texts = [f"Home\n{a}\n{footer}", "too short", None, f"{b}\n{footer.upper()}", f"{c} Ask me@mail.example.", d, rewrapped, a]
+    texts = [f"Home\n{a}\n{footer}", "too short", None, f"{b}\n{footer.upper()}"]
+    texts += [f"{c} Ask me@mail.example.", d, rewrapped, a]
     docs = spark.createDataFrame([(n, text, None, "web", None) for n, text in enumerate(texts)], DOCUMENTS)
     with_clashing_columns(docs).write.parquet(str(tmp_path / "documents.parquet"))
 

@@ -82,7 +82,8 @@ def test_digests_describe_the_operators_outputs(spark, odd):
     def digest(text: str) -> str:
         return sha256(text.encode()).hexdigest()
 
-    words, data = (Tokenizer.from_file(str(tokenizer_file(f"{name}.json"))) for name in ("word_bpe_49k", "byte_bpe_50k"))
+    words = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+    data = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     ids = words.encode(TEXT).ids
     assert rows(queries.bpe_digests(spark, odd))[-1] == (
         (3, len(ids), digest(" ".join(map(str, ids))), digest(words.decode(ids)))
