@@ -46,6 +46,11 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once; inside a lambda Spark would evaluate it again for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def other_columns() -> Column:
     """All columns but ``text`` in one struct ``others``, where their names can clash with nothing."""
     return F.struct("*").dropFields("text").alias("others")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
-from lexitide.llm.documents import other_columns, with_new_text
+from lexitide.llm.documents import let, other_columns, with_new_text
 from lexitide.llm.linking import Stored
 from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import with_group_totals
@@ -24,6 +24,7 @@ from lexitide.operators.joins import with_group_totals
 _WORD_BITS = 60
 _NARROW_COUNTER, _WIDE_COUNTERS = 5, (10, 15, 20, 30)
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
+_MIN_PIECE_CHARS, _ANCHOR_CHARS = 64, 16
 _TILE_LINES, _TILE_CHARS = 1000, 1_000_000
 
 
@@ -33,6 +34,8 @@ class FuzzyLines:
 
     min_percent: int = 90
     """The least edit similarity: one minus the Levenshtein distance over the longer normal form's length."""
+    max_exact_chars: int = 1000
+    """Longer lines are compared piece by piece, which can understate their similarity but never overstates it."""
     fingerprint_bits: int = 240
     block_bits: int = 30
     """Shorter blocks find more distant lines, but should have more values than the corpus has lines."""
@@ -47,8 +50,8 @@ class FuzzyLines:
         return self.fingerprint_bits // _WORD_BITS
 
     def blocks(self, sketch: Column) -> list[Column]:
-        longs, mask = (sketch[f"bits{number}"] for number in range(self.n_longs)), (1 << self.block_bits) - 1
-        return [F.shiftright(bits, at).bitwiseAND(mask) for bits in longs for at in range(0, _WORD_BITS, self.block_bits)]
+        starts, mask = range(0, _WORD_BITS, self.block_bits), (1 << self.block_bits) - 1
+        return [F.shiftright(sketch[f"bits{n}"], at).bitwiseAND(mask) for n in range(self.n_longs) for at in starts]
 
     def could_link(self, a: Column, b: Column) -> Column:
         """Whether two sketches share a block, and are close in length and in bits."""
@@ -60,18 +63,13 @@ class FuzzyLines:
     def links(self, a: Column, b: Column) -> Column:
         """Whether two normal forms are similar enough.
 
-        The full distance is quadratic. Editing word into word, counted from either end, gives upper
-        bounds in linear time, and these settle most true copies.
+        The exact distance is quadratic, so it is computed only where the cheaper :func:`anchored_distance`
+        says no, and only up to ``max_exact_chars``.
         """
-        allowed = F.floor(F.greatest(F.length(a), F.length(b)) * float(100 - self.min_percent) / 100).cast("int")
-
-        def by_words(x: Column, y: Column) -> Column:
-            costs = F.zip_with(x, y, lambda p, q: F.when(p == q, 0).otherwise(_word_cost(p, q)))
-            return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
-
-        x, y = F.split(a, " "), F.split(b, " ")
-        settled = (by_words(x, y) <= allowed) | (by_words(F.reverse(x), F.reverse(y)) <= allowed)
-        return settled | (F.call_function("levenshtein", a, b, allowed) >= 0)
+        longest = F.greatest(F.length(a), F.length(b))
+        allowed = F.floor(longest * float(100 - self.min_percent) / 100).cast("int")
+        exactly = (longest <= self.max_exact_chars) & (F.call_function("levenshtein", a, b, allowed) >= 0)
+        return F.when(anchored_distance(a, b, allowed) <= allowed, True).otherwise(exactly)
 
 
 def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -130,6 +128,48 @@ def simhash(lines: DataFrame, max_words: int, fuzzy: FuzzyLines = FuzzyLines())
     )
 
 
+def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
+    """The length of a good edit script, and so at least the Levenshtein distance, in far less than quadratic time.
+
+    The shorter text is taken piece by piece. The characters after a piece are looked for in the other text,
+    near where they are expected, and that anchor ends the stretch that the piece is edited into.
+    """
+
+    def walk(pair: Column) -> Column:
+        def anchor(probe: Column, expected: Column, radius: Column) -> Column:
+            start = F.greatest(expected - radius, F.lit(0))
+            found = F.instr(pair.long.substr(start + 1, expected - start + radius + _ANCHOR_CHARS), probe)
+            return F.when(found > 0, start + found - 1)
+
+        def step(done: Column, start: Column) -> Column:
+            probe = pair.short.substr(start + pair.piece + 1, F.lit(_ANCHOR_CHARS))
+            expected = F.least(done.end + pair.piece, pair.n_long)
+            anchors = (anchor(probe, expected, radius) for radius in (F.lit(0), pair.piece, pair.max_shift))
+            end = F.when(start + pair.piece < pair.n_short, F.coalesce(*anchors, expected)).otherwise(pair.n_long)
+            return let(end, lambda at: edit_piece(done, pair.short.substr(start + 1, pair.piece), at))
+
+        def edit_piece(done: Column, piece: Column, end: Column) -> Column:
+            stretch = pair.long.substr(done.end + 1, F.greatest(end - done.end, F.lit(0)))
+            edits = F.when(piece == stretch, 0).otherwise(F.levenshtein(piece, stretch))
+            taken_back = F.greatest(done.end - end, F.lit(0))
+            return F.struct(end.alias("end"), (done.edits + edits + taken_back).alias("edits"))
+
+        starts = F.sequence(F.lit(0), F.greatest(pair.n_short - 1, F.lit(0)), pair.piece)
+        return F.aggregate(starts, F.struct(F.lit(0).alias("end"), F.lit(0).alias("edits")), step).edits
+
+    lengths = F.length(a), F.length(b)
+    in_order = (lengths[0] < lengths[1]) | (lengths[0] == lengths[1]) & (a <= b)
+    fields = {
+        "short": F.when(in_order, a).otherwise(b),
+        "long": F.when(in_order, b).otherwise(a),
+        "n_short": F.least(*lengths),
+        "n_long": F.greatest(*lengths),
+        "piece": F.greatest(F.sqrt(F.least(*lengths)).cast("int"), F.lit(_MIN_PIECE_CHARS)),
+        "max_shift": max_shift,
+    }
+    return let(F.struct(*(value.alias(name) for name, value in fields.items())), walk)
+
+
 def _lowest_bits(width: int) -> int:
     """A long in which every counter of that width holds 1."""
     return sum(1 << at for at in range(0, _WORD_BITS, width))
@@ -139,11 +179,6 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(f"{_WORD_CHARACTER}+"), 0)
 
 
-def _word_cost(a: Column, b: Column) -> Column:
-    """The edits that turn one word into another; a missing word costs the other's length and a space."""
-    return F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1)
-
-
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
 
@@ -167,9 +202,9 @@ def _repeated_positions(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     places = Stored.of(worded.select("place", "node", F.octet_length("line").alias("n_bytes"))).rows
     groups = _link(lines.select("node", "line"), (places.agg(F.max("n_bytes")).first()[0] or 0) // 2 + 1, fuzzy)
 
-    nodes = places.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(groups, "node", "left")
-    contested = nodes.where("n > 1 OR group IS NOT NULL").selectExpr("node", "first", "coalesce(group, node) AS group")
-    contested = Stored.of(contested).rows
+    nodes = places.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    contested = nodes.join(groups, "node", "left").where("n > 1 OR group IS NOT NULL")
+    contested = Stored.of(contested.selectExpr("node", "first", "coalesce(group, node) AS group")).rows
     keepers = Stored.of(with_group_totals(contested, ["group"], keeper=F.min("first")).select("node", "keeper"))
     repeats = keepers.screen(places, "node").join(keepers.rows, "node").where("place != keeper")
     return Stored.of(repeats.groupBy("place.document").agg(F.collect_set("place.position").alias("positions"))).rows

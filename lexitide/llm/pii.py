@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.llm.documents import other_columns, text_or_empty, with_new_text
+from lexitide.llm.documents import let, other_columns, text_or_empty, with_new_text
 from lexitide.operators.columns import with_column_once
 
 CONTEXT_CHARS = 40
@@ -56,7 +56,7 @@ def passes_mod97(account: Column) -> Column:
         rest = F.aggregate(values, F.lit(0), lambda r, value: (r * F.when(value < 10, 10).otherwise(100) + value) % 97)
         return F.length(plain).between(15, 34) & (rest == 1)
 
-    return _let(F.replace(account, F.lit(" ")), check)
+    return let(F.replace(account, F.lit(" ")), check)
 
 
 def _digits(match: Column) -> Column:
@@ -187,15 +187,15 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return _let(
+        return let(
             _running(steps, lambda total, step: total + step),
             lambda ends: F.transform(matches, lambda match, i: scored(match, ends[i + 1], gaps[i], gaps[i + 1])),
         )
 
     def locate_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
+        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
 
-    found = F.when(recognizer.hint(text), _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate_any))
+    found = F.when(recognizer.hint(text), let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate_any))
     return F.array_compact(F.coalesce(found.cast(_SPANS), F.array().cast(_SPANS)))
 
 
@@ -214,15 +214,10 @@ def _redact(text: Column, spans: Column) -> Column:
     def with_order(ordered: Column) -> Column:
         # At four bytes a character, a position is found without reading the text up to it.
         wide, covered = F.encode(text, "UTF-32"), _running(ordered["end"], lambda a, b: F.greatest(a, b))
-        return _let(wide, lambda w: _let(covered, lambda c: rewrite(w, ordered, c)))
+        return let(wide, lambda w: let(covered, lambda c: rewrite(w, ordered, c)))
 
     keyed = F.transform(spans, lambda span: F.struct(span.start, -span.end, span.alias("span")))
-    return _let(F.sort_array(keyed)["span"], with_order)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once; inside a lambda Spark would evaluate it again for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(F.sort_array(keyed)["span"], with_order)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -240,6 +235,6 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def scan_blocks(blocks: Column) -> Column:
         starts = scan(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine)), F.lit(0))
-        return _let(starts, lambda s: F.transform(blocks, lambda block, i: F.slice(scan(block, s[i]), 2, F.size(block))))
+        return let(starts, lambda s: F.transform(blocks, lambda block, i: F.slice(scan(block, s[i]), 2, F.size(block))))
 
-    return F.concat(F.array(F.lit(0)), F.flatten(_let(_let(values, in_blocks), scan_blocks)))
+    return F.concat(F.array(F.lit(0)), F.flatten(let(let(values, in_blocks), scan_blocks)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitide.llm import line_dedup
-from lexitide.llm.line_dedup import FuzzyLines, dedup_lines, drop_repeated_lines, simhash
+from lexitide.llm.line_dedup import FuzzyLines, anchored_distance, dedup_lines, drop_repeated_lines, simhash
 from lexitide.sources import scratch
 from tests.llm.support import CLASHING_NAMES, documents, edited, least_reachable, sentence, with_clashing_columns
 from tests.support import physical_plan, rows
@@ -17,15 +17,20 @@ def normal_form(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
+def distance(a: str, b: str) -> int:
+    return duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchall()[0][0]
+
+
 def similar(a: str, b: str) -> bool:
-    return 10 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= max(len(a), len(b))
+    return 10 * distance(a, b) <= max(len(a), len(b))
 
 
 def plain_fingerprints(spark, lines: list[str]) -> list[list[int]]:
     """Majority votes, bit by bit, on the hashes that Spark gives the words."""
     words = [set(normal_form(line).split()) for line in lines]
     vocabulary = spark.createDataFrame([(word,) for word in set().union(*words)], "word STRING")
-    hashes = dict(vocabulary.selectExpr("word", "transform(sequence(0, 3), n -> xxhash64(n, xxhash64(word)))").collect())
+    hashed = vocabulary.selectExpr("word", "transform(sequence(0, 3), n -> xxhash64(n, xxhash64(word)))")
+    hashes = dict(hashed.collect())
 
     def majority(votes: list[int]) -> int:
         return sum(1 << bit for bit in range(60) if 2 * sum(vote >> bit & 1 for vote in votes) > len(votes))
@@ -50,7 +55,27 @@ def test_the_shortcuts_of_the_edit_test_change_no_verdict(spark):
         changed = words[:at] + draw.choice([[], ["a"], ["abcdefg"]]) + words[at + draw.randrange(2) :]
         pairs.append((" ".join(words), edited(draw, " ".join(changed), draw.randrange(2))))
     frame = spark.createDataFrame(pairs, "a STRING, b STRING")
-    assert rows(frame.select("*", FuzzyLines().links(F.col("a"), F.col("b")))) == sorted((*p, similar(*p)) for p in pairs)
+    verdicts = frame.select("*", FuzzyLines().links(frame.a, frame.b))
+    assert rows(verdicts) == sorted((*pair, similar(*pair)) for pair in pairs)
+
+
+def test_the_anchored_distance_is_never_too_low_and_close_for_edited_copies(spark):
+    draw, pairs = random.Random(3), []
+    for _ in range(60):
+        words = sentence(draw, 250).split()
+        changed = list(words)
+        for _ in range(draw.randrange(8)):
+            at = draw.randrange(len(changed))
+            changed[at : at + draw.randrange(4)] = sentence(draw, draw.choice([1, 2, 20])).split()
+        pairs.append((" ".join(words), " ".join(changed)))
+    unrelated = [tuple("".join(draw.choices(["a" * 20, "b"], k=draw.randrange(40))) for _ in "ab") for _ in range(200)]
+    huge = sentence(draw, 50_000)
+    given = [*pairs, *unrelated, (huge, f"é{huge[:90_000]}é{huge[90_000:-1]}")]
+    frame = spark.createDataFrame(given, "a STRING, b STRING")
+    *bounds, of_huge = (row[0] for row in frame.select(anchored_distance(frame.a, frame.b, F.lit(500))).collect())
+    exact = [distance(*pair) for pair in given[:-1]]
+    assert all(bound >= least for bound, least in zip(bounds, exact))
+    assert sum(bounds[:60]) <= 1.15 * sum(exact[:60]) and of_huge == 3
 
 
 def test_one_occurrence_of_each_group_stays_as_brute_force_has_it(spark, as_if_large, monkeypatch):
