@@ -51,12 +51,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def other_columns() -> Column:
-    """All columns but ``text`` in one struct ``others``, where their names can clash with nothing."""
-    return F.struct("*").dropFields("text").alias("others")
+def with_safe_names(docs: DataFrame) -> DataFrame:
+    """The same rows with all columns but ``doc_id`` and ``text`` numbered, so that their names clash with nothing."""
+    return docs.toDF(*_safe_names(docs.columns))
 
 
 def with_new_text(rows: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
-    """Unpack :func:`other_columns` around a new text; ``n_chars``, if there is one, becomes its length."""
+    """Undo :func:`with_safe_names` around a new text; ``n_chars``, if there is one, becomes its length."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return rows.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in columns))
+    names = zip(columns, _safe_names(columns))
+    return rows.select(*(changed.get(name.lower(), F.col(safe)).alias(name) for name, safe in names))
+
+
+def _safe_names(columns: Sequence[str]) -> list[str]:
+    return [name if name.lower() in ("doc_id", "text") else f"other{number}" for number, name in enumerate(columns)]

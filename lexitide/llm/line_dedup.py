@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
-from lexitide.llm.documents import let, other_columns, with_new_text
+from lexitide.llm.documents import let, with_new_text, with_safe_names
 from lexitide.llm.linking import Stored
 from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import with_group_totals
@@ -81,13 +81,13 @@ def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
     always stay. A null text stays null and has no lines, and an empty text has one. Other columns are
     ignored; no rows give no rows.
     """
-    rewritten = _rewrite(docs, F.col("doc_id"), fuzzy)
+    rewritten = _rewrite(docs.select("doc_id", "text"), fuzzy)
     return rewritten.selectExpr("doc_id", "new_text AS text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
     """The rows with all their columns and the text of :func:`dedup_lines`, but for those that lost every word."""
-    rewritten = _rewrite(docs, other_columns(), fuzzy)
+    rewritten = _rewrite(with_safe_names(docs), fuzzy)
     remaining = rewritten.where((F.col("n_removed") == 0) | F.col("new_text").rlike(_WORD_CHARACTER))
     return with_new_text(remaining, F.col("new_text"), docs.columns)
 
@@ -183,8 +183,8 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
 
 
-def _rewrite(docs: DataFrame, carried: Column, fuzzy: FuzzyLines) -> DataFrame:
-    rows = docs.select(carried, "text", _document()).join(_repeated_positions(docs, fuzzy), "document", "left")
+def _rewrite(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    rows = docs.select("*", _document()).join(_repeated_positions(docs, fuzzy), "document", "left")
     rows = with_column_once(rows, "lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
     shortened = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")

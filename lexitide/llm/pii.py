@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.llm.documents import let, other_columns, text_or_empty, with_new_text
+from lexitide.llm.documents import let, text_or_empty, with_new_text, with_safe_names
 from lexitide.operators.columns import with_column_once
 
 CONTEXT_CHARS = 40
@@ -163,7 +163,7 @@ def redact_personal_data(
     Spans that overlap share the tag of the first, or of the longest if they start together. A text
     without spans stays as it is, and so does a null.
     """
-    found = _with_spans(docs.select(other_columns(), "text"), recognizers, min_score)
+    found = _with_spans(with_safe_names(docs), recognizers, min_score)
     redacted = F.when(F.size("spans") > 0, _redact(F.col("readable"), F.col("spans"))).otherwise(F.col("text"))
     return with_new_text(with_column_once(found, "redacted", redacted), F.col("redacted"), docs.columns)
 

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm.arrays import (
@@ -26,7 +26,7 @@ from lexitide.llm.arrays import (
     sums,
     window_hashes,
 )
-from lexitide.llm.documents import map_texts, other_columns, with_new_text
+from lexitide.llm.documents import map_texts, with_new_text, with_safe_names
 
 # Characters that prose rarely needs, and those that join them in decorations and shouting.
 SYMBOLS = b"#*$%&|<>"
@@ -87,17 +87,17 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null text counts as empty, and an empty text is rejected. Blank lines never fail. Rows are judged
     one by one, so null and repeated ids pass through. Other columns are ignored; no rows give no rows.
     """
-    return _assess(docs, rules, F.col("doc_id"))
+    return _assess(docs.select("doc_id", "text"), rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with their cleaned text and all their other columns."""
-    kept = _assess(docs, rules, other_columns()).where("kept")
+    kept = _assess(with_safe_names(docs), rules).where("kept")
     return with_new_text(kept, F.col("clean_text"), docs.columns)
 
 
-def _assess(docs: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
-    measured = map_texts(docs, lambda: partial(_measure, rules), _MEASURES, [carried])
+def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    measured = map_texts(docs, lambda: partial(_measure, rules), _MEASURES, docs.drop("text").columns)
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     kept = ~base_failed & (100 * F.col("lost_chars") <= rules.max_lost_percent * F.col("word_chars"))
