@@ -13,9 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lexitide.session import shuffle_partitions
 from lexitide.sources.scratch import checkpoint
 
 # The task functions travel with the job, so executors don't need the package installed.
@@ -69,8 +70,8 @@ def cut_into_tiles(stored_counts: DataFrame, whole_rows: bool) -> CountMatrix:
         return pa.table({"tile": entries["tile"][:1], **packed})
 
     schema = ", ".join(["tile INT", *(f"{name} BINARY" for name in _FIELD_TYPES)])
-    entries = stored_counts.select(tile, "id", "term", "count").repartitionById(down * across, "tile")
-    return CountMatrix(checkpoint(entries.groupBy("tile").applyInArrow(pack, schema)), down * across)
+    entries = _grouped(stored_counts.select(tile, "id", "term", "count"), "tile", down * across)
+    return CountMatrix(checkpoint(entries.applyInArrow(pack, schema)), down * across)
 
 
 def sum_over_tiles(matrix: CountMatrix, model: DataFrame | None, step: Step) -> DataFrame:
@@ -91,10 +92,10 @@ def sum_over_tiles(matrix: CountMatrix, model: DataFrame | None, step: Step) ->
     schema = "key BIGINT, vector ARRAY<FLOAT>, tiles ARRAY<INT>"
     model = matrix.tiles.sparkSession.createDataFrame([], schema) if model is None else model
     sides = matrix.tiles, model.select(F.explode("tiles").alias("tile"), "key", "vector")
-    tiles, vectors = (side.repartitionById(matrix.n_tiles, "tile").groupBy("tile") for side in sides)
+    tiles, vectors = (_grouped(side, "tile", matrix.n_tiles) for side in sides)
     parts = tiles.cogroup(vectors).applyInArrow(run_step, "key BIGINT, vector ARRAY<FLOAT>, tile INT")
     parts = parts.withColumn("group", F.pmod("key", F.lit(matrix.n_tiles)).cast("int"))
-    return parts.repartitionById(matrix.n_tiles, "group").groupBy("group").applyInArrow(add_up, schema)
+    return _grouped(parts, "group", matrix.n_tiles).applyInArrow(add_up, schema)
 
 
 def draws(keys: np.ndarray, width: int) -> np.ndarray:
@@ -111,6 +112,12 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
 
 
+def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The groups are of similar size, so they are dealt out to the tasks in turn rather than by hash."""
+    tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("task", F.col(number) % tasks).repartitionById(tasks, "task").groupBy("task", number)
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())

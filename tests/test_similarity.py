@@ -67,5 +67,4 @@ def test_nearest_sets_are_found_however_full_the_buckets_get(spark, n_words, mos
     for item in range(1000):
         best = np.delete(np.bitwise_count(masks & masks[item]) / np.bitwise_count(masks | masks[item]), item).max()
         hits += [found.get(item, 0) >= best - 0.1] if best >= 0.5 else []
-    print("RECALL", np.mean(hits))
     assert np.mean(hits) >= 0.93
