@@ -53,12 +53,15 @@ class FuzzyLines:
         starts, mask = range(0, _WORD_BITS, self.block_bits), (1 << self.block_bits) - 1
         return [F.shiftright(sketch[f"bits{n}"], at).bitwiseAND(mask) for n in range(self.n_longs) for at in starts]
 
+    def first_shared_block(self, a: Column, b: Column) -> Column:
+        """The number of the first block in which two sketches agree; null if there is none."""
+        return F.coalesce(*(F.when(x == y, n) for n, (x, y) in enumerate(zip(self.blocks(a), self.blocks(b)))))
+
     def could_link(self, a: Column, b: Column) -> Column:
-        """Whether two sketches share a block, and are close in length and in bits."""
+        """Whether two sketches are close in length and in bits."""
         differing = sum(F.bit_count(a[f"bits{n}"].bitwiseXOR(b[f"bits{n}"])) for n in range(self.n_longs))
-        shared_blocks = sum((x == y).cast("int") for x, y in zip(self.blocks(a), self.blocks(b)))
         alike_in_length = 100 * F.least(a.length, b.length) >= self.min_percent * F.greatest(a.length, b.length)
-        return alike_in_length & (differing <= self.max_differing_bits) & (shared_blocks > 0)
+        return alike_in_length & (differing <= self.max_differing_bits)
 
     def links(self, a: Column, b: Column) -> Column:
         """Whether two normal forms are similar enough.
@@ -221,14 +224,16 @@ def _link(lines: DataFrame, max_words: int, fuzzy: FuzzyLines) -> DataFrame:
     pairs = linking.pivot_pairs(members, fuzzy.could_link(sketch, F.col("pivot.sketch")), contents)
     groups = linking.groups_of(pairs.where(fuzzy.links(F.col("src_text"), F.col("dst_text"))))
 
-    families = linking.open_families(members, groups)
-    if not families.n:
+    unsettled = Stored.of(linking.open_buckets(members, groups).drop("family"))
+    if not unsettled.n:
         return groups
     load = F.greatest(F.lit(1 / _TILE_LINES), sketch.length / _TILE_CHARS)
-    tiled = Stored.of(linking.stray_tiles(families.rows, load).join(contents, "node")).rows
+    tiled = Stored.of(linking.stray_tiles(unsettled.rows, "bucket", load).join(contents, "node")).rows
     left = tiled.where("is_left").select("tile", F.struct("*").alias("a"))
     right = tiled.where("NOT is_left").select("tile", F.struct("*").alias("b"))
     a, b = F.col("a"), F.col("b")
-    unsettled = (a.group != b.group) & (~b.stray | (a.node < b.node)) & fuzzy.could_link(a.sketch, b.sketch)
-    links = left.join(right, "tile").where(F.when(unsettled, fuzzy.links(a.text, b.text)))
+    in_first_bucket = fuzzy.first_shared_block(a.sketch, b.sketch) == F.shiftright(a.bucket, fuzzy.block_bits)
+    is_new = (a.group != b.group) & (~b.stray | (a.node < b.node)) & in_first_bucket
+    candidates = left.join(right, "tile").where(is_new & fuzzy.could_link(a.sketch, b.sketch))
+    links = candidates.where(fuzzy.links(a.text, b.text))
     return linking.merge_groups(groups, links.selectExpr("a.group AS src", "b.group AS dst"))

@@ -5,7 +5,7 @@ Near-duplicate operators share these steps, all of them DataFrame operations:
 1. :func:`bucket_members` keeps the buckets that several items share, and picks a *pivot* in each.
 2. The operator compares each member with its pivot only. That joins nearly all of a group of copies,
    whatever its size, with a number of comparisons in proportion to it.
-3. :func:`open_families` finds the buckets that still span several groups, and :func:`stray_tiles` cuts the
+3. :func:`open_buckets` finds the buckets that still span several groups, and :func:`stray_tiles` cuts the
    remaining comparisons, those across groups, into tiles of bounded size. So no link is lost to a cap.
 
 An item is called a *node*, and a group is named after its least node.
@@ -111,10 +111,11 @@ def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.selectExpr("member AS node", "group").union(heads)
 
 
-def open_families(members: DataFrame, groups: DataFrame) -> Stored:
-    """``(family, node, group, sketch)`` for the members of buckets that hold a pair not yet settled.
+def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(bucket, family, node, group, sketch)`` for the members of buckets that hold a pair not yet settled.
 
-    Buckets whose pivots are in one group overlap heavily, so they form one family and are compared once.
+    Buckets whose pivots are in one group have one ``family``. Where they overlap heavily, it pays to
+    compare the family's members once instead of each bucket's.
     """
     placed = Stored.of(with_group(members.where("count > 2"), groups)).rows
     families = placed.groupBy("bucket").agg(
@@ -122,22 +123,22 @@ def open_families(members: DataFrame, groups: DataFrame) -> Stored:
         (F.min("group") != F.max("group")).alias("mixed"),
     )
     unsettled = lookup(placed, families.where("mixed"), ["bucket"], stored=True)
-    return Stored.of(unsettled.select("family", "node", "group", "sketch").distinct())
+    return unsettled.select("bucket", "family", "node", "group", "sketch")
 
 
-def stray_tiles(families: DataFrame, load: Column) -> DataFrame:
-    """Tiles in which the *strays* of stored families, those outside the largest group, meet all members.
+def stray_tiles(stored: DataFrame, key: str, load: Column) -> DataFrame:
+    """Tiles in which the *strays* of each ``key``, those outside its largest group, meet all its members.
 
     ``load`` is the share of one side of a tile that a row takes up. Adds ``stray`` and the columns of
     :func:`tiles`; a pair of strays meets twice, once on either side.
     """
-    by_group = families.groupBy("family", "group").agg(F.sum(load).alias("load"))
-    sizes = by_group.groupBy("family").agg(
+    by_group = stored.groupBy(key, "group").agg(F.sum(load).alias("load"))
+    sizes = by_group.groupBy(key).agg(
         F.max(F.struct("load", "group")).alias("largest"), F.sum("load").alias("total"), F.count("*").alias("n_groups")
     )
-    sized = lookup(families, sizes.where("n_groups > 1"), ["family"], stored=True)
+    sized = lookup(stored, sizes.where("n_groups > 1"), [key], stored=True)
     sized = sized.withColumn("stray", F.expr("group != largest.group"))
-    tiled = tiles(sized, "family", F.col("stray"), F.expr("total - largest.load"), F.lit(True), F.col("total"))
+    tiled = tiles(sized, key, F.col("stray"), F.expr("total - largest.load"), F.lit(True), F.col("total"))
     return tiled.drop("largest", "total", "n_groups")
 
 

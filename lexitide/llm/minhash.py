@@ -186,13 +186,14 @@ def _link(items: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     pairs = linking.pivot_pairs(members, minhash.could_link(differing, own.n_shingles, pivot.n_shingles), contents)
     groups = linking.groups_of(pairs.mapInArrow(partial(_confirm_pairs, minhash), _LINKS))
 
-    families = linking.open_families(members, groups)
+    families = Stored.of(linking.open_buckets(members, groups).drop("bucket").distinct())
     if not families.n:
         return groups
     unsettled = contents.join(families.rows, "node", "semi")
     hopeful = Stored.of(families.rows.join(_sharing_enough(unsettled, minhash), "node"))
     load = F.greatest(F.lit(1 / _TILE_DOCUMENTS), own.n_shingles / _TILE_SHINGLES)
-    tiled = linking.stray_tiles(hopeful.rows, load).select("tile", "is_left", "group", "sketch.signature", "text")
+    tiled = linking.stray_tiles(hopeful.rows, "family", load)
+    tiled = tiled.select("tile", "is_left", "group", "sketch.signature", "text")
     return linking.merge_groups(groups, map_tiles(tiled, partial(_confirm_tiles, minhash), _LINKS))
 
 
