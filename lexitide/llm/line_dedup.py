@@ -23,6 +23,7 @@ from lexitide.operators.joins import with_group_totals
 # The bits used of each long. Their counters must divide a long evenly, and this has many divisors.
 _WORD_BITS = 60
 _NARROW_COUNTER, _WIDE_COUNTERS = 5, (10, 15, 20, 30)
+_RUN_WORDS = 30
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _MIN_PIECE_CHARS, _ANCHOR_CHARS = 64, 16
 _TILE_LINES, _TILE_CHARS = 1000, 1_000_000
@@ -66,13 +67,14 @@ class FuzzyLines:
     def links(self, a: Column, b: Column) -> Column:
         """Whether two normal forms are similar enough.
 
-        The exact distance is quadratic, so it is computed only where the cheaper :func:`anchored_distance`
-        says no, and only up to ``max_exact_chars``.
+        The exact distance is quadratic, so it is computed only up to ``max_exact_chars``, and only where
+        two cheaper edit scripts are too long: that of replacing words in place, and :func:`anchored_distance`.
         """
         longest = F.greatest(F.length(a), F.length(b))
         allowed = F.floor(longest * float(100 - self.min_percent) / 100).cast("int")
         exactly = (longest <= self.max_exact_chars) & (F.call_function("levenshtein", a, b, allowed) >= 0)
-        return F.when(anchored_distance(a, b, allowed) <= allowed, True).otherwise(exactly)
+        cheaply = F.when(_replacement_distance(a, b) <= allowed, True)
+        return cheaply.when(anchored_distance(a, b, allowed) <= allowed, True).otherwise(exactly)
 
 
 def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -104,24 +106,18 @@ def simhash(lines: DataFrame, max_words: int, fuzzy: FuzzyLines = FuzzyLines())
     into its counter's top bit.
     """
     narrow, wide = _NARROW_COUNTER, next(bits for bits in _WIDE_COUNTERS if max_words < 1 << bits)
-    ones, run_words, longs = _lowest_bits(wide), (1 << narrow) - 1, range(fuzzy.n_longs)
+    ones, longs = _lowest_bits(wide), range(fuzzy.n_longs)
+    mask = ones * ((1 << narrow) - 1)
 
-    worded = with_column_once(lines, "words", _words(F.col("line")))
-    worded = with_column_once(worded, "length", F.length(F.concat_ws(" ", "words")).cast("long"))
-    votes = worded.select("node", "length", F.posexplode(F.array_distinct("words")).alias("index", "word"))
-    votes = votes.selectExpr("node", "length", f"index DIV {run_words} AS run", "xxhash64(word) AS hash")
-    votes = votes.selectExpr("*", *(f"xxhash64({n}, hash) AS hash{n}" for n in longs))
-    in_run = (f"sum((hash{n} >> {at}) & {_lowest_bits(narrow)}L) AS run{n}_{at}" for n in longs for at in range(narrow))
-    runs = votes.groupBy("node", "length", "run").agg(F.count("*").alias("n_words"), *map(F.expr, in_run))
-
-    # From here each long has a row of its own, which keeps the generated code small enough for the JIT compiler.
+    # Each long gets a row of its own, which keeps the generated code small enough for the JIT compiler.
     cells = [cell for n in longs for cell in (F.lit(n), *(f"run{n}_{at}" for at in range(narrow)))]
     stacked = F.stack(F.lit(len(longs)), *cells).alias("number", *(f"run{at}" for at in range(narrow)))
-    in_line = (f"sum((run{at % narrow} >> {at - at % narrow}) & {ones * run_words}L) AS line{at}" for at in range(wide))
+    in_line = (f"sum((run{at % narrow} >> {at - at % narrow}) & {mask}L) AS line{at}" for at in range(wide))
     bias = f"({(1 << wide - 1) - 1} - sum(n_words) DIV 2) * {ones}L AS bias"
     majority = " | ".join(f"(((line{at} + bias) & {ones << wide - 1}L) >> {wide - 1 - at})" for at in range(wide))
     return (
-        runs.select("node", "length", "n_words", stacked)
+        _count_runs(lines, fuzzy.n_longs)
+        .select("node", "length", "n_words", stacked)
         .groupBy("node", "length", "number")
         .agg(*map(F.expr, [bias, *in_line]))
         .withColumn("bits", F.expr(majority))
@@ -173,6 +169,45 @@ def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
     return let(F.struct(*(value.alias(name) for name, value in fields.items())), walk)
 
 
+def _replacement_distance(a: Column, b: Column) -> Column:
+    """The edits that retype every word which differs from the other text's word in the same place."""
+
+    def retyping(x: Column, y: Column) -> Column:
+        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
+
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), retyping), F.lit(0), lambda total, n: total + n)
+
+
+def _count_runs(lines: DataFrame, n_longs: int) -> DataFrame:
+    """The narrow counters of each run of a line's distinct words.
+
+    A row holds three words, whose bits a full adder first turns into ones and twos.
+    """
+    worded = with_column_once(lines, "words", _words(F.col("line"))).where(F.size("words") > 0)
+    worded = with_column_once(worded, "length", F.length(F.concat_ws(" ", "words")).cast("long"))
+    worded = with_column_once(worded, "voters", F.array_distinct("words"))
+    triples = worded.withColumn("at", F.expr("explode(sequence(0, size(voters) - 1, 3))")).selectExpr(
+        "node",
+        "length",
+        f"at DIV {_RUN_WORDS} AS run",
+        "least(size(voters) - at, 3) AS n_words",
+        *(f"xxhash64(get(voters, at + {index})) AS {name}" for index, name in enumerate("abc")),
+    )
+    longs, mask = range(n_longs), _lowest_bits(_NARROW_COUNTER)
+    hashes = (f"if(n_words > {i}, xxhash64({n}, {x}), 0) AS {x}{n}" for n in longs for i, x in enumerate("abc"))
+    added = triples.selectExpr("*", *hashes).selectExpr(
+        "*",
+        *(f"a{n} ^ b{n} ^ c{n} AS ones{n}" for n in longs),
+        *(f"(a{n} & b{n}) | ((a{n} | b{n}) & c{n}) AS twos{n}" for n in longs),
+    )
+    counters = (
+        F.expr(f"sum(((ones{n} >> {at}) & {mask}L) | (((twos{n} >> {at}) & {mask}L) << 1)) AS run{n}_{at}")
+        for n in longs
+        for at in range(_NARROW_COUNTER)
+    )
+    return added.groupBy("node", "length", "run").agg(F.sum("n_words").alias("n_words"), *counters)
+
+
 def _lowest_bits(width: int) -> int:
     """A long in which every counter of that width holds 1."""
     return sum(1 << at for at in range(0, _WORD_BITS, width))
