@@ -1,7 +1,7 @@
 """Fuzzy line deduplication across a corpus, in DataFrame operations only.
 
-Each distinct line is normalised and gets a SimHash of its distinct words (Charikar, 2002). The
-fingerprint is cut into blocks: two that differ in fewer bits than there are blocks must agree in a
+Each distinct line is normalised and gets a SimHash of its distinct words. The fingerprint
+is cut into blocks: two that differ in fewer bits than there are blocks must agree in a
 whole block (Manku, Jain and Das Sarma, 2007), and many that differ in more do too. Lines that share
 a block are linked if their edit similarity is high enough, and each connected group keeps one occurrence.
 
@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from lexitide.llm import linking
 from lexitide.llm.documents import let, with_new_text, with_safe_names
+from lexitide.llm.edit_distance import anchored_distance, replacement_distance
 from lexitide.llm.linking import Stored
+from lexitide.llm.simhash import BITS_PER_LONG, simhash
 from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import with_group_totals
 
-# The bits used of each long. Their counters must divide a long evenly, and this has many divisors.
-_WORD_BITS = 60
-_NARROW_COUNTER, _WIDE_COUNTERS = 5, (10, 15, 20, 30)
-_RUN_WORDS = 30
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
-_MIN_PIECE_CHARS, _ANCHOR_CHARS = 64, 16
 _TILE_LINES, _TILE_CHARS = 1000, 1_000_000
 
 
@@ -43,15 +40,15 @@ class FuzzyLines:
     max_differing_bits: int = 60
 
     def __post_init__(self):
-        if self.fingerprint_bits % _WORD_BITS or _WORD_BITS % self.block_bits:
-            raise ValueError(f"{_WORD_BITS} must divide fingerprint_bits, and block_bits must divide {_WORD_BITS}")
+        if self.fingerprint_bits % BITS_PER_LONG or BITS_PER_LONG % self.block_bits:
+            raise ValueError(f"{BITS_PER_LONG} must divide fingerprint_bits, and be a multiple of block_bits")
 
     @property
     def n_longs(self) -> int:
-        return self.fingerprint_bits // _WORD_BITS
+        return self.fingerprint_bits // BITS_PER_LONG
 
     def blocks(self, sketch: Column) -> list[Column]:
-        starts, mask = range(0, _WORD_BITS, self.block_bits), (1 << self.block_bits) - 1
+        starts, mask = range(0, BITS_PER_LONG, self.block_bits), (1 << self.block_bits) - 1
         return [F.shiftright(sketch[f"bits{n}"], at).bitwiseAND(mask) for n in range(self.n_longs) for at in starts]
 
     def first_shared_block(self, a: Column, b: Column) -> Column:
@@ -68,12 +65,12 @@ class FuzzyLines:
         """Whether two normal forms are similar enough.
 
         The exact distance is quadratic, so it is computed only up to ``max_exact_chars``, and only where
-        two cheaper edit scripts are too long: that of replacing words in place, and :func:`anchored_distance`.
+        two cheaper edit scripts are too long.
         """
         longest = F.greatest(F.length(a), F.length(b))
         allowed = F.floor(longest * float(100 - self.min_percent) / 100).cast("int")
         exactly = (longest <= self.max_exact_chars) & (F.call_function("levenshtein", a, b, allowed) >= 0)
-        cheaply = F.when(_replacement_distance(a, b) <= allowed, True)
+        cheaply = F.when(replacement_distance(a, b) <= allowed, True)
         return cheaply.when(anchored_distance(a, b, allowed) <= allowed, True).otherwise(exactly)
 
 
@@ -97,122 +94,6 @@ def drop_repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> Da
     return with_new_text(remaining, F.col("new_text"), docs.columns)
 
 
-def simhash(lines: DataFrame, max_words: int, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
-    """``(node, sketch)`` from distinct ``(node, line)`` rows: the normal form's length, and the fingerprint.
-
-    A bit is set if more than half of the words' hashes have it. One long holds several counters side by
-    side, so one sum counts several bits. Runs of words are summed in narrow counters, of which a long holds
-    many, and the runs in counters wide enough for ``max_words``. Adding a bias then carries each majority
-    into its counter's top bit.
-    """
-    narrow, wide = _NARROW_COUNTER, next(bits for bits in _WIDE_COUNTERS if max_words < 1 << bits)
-    ones, longs = _lowest_bits(wide), range(fuzzy.n_longs)
-    mask = ones * ((1 << narrow) - 1)
-
-    # Each long gets a row of its own, which keeps the generated code small enough for the JIT compiler.
-    cells = [cell for n in longs for cell in (F.lit(n), *(f"run{n}_{at}" for at in range(narrow)))]
-    stacked = F.stack(F.lit(len(longs)), *cells).alias("number", *(f"run{at}" for at in range(narrow)))
-    in_line = (f"sum((run{at % narrow} >> {at - at % narrow}) & {mask}L) AS line{at}" for at in range(wide))
-    bias = f"({(1 << wide - 1) - 1} - sum(n_words) DIV 2) * {ones}L AS bias"
-    majority = " | ".join(f"(((line{at} + bias) & {ones << wide - 1}L) >> {wide - 1 - at})" for at in range(wide))
-    return (
-        _count_runs(lines, fuzzy.n_longs)
-        .select("node", "length", "n_words", stacked)
-        .groupBy("node", "length", "number")
-        .agg(*map(F.expr, [bias, *in_line]))
-        .withColumn("bits", F.expr(majority))
-        .groupBy("node", "length")
-        .agg(*(F.expr(f"bit_or(if(number = {n}, bits, 0)) AS bits{n}") for n in longs))
-        .select("node", F.struct("length", *(f"bits{n}" for n in longs)).alias("sketch"))
-    )
-
-
-def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
-    """The length of a good edit script, and so at least the Levenshtein distance, in far less than quadratic time.
-
-    The shorter text is taken piece by piece. The characters after a piece are looked for in the other text,
-    near where they are expected, and that anchor ends the stretch that the piece is edited into.
-    """
-
-    def walk(pair: Column) -> Column:
-        def anchor(probe: Column, expected: Column, radius: Column) -> Column:
-            start = F.greatest(expected - radius, F.lit(0))
-            found = F.instr(pair.long.substr(start + 1, expected - start + radius + _ANCHOR_CHARS), probe)
-            return F.when(found > 0, start + found - 1)
-
-        def step(done: Column, start: Column) -> Column:
-            probe = pair.short.substr(start + pair.piece + 1, F.lit(_ANCHOR_CHARS))
-            expected = F.least(done.end + pair.piece, pair.n_long)
-            anchors = (anchor(probe, expected, radius) for radius in (F.lit(0), pair.piece, pair.max_shift))
-            end = F.when(start + pair.piece < pair.n_short, F.coalesce(*anchors, expected)).otherwise(pair.n_long)
-            return let(end, lambda at: edit_piece(done, pair.short.substr(start + 1, pair.piece), at))
-
-        def edit_piece(done: Column, piece: Column, end: Column) -> Column:
-            stretch = pair.long.substr(done.end + 1, F.greatest(end - done.end, F.lit(0)))
-            edits = F.when(piece == stretch, 0).otherwise(F.levenshtein(piece, stretch))
-            taken_back = F.greatest(done.end - end, F.lit(0))
-            return F.struct(end.alias("end"), (done.edits + edits + taken_back).alias("edits"))
-
-        starts = F.sequence(F.lit(0), F.greatest(pair.n_short - 1, F.lit(0)), pair.piece)
-        return F.aggregate(starts, F.struct(F.lit(0).alias("end"), F.lit(0).alias("edits")), step).edits
-
-    lengths = F.length(a), F.length(b)
-    in_order = (lengths[0] < lengths[1]) | (lengths[0] == lengths[1]) & (a <= b)
-    fields = {
-        "short": F.when(in_order, a).otherwise(b),
-        "long": F.when(in_order, b).otherwise(a),
-        "n_short": F.least(*lengths),
-        "n_long": F.greatest(*lengths),
-        "piece": F.greatest(F.sqrt(F.least(*lengths)).cast("int"), F.lit(_MIN_PIECE_CHARS)),
-        "max_shift": max_shift,
-    }
-    return let(F.struct(*(value.alias(name) for name, value in fields.items())), walk)
-
-
-def _replacement_distance(a: Column, b: Column) -> Column:
-    """The edits that retype every word which differs from the other text's word in the same place."""
-
-    def retyping(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
-
-    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), retyping), F.lit(0), lambda total, n: total + n)
-
-
-def _count_runs(lines: DataFrame, n_longs: int) -> DataFrame:
-    """The narrow counters of each run of a line's distinct words.
-
-    A row holds three words, whose bits a full adder first turns into ones and twos.
-    """
-    worded = with_column_once(lines, "words", _words(F.col("line"))).where(F.size("words") > 0)
-    worded = with_column_once(worded, "length", F.length(F.concat_ws(" ", "words")).cast("long"))
-    worded = with_column_once(worded, "voters", F.array_distinct("words"))
-    triples = worded.withColumn("at", F.expr("explode(sequence(0, size(voters) - 1, 3))")).selectExpr(
-        "node",
-        "length",
-        f"at DIV {_RUN_WORDS} AS run",
-        "least(size(voters) - at, 3) AS n_words",
-        *(f"xxhash64(get(voters, at + {index})) AS {name}" for index, name in enumerate("abc")),
-    )
-    longs, mask = range(n_longs), _lowest_bits(_NARROW_COUNTER)
-    hashes = (f"if(n_words > {i}, xxhash64({n}, {x}), 0) AS {x}{n}" for n in longs for i, x in enumerate("abc"))
-    added = triples.selectExpr("*", *hashes).selectExpr(
-        "*",
-        *(f"a{n} ^ b{n} ^ c{n} AS ones{n}" for n in longs),
-        *(f"(a{n} & b{n}) | ((a{n} | b{n}) & c{n}) AS twos{n}" for n in longs),
-    )
-    counters = (
-        F.expr(f"sum(((ones{n} >> {at}) & {mask}L) | (((twos{n} >> {at}) & {mask}L) << 1)) AS run{n}_{at}")
-        for n in longs
-        for at in range(_NARROW_COUNTER)
-    )
-    return added.groupBy("node", "length", "run").agg(F.sum("n_words").alias("n_words"), *counters)
-
-
-def _lowest_bits(width: int) -> int:
-    """A long in which every counter of that width holds 1."""
-    return sum(1 << at for at in range(0, _WORD_BITS, width))
-
-
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(f"{_WORD_CHARACTER}+"), 0)
 
@@ -250,7 +131,8 @@ def _repeated_positions(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 def _link(lines: DataFrame, max_words: int, fuzzy: FuzzyLines) -> DataFrame:
     sketch = F.col("sketch")
-    sketches = Stored.of(simhash(lines.dropDuplicates(["node"]), max_words, fuzzy)).rows
+    distinct = with_column_once(lines.dropDuplicates(["node"]), "words", _words(F.col("line")))
+    sketches = Stored.of(simhash(distinct, max_words, fuzzy.n_longs)).rows
     buckets = F.array(*(block + (number << fuzzy.block_bits) for number, block in enumerate(fuzzy.blocks(sketch))))
     members = linking.bucket_members(sketches.withColumn("buckets", buckets))
     normal_form = F.array_join(_words(F.col("line")), " ").alias("text")

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitide.llm import line_dedup
-from lexitide.llm.line_dedup import FuzzyLines, anchored_distance, dedup_lines, drop_repeated_lines, simhash
+from lexitide.llm.edit_distance import anchored_distance
+from lexitide.llm.line_dedup import FuzzyLines, dedup_lines, drop_repeated_lines
+from lexitide.llm.simhash import simhash
 from lexitide.sources import scratch
 from tests.llm.support import CLASHING_NAMES, documents, edited, least_reachable, sentence, with_clashing_columns
 from tests.support import physical_plan, rows
@@ -42,7 +44,8 @@ def plain_fingerprints(spark, lines: list[str]) -> list[list[int]]:
 def test_packed_counters_give_the_majority_of_each_bit(spark, max_words):
     draw = random.Random(0)
     lines = [sentence(draw, n_words) for n_words in (1, 2, 30, 31, 32, 63, 1023)]
-    found = rows(simhash(documents(spark, lines).toDF("node", "line"), max_words))
+    worded = documents(spark, map(normal_form, lines)).selectExpr("doc_id AS node", "split(text, ' ') AS words")
+    found = rows(simhash(worded, max_words, n_longs=4))
     expected = [(len(normal_form(line)), *bits) for line, bits in zip(lines, plain_fingerprints(spark, lines))]
     assert found == list(enumerate(expected))
 
