@@ -78,9 +78,10 @@ def _pairs_by_common_features(items: DataFrame, floors: DataFrame, k: int, min_s
 
     * Among items with the same common features, the smallest are the most similar to anyone they
       share nothing else with. Only those ``k + 1`` need to be found.
-    * An item that has ``k`` partners already needs another only if it reaches their ``floor``. That takes
-      so many shared features that the rarest of them lie among the item's first few.
     * If two shared features are asked for, items meet through their two rarest, not through one.
+    * An item needs a partner only if it reaches the ``floor`` that ``k`` others are known to reach: those
+      found through rare features, or the smallest holders of a key. Where two items first meet, their sizes
+      and the features they have left bound their similarity.
     """
     # Keys of two features are quadratic in an item's list, so they must be fewer than the meetings they save.
     n_keys = items.agg(F.sum(F.size("common") ** 2 / 2)).first()[0] or 0
@@ -88,27 +89,42 @@ def _pairs_by_common_features(items: DataFrame, floors: DataFrame, k: int, min_s
     n_meetings = holders.agg(F.sum(F.col("count") ** 2)).first()[0] or 0
     width = 2 if min_shared > 1 and n_keys < n_meetings else 1
 
-    def with_keys(rows: DataFrame, needed: Column) -> DataFrame:
-        prefix = F.slice("common", 1, F.greatest(F.size("common") - needed + width, F.lit(0)).cast("int"))
-        keyed = rows.withColumn("prefix", prefix).select("*", F.posexplode("prefix").alias("index", "first"))
-        if width == 1:
-            return keyed.withColumn("feature", F.array("first"))
-        keyed = keyed.withColumn("second", F.explode(F.slice("prefix", F.col("index") + 2, F.size("prefix"))))
-        return keyed.withColumn("feature", F.array("first", "second"))
-
-    needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _ROUNDING), F.lit(min_shared))
-    findable = top_k(items, ["common"], ["size", "item"], k + 1)
-    pairs = _meet(with_keys(items.join(floors, "item", "left"), needed), with_keys(findable, F.lit(min_shared)))
+    findable = checkpoint(_with_keys(top_k(items, ["common"], ["size", "item"], k + 1), width, min_shared))
+    seekers = _with_keys(items, width, min_shared)
+    if width >= min_shared:
+        smallest = top_k(findable, ["feature"], ["size", "item"], k + 1).where(F.col("rank") == k + 1)
+        assured = lookup(seekers, smallest.selectExpr("feature", "size AS other_size"), ["feature"], stored=True)
+        floors = floors.union(assured.withColumn("n_shared", F.lit(width)).select("item", _jaccard()))
+    seekers = seekers.join(floors.groupBy("item").agg(F.max("floor").alias("floor")), "item", "left")
+
+    def can_reach_floor(left: Column, other_size: Column) -> Column:
+        union = F.col("size") + other_size - width - left
+        return width + left >= F.coalesce("floor", F.lit(0)) * union - _ROUNDING
+
+    left = F.col("n_left")
+    seekers = seekers.where(can_reach_floor(left, width + left))
+    pairs = _meet(seekers, findable, can_reach_floor(F.least(left, F.col("other_n_left")), F.col("other_size")))
     # A pair is kept only where it meets first, so it needs no shuffle to be counted once.
     first_meetings = pairs.where(F.slice("shared_common", 1, width) == F.col("feature"))
     return first_meetings.withColumn("n_shared", F.size("shared_common").cast("long"))
 
 
-def _meet(seekers: DataFrame, findable: DataFrame) -> DataFrame:
+def _with_keys(items: DataFrame, width: int, min_shared: int) -> DataFrame:
+    """A row for each ``width`` common features that could be the rarest an item shares, with ``n_left`` after them."""
+    keyed = items.withColumns({"feature": F.slice("common", 1, 0), "n_left": F.size("common")})
+    for _ in range(width):
+        later = F.slice("common", F.size("common") - F.col("n_left") + 1, F.col("n_left"))
+        keyed = keyed.select("*", F.posexplode(later).alias("index", "next")).selectExpr(
+            "item", "size", "common", "array_append(feature, next) AS feature", "n_left - index - 1 AS n_left"
+        )
+    return keyed.where(F.col("n_left") >= min_shared - width)
+
+
+def _meet(seekers: DataFrame, findable: DataFrame, promising: Column | bool = True) -> DataFrame:
     """Each seeker beside the others that hold the same ``feature``, with the common features they share."""
-    columns = ["feature", "item", "size", "common"]
-    others = findable.select(columns).toDF("feature", "other", "other_size", "other_common")
-    pairs = lookup(spread(checkpoint(seekers.select(columns))), others, ["feature"]).where("item != other")
+    names = {name: f"other_{name}" for name in findable.columns if name != "feature"} | {"item": "other"}
+    pairs = lookup(spread(checkpoint(seekers)), findable.withColumnsRenamed(names), ["feature"])
+    pairs = pairs.where((F.col("item") != F.col("other")) & promising)
     return with_column_once(pairs, "shared_common", F.array_intersect("common", "other_common"))
 
 
