@@ -140,6 +140,14 @@ RECOGNIZERS = (
         doubt="example|placeholder|dummy",
         hint=lambda text: text.contains("=") | text.contains(":"),
     ),
+    Recognizer(
+        "access_key",
+        r"(?<!\w)(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}+)(?!\w)",
+        0.8,
+        support="key|token|secret",
+        doubt="example|placeholder|dummy",
+        hint=lambda text: text.contains("AKIA") | text.contains("_"),
+    ),
 )
 
 

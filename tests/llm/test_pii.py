@@ -59,6 +59,7 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "(212) 555-0100": [],
         'token = "0a1b2c3d4e5f"': [("secret", 0.6)],
         "password: forgotten": [],
+        f"dummy AKIA{'X' * 16}": [("access_key", 0.6)],
     }
     found = rows(find_personal_data(documents(spark, cases)))
     assert [[(span.kind, span.score) for span in spans] for _, spans in found] == list(cases.values())
