@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lexitide.llm.arrays import WordMemo, Words, as_lists, code_points, list_offsets, offsets_of, owners, run_starts
+from lexitide.llm.arrays import WordMemo, Words, as_lists, code_points, list_offsets, owners, run_starts
 from lexitide.llm.documents import Kernel, map_texts
 
 _NO_MERGE = np.iinfo(np.int32).max

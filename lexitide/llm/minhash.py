@@ -22,7 +22,6 @@ from lexitide.llm.arrays import (
     as_lists,
     bounded_slices,
     hash_strings,
-    list_offsets,
     mix,
     offsets_of,
     ranges,
