@@ -14,16 +14,7 @@ from lexitide.functions.dates import DAYS_PER_WEEK, utc_day, utc_midnight
 from lexitide.functions.events import VIOLENT_CLASSES
 from lexitide.operators import reports as R
 from lexitide.operators.events import BAD_DATE, parse_lines
-from lexitide.operators.trends import (
-    HOTSPOT,
-    TRENDING,
-    Rule,
-    add_totals,
-    sum_weights,
-    top_keys,
-    weekly_lists,
-    window_totals,
-)
+from lexitide.operators.trends import HOTSPOT, TRENDING, Rule, add_totals, top_keys, weekly_lists, window_totals
 from lexitide.plans.news.inputs import WatchlistArgument, load_watchlist
 from lexitide.sources.exports import stream_export_lines
 from lexitide.sources.files import Folder
