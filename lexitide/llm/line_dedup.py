@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
-from lexitide.llm.documents import let, with_new_text, with_safe_names
+from lexitide.llm.documents import with_new_text, with_safe_names
 from lexitide.llm.edit_distance import anchored_distance, replacement_distance
 from lexitide.llm.linking import Stored
 from lexitide.llm.simhash import BITS_PER_LONG, simhash
@@ -56,10 +56,12 @@ class FuzzyLines:
         return F.coalesce(*(F.when(x == y, n) for n, (x, y) in enumerate(zip(self.blocks(a), self.blocks(b)))))
 
     def could_link(self, a: Column, b: Column) -> Column:
-        """Whether two sketches are close in length and in bits."""
-        differing = sum(F.bit_count(a[f"bits{n}"].bitwiseXOR(b[f"bits{n}"])) for n in range(self.n_longs))
-        alike_in_length = 100 * F.least(a.length, b.length) >= self.min_percent * F.greatest(a.length, b.length)
-        return alike_in_length & (differing <= self.max_differing_bits)
+        """Whether two sketches differ in few enough bits."""
+        differing = (F.bit_count(a[f"bits{n}"].bitwiseXOR(b[f"bits{n}"])) for n in range(self.n_longs))
+        return sum(differing) <= self.max_differing_bits
+
+    def alike_in_length(self, a: Column, b: Column) -> Column:
+        return 100 * F.least(a, b).cast("long") >= self.min_percent * F.greatest(a, b).cast("long")
 
     def links(self, a: Column, b: Column) -> Column:
         """Whether two normal forms are similar enough.
@@ -70,8 +72,12 @@ class FuzzyLines:
         longest = F.greatest(F.length(a), F.length(b))
         allowed = F.floor(longest * float(100 - self.min_percent) / 100).cast("int")
         exactly = (longest <= self.max_exact_chars) & (F.call_function("levenshtein", a, b, allowed) >= 0)
-        cheaply = F.when(replacement_distance(a, b) <= allowed, True)
-        return cheaply.when(anchored_distance(a, b, allowed) <= allowed, True).otherwise(exactly)
+        return (
+            F.when(~self.alike_in_length(F.length(a), F.length(b)), False)
+            .when(replacement_distance(a, b) <= allowed, True)
+            .when(anchored_distance(a, b, allowed) <= allowed, True)
+            .otherwise(exactly)
+        )
 
 
 def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -141,16 +147,16 @@ def _link(lines: DataFrame, max_words: int, fuzzy: FuzzyLines) -> DataFrame:
     pairs = linking.pivot_pairs(members, fuzzy.could_link(sketch, F.col("pivot.sketch")), contents)
     groups = linking.groups_of(pairs.where(fuzzy.links(F.col("src_text"), F.col("dst_text"))))
 
-    unsettled = Stored.of(linking.open_buckets(members, groups).drop("family"))
+    unsettled = Stored.of(linking.open_buckets(members, groups).drop("family").join(contents, "node"))
     if not unsettled.n:
         return groups
-    load = F.greatest(F.lit(1 / _TILE_LINES), sketch.length / _TILE_CHARS)
-    tiled = Stored.of(linking.stray_tiles(unsettled.rows, "bucket", load).join(contents, "node")).rows
+    load = F.greatest(F.lit(1 / _TILE_LINES), F.col("length") / _TILE_CHARS)
+    tiled = linking.stray_tiles(unsettled.rows.withColumn("length", F.length("text")), "bucket", load)
     left = tiled.where("is_left").select("tile", F.struct("*").alias("a"))
     right = tiled.where("NOT is_left").select("tile", F.struct("*").alias("b"))
     a, b = F.col("a"), F.col("b")
     in_first_bucket = fuzzy.first_shared_block(a.sketch, b.sketch) == F.shiftright(a.bucket, fuzzy.block_bits)
     is_new = (a.group != b.group) & (~b.stray | (a.node < b.node)) & in_first_bucket
-    candidates = left.join(right, "tile").where(is_new & fuzzy.could_link(a.sketch, b.sketch))
-    links = candidates.where(fuzzy.links(a.text, b.text))
+    plausible = fuzzy.could_link(a.sketch, b.sketch) & fuzzy.alike_in_length(a.length, b.length)
+    links = left.join(right, "tile").where(is_new & plausible).where(fuzzy.links(a.text, b.text))
     return linking.merge_groups(groups, links.selectExpr("a.group AS src", "b.group AS dst"))

@@ -1,77 +1,53 @@
-"""SimHash fingerprints of sets of words (Charikar, 2002), as aggregations that Spark compiles."""
+"""SimHash fingerprints of sets of words (Charikar, 2002), as aggregations that Spark compiles.
+
+A bit is set if more than half of the words' hashes have it. One long holds several counters side by side,
+so one sum counts several bits. Runs of words are summed in narrow counters, of which a long holds many, and
+the runs in counters wide enough for any line. Adding a bias then carries each majority into a counter's top bit.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.columns import with_column_once
-
 # Counters must divide the used bits of a long evenly, and this number has many divisors.
 BITS_PER_LONG = 60
-_NARROW_COUNTER, _WIDE_COUNTERS = 5, (10, 15, 20, 30)
-_RUN_WORDS = 30
+_NARROW, _WIDE_CHOICES = 5, (10, 15, 20, 30)
+_RUN_WORDS = (1 << _NARROW) - 1
 
 
 def simhash(lines: DataFrame, max_words: int, n_longs: int) -> DataFrame:
-    """``(node, sketch)`` for the distinct ``(node, words)`` rows that have a word.
-
-    A sketch has the ``length`` of the words joined by spaces, and the fingerprint ``bits0``, ``bits1`` and so
-    on. Rows that are partitioned by ``node`` are not shuffled again.
+    """``(node, sketch)`` for the distinct ``(node, words)`` rows that have from 1 to ``max_words`` distinct words.
 
-    A bit is set if more than half of the words' hashes have it. One long holds several counters side by
-    side, so one sum counts several bits. Runs of words are summed in narrow counters, of which a long holds
-    many, and the runs in counters wide enough for ``max_words``. Adding a bias then carries each majority
-    into its counter's top bit.
+    A sketch has the fields ``bits0``, ``bits1`` and so on. Rows partitioned by ``node`` are not shuffled again.
     """
-    narrow, wide = _NARROW_COUNTER, next(bits for bits in _WIDE_COUNTERS if max_words < 1 << bits)
-    ones, longs = _lowest_bits(wide), range(n_longs)
-    mask = ones * ((1 << narrow) - 1)
-
-    # Each long gets a row of its own, which keeps the generated code small enough for the JIT compiler.
-    cells = [cell for n in longs for cell in (F.lit(n), *(f"run{n}_{at}" for at in range(narrow)))]
-    stacked = F.stack(F.lit(len(longs)), *cells).alias("number", *(f"run{at}" for at in range(narrow)))
-    in_line = (f"sum((run{at % narrow} >> {at - at % narrow}) & {mask}L) AS line{at}" for at in range(wide))
-    bias = f"({(1 << wide - 1) - 1} - sum(n_words) DIV 2) * {ones}L AS bias"
-    majority = " | ".join(f"(((line{at} + bias) & {ones << wide - 1}L) >> {wide - 1 - at})" for at in range(wide))
+    wide = next(width for width in _WIDE_CHOICES if max_words < 1 << width)
+    ones, top, longs = _lowest_bits(wide), wide - 1, range(n_longs)
+    mask = ones * _RUN_WORDS
+    counters = (f"sum((run{at % _NARROW} >> {at - at % _NARROW}) & {mask}L) AS line{at}" for at in range(wide))
+    bias = f"({(1 << top) - 1} - sum(n_words) DIV 2) * {ones}L AS bias"
+    majority = " | ".join(f"(((line{at} + bias) & {ones << top}L) >> {top - at})" for at in range(wide))
     return (
         _count_runs(lines, n_longs)
-        .select("node", "length", "n_words", stacked)
-        .groupBy("node", "length", "number")
-        .agg(*map(F.expr, [bias, *in_line]))
+        .groupBy("node", "number")
+        .agg(*map(F.expr, [bias, *counters]))
         .withColumn("bits", F.expr(majority))
-        .groupBy("node", "length")
+        .groupBy("node")
         .agg(*(F.expr(f"bit_or(if(number = {n}, bits, 0)) AS bits{n}") for n in longs))
-        .select("node", F.struct("length", *(f"bits{n}" for n in longs)).alias("sketch"))
+        .select("node", F.struct(*(f"bits{n}" for n in longs)).alias("sketch"))
     )
 
 
 def _count_runs(lines: DataFrame, n_longs: int) -> DataFrame:
-    """The narrow counters of each run of a line's distinct words.
-
-    A row holds three words, whose bits a full adder first turns into ones and twos.
-    """
-    worded = lines.where(F.size("words") > 0)
-    worded = with_column_once(worded, "length", F.length(F.concat_ws(" ", "words")).cast("long"))
-    worded = with_column_once(worded, "voters", F.array_distinct("words"))
-    triples = worded.withColumn("at", F.expr("explode(sequence(0, size(voters) - 1, 3))")).selectExpr(
-        "node",
-        "length",
-        f"at DIV {_RUN_WORDS} AS run",
-        "least(size(voters) - at, 3) AS n_words",
-        *(f"xxhash64(get(voters, at + {index})) AS {name}" for index, name in enumerate("abc")),
-    )
-    longs, mask = range(n_longs), _lowest_bits(_NARROW_COUNTER)
-    hashes = (f"if(n_words > {i}, xxhash64({n}, {x}), 0) AS {x}{n}" for n in longs for i, x in enumerate("abc"))
-    added = triples.selectExpr("*", *hashes).selectExpr(
-        "*",
-        *(f"a{n} ^ b{n} ^ c{n} AS ones{n}" for n in longs),
-        *(f"(a{n} & b{n}) | ((a{n} | b{n}) & c{n}) AS twos{n}" for n in longs),
-    )
-    counters = (
-        F.expr(f"sum(((ones{n} >> {at}) & {mask}L) | (((twos{n} >> {at}) & {mask}L) << 1)) AS run{n}_{at}")
-        for n in longs
-        for at in range(_NARROW_COUNTER)
-    )
-    return added.groupBy("node", "length", "run").agg(F.sum("n_words").alias("n_words"), *counters)
+    """The narrow counters of each run of a line's distinct words, for the fingerprint's long ``number``."""
+    longs, shifts, ones = range(n_longs), range(_NARROW), _lowest_bits(_NARROW)
+    votes = lines.select("node", F.posexplode(F.array_distinct("words")).alias("index", "word"))
+    votes = votes.selectExpr("node", f"index DIV {_RUN_WORDS} AS run", "xxhash64(word) AS hash")
+    votes = votes.selectExpr("*", *(f"xxhash64({n}, hash) AS hash{n}" for n in longs))
+    counters = (F.expr(f"sum((hash{n} >> {at}) & {ones}L) AS run{n}_{at}") for n in longs for at in shifts)
+    runs = votes.groupBy("node", "run").agg(F.count("*").alias("n_words"), *counters)
+    # A row for each long keeps the code that Spark generates from here on small enough for the JIT compiler.
+    cells = [cell for n in longs for cell in (F.lit(n), *(f"run{n}_{at}" for at in shifts))]
+    stacked = F.stack(F.lit(n_longs), *cells).alias("number", *(f"run{at}" for at in shifts))
+    return runs.select("node", "n_words", stacked)
 
 
 def _lowest_bits(width: int) -> int:

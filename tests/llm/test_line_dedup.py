@@ -46,8 +46,7 @@ def test_packed_counters_give_the_majority_of_each_bit(spark, max_words):
     lines = [sentence(draw, n_words) for n_words in (1, 2, 30, 31, 32, 63, 1023)]
     worded = documents(spark, map(normal_form, lines)).selectExpr("doc_id AS node", "split(text, ' ') AS words")
     found = rows(simhash(worded, max_words, n_longs=4))
-    expected = [(len(normal_form(line)), *bits) for line, bits in zip(lines, plain_fingerprints(spark, lines))]
-    assert found == list(enumerate(expected))
+    assert found == list(enumerate(map(tuple, plain_fingerprints(spark, lines))))
 
 
 def test_the_shortcuts_of_the_edit_test_change_no_verdict(spark):
@@ -75,7 +74,7 @@ def test_the_anchored_distance_is_never_too_low_and_close_for_edited_copies(spar
     huge = sentence(draw, 50_000)
     given = [*pairs, *unrelated, (huge, f"é{huge[:90_000]}é{huge[90_000:-1]}")]
     frame = spark.createDataFrame(given, "a STRING, b STRING")
-    *bounds, of_huge = (row[0] for row in frame.select(anchored_distance(frame.a, frame.b, F.lit(500))).collect())
+    *bounds, of_huge = (row[0] for row in frame.select(anchored_distance(frame.a, frame.b, F.lit(5000))).collect())
     exact = [distance(*pair) for pair in given[:-1]]
     assert all(bound >= least for bound, least in zip(bounds, exact))
     assert sum(bounds[:60]) <= 1.15 * sum(exact[:60]) and of_huge == 3
