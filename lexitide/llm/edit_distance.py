@@ -17,11 +17,12 @@ def replacement_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), retyping), F.lit(0), lambda total, n: total + n)
 
 
-def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
+def anchored_distance(a: Column, b: Column, limit: Column) -> Column:
     """The length of a good edit script, and so at least the Levenshtein distance, in far less than quadratic time.
 
     The shorter text is taken piece by piece. The characters after a piece are looked for in the other text,
-    near where they are expected, and that anchor ends the stretch that the piece is edited into.
+    near where they are expected, and that anchor ends the stretch that the piece is edited into. The walk
+    gives up, and the result is null, once it has taken more than ``limit`` edits.
     """
 
     def walk(pair: Column) -> Column:
@@ -33,9 +34,10 @@ def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
         def step(done: Column, start: Column) -> Column:
             probe = pair.short.substr(start + pair.piece + 1, F.lit(_ANCHOR_CHARS))
             expected = F.least(done.end + pair.piece, pair.n_long)
-            anchors = (anchor(probe, expected, radius) for radius in (F.lit(0), pair.piece, pair.max_shift))
+            anchors = (anchor(probe, expected, radius) for radius in (F.lit(0), pair.piece, pair.limit))
             end = F.when(start + pair.piece < pair.n_short, F.coalesce(*anchors, expected)).otherwise(pair.n_long)
-            return let(end, lambda at: edit_piece(done, pair.short.substr(start + 1, pair.piece), at))
+            piece = pair.short.substr(start + 1, pair.piece)
+            return F.when(done.edits <= pair.limit, let(end, lambda at: edit_piece(done, piece, at)))
 
         def edit_piece(done: Column, piece: Column, end: Column) -> Column:
             stretch = pair.long.substr(done.end + 1, F.greatest(end - done.end, F.lit(0)))
@@ -54,6 +56,6 @@ def anchored_distance(a: Column, b: Column, max_shift: Column) -> Column:
         "n_short": F.least(*lengths),
         "n_long": F.greatest(*lengths),
         "piece": F.greatest(F.sqrt(F.least(*lengths)).cast("int"), F.lit(_MIN_PIECE_CHARS)),
-        "max_shift": max_shift,
+        "limit": limit,
     }
     return let(F.struct(*(value.alias(name) for name, value in fields.items())), walk)
