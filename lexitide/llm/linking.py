@@ -106,6 +106,8 @@ def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, group)`` after joining the groups that ``(src, dst)`` links name."""
     merged = groups_of(links)
+    if merged.isEmpty():
+        return groups
     renamed = with_group(groups.selectExpr("node AS member", "group AS node").where("member != node"), merged)
     heads = groups.where("node = group").union(merged).groupBy("node").agg(F.min("group"))
     return renamed.selectExpr("member AS node", "group").union(heads)
