@@ -1,13 +1,15 @@
 """Near-duplicate vectors by cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A hash rotates the vector, by three rounds of random signs and a fast Hadamard transform, and names the
+A hash rotates the vector, by three fast Hadamard transforms with random signs, and names the
 nearest signed axis. A table combines several such hashes. In each table a vector is at home in one bucket
-and also probes the next most likely ones, where its cosine with the residents is computed.
+and also probes the next most likely ones. It visits them first as a sketch of 128 signs, and travels whole
+only to those where some resident's sketch is close.
 
 Pairs never become rows. They are verified inside tiles of bounded size, and a task hands on only each
 vector's number of links and enough links to keep the components.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
-from lexitide.llm.arrays import bounded_slices, list_offsets, ranges, rows_as_lists, run_starts, sums
+from lexitide.llm.arrays import (
+    bounded_slices,
+    from_raw_bytes,
+    list_offsets,
+    ranges,
+    raw_bytes,
+    rows_as_lists,
+    run_starts,
+    sums,
+)
 from lexitide.llm.linking import Stored
 from lexitide.llm.tile_tasks import join_sets, map_tiles
 from lexitide.operators.joins import lookup, with_group_totals
 
-_ROUNDS = 3
+_TRANSFORMS = 3
+_SKETCH_BITS = 128
+_SAFETY_DEVIATIONS = 5
 _TILE_VECTORS = 512
 _VALUES_PER_PASS = 1 << 18
 
@@ -57,10 +70,22 @@ class CrossPolytope:
             keys, total = np.take_along_axis(keys, best, -1), np.take_along_axis(total, best, -1)
         return np.pad(keys, [(0, 0), (0, 0), (0, self.probes - keys.shape[2])], constant_values=-1)
 
+    def sketches(self, vectors: np.ndarray) -> pa.Array:
+        """For each vector, a bit per random plane. Two vectors differ in one with a chance of their angle over pi."""
+        planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], _SKETCH_BITS))
+        offsets = np.arange(len(vectors) + 1) * _SKETCH_BITS // 8
+        return from_raw_bytes(pa.binary(), np.packbits(vectors @ planes > 0), offsets)
+
+    @property
+    def max_differing_bits(self) -> int:
+        """A pair right at the threshold differs in more about once in a million times."""
+        chance = math.acos(self.min_cosine) / math.pi
+        return math.ceil(_SKETCH_BITS * chance + _SAFETY_DEVIATIONS * math.sqrt(_SKETCH_BITS * chance * (1 - chance)))
+
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """The rotations ``[vector, table, hash, axis]`` of vectors filled up with zeros to a power of two."""
         size = 1 << (vectors.shape[1] - 1).bit_length()
-        signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], (_ROUNDS, size, self.tables, self.hashes, 1))
+        signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], (_TRANSFORMS, size, self.tables, self.hashes, 1))
         rotated = np.zeros((size, self.tables, self.hashes, len(vectors)), np.float32)
         rotated[: vectors.shape[1]] = vectors.T[:, None, None]
         for flips in (signs * size**-0.5).astype(np.float32):
@@ -90,8 +115,8 @@ def embedding_classes(embeddings: DataFrame, search: CrossPolytope = CrossPolyto
     rows = Stored.of(embeddings.select("vec_id", node.alias("node"), space.alias("space"), "embedding")).rows
 
     nodes = rows.where("node IS NOT NULL").groupBy("node", "space", "embedding").agg(F.count("*").alias("copies"))
-    hashed = nodes.mapInArrow(partial(_add_buckets, search), f"{nodes.schema.toDDL()}, keys array<long>")
-    nodes = Stored.of(hashed).rows
+    hashed = f"{nodes.schema.toDDL()}, keys array<long>, sketch binary"
+    nodes = Stored.of(nodes.mapInArrow(partial(_add_buckets, search), hashed)).rows
     found = Stored.of(_search(nodes, search)).rows
     groups = linking.groups_of(found.where("node != root").selectExpr("node AS src", "root AS dst"))
 
@@ -105,18 +130,19 @@ def embedding_classes(embeddings: DataFrame, search: CrossPolytope = CrossPolyto
 
 
 def _search(nodes: DataFrame, search: CrossPolytope) -> DataFrame:
-    """``(node, root, n_links)``, several rows per node. A vector travels only to buckets where it meets another."""
-    visits = nodes.select("node", "space", F.posexplode("keys").alias("slot", "key")).where("key != -1")
-    visits = visits.selectExpr("*", f"int(slot DIV {search.probes}) AS table", f"slot % {search.probes} = 0 AS at_home")
-    visits = visits.select("node", "table", "at_home", F.xxhash64("space", "table", "key").alias("bucket"))
-    sizes = visits.groupBy("bucket").agg(F.count("*").alias("visitors"), F.count_if("at_home").alias("residents"))
-    meetings = lookup(visits, sizes.where("residents > 0 AND visitors > 1"), ["bucket"], stored=True)
-    at_home, visitors, residents = map(F.col, ("at_home", "visitors", "residents"))
-    tiled = linking.tiles(
-        meetings, "bucket", ~at_home | (residents > 1), visitors / _TILE_VECTORS, at_home, residents / _TILE_VECTORS
-    )
-    tiled = tiled.select("tile", "is_left", "table", "node").join(nodes.drop("space"), "node")
-    return map_tiles(tiled, partial(_verify, search), "node binary, root binary, n_links long")
+    """``(node, root, n_links)``, with several rows per node."""
+    probes = nodes.select("node", "space", "sketch", F.posexplode("keys").alias("slot", "key")).where("key != -1")
+    table, at_home = F.expr(f"int(slot DIV {search.probes})"), F.col("slot") % search.probes == 0
+    visits = probes.withColumns({"table": table, "bucket": F.xxhash64("space", table, "key")})
+    sizes = visits.groupBy("bucket").agg(F.count("*").alias("visitors"), F.count_if(at_home).alias("residents"))
+    visits = lookup(visits, sizes.where(F.col("visitors") > _TILE_VECTORS), ["bucket"], "left", stored=True)
+    visitors, residents = (F.coalesce(side, F.lit(1)) / _TILE_VECTORS for side in ("visitors", "residents"))
+    tiled = linking.tiles(visits, "bucket", F.lit(True), visitors, at_home, residents)
+
+    meeting = "tile long, is_left boolean, table int, node binary"
+    promising = map_tiles(tiled.select("tile", "is_left", "table", "node", "sketch"), partial(_screen, search), meeting)
+    with_vectors = promising.join(nodes.drop("space", "sketch"), "node")
+    return map_tiles(with_vectors, partial(_verify, search), "node binary, root binary, n_links long")
 
 
 def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -133,7 +159,19 @@ def _add_buckets(search: CrossPolytope, batches: Iterable[pa.RecordBatch]) -> It
         sizes = np.diff(list_offsets(batch["embedding"])) * search.tables * search.hashes
         for part in bounded_slices(sizes, _VALUES_PER_PASS):
             for rows, vectors in _by_length(batch[part]):
-                yield rows.append_column("keys", rows_as_lists(search.buckets(vectors).reshape(len(rows), -1)))
+                keys = rows_as_lists(search.buckets(vectors).reshape(len(rows), -1))
+                yield rows.append_column("keys", keys).append_column("sketch", search.sketches(vectors))
+
+
+def _screen(search: CrossPolytope, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows that meet another node with a close sketch."""
+    sketches = raw_bytes(tiles["sketch"].cast(pa.binary()))[0].view(np.uint64).reshape(len(tiles), -1)
+    nodes, promising = tiles["node"].dictionary_encode().indices.to_numpy(), np.zeros(len(tiles), bool)
+    for a, b in _meetings(tiles, _VALUES_PER_PASS):
+        differing = sum(np.bitwise_count(word[a] ^ word[b]) for word in sketches.T)
+        close = (differing <= search.max_differing_bits) & (nodes[a] != nodes[b])
+        promising[a[close]] = promising[b[close]] = True
+    yield tiles.drop_columns("sketch").filter(promising)
 
 
 def _verify(search: CrossPolytope, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -150,6 +188,16 @@ def _verify(search: CrossPolytope, tiles: pa.RecordBatch) -> Iterator[pa.RecordB
         yield pa.record_batch({"node": names, "root": names[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _meetings(rows: pa.RecordBatch, pairs_per_pass: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of every visitor and resident that share a tile, a bounded number at a time."""
+    is_left, new_tile = rows["is_left"].to_numpy(zero_copy_only=False), run_starts(rows["tile"].to_numpy())
+    starts, visitors = np.flatnonzero(new_tile), np.flatnonzero(is_left)
+    tile = (new_tile.cumsum() - 1)[visitors]
+    residents = sums(~is_left, np.append(starts, len(rows)))[tile]
+    for part in bounded_slices(residents, pairs_per_pass):
+        yield np.repeat(visitors[part], residents[part]), ranges(starts[tile[part]], residents[part])
+
+
 def _first_meetings(
     rows: pa.RecordBatch, nodes: np.ndarray, search: CrossPolytope, pairs_per_pass: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,17 +208,12 @@ def _first_meetings(
     and of its two the one where the lesser node visits.
     """
     keys = rows["keys"].flatten().to_numpy().reshape(len(rows), search.tables, search.probes)
-    table, is_left = rows["table"].to_numpy(), rows["is_left"].to_numpy(zero_copy_only=False)
-    new_tile = run_starts(rows["tile"].to_numpy())
-    starts, visitors = np.flatnonzero(new_tile), np.flatnonzero(is_left)
-    tile = (new_tile.cumsum() - 1)[visitors]
-    residents = sums(~is_left, np.append(starts, len(rows)))[tile]
+    table = rows["table"].to_numpy()
 
     def visits(a: np.ndarray, b: np.ndarray, at: np.ndarray | int) -> np.ndarray:
         return (keys[a, at] == keys[b, at, :1]).any(axis=1)
 
-    for part in bounded_slices(residents, pairs_per_pass):
-        a, b = np.repeat(visitors[part], residents[part]), ranges(starts[tile[part]], residents[part])
+    for a, b in _meetings(rows, pairs_per_pass):
         for earlier in range(search.tables - 1):
             unmet = (table[a] <= earlier) | ~(visits(a, b, earlier) | visits(b, a, earlier))
             a, b = a[unmet], b[unmet]
