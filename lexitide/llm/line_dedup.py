@@ -2,28 +2,35 @@
 
 Each distinct line is normalised and gets a SimHash of its distinct words. The fingerprint
 is cut into blocks: two that differ in fewer bits than there are blocks must agree in a
-whole block (Manku, Jain and Das Sarma, 2007), and many that differ in more do too. Lines that share
-a block are linked if their edit similarity is high enough, and each connected group keeps one occurrence.
+whole block (Manku, Jain and Das Sarma, 2007). That brings together lines with nearly the same words. Similar
+lines can differ in many words, or in all, so each line also gets bands of character n-grams. Lines that share
+a block or a band are linked if their edit similarity is high enough, and each connected group keeps one occurrence.
 
 The fingerprint is much longer than the customary 64 bits so that a block alone is selective: with blocks
 of 16 bits every line would meet a fixed share of the corpus.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitide.llm import linking
 from lexitide.llm.documents import with_new_text, with_safe_names
 from lexitide.llm.edit_distance import anchored_distance, replacement_distance
+from lexitide.llm.gram_bands import N_BANDS, agreeing_minima, band, gram_minima
 from lexitide.llm.linking import Stored
 from lexitide.llm.simhash import BITS_PER_LONG, simhash
 from lexitide.operators.columns import with_column_once
 from lexitide.operators.joins import with_group_totals
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
-_TILE_LINES, _TILE_CHARS = 1000, 1_000_000
+_TILE_LINES = 1000
+# Up to this size, listing a bucket's pairs costs less than settling it by a pivot and tiles.
+_SMALL_BUCKET_LINES = 32
+# The keys of all tables outweigh the text, so a large corpus shuffles them in several passes.
+_LINES_PER_PASS, _MAX_PASSES = 50_000, 12
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,8 @@ class FuzzyLines:
     fingerprint_bits: int = 240
     block_bits: int = 30
     """Shorter blocks find more distant lines, but should have more values than the corpus has lines."""
-    max_differing_bits: int = 60
+    min_agreeing_minima: int = 30
+    """Of 128. Unrelated lines agree in about 10, and lines that differ in every tenth character in about 48."""
 
     def __post_init__(self):
         if self.fingerprint_bits % BITS_PER_LONG or BITS_PER_LONG % self.block_bits:
@@ -47,18 +55,17 @@ class FuzzyLines:
     def n_longs(self) -> int:
         return self.fingerprint_bits // BITS_PER_LONG
 
+    @property
+    def n_tables(self) -> int:
+        return N_BANDS + self.fingerprint_bits // self.block_bits
+
     def blocks(self, sketch: Column) -> list[Column]:
         starts, mask = range(0, BITS_PER_LONG, self.block_bits), (1 << self.block_bits) - 1
         return [F.shiftright(sketch[f"bits{n}"], at).bitwiseAND(mask) for n in range(self.n_longs) for at in starts]
 
-    def first_shared_block(self, a: Column, b: Column) -> Column:
-        """The number of the first block in which two sketches agree; null if there is none."""
-        return F.coalesce(*(F.when(x == y, n) for n, (x, y) in enumerate(zip(self.blocks(a), self.blocks(b)))))
-
     def could_link(self, a: Column, b: Column) -> Column:
-        """Whether two sketches differ in few enough bits."""
-        differing = (F.bit_count(a[f"bits{n}"].bitwiseXOR(b[f"bits{n}"])) for n in range(self.n_longs))
-        return sum(differing) <= self.max_differing_bits
+        """Whether two n-gram sketches are close enough for their lines to be fetched and compared."""
+        return self.alike_in_length(a.length, b.length) & (agreeing_minima(a, b) >= self.min_agreeing_minima)
 
     def alike_in_length(self, a: Column, b: Column) -> Column:
         return 100 * F.least(a, b).cast("long") >= self.min_percent * F.greatest(a, b).cast("long")
@@ -136,27 +143,63 @@ def _repeated_positions(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 
 def _link(lines: DataFrame, max_words: int, fuzzy: FuzzyLines) -> DataFrame:
-    sketch = F.col("sketch")
     distinct = with_column_once(lines.dropDuplicates(["node"]), "words", _words(F.col("line")))
-    sketches = Stored.of(simhash(distinct, max_words, fuzzy.n_longs)).rows
-    buckets = F.array(*(block + (number << fuzzy.block_bits) for number, block in enumerate(fuzzy.blocks(sketch))))
-    members = linking.bucket_members(sketches.withColumn("buckets", buckets))
-    normal_form = F.array_join(_words(F.col("line")), " ").alias("text")
-    contents = Stored.of(linking.member_contents(members, lines).select("node", normal_form)).rows
+    blocks = F.array(*fuzzy.blocks(F.col("sketch"))).alias("blocks")
+    fingerprints = simhash(distinct, max_words, fuzzy.n_longs).select("node", blocks)
+    minima = gram_minima(with_column_once(distinct, "text", F.array_join("words", " ")))
+    sketches = Stored.of(minima.join(fingerprints, "node"))
 
-    pairs = linking.pivot_pairs(members, fuzzy.could_link(sketch, F.col("pivot.sketch")), contents)
-    groups = linking.groups_of(pairs.where(fuzzy.links(F.col("src_text"), F.col("dst_text"))))
+    pairs, members = _search(sketches, fuzzy)
+    with_pivots = linking.pivot_candidates(members, fuzzy.could_link(F.col("sketch"), F.col("pivot.sketch")))
+    groups = linking.groups_of(_confirm(pairs.union(with_pivots), lines, fuzzy))
 
-    unsettled = Stored.of(linking.open_buckets(members, groups).drop("family").join(contents, "node"))
+    unsettled = Stored.of(linking.open_buckets(members, groups).drop("family"))
     if not unsettled.n:
         return groups
-    load = F.greatest(F.lit(1 / _TILE_LINES), F.col("length") / _TILE_CHARS)
-    tiled = linking.stray_tiles(unsettled.rows.withColumn("length", F.length("text")), "bucket", load)
+    tiled = linking.stray_tiles(unsettled.rows, "bucket", F.lit(1 / _TILE_LINES))
     left = tiled.where("is_left").select("tile", F.struct("*").alias("a"))
     right = tiled.where("NOT is_left").select("tile", F.struct("*").alias("b"))
     a, b = F.col("a"), F.col("b")
-    in_first_bucket = fuzzy.first_shared_block(a.sketch, b.sketch) == F.shiftright(a.bucket, fuzzy.block_bits)
-    is_new = (a.group != b.group) & (~b.stray | (a.node < b.node)) & in_first_bucket
-    plausible = fuzzy.could_link(a.sketch, b.sketch) & fuzzy.alike_in_length(a.length, b.length)
-    links = left.join(right, "tile").where(is_new & plausible).where(fuzzy.links(a.text, b.text))
-    return linking.merge_groups(groups, links.selectExpr("a.group AS src", "b.group AS dst"))
+    is_new = (a.group != b.group) & (~b.stray | (a.node < b.node))
+    pairs = left.join(right, "tile").where(is_new & fuzzy.could_link(a.sketch, b.sketch))
+    pairs = pairs.selectExpr("a.node AS src", "b.node AS dst", "a.group AS src_group", "b.group AS dst_group")
+    links = _confirm(pairs, lines, fuzzy).selectExpr("src_group AS src", "dst_group AS dst")
+    return linking.merge_groups(groups, links)
+
+
+def _search(sketches: Stored, fuzzy: FuzzyLines) -> tuple[DataFrame, DataFrame]:
+    """The plausible ``(src, dst)`` of small buckets, and the others' members as ``linking.bucket_members`` has them."""
+    tables, n_passes = range(fuzzy.n_tables), min(sketches.n // _LINES_PER_PASS + 1, _MAX_PASSES)
+    is_small = F.col("count") <= _SMALL_BUCKET_LINES
+    plausible = (F.col("src") < F.col("dst")) & fuzzy.could_link(F.col("a"), F.col("b"))
+    pairs, large = [], []
+    for first in range(n_passes):
+        slots = _slots(sketches.rows, tables[first::n_passes])
+        shared = Stored.of(slots.groupBy("bucket").count().where("count > 1"))
+        slots = shared.screen(slots, "bucket")
+        left = slots.toDF("bucket", "src", "a").join(shared.rows.where(is_small), "bucket")
+        met = left.join(slots.toDF("bucket", "dst", "b").hint("merge"), "bucket").where(plausible)
+        pairs.append(Stored.of(met.select("src", "dst").distinct()).rows)
+        large.append(shared.rows.where(~is_small))
+
+    crowded = Stored.of(reduce(DataFrame.union, large))
+    members = crowded.screen(_slots(sketches.rows, tables), "bucket").join(crowded.rows, "bucket")
+    members = members.withColumn("reach", F.sum("count").over(Window.partitionBy("node")))
+    return reduce(DataFrame.union, pairs), Stored.of(members).rows
+
+
+def _slots(sketches: DataFrame, tables: range) -> DataFrame:
+    """``(bucket, node, sketch)`` for each line in each of the tables: one for every band, then for every block."""
+    table = F.col("table")
+    key = F.when(table < N_BANDS, band(F.col("minima"), table)).otherwise(F.col("blocks")[table - N_BANDS])
+    slots = sketches.withColumn("table", F.explode(F.lit(list(tables))))
+    return slots.select(F.xxhash64(table, key).alias("bucket"), "node", "sketch")
+
+
+def _confirm(pairs: DataFrame, lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The distinct pairs whose lines ``src`` and ``dst`` are similar enough. Only those lines' texts are moved."""
+    pairs = Stored.of(pairs.distinct()).rows
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+    normal_form = F.array_join(_words(F.col("line")), " ").alias("text")
+    contents = Stored.of(linking.member_contents(ends, lines).select("node", normal_form)).rows
+    return linking.with_texts(pairs, contents).where(fuzzy.links(F.col("src_text"), F.col("dst_text")))

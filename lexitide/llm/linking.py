@@ -81,9 +81,18 @@ def pivot_pairs(members: DataFrame, plausible: Column, contents: DataFrame) -> D
 
     That test may use ``sketch`` and ``pivot.sketch``. ``contents`` are the members' ``(node, text)`` rows.
     """
+    return with_texts(pivot_candidates(members, plausible), contents)
+
+
+def pivot_candidates(members: DataFrame, plausible: Column) -> DataFrame:
+    """The ``(src, dst)`` of :func:`pivot_pairs`."""
     pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "sketch")).alias("pivot"))
     pairs = lookup(members, pivots, ["bucket"], stored=True).where((F.col("node") != F.col("pivot.node")) & plausible)
-    pairs = pairs.selectExpr("pivot.node AS src", "node AS dst").distinct()
+    return pairs.selectExpr("pivot.node AS src", "node AS dst").distinct()
+
+
+def with_texts(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add ``src_text`` and ``dst_text`` to ``(src, dst)`` pairs, from ``(node, text)`` rows."""
     # A member has few pivots, but a pivot any number of members; adaptive execution splits that last join.
     for end in ("dst", "src"):
         pairs = pairs.join(contents.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections.abc import Iterable
 from itertools import combinations
 
 import duckdb
@@ -24,7 +25,8 @@ def distance(a: str, b: str) -> int:
 
 
 def similar(a: str, b: str) -> bool:
-    return 10 * distance(a, b) <= max(len(a), len(b))
+    allowed = max(len(a), len(b)) // 10
+    return abs(len(a) - len(b)) <= allowed and distance(a, b) <= allowed
 
 
 def plain_fingerprints(spark, lines: list[str]) -> list[list[int]]:
@@ -80,7 +82,36 @@ def test_the_anchored_distance_is_never_too_low_and_close_for_edited_copies(spar
     assert sum(bounds[:60]) <= 1.15 * sum(exact[:60]) and of_huge == 3
 
 
-def test_one_occurrence_of_each_group_stays_as_brute_force_has_it(spark, as_if_large, monkeypatch):
+def mistyped(text: str, positions: Iterable[int]) -> str:
+    """The text with made-up typing errors: a digit at each of the positions."""
+    wrong = set(positions)
+    return "".join("7" if at in wrong else char for at, char in enumerate(text))
+
+
+def test_lines_at_the_threshold_are_found_whichever_words_the_edits_hit(spark):
+    draw, pairs = random.Random(4), []
+    for n_words in (3, 5, 10, 20, 50, 110) * 20:
+        lines = [normal_form(sentence(draw, n_words)) for _ in range(5)]
+        allowed = [len(line) // 10 for line in lines]
+        copies = [
+            edited(draw, lines[0], max(n_words // 10, 1)),
+            mistyped(lines[1], draw.sample(range(len(lines[1])), allowed[1])),
+            mistyped(lines[2], range(9, len(lines[2]), 10)),
+            lines[3][allowed[3] :].strip(),
+            mistyped(lines[4], draw.sample(range(len(lines[4])), allowed[4] + 1)),
+        ]
+        pairs += zip(lines, copies)
+    expected = {n for n, pair in enumerate(pairs) if similar(*pair)}
+    shortened = dedup_lines(documents(spark, map("\n".join, pairs))).where("n_removed > 0")
+    found = {row.doc_id for row in shortened.collect()}
+    assert len(expected) > 400 and found <= expected
+    assert len(found) >= 0.99 * len(expected)
+
+
+@pytest.mark.parametrize("small_bucket_lines", [1, 32])
+def test_one_occurrence_of_each_group_stays_as_brute_force_has_it(spark, as_if_large, monkeypatch, small_bucket_lines):
+    monkeypatch.setattr(line_dedup, "_SMALL_BUCKET_LINES", small_bucket_lines)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 60)
     monkeypatch.setattr(line_dedup, "_TILE_LINES", 7)
     draw = random.Random(2)
     original, long_line, chain = sentence(draw, 60), sentence(draw, 1200), [sentence(draw, 60)]
@@ -93,12 +124,10 @@ def test_one_occurrence_of_each_group_stays_as_brute_force_has_it(spark, as_if_l
     lines += ["Sign up, Now!", "sign  up now", "SIGN UP NOW\r", "", "---"] * 4
     draw.shuffle(lines)
 
-    bits, forms = plain_fingerprints(spark, lines), list(map(normal_form, lines))
+    forms = list(map(normal_form, lines))
 
     def linked(a: int, b: int) -> bool:
-        differences = [x ^ y for x, y in zip(bits[a], bits[b])]
-        share_a_block = any(0 in divmod(difference, 2**30) for difference in differences)
-        return forms[a] and share_a_block and sum(map(int.bit_count, differences)) <= 60 and similar(forms[a], forms[b])
+        return forms[a] and similar(forms[a], forms[b])
 
     numbers = range(len(lines))
     first = least_reachable(numbers, (pair for pair in combinations(numbers, 2) if linked(*pair)))
