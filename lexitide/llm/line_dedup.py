@@ -39,8 +39,6 @@ class FuzzyLines:
 
     min_percent: int = 90
     """The least edit similarity: one minus the Levenshtein distance over the longer normal form's length."""
-    max_exact_chars: int = 1000
-    """Longer lines are compared piece by piece, which can understate their similarity but never overstates it."""
     fingerprint_bits: int = 240
     block_bits: int = 30
     """Shorter blocks find more distant lines, but should have more values than the corpus has lines."""
@@ -73,17 +71,15 @@ class FuzzyLines:
     def links(self, a: Column, b: Column) -> Column:
         """Whether two normal forms are similar enough.
 
-        The exact distance is quadratic, so it is computed only up to ``max_exact_chars``, and only where
-        two cheaper edit scripts are too long.
+        The exact distance is quadratic, so it is computed only where two cheaper edit scripts are too long.
         """
         longest = F.greatest(F.length(a), F.length(b))
         allowed = F.floor(longest * float(100 - self.min_percent) / 100).cast("int")
-        exactly = (longest <= self.max_exact_chars) & (F.call_function("levenshtein", a, b, allowed) >= 0)
         return (
             F.when(~self.alike_in_length(F.length(a), F.length(b)), False)
             .when(replacement_distance(a, b) <= allowed, True)
             .when(anchored_distance(a, b, allowed) <= allowed, True)
-            .otherwise(exactly)
+            .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
         )
 
 

@@ -88,6 +88,17 @@ def mistyped(text: str, positions: Iterable[int]) -> str:
     return "".join("7" if at in wrong else char for at, char in enumerate(text))
 
 
+@pytest.mark.parametrize("n_chars", [1000, 1010, 6400])
+def test_long_lines_get_the_exact_verdict_where_both_bounds_are_too_high(spark, n_chars):
+    line = normal_form(sentence(random.Random(5), 1200))[:n_chars]
+    # Made-up damage that spoils every anchor: each tenth character is missing.
+    copy = "".join(char for at, char in enumerate(line) if at % 10 != 5)
+    pairs = [(line, copy), (line, mistyped(copy, [0]))]
+    frame = spark.createDataFrame(pairs, "a STRING, b STRING")
+    verdicts = [row[0] for row in frame.select(FuzzyLines().links(frame.a, frame.b)).collect()]
+    assert verdicts == [similar(*pair) for pair in pairs] == [True, False]
+
+
 def test_lines_at_the_threshold_are_found_whichever_words_the_edits_hit(spark):
     draw, pairs = random.Random(4), []
     for n_words in (3, 5, 10, 20, 50, 110) * 20:
