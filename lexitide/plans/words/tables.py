@@ -9,7 +9,6 @@ from lexitide.operators.joins import lookup, with_group_totals
 from lexitide.operators.ledger import admit_new
 from lexitide.operators.pairs import successor_counts
 from lexitide.operators.ranking import with_position
-from lexitide.sources.files import Folder
 from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize, output_folder
 from lexitide.sources.store import Store
 from lexitide.sources.tables import file_time, list_files, path_below, read_table, spread, text_files
@@ -98,21 +97,14 @@ def successor_counts_merge(
 def merge_successor_counts(store: Store, book_lines: DataFrame) -> None:
     """Add a load of whole books, as ``(book_id, line)`` rows; books added before are skipped.
 
-    The load's counts become a new part of the table. Parts are folded into it only once the smaller ones
-    reach half their size, so the table has few parts and a pair is rewritten a logarithmic number of times.
+    The load's counts become one new partition of the table. Earlier ones are neither read nor rewritten.
     """
     new = admit_new(store, "counted_books", book_lines.select("book_id"), ["book_id"])
     if not new:
         return
     lines = spread(new.join_to(book_lines.select("book_id", "line"), ["book_id"], "left_semi"))
     added = successor_counts(lines, ["book_id"]).select("word", "neighbor", "n", F.lit(1).alias("n_books"))
-
-    sizes = {part: Folder(lines.sparkSession, path).size() for part, path in store.paths("successor_counts").items()}
-    folded = sorted(sizes, key=sizes.get)
-    while folded and sizes[folded[-1]] > 2 * sum(map(sizes.get, folded[:-1])):
-        folded.pop()
-    store.stage_append("successor_counts", _add_up(store.read("successor_counts", _PAIRS, folded).union(added)))
-    store.stage_drop("successor_counts", folded)
+    store.stage_append("successor_counts", _add_up(added))
     store.commit()
 
 

@@ -29,7 +29,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._staged: dict[str, dict[str, str | None]] = {}
+        self._staged: dict[str, dict[str, str]] = {}
         self._manifest = {"version": 0, "tables": {}}
         if commits := self._folder.names("commits/*.json"):
             self._manifest = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
@@ -87,10 +87,6 @@ class Store:
         merged.write.partitionBy("part").parquet(self._folder.path(name))
         self._staged.setdefault(table, {}).update({value: f"{name}/part={value}" for value in touched})
 
-    def stage_drop(self, table: str, partitions: Collection[str]) -> None:
-        """Take partitions out of a table at the next commit. Their folders stay, as obsolete ones."""
-        self._staged.setdefault(table, {}).update(dict.fromkeys(partitions))
-
     def discard(self) -> None:
         """Forget everything staged."""
         self._staged = {}
@@ -100,7 +96,7 @@ class Store:
         staged, self._staged = self._staged, {}
         tables = dict(self._manifest["tables"])
         for table, parts in staged.items():
-            tables[table] = {part: name for part, name in (tables.get(table, {}) | parts).items() if name}
+            tables[table] = tables.get(table, {}) | parts
         manifest = {"version": self.version + 1, "tables": tables, "notes": self.notes | notes}
         draft = f"commits/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(manifest))

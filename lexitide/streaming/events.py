@@ -132,9 +132,10 @@ def stream_hotspot_alerts(
         store.commit()
 
     run_to_completion(spark, each_batch(sums, folder, "alerts", "update", test_sums))
-    if store.paths("pending"):
-        raise_alerts(store.read("pending", _PENDING))
-        store.stage_drop("pending", store.paths("pending"))
+    pending = store.read("pending", _PENDING)
+    if not pending.isEmpty():
+        raise_alerts(pending)
+        store.stage("pending", pending.limit(0))
         store.commit()
     return store.read("alerts", _ALERTS)
 

@@ -163,13 +163,14 @@ def test_a_book_offered_again_is_not_added_twice(spark, tmp_path):
         assert store.version == 2
 
 
-def test_small_loads_are_folded_together_and_leave_a_large_part_alone(spark, tmp_path):
+def test_each_load_is_one_partition_and_leaves_earlier_ones_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     merge_successor_counts(store, spark.range(20_000).selectExpr("0L AS book_id", "'a b w' || id AS line"))
     (large,) = store.paths("successor_counts").values()
     for book_id in range(1, 5):
         merge_successor_counts(store, spark.range(book_id, book_id + 1).selectExpr("id AS book_id", "'a b' AS line"))
-    assert large in store.paths("successor_counts").values() and len(store.paths("successor_counts")) <= 3
+    assert large in store.paths("successor_counts").values() and len(store.paths("successor_counts")) == 5
+    assert not store.obsolete_paths()
     assert rows(read_successor_counts(store).where("word = 'a'")) == [("a", "b", 20_004, 5)]
 
 
