@@ -7,7 +7,9 @@ integer, so that counting is a sort. With the count packed between the two, rank
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ _MASK = MAX_TOKENS = (1 << _BITS) - 1
 _ROWS_PER_STEP = 1 << 11
 # Small enough for the processor's cache.
 _CELLS_PER_STEP = 1 << 17
+_CELLS_PER_SLICE = 1 << 19
 
 Ranked = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
@@ -36,35 +39,53 @@ def ranked_pairs(
     """
     vocabulary, tokens, lengths, copies = _encode(lines)
     pa.default_memory_pool().release_unused()
-    ends = np.cumsum(lengths)
-    places = ends - lengths
-    if shards is not None:
-        is_owned = shards[[zlib.crc32(word) % len(shards) for word in vocabulary.cast(pa.binary()).to_pylist()]]
-        places = np.flatnonzero(is_owned[tokens])
-
-    # A visit is a word and a line that counts for it. Each adds that line to the word's counts.
-    visits, _ = _tally(tokens[places].astype(np.int64) << _BITS | np.searchsorted(ends, places, side="right"))
-    words, n_lines = _tally(visits >> _BITS)
-    visited = visits & _MASK
-    first_visit = np.append(0, np.cumsum(n_lines))
-
-    cells_before = np.append(0, np.cumsum(lengths[visited]))[first_visit[:-1]]
-    step = cells_before // _CELLS_PER_STEP + np.arange(len(words)) // _ROWS_PER_STEP
-    for low, high in pairwise(np.append(0, np.cumsum(_tally(step)[1]))):
-        on_lines = visited[first_visit[low] : first_visit[high]]
-        spans, weights, rows = lengths[on_lines], copies[on_lines], np.arange(high - low) << _BITS
-        met = np.repeat(np.repeat(rows, n_lines[low:high]), spans) | tokens[_ranges(ends[on_lines] - spans, spans)]
+    starts = np.cumsum(lengths) - lengths
+    if shards is None:
+        visits, lines_of_visits = tokens[starts].astype(np.int64), np.arange(len(starts))
+    else:
+        counting = _is_owned(vocabulary, shards)[tokens]
+        visits, lines_of_visits = tokens[counting].astype(np.int64), _owners(lengths)[counting]
+    words, first_visit, visited = _sort_visits(visits, lines_of_visits)
+    del visits, lines_of_visits
+
+    def count_visits(first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        spans, weights = lengths[visited[first:end]], copies[visited[first:end]]
+        owners = np.searchsorted(first_visit[low:high], np.arange(first, end), side="right") - 1
+        met = np.repeat(owners << _BITS, spans) | tokens[_ranges(starts[visited[first:end]], spans)]
         cells, counts = _tally(met)
         again = np.where(weights > 1, spans, 0)
         repeated = np.searchsorted(cells, met[_ranges(np.cumsum(spans) - spans, again)])
         np.add.at(counts, repeated, np.repeat(weights - 1, again))
         # Every word met itself once on each of its lines.
-        own_lines = np.add.reduceat(weights, first_visit[low:high] - first_visit[low])
-        counts[np.searchsorted(cells, rows | words[low:high])] -= own_lines
+        firsts = _run_starts(owners)
+        itself = owners[firsts] << _BITS | words[low + owners[firsts]]
+        counts[np.searchsorted(cells, itself)] -= np.add.reduceat(weights, firsts)
+        return cells, counts
+
+    n_cells = np.add.reduceat(lengths[visited], first_visit[:-1])
+    for low, high in _steps(n_cells, _CELLS_PER_STEP, _ROWS_PER_STEP):
+        # A common word is on most lines, so even the visits of one step are taken in slices.
+        offset = first_visit[low]
+        slices = _steps(lengths[visited[offset : first_visit[high]]], _CELLS_PER_SLICE, _CELLS_PER_SLICE)
+        cells, counts = reduce(_add_tallies, (count_visits(offset + first, offset + end) for first, end in slices))
         row, neighbors, counts = _rank(cells, counts, k, min_count)
         yield vocabulary, words[low + row], neighbors, counts
 
 
+def bounded_runs(lines: Iterable[pa.RecordBatch], max_tokens: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Consecutive runs of lines whose ``length`` adds up to at most ``max_tokens`` plus that of the last."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in lines:
+            lengths = batch["length"].to_numpy().astype(np.int64)
+            runs = (seen + np.cumsum(lengths) - lengths) // max(max_tokens, 1)
+            seen += lengths.sum()
+            yield from ((runs[low], batch[low:high]) for low, high in pairwise([*_run_starts(runs), len(runs)]))
+
+    return ((batch for _, batch in run) for _, run in groupby(numbered(), itemgetter(0)))
+
+
 def as_lists(ranked: Ranked, piece_length: int) -> pa.RecordBatch:
     """``(word, offset, neighbors)``: each word's list, in pieces."""
     vocabulary, words, neighbors, counts = ranked
@@ -103,6 +124,44 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np
     return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths), np.concatenate(copies)
 
 
+def _is_owned(vocabulary: pa.Array, shards: np.ndarray) -> np.ndarray:
+    encoded = vocabulary.cast(pa.binary())
+    pieces = (encoded[at : at + _ROWS_PER_STEP].to_pylist() for at in range(0, len(encoded), _ROWS_PER_STEP))
+    return shards[np.fromiter((zlib.crc32(word) for piece in pieces for word in piece), np.int64) % len(shards)]
+
+
+def _sort_visits(words: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words in order, where the visits of each start, and the lines visited. ``words`` is overwritten.
+
+    A visit is a word and a line that counts for it. Each adds that line to the word's counts.
+    """
+    visits = words
+    visits <<= _BITS
+    visits |= lines
+    visits.sort()
+    is_new = np.ones(len(visits), bool)
+    is_new[1:] = visits[1:] != visits[:-1]
+    visited = visits.astype(np.int32)[is_new]
+    visited &= _MASK
+    visits >>= _BITS
+    visitors = visits.astype(np.int32)[is_new]
+    firsts = _run_starts(visitors)
+    return visitors[firsts].astype(np.int64), np.append(firsts, len(visitors)), visited
+
+
+def _steps(sizes: np.ndarray, max_size: int, max_items: int) -> Iterator[tuple[int, int]]:
+    """The bounds of runs of at most ``max_items`` items, no larger than ``max_size`` plus the last."""
+    steps = (np.cumsum(sizes) - sizes) // max_size + np.arange(len(sizes)) // max_items
+    return pairwise([*_run_starts(steps), len(sizes)])
+
+
+def _add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(cells, kind="stable")
+    firsts = _run_starts(cells[order])
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _rank(cells: np.ndarray, counts: np.ndarray, k: int | None, min_count: int) -> tuple[np.ndarray, ...]:
     """The rows, neighbours and counts of the cells that are listed, by row, falling count and neighbour."""
     wanted = counts >= max(min_count, 1)
@@ -123,6 +182,14 @@ def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, end to end."""
     indexes = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
