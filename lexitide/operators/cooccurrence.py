@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.operators.pairs import PIECE_LENGTH, flatten_neighbors, nest_neighbors, rank_neighbors
-from lexitide.operators.shard_counts import MAX_TOKENS, as_lists, as_stripes, ranked_pairs
+from lexitide.operators.shard_counts import as_lists, as_stripes, bounded_runs, ranked_pairs
 from lexitide.session import shuffle_partitions
 from lexitide.sources.scratch import materialize_with
 from lexitide.sources.tables import spread
 
-MAX_SHARD_TOKENS = MAX_TOKENS // 2
+# A task needs some tens of bytes for each word that it holds.
+MAX_SHARD_TOKENS = 1 << 23
 
 _LISTS = "word STRING, offset BIGINT, neighbors ARRAY<STRUCT<neighbor: STRING, n: BIGINT>>"
 
@@ -120,15 +121,8 @@ def _sum_in_place(lines: DataFrame, shards: np.ndarray) -> DataFrame:
     limit = MAX_SHARD_TOKENS // 2
 
     def sum_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_tokens = [], 0
-        for batch in batches:
-            if held and n_tokens >= limit:
-                yield from map(as_stripes, ranked_pairs(held, shards))
-                held, n_tokens = [], 0
-            held.append(batch)
-            n_tokens += batch["length"].to_numpy().sum()
-        if held:
-            yield from map(as_stripes, ranked_pairs(held, shards))
+        for run in bounded_runs(batches, limit):
+            yield from map(as_stripes, ranked_pairs(run, shards))
 
     return spread(lines).mapInArrow(sum_lines, "word STRING, neighbors STRING, n BIGINT")
 

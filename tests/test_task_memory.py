@@ -23,3 +23,9 @@ def test_words_on_every_line_take_little_memory_beyond_the_lines():
         tracemalloc.stop()
     assert counts.tolist() == [100_000] * (20 * 19)
     assert peak < 45 * 2_000_000
+
+
+def test_a_batch_of_long_lines_is_cut_into_bounded_runs():
+    lines = [" ".join([f"w{n}"] * 50) for n in range(40)]
+    runs = [pa.concat_batches(list(run)) for run in shard_counts.bounded_runs(batches_of(lines, 30), 200)]
+    assert [run["text"].to_pylist() for run in runs] == [lines[at : at + 4] for at in range(0, 40, 4)]
