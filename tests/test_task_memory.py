@@ -29,3 +29,11 @@ def test_a_batch_of_long_lines_is_cut_into_bounded_runs():
     lines = [" ".join([f"w{n}"] * 50) for n in range(40)]
     runs = [pa.concat_batches(list(run)) for run in shard_counts.bounded_runs(batches_of(lines, 30), 200)]
     assert [run["text"].to_pylist() for run in runs] == [lines[at : at + 4] for at in range(0, 40, 4)]
+
+
+def test_the_least_count_applies_to_the_sum_of_a_words_slices(monkeypatch):
+    monkeypatch.setattr(shard_counts, "_CELLS_PER_SLICE", 4)
+    batches = batches_of(["a b", "a c"] * 4 + ["a b"], 3)
+    ranked = shard_counts.ranked_pairs(batches, np.ones(1, bool), min_count=5)
+    stripes = pa.concat_batches(list(map(shard_counts.as_stripes, ranked)))
+    assert stripes.to_pydict() == {"word": ["a", "b"], "neighbors": ["b", "a"], "n": [5, 5]}
