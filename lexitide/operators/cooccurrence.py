@@ -12,11 +12,14 @@ The vocabulary is hashed into shards, and a word's list is finished where its sh
 * The stripes of a *crowded* shard, as those of common words are, do not. Spark adds them up by
   ``(word, neighbor)``, which spreads even the commonest word over all tasks and can spill.
 * A corpus that fits in one task is smaller than its sums, so there each core gets a copy of the lines.
+* On long lines a word's top neighbours are nearly always among the commonest words. Only those are counted
+  at first, with an upper bound for all others, and only words whose list the bound leaves open get stripes.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitide.operators.pairs import PIECE_LENGTH, flatten_neighbors, nest_neighbors, rank_neighbors
-from lexitide.operators.shard_counts import as_lists, as_stripes, bounded_runs, ranked_pairs
+from lexitide.operators.shard_counts import as_lists, as_stripes, best_common, bounded_runs, common_sums, ranked_pairs
 from lexitide.session import shuffle_partitions
 from lexitide.sources.scratch import materialize_with
 from lexitide.sources.tables import spread
 
 # A task needs some tens of bytes for each word that it holds.
 MAX_SHARD_TOKENS = 1 << 23
+# Counting the common neighbours first pays for short lists, where the average word is on a longer line than this.
+_LONG_LINE_WORDS, _MAX_K_BY_COMMON = 40, 16
+# A byte names one of them.
+_COMMON_WORDS = 256
+_MAX_BITMAP_LONGS = 1 << 21
+_TOKENS_PER_SORT = 8_000_000
 
-_LISTS = "word STRING, offset BIGINT, neighbors ARRAY<STRUCT<neighbor: STRING, n: BIGINT>>"
+_NEIGHBORS = "neighbors ARRAY<STRUCT<neighbor: STRING, n: BIGINT>>"
+_LISTS = f"word STRING, offset BIGINT, {_NEIGHBORS}"
+_COMMON_SUMS = "word STRING, cells BINARY, bound BIGINT, load BIGINT"
+_BEST_COMMON = f"word STRING, {_NEIGHBORS}, settled BOOLEAN, load BIGINT"
 
 
 @dataclass(frozen=True)
@@ -51,6 +63,12 @@ class DistinctLines:
         rows, overall = materialize_with(lines.agg(F.count("*").alias("copies")), tokens=F.sum("length"))
         return cls(rows, overall["tokens"] or 0)
 
+    def most_pairs(self) -> int:
+        return self.rows.where("length > 1").selectExpr("sum(bigint(length) * length)").first()[0] or 0
+
+    def has_long_lines(self) -> bool:
+        return self.most_pairs() > _LONG_LINE_WORDS * self.n_tokens
+
     def tokens(self) -> DataFrame:
         """``(tokens, copies)`` of the lines that have words, for jobs that count more than pairs."""
         return self.rows.where("length > 0").select(F.split("text", " ").alias("tokens"), "copies")
@@ -63,7 +81,11 @@ def cooccurrence_counts(tokens: DataFrame | DistinctLines, min_count: int = 1) -
 
 def top_cooccurring(tokens: DataFrame | DistinctLines, k: int) -> DataFrame:
     """``(word, neighbor, n, rank)`` for each word's ``k`` most frequent neighbours."""
-    ranked = _count(tokens, k, 1, flatten_neighbors, lambda counts: rank_neighbors(counts, k))
+    corpus = DistinctLines.of(tokens)
+    if 1 <= k <= _MAX_K_BY_COMMON and corpus.n_tokens > MAX_SHARD_TOKENS and corpus.has_long_lines():
+        ranked = _top_on_long_lines(corpus.rows.where("length > 1"), corpus.n_tokens, k)
+    else:
+        ranked = _count(corpus, k, 1, flatten_neighbors, lambda counts: rank_neighbors(counts, k))
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -91,38 +113,76 @@ def _count(
         targets = F.when(F.col("length") > 2 * shards, F.expr(f"sequence(0, {shards - 1})")).otherwise(owners)
         return from_lists(_finish(lines.withColumn("shard", F.explode(targets)), shards, k, min_count))
 
+    visits = lines.selectExpr("length AS load", "explode(array_distinct(split(text, ' '))) AS word")
+    finished, summed = _count_stripes(lines, visits, corpus.most_pairs(), None, k, min_count)
+    return from_lists(finished).unionByName(from_counts(summed))
+
+
+def _top_on_long_lines(lines: DataFrame, n_tokens: int, k: int) -> DataFrame:
+    """Count common neighbours only, and then all neighbours of the words for which another could still win."""
+    uses = spread(lines).select(F.explode(F.split("text", " ")).alias("word"), "copies")
+    commonest = uses.groupBy("word").agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "word")
+    common, limit = sorted(row.word for row in commonest.take(_COMMON_WORDS)), MAX_SHARD_TOKENS // 2
+
+    def sum_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in bounded_runs(batches, limit):
+            yield from common_sums(run, common)
+
+    tasks = max(shuffle_partitions(lines.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SORT))
+    sums = spread(lines).mapInArrow(sum_lines, _COMMON_SUMS).repartition(tasks, "word").sortWithinPartitions("word")
+    best = sums.mapInArrow(partial(best_common, common, k), _BEST_COMMON)
+    best, overall = materialize_with(best, open=F.count_if(~F.col("settled")))
+
+    # Tasks know the open words by a bounded bitmap. A settled word that shares a bit is just counted again.
+    n_longs = min(overall["open"] + 1, _MAX_BITMAP_LONGS)
+    best = best.withColumn("bit", _shard(F.col("word"), 64 * n_longs))
+    bits = best.where("NOT settled").select("bit").distinct()
+    settled = flatten_neighbors(best.join(bits, "bit", "anti").withColumn("offset", F.lit(0)))
+    if not overall["open"]:
+        return settled
+    longs = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(1L << (bit % 64))")).toArrow()
+    bitmap = np.zeros(n_longs, np.int64)
+    bitmap[longs[0].to_numpy()] = longs[1].to_numpy()
+    loads, total = materialize_with(best.join(bits, "bit", "semi").select("word", "load"), load=F.sum("load"))
+    finished, summed = _count_stripes(lines, loads, total["load"], bitmap, k, 1)
+    return settled.unionByName(flatten_neighbors(finished)).unionByName(rank_neighbors(summed, k))
+
+
+def _count_stripes(
+    lines: DataFrame, loads: DataFrame, most_pairs: int, bitmap: np.ndarray | None, k: int | None, min_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lists of ordinary shards and the counts of crowded ones, for all words or for those in a ``bitmap``."""
     # A shard's load, the length of all its words' lines, bounds its stripes. The average one is a quarter full.
-    visits = lines.select("length", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    most_pairs = lines.selectExpr("sum(bigint(length) * length)").first()[0] or 0
-    shards = max(shards, math.ceil(4 * most_pairs / MAX_SHARD_TOKENS))
+    shards = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(4 * most_pairs / MAX_SHARD_TOKENS))
     shard = _shard(F.col("word"), shards).alias("shard")
-    loads = visits.groupBy(shard).agg(F.sum("length").alias("load"))
+    loads = loads.groupBy(shard).agg(F.sum("load").alias("load"))
     crowded = np.zeros(shards, bool)
     crowded[[row.shard for row in loads.where(F.col("load") > MAX_SHARD_TOKENS).collect()]] = True
 
     as_line = F.concat_ws(" ", "word", "neighbors").alias("text"), F.col("n").alias("copies")
-    finished = _finish(_sum_in_place(lines, ~crowded).select(shard, *as_line), None, k, min_count)
+    finished = _finish(_sum_in_place(lines, ~crowded, bitmap).select(shard, *as_line), None, k, min_count)
     summed = (
-        _sum_in_place(lines, crowded)
+        _sum_in_place(lines, crowded, bitmap)
         .select("word", F.explode(F.split("neighbors", " ")).alias("neighbor"), "n")
         .groupBy("word", "neighbor")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
     )
-    return from_lists(finished).unionByName(from_counts(summed))
+    return finished, summed
 
 
 def _shard(word: Column, shards: int) -> Column:
     return (F.crc32(word.cast("binary")) % shards).cast("int")
 
 
-def _sum_in_place(lines: DataFrame, shards: np.ndarray) -> DataFrame:
+def _sum_in_place(lines: DataFrame, shards: np.ndarray, bitmap: np.ndarray | None) -> DataFrame:
     """The stripes of the words in the marked shards, summed over as many of a task's lines as fit in memory."""
     limit = MAX_SHARD_TOKENS // 2
 
     def sum_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in bounded_runs(batches, limit):
-            yield from map(as_stripes, ranked_pairs(run, shards))
+            if shards.any():
+                yield from map(as_stripes, ranked_pairs(run, shards, bitmap=bitmap))
 
     return spread(lines).mapInArrow(sum_lines, "word STRING, neighbors STRING, n BIGINT")
 

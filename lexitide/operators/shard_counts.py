@@ -26,16 +26,22 @@ _ROWS_PER_STEP = 1 << 11
 # Small enough for the processor's cache.
 _CELLS_PER_STEP = 1 << 17
 _CELLS_PER_SLICE = 1 << 19
+_VISITS_PER_SLICE, _DENSE_ROWS = 1 << 11, 1 << 9
 
 Ranked = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
 
 def ranked_pairs(
-    lines: Iterable[pa.RecordBatch], shards: np.ndarray | None, k: int | None = None, min_count: int = 1
+    lines: Iterable[pa.RecordBatch],
+    shards: np.ndarray | None,
+    k: int | None = None,
+    min_count: int = 1,
+    bitmap: np.ndarray | None = None,
 ) -> Iterator[Ranked]:
     """The vocabulary, and words, neighbours and counts in the order of a listing, some whole words at a time.
 
     A line counts for its words in the shards that ``shards`` marks, or without it for its first word only.
+    A ``bitmap`` narrows the shards to the words whose hash has its bit set.
     """
     vocabulary, tokens, lengths, copies = _encode(lines)
     pa.default_memory_pool().release_unused()
@@ -43,7 +49,7 @@ def ranked_pairs(
     if shards is None:
         visits, lines_of_visits = tokens[starts].astype(np.int64), np.arange(len(starts))
     else:
-        counting = _is_owned(vocabulary, shards)[tokens]
+        counting = _is_owned(vocabulary, shards, bitmap)[tokens]
         visits, lines_of_visits = tokens[counting].astype(np.int64), _owners(lengths)[counting]
     words, first_visit, visited = _sort_visits(visits, lines_of_visits)
     del visits, lines_of_visits
@@ -86,6 +92,68 @@ def bounded_runs(lines: Iterable[pa.RecordBatch], max_tokens: int) -> Iterator[I
     return ((batch for _, batch in run) for _, run in groupby(numbered(), itemgetter(0)))
 
 
+def common_sums(lines: Iterable[pa.RecordBatch], common: list[str]) -> Iterator[pa.RecordBatch]:
+    """``(word, cells, bound, load)``: each word's counts of up to 256 ``common`` neighbours, packed.
+
+    No other neighbour counts more than ``bound``, which sums the most repeats of any other word on each of the
+    word's lines. ``load`` is the length of those lines.
+    """
+    vocabulary, tokens, lengths, copies = _encode(lines)
+    column = pc.index_in(vocabulary, pa.array(common, vocabulary.type)).fill_null(-1).to_numpy()
+    columns, repeats, spans, bounds = _common_parts(tokens, lengths, column)
+    starts = np.cumsum(spans) - spans
+    words, first_visit, visited = _sort_visits(tokens.astype(np.int64), _owners(lengths))
+    for low, high in _steps(np.diff(first_visit), _VISITS_PER_SLICE, _DENSE_ROWS):
+        sums = np.zeros((high - low, len(common)), np.int64)
+        on_lines, firsts = visited[first_visit[low] : first_visit[high]], first_visit[low:high] - first_visit[low]
+        rows = _owners(np.diff(first_visit[low : high + 1])).astype(np.int64) * len(common)
+        for at in range(0, len(on_lines), _VISITS_PER_SLICE):
+            some = on_lines[at : at + _VISITS_PER_SLICE]
+            places = _ranges(starts[some], spans[some])
+            cells = np.repeat(rows[at : at + _VISITS_PER_SLICE], spans[some]) + columns[places]
+            np.add.at(sums.ravel(), cells, repeats[places] * np.repeat(copies[some], spans[some]))
+        weights, own = copies[on_lines], column[words[low:high]]
+        sums[own >= 0, own[own >= 0]] -= np.add.reduceat(weights, firsts)[own >= 0]
+        bound, load = (np.add.reduceat(values, firsts) for values in (bounds[on_lines] * weights, lengths[on_lines]))
+        word = vocabulary.take(words[low:high])
+        yield pa.record_batch({"word": word, "cells": _pack(sums), "bound": bound, "load": load})
+
+
+def best_common(common: list[str], k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(word, neighbors, settled, load)`` from :func:`common_sums` in order of words; ``common`` is sorted too.
+
+    The ``k`` best common neighbours are ``settled`` as the word's list if no other can reach the last of them.
+    """
+    names = pa.array(common, pa.string())
+
+    def choose(words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        (bound, load), sums, rows = sums[:, -2:].T, sums[:, :-2].copy(), np.arange(len(words))
+        best, counts = np.zeros((2, len(words), k), np.int64)
+        for rank in range(k):
+            best[:, rank] = sums.argmax(axis=1)
+            counts[:, rank] = sums[rows, best[:, rank]]
+            sums[rows, best[:, rank]] = 0
+        items = pa.StructArray.from_arrays([names.take(best[counts > 0]), counts[counts > 0]], ["neighbor", "n"])
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum((counts > 0).sum(axis=1))).astype(np.int32), items)
+        settled = (counts[:, -1] > bound) | (bound == 0)
+        return pa.record_batch({"word": words, "neighbors": lists, "settled": settled, "load": load})
+
+    # The last word of a slice may go on in the next, so its sums are held back.
+    held_word, held = pa.array([], pa.string()), np.zeros((0, len(common) + 2), np.int64)
+    for part in (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
+        encoded = pa.concat_arrays([held_word, part["word"].cast(pa.string())]).dictionary_encode()
+        rows = encoded.indices.to_numpy()[len(held) :].astype(np.int64)
+        sums = np.zeros((len(encoded.dictionary), held.shape[1]), np.int64)
+        sums[: len(held)] = held
+        sizes, columns, counts = _unpack(part["cells"])
+        np.add.at(sums.ravel(), np.repeat(rows * sums.shape[1], sizes) + columns, counts)
+        np.add.at(sums[:, -2], rows, part["bound"].to_numpy())
+        np.add.at(sums[:, -1], rows, part["load"].to_numpy())
+        yield choose(encoded.dictionary[:-1], sums[:-1])
+        held_word, held = encoded.dictionary[-1:], sums[-1:]
+    yield choose(held_word, held)
+
+
 def as_lists(ranked: Ranked, piece_length: int) -> pa.RecordBatch:
     """``(word, offset, neighbors)``: each word's list, in pieces."""
     vocabulary, words, neighbors, counts = ranked
@@ -124,10 +192,45 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np
     return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths), np.concatenate(copies)
 
 
-def _is_owned(vocabulary: pa.Array, shards: np.ndarray) -> np.ndarray:
+def _common_parts(tokens: np.ndarray, lengths: np.ndarray, column: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns and repeats of the lines' common words, how many each line has, and its most repeats of another."""
+    parts, ends = [], np.cumsum(lengths)
+    for low, high in _steps(lengths, _CELLS_PER_STEP, _CELLS_PER_STEP):
+        words = tokens[ends[low] - lengths[low] : ends[high - 1]]
+        cells, repeats = _tally(_owners(lengths[low:high]).astype(np.int64) << _BITS | words)
+        lines, columns = cells >> _BITS, column[cells & _MASK]
+        is_common, bounds = columns >= 0, np.zeros(high - low, np.int64)
+        np.maximum.at(bounds, lines[~is_common], repeats[~is_common])
+        spans = np.bincount(lines[is_common], minlength=high - low)
+        parts.append((columns[is_common].astype(np.uint8), repeats[is_common].astype(np.int32), spans, bounds))
+    return map(np.concatenate, zip(*parts))
+
+
+def _pack(sums: np.ndarray) -> pa.Array:
+    """Each row as two bytes for every hexadecimal digit that isn't 0: its column, then its place and value."""
+    places = np.flatnonzero(sums.ravel() > 0)
+    counts = sums.ravel()[places]
+    n_digits = (np.frexp(counts)[1] + 3) // 4
+    digit = _ranges(np.zeros_like(places), n_digits)
+    values = np.repeat(counts, n_digits) >> 4 * digit & 15
+    rows, columns = np.divmod(np.repeat(places.astype(np.int32), n_digits)[values > 0], sums.shape[1])
+    codes = (columns | (digit << 12 | values << 8)[values > 0]).astype("<u2")
+    offsets = (2 * np.searchsorted(rows, np.arange(len(sums) + 1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sums), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
+
+
+def _unpack(cells: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many digits each row of :func:`_pack` has, and their columns and amounts."""
+    codes = np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), "<u2").astype(np.int64)
+    return pc.binary_length(cells).to_numpy() // 2, codes & 255, (codes >> 8 & 15) << 4 * (codes >> 12)
+
+
+def _is_owned(vocabulary: pa.Array, shards: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
     encoded = vocabulary.cast(pa.binary())
     pieces = (encoded[at : at + _ROWS_PER_STEP].to_pylist() for at in range(0, len(encoded), _ROWS_PER_STEP))
-    return shards[np.fromiter((zlib.crc32(word) for piece in pieces for word in piece), np.int64) % len(shards)]
+    hashes = np.fromiter((zlib.crc32(word) for piece in pieces for word in piece), np.int64)
+    owned = shards[hashes % len(shards)]
+    return owned if bitmap is None else owned & (bitmap[hashes // 64 % len(bitmap)] >> hashes % 64 & 1 > 0)
 
 
 def _sort_visits(words: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
