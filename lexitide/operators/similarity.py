@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lexitide.functions.values import constant
 from lexitide.operators.columns import with_column_once
-from lexitide.operators.joins import Lookup, lookup
+from lexitide.operators.joins import Lookup, Salting, lookup
 from lexitide.operators.ranking import top_k, with_position
-from lexitide.sources.scratch import checkpoint, checkpoint_with
+from lexitide.session import shuffle_partitions, using_settings
+from lexitide.sources.scratch import checkpoint, checkpoint_with, materialize, materialize_result, materialize_with
 from lexitide.sources.tables import spread
 
 _COMMON_FRACTION = 0.125
@@ -24,6 +25,10 @@ _N_HASHES = 64
 _BAND_LENGTHS = [3] * 56 + [5] * 8
 _PATH_HASHES = 12
 _MEMBERS_PER_BLOCK = 1024
+# A bucket up to this size is ordered within one task, which takes a single shuffle.
+_MEMBERS_PER_WINDOW = 4096
+_FEATURES_PER_PARITY, _MAX_PARITY_LEVEL = 16, 16
+_FEATURES_PER_TASK = 500_000
 
 
 def most_similar(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
@@ -136,13 +141,19 @@ def approx_nearest(sets: DataFrame, min_similarity: float = 0.5, min_size: int =
     bucket, the finer it is split, so the work is linear and the search stays as good as the items grow.
     Reported similarities are exact; the bands are tuned for similarities from one half upward.
     """
-    sets = checkpoint(sets)
-    mates = _bucket_mates(_bucket_members(sets, min_size)).withColumn("bound", _similarity_bound())
-    hopeful = mates.where(F.col("bound") >= min_similarity).selectExpr(
-        "stack(2, item, size, other, other_size, other, other_size, item, size) AS (item, size, other, other_size)",
-        "bound",
-    )
-    candidates = checkpoint(hopeful.distinct())
+    spark = sets.sparkSession
+    sets, overall = materialize_with(sets, rows=F.count("*"))
+    tasks = max(shuffle_partitions(spark), math.ceil(overall["rows"] / _FEATURES_PER_TASK))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        return materialize_result(spark, _nearest, sets, min_similarity, min_size)
+
+
+def _nearest(sets: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
+    is_hopeful, bound = F.col("bound") >= min_similarity, _similarity_bound(F.expr("bit_count(parity ^ other_parity)"))
+    both = "stack(2, item, size, other, other_size, other, other_size, item, size) AS (item, size, other, other_size)"
+    mates = _bucket_mates(_bucket_members(sets, min_size)).withColumn("bound", bound).where(is_hopeful)
+    pairs = materialize(mates.selectExpr(both, "bound").where("item < other").distinct())
+    candidates = materialize(_with_finer_bound(sets, pairs).where(is_hopeful)).selectExpr(both, "bound")
     features = Lookup.of(lookup(sets, candidates.select("item").distinct(), ["item"], "left_semi", stored=True))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -168,8 +179,11 @@ def _bucket_members(sets: DataFrame, min_size: int) -> DataFrame:
     ``path`` has five bits of each further value. Every feature flips one bit of its item's ``parity``.
     """
     hashes = [f"min(xxhash64({seed}, hashed))" for seed in range(_N_HASHES)]
+    # A partial signature weighs as much as dozens of features, so those are brought together first.
+    salting = Salting.measure(sets, ["item"])
     signatures = checkpoint(
-        sets.select("item", F.xxhash64("feature").alias("hashed"))
+        salting.scatter(sets.select("item", F.xxhash64("feature").alias("hashed")))
+        .repartition(shuffle_partitions(sets.sparkSession), *salting.keys)
         .groupBy("item")
         .agg(
             F.count("*").alias("size"),
@@ -195,24 +209,61 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
     but the bucket's own features, the smallest set is everyone's best partner.
     """
     member = F.struct("size", "item", "parity")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(member).alias("smallest")).where("n > 1")
-    sharing = checkpoint(lookup(members, buckets, ["bucket"], stored=True))
-    placed = with_position(sharing, ["bucket", "path", member], "at")
+    sizes = members.groupBy("bucket").count()
+    crowded = Lookup.of(sizes.where(F.col("count") > _MEMBERS_PER_WINDOW).select("bucket"))
+    in_order = Window.partitionBy("bucket").orderBy("path", "size", "item")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = crowded.join_to(members, ["bucket"], "anti", stored=True).withColumns(
+        {"before": F.lag(member).over(in_order), "smallest": F.min(member).over(whole)}
+    )
+
+    crowds = crowded.join_to(members, ["bucket"], "semi", stored=True)
+    placed = with_position(crowds, ["bucket", "path", member], "at")
+    placed = lookup(placed, placed.groupBy("bucket").agg(F.min(member).alias("smallest")), ["bucket"], stored=True)
     # A window per bucket would put the fullest in one task. The last member of a block also opens the next.
     blocks = F.sequence(*(F.floor((F.col("at") + ahead) / _MEMBERS_PER_BLOCK) for ahead in (0, 1)))
     before = F.lag(member).over(Window.partitionBy("bucket", "block").orderBy("at"))
-    mates = placed.withColumn("block", F.explode(blocks)).withColumn("before", before)
+    in_blocks = placed.withColumn("block", F.explode(blocks)).withColumn("before", before)
     others = F.inline(F.array("before", "smallest")).alias("other_size", "other", "other_parity")
+    mates = ordinary.union(in_blocks.select(ordinary.columns))
     return mates.select("item", "size", "parity", others).where("item != other")
 
 
+def _with_finer_bound(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Lower the ``bound`` of stored pairs by parities with a few bits for each feature of the larger set.
+
+    Sets of more than a few dozen features flip all bits of one long, whether they are alike or not.
+    """
+    longs = F.greatest("size", "other_size") / _FEATURES_PER_PARITY
+    level = F.least(F.ceil(F.log2(F.greatest(longs, F.lit(1)))).cast("int"), F.lit(_MAX_PARITY_LEVEL))
+    large = pairs.withColumn("level", level).where("level > 0")
+    ends = large.select(F.explode(F.array("item", "other")).alias("item"), "level").distinct()
+    place = F.expr("int((xxhash64(feature) >>> 6) & ((1 << level) - 1)) AS place")
+    # Every place is listed, so that equal places line up in the arrays.
+    empty = ends.selectExpr("*", "explode(sequence(0, (1 << level) - 1)) AS place")
+    features = lookup(sets, ends, ["item"], stored=True).select("item", "level", place, "feature")
+    parities = checkpoint(
+        features.selectExpr("item", "level", "place", "1L << int(xxhash64(feature) & 63) AS bits")
+        .union(empty.withColumn("bits", F.lit(0)))
+        .groupBy("item", "level", "place")
+        .agg(F.bit_xor("bits").alias("bits"))
+        .groupBy("item", "level")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "bits"))).bits.alias("parities"))
+    )
+    for end in ("item", "other"):
+        large = large.join(parities.toDF(end, "level", f"{end}_parities"), [end, "level"])
+    differing = "aggregate(zip_with(item_parities, other_parities, (a, b) -> bit_count(a ^ b)), 0, (n, m) -> n + m)"
+    finer = large.withColumn("bound", _similarity_bound(F.expr(differing)))
+    return pairs.where(level == 0).union(finer.select(pairs.columns))
+
+
 def _most_similar_first(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["item"], [F.desc("similarity"), "other"], k)
 
 
-def _similarity_bound() -> Column:
+def _similarity_bound(differing_bits: Column) -> Column:
     """An upper bound: two sets differ in at least as many features as their sizes, or the bits of their parities."""
-    differing = F.expr("greatest(abs(size - other_size), bit_count(parity ^ other_parity))")
+    differing = F.greatest(F.abs(F.col("size") - F.col("other_size")), differing_bits)
     sizes = F.col("size") + F.col("other_size")
     return (sizes - differing) / (sizes + differing)
 
