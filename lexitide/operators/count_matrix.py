@@ -3,6 +3,7 @@
 The counts are cut into tiles of bounded size, once. A model is a table ``(key, vector, tiles)`` with one
 vector per row or per term, and the tiles that need it. A pass sends each vector to those tiles, computes
 there with whole arrays, and sums the results by key. However common a term is, it travels once per tile.
+The tiles themselves stay in their tasks.
 """
 
 import math
@@ -12,17 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.session import shuffle_partitions
-from lexitide.sources.scratch import checkpoint
+from lexitide.operators.placement import store_in_place, task_each
 
 # The task functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE_ENTRIES = 500_000
+# A vector travels once per tile, so tiles are as large as a task's memory comfortably allows.
+TILE_ENTRIES = 2_000_000
+_DIMENSIONS_PER_STEP = 8
 _FIELD_TYPES = {"ids": np.int64, "terms": np.int64, "row": np.int32, "column": np.int32, "counts": np.float32}
 
 
@@ -35,13 +38,18 @@ class Tile(NamedTuple):
     column: np.ndarray
     counts: np.ndarray
 
-    def by_row(self, of_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def by_row(self, of_terms: np.ndarray, kind: type = np.float32) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the product of the counts with one vector per term."""
-        return self.ids, np.stack([np.bincount(self.row, self.counts * v[self.column]) for v in of_terms.T.copy()], 1)
-
-    def by_term(self, of_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        product, row = np.empty((len(self.ids), of_terms.shape[1]), kind), self.row.astype(np.intp)
+        for at in range(0, of_terms.shape[1], _DIMENSIONS_PER_STEP):
+            step = slice(at, at + _DIMENSIONS_PER_STEP)
+            sums = [np.bincount(row, self.counts * v[self.column]) for v in of_terms[:, step].T.copy()]
+            product[:, step] = np.stack(sums, 1)
+        return self.ids, product
+
+    def by_term(self, of_rows: np.ndarray, kind: type = np.float32) -> tuple[np.ndarray, np.ndarray]:
         """The terms, and the product of the transposed counts with one vector per row."""
-        return Tile(self.terms, self.ids, self.column, self.row, self.counts).by_row(of_rows)
+        return Tile(self.terms, self.ids, self.column, self.row, self.counts).by_row(of_rows, kind)
 
 
 Step = Callable[[Tile, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -63,15 +71,16 @@ def cut_into_tiles(stored_counts: DataFrame, whole_rows: bool) -> CountMatrix:
     tile = F.expr(f"int(pmod(xxhash64(id), {down}) * {across} + pmod(xxhash64(term), {across})) AS tile")
 
     def pack(entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by([("id", "ascending"), ("term", "ascending")])
-        (ids, row), (terms, column) = (np.unique(entries[name], return_inverse=True) for name in ("id", "term"))
-        fields = zip(_FIELD_TYPES.items(), Tile(ids, terms, row, column, entries["count"].to_numpy()))
+        (ids, row), (terms, column) = _numbered(entries["id"]), _numbered(entries["term"])
+        order = np.argsort(row.astype(np.int64) * len(terms) + column)
+        counts = entries["count"].to_numpy().astype(np.float32)
+        fields = zip(_FIELD_TYPES.items(), Tile(ids, terms, row[order], column[order], counts[order]))
         packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in fields}
         return pa.table({"tile": entries["tile"][:1], **packed})
 
     schema = ", ".join(["tile INT", *(f"{name} BINARY" for name in _FIELD_TYPES)])
-    entries = _grouped(stored_counts.select(tile, "id", "term", "count"), "tile", down * across)
-    return CountMatrix(checkpoint(entries.applyInArrow(pack, schema)), down * across)
+    entries = task_each(stored_counts.select(tile, "id", "term", "count"), "tile", down * across)
+    return CountMatrix(store_in_place(entries.applyInArrow(pack, schema), "tile", down * across), down * across)
 
 
 def sum_over_tiles(matrix: CountMatrix, model: DataFrame | None, step: Step) -> DataFrame:
@@ -79,23 +88,28 @@ def sum_over_tiles(matrix: CountMatrix, model: DataFrame | None, step: Step) ->
 
     def run_step(packed: pa.Table, received: pa.Table) -> pa.Table:
         tile = Tile(*(np.frombuffer(packed[name][0].as_buffer(), kind) for name, kind in _FIELD_TYPES.items()))
-        keys, vectors = step(tile, as_matrix(received.sort_by("key")["vector"]))
+        keys, vectors = step(tile, _in_order(received["vector"], np.argsort(received["key"].to_numpy())))
         return pa.table({"key": keys, "vector": _as_lists(vectors), "tile": pa.repeat(packed["tile"][0], len(keys))})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        parts = parts.sort_by([("key", "ascending"), ("tile", "ascending")])
-        keys, starts = np.unique(parts["key"], return_index=True)
-        tiles = pa.ListArray.from_arrays(np.append(starts, len(parts)).astype(np.int32), parts["tile"].combine_chunks())
-        sums = np.add.reduceat(as_matrix(parts["vector"]), starts, dtype=np.float64)
+        keys, tiles = parts["key"].to_numpy(), parts["tile"].to_numpy()
+        order = np.lexsort((tiles, keys))
+        keys, starts = np.unique(keys[order], return_index=True)
+        tiles = pa.ListArray.from_arrays(np.append(starts, len(parts)).astype(np.int32), tiles[order])
+        vectors = _in_order(parts["vector"], order)
+        sums = np.empty((len(keys), vectors.shape[1]), np.float32)
+        for at in range(0, vectors.shape[1], _DIMENSIONS_PER_STEP):
+            some = slice(at, at + _DIMENSIONS_PER_STEP)
+            sums[:, some] = np.add.reduceat(vectors[:, some], starts, dtype=np.float64)
         return pa.table({"key": keys, "vector": _as_lists(sums), "tiles": tiles})
 
     schema = "key BIGINT, vector ARRAY<FLOAT>, tiles ARRAY<INT>"
     model = matrix.tiles.sparkSession.createDataFrame([], schema) if model is None else model
-    sides = matrix.tiles, model.select(F.explode("tiles").alias("tile"), "key", "vector")
-    tiles, vectors = (_grouped(side, "tile", matrix.n_tiles) for side in sides)
-    parts = tiles.cogroup(vectors).applyInArrow(run_step, "key BIGINT, vector ARRAY<FLOAT>, tile INT")
+    vectors = task_each(model.select(F.explode("tiles").alias("tile"), "key", "vector"), "tile", matrix.n_tiles)
+    met = matrix.tiles.groupBy("tile").cogroup(vectors)
+    parts = met.applyInArrow(run_step, "key BIGINT, vector ARRAY<FLOAT>, tile INT")
     parts = parts.withColumn("group", F.pmod("key", F.lit(matrix.n_tiles)).cast("int"))
-    return _grouped(parts, "group", matrix.n_tiles).applyInArrow(add_up, schema)
+    return task_each(parts, "group", matrix.n_tiles).applyInArrow(add_up, schema)
 
 
 def draws(keys: np.ndarray, width: int) -> np.ndarray:
@@ -112,12 +126,22 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
 
 
-def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """The groups are of similar size, so they are dealt out to the tasks in turn rather than by hash."""
-    tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
-    return rows.withColumn("task", F.col(number) % tasks).repartitionById(tasks, "task").groupBy("task", number)
+def _numbered(keys: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them."""
+    distinct = keys.unique().sort()
+    return distinct.to_numpy(), pc.index_in(keys, distinct).to_numpy()
+
+
+def _in_order(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """The vectors as a matrix in the given order, copied only once."""
+    matrix = np.empty((len(vectors), len(vectors[0]) if len(vectors) else 0), np.float32)
+    places = np.argsort(order)
+    for chunk in vectors.chunks:
+        matrix[places[: len(chunk)]] = chunk.flatten().to_numpy().reshape(len(chunk), matrix.shape[1])
+        places = places[len(chunk) :]
+    return matrix
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel())

@@ -6,6 +6,7 @@ with a row per term, so the vocabulary may be of any size; only one total per to
 
 import sys
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TOPIC_PRIOR = 0.05
 _TERM_PRIOR = 0.005
 _STEPS_PER_TEXT = 20
+# Texts are fitted a few at a time, so that their entries stay in the processor's cache.
+_ENTRIES_PER_STEP = 1 << 13
 
 
 def learn_topics(texts: CountMatrix, n_topics: int, iterations: int) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +43,7 @@ def learn_topics(texts: CountMatrix, n_topics: int, iterations: int) -> tuple[Da
 def _expected_counts(totals: np.ndarray, tile: Tile, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many of each term's occurrences the model puts down to each topic."""
     of_terms, mixes, surprises = _fit_texts(totals, tile, counts)
-    return tile.terms, of_terms * tile._replace(counts=surprises).by_term(mixes)[1]
+    return tile.terms, of_terms * tile._replace(counts=surprises).by_term(mixes, np.float64)[1]
 
 
 def _fit_texts(totals: np.ndarray, tile: Tile, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,13 +52,23 @@ def _fit_texts(totals: np.ndarray, tile: Tile, counts: np.ndarray) -> tuple[np.n
     Before there is a model, the probabilities are random.
     """
     of_terms = (counts + _TERM_PRIOR) / totals if counts.size else -np.log(draws(tile.terms, len(totals)))
-    of_entries, sizes = of_terms.T.take(tile.column, axis=1), np.bincount(tile.row)
+    sizes = np.bincount(tile.row)
+    starts = np.append(0, np.cumsum(sizes))
+    firsts = np.unique(starts[:-1] // _ENTRIES_PER_STEP, return_index=True)[1]
+    mixes, surprises = np.empty((len(sizes), len(totals)), np.float32), np.empty_like(tile.counts)
+    for low, high in pairwise([*firsts, len(sizes)]):
+        entries = slice(starts[low], starts[high])
+        of_entries = of_terms[tile.column[entries]].T.copy()
+        mixes[low:high], surprises[entries] = _fit_mixes(of_entries, tile.counts[entries], sizes[low:high])
+    return of_terms, mixes, surprises
 
+
+def _fit_mixes(of_entries: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     def surprises(mixes: np.ndarray) -> np.ndarray:
-        return tile.counts / np.einsum("te,te->e", of_entries, np.repeat(mixes, sizes, axis=1))
+        return counts / np.einsum("te,te->e", of_entries, np.repeat(mixes, sizes, axis=1))
 
-    mixes = np.ones((len(totals), len(tile.ids)), np.float32)
+    mixes = np.ones((len(of_entries), len(sizes)), np.float32)
     for _ in range(_STEPS_PER_TEXT):
         mixes = mixes * np.add.reduceat(of_entries * surprises(mixes), np.cumsum(sizes) - sizes, axis=1) + _TOPIC_PRIOR
         mixes /= mixes.sum(axis=0)
-    return of_terms, mixes.T, surprises(mixes)
+    return mixes.T, surprises(mixes)
