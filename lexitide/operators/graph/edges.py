@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
     spark = stored_edges.sparkSession
     salting = Salting.measure(stored_edges, ["src"])
     tasks = _tasks_for(spark, salting.n_rows)
-    with using_settings(spark, _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}):
+    with stepping(spark, tasks):
         edges = (
             salting.scatter(stored_edges.withColumnRenamed("dst", "node"))
             .repartition(tasks, *salting.keys)
@@ -54,9 +54,9 @@ def sending_along(stored_edges: DataFrame) -> Iterator[Send]:
             edges.unpersist()
 
 
-def number_nodes(nodes: DataFrame) -> Lookup:
-    """Add an integer ``id`` to distinct ``node`` rows; steps join and group integers much faster than names."""
-    return Lookup.of(nodes.withColumn("id", F.monotonically_increasing_id()))
+def stepping(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Within the block, the session is set up for many like steps whose shuffles have that many tasks."""
+    return using_settings(spark, _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)})
 
 
 def relabel(stored_edges: DataFrame, labels: Lookup) -> DataFrame:

@@ -7,8 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitide.operators.graph.edges import number_nodes, sending_along
+from lexitide.operators.graph.edges import stepping
+from lexitide.operators.graph.flow import Flow
 from lexitide.operators.joins import Lookup
+from lexitide.operators.ranking import with_position
 from lexitide.session import in_own_session
 from lexitide.sources.scratch import checkpoint_with, materialize
 
@@ -32,40 +34,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7, m
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be in [0, 1), not {damping}")
-    nodes, shares = _transitions(materialize(edges), damping)
+    nodes, flow = _transitions(materialize(edges), damping)
 
     # Per node, ``scores`` holds the results of the remembered passes, the latest first, and
     # ``changes`` how far each moved it. ``products`` holds the inner products of those changes.
     state = nodes.table.selectExpr("id AS node", "array(1d) AS scores", "array(0d) AS changes")
     mix, products = [1.0], np.zeros((0, 0))
     measures = _measures()
-    with sending_along(shares) as send:
-        for number in range(1, max_passes + 1):
-            start = " + ".join(f"scores[{age}] * {part!r}d" for age, part in enumerate(mix))
-            before = state.withColumn("start", F.expr(start))
-            scores = before.selectExpr("node", "start AS score")
-            for _ in range(_STEPS_PER_PASS):
-                scores = send(scores).groupBy("node").agg(F.expr("1 + sum(share * score) AS score"))
+    for number in range(1, max_passes + 1):
+        start = " + ".join(f"scores[{age}] * {part!r}d" for age, part in enumerate(mix))
+        before = state.withColumn("start", F.expr(start))
+        scores = flow.advance(before.selectExpr("node", "start AS score"), _STEPS_PER_PASS)
+        with stepping(edges.sparkSession, flow.n_blocks**2):
             state, measured = checkpoint_with(_remember(before, scores), **measures)
-            _log.info("pass %d changed a score by up to %s", number, measured["largest_change"])
-            if (measured["largest_change"] or 0) <= tolerance:
-                scores = state.select("node", F.col("scores")[0] / measured["total"]).toDF("id", "score")
-                return nodes.table.join(scores, "id").select("node", "score")
-            products = _with_latest(products, measured)
-            mix = _best_mix(products)
+        _log.info("pass %d changed a score by up to %s", number, measured["largest_change"])
+        if (measured["largest_change"] or 0) <= tolerance:
+            scores = state.select("node", F.col("scores")[0] / measured["total"]).toDF("id", "score")
+            return nodes.table.join(scores, "id").select("node", "score")
+        products = _with_latest(products, measured)
+        mix = _best_mix(products)
     raise RuntimeError(f"PageRank did not converge to {tolerance} in {max_passes} passes")
 
 
-def _transitions(stored_edges: DataFrame, damping: float) -> tuple[Lookup, DataFrame]:
+def _transitions(stored_edges: DataFrame, damping: float) -> tuple[Lookup, Flow]:
     """The numbered nodes, and between their numbers the ``share`` of a score that each edge passes on."""
     ends = stored_edges.selectExpr("stack(2, src, weight, dst, null) AS (node, weight)")
-    nodes = number_nodes(ends.groupBy("node").agg(F.sum("weight")))
+    numbered = with_position(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), ["node"], "id")
+    nodes = Lookup.of(numbered.withColumn("id", F.col("id") - 1))
     edges = nodes.named("src", "outgoing", "src_id").join_to(stored_edges, ["src"], stored=True)
     edges = edges.select("src_id", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     shares = nodes.named("dst", "unused", "dst_id").join_to(edges, ["dst"]).select("src_id", "dst_id", "share")
-    # An empty loop keeps the nodes that nothing flows into from dropping out of a step.
-    loops = nodes.table.select("id", "id", F.lit(0.0))
-    return nodes, materialize(shares.union(loops).toDF("src", "dst", "share"))
+    return nodes, Flow.of(shares.toDF("src", "dst", "share"), numbered.count(), stored_edges.count())
 
 
 def _remember(before: DataFrame, scores: DataFrame) -> DataFrame:
