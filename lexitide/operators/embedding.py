@@ -1,7 +1,7 @@
 """Dense vectors from counts of items in contexts, by randomised low-rank approximation."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,8 @@ from lexitide.sources.scratch import checkpoint
 # The task functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_VECTORS_PER_STEP = 1 << 12
+
 
 def embed_rows(matrix: CountMatrix, mean_total: float, dimensions: int, iterations: int) -> DataFrame:
     """``(id, vector)`` of unit length for the rows of a matrix.
@@ -41,19 +43,29 @@ def embed_rows(matrix: CountMatrix, mean_total: float, dimensions: int, iteratio
 
 
 def _project_at_random(mean_total: float, dimensions: int, tile: Tile, totals: np.ndarray) -> tuple:
-    return tile.by_row(_with_ones((draws(tile.terms, dimensions) - 0.5) / np.sqrt(totals + mean_total)))
+    def directions(some: slice) -> np.ndarray:
+        return (draws(tile.terms[some], dimensions) - 0.5) / np.sqrt(totals[some] + mean_total)
+
+    return tile.by_row(_with_ones(np.empty((len(totals), dimensions + 1), np.float32), directions))
 
 
 def _project_back(mean_total: float, tile: Tile, rows: np.ndarray) -> tuple:
-    return tile.by_term(_with_ones(rows[:, :-1] / (rows[:, -1:] + mean_total)))
+    return tile.by_term(_with_ones(rows, lambda some: rows[some, :-1] / (rows[some, -1:] + mean_total)))
 
 
 def _project(mean_total: float, whitening: np.ndarray, tile: Tile, terms: np.ndarray) -> tuple:
-    return tile.by_row(_with_ones(terms[:, :-1] / (terms[:, -1:] + mean_total) @ whitening))
+    def directions(some: slice) -> np.ndarray:
+        return terms[some, :-1] / (terms[some, -1:] + mean_total) @ whitening
+
+    return tile.by_row(_with_ones(np.empty(terms.shape), directions))
 
 
-def _with_ones(vectors: np.ndarray) -> np.ndarray:
-    return np.pad(vectors, [(0, 0), (0, 1)], constant_values=1)
+def _with_ones(vectors: np.ndarray, compute: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Overwrite the vectors, a few at a time, with what is computed for them and a last element of 1."""
+    for at in range(0, len(vectors), _VECTORS_PER_STEP):
+        some = slice(at, at + _VECTORS_PER_STEP)
+        vectors[some, :-1], vectors[some, -1] = compute(some), 1
+    return vectors
 
 
 def _whitening(terms: DataFrame, mean_total: float, dimensions: int) -> np.ndarray:

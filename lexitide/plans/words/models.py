@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexitide.operators.count_matrix import cut_into_tiles
 from lexitide.operators.embedding import embed_rows
 from lexitide.operators.joins import lookup
-from lexitide.operators.pairs import follower_pairs, rank_neighbors, successor_counts, tokenize
+from lexitide.operators.pairs import count_pairs, follower_pairs, rank_neighbors, successor_counts, tokenize
 from lexitide.operators.ranking import top_k
 from lexitide.operators.topics import learn_topics
 from lexitide.sources.books import read_book_lines, read_lines
@@ -52,10 +52,9 @@ def word_embeddings(
     A word's contexts are the words within ``max_distance`` places of it, and on which side they stand.
     Returns ``(word, vector)``, of unit length, for every word that has a neighbour.
     """
-    contexts = follower_pairs(tokenize(read_lines(spark, source)), max_distance).selectExpr(
-        "stack(2, word, xxhash64(neighbor, 'after'), neighbor, xxhash64(word, 'before')) AS (word, term)"
-    )
-    counts = materialize(contexts.groupBy("word", "term").count()).withColumn("id", F.xxhash64("word"))
+    pairs = materialize(count_pairs(follower_pairs(tokenize(read_lines(spark, source)), max_distance)))
+    contexts = "stack(2, word, xxhash64(neighbor, 'after'), neighbor, xxhash64(word, 'before')) AS (word, term)"
+    counts = pairs.selectExpr(contexts, "n AS count").withColumn("id", F.xxhash64("word"))
     totals = counts.groupBy("id", "word").agg(F.sum("count").alias("total"))
     words, overall = materialize_with(totals, mean=F.avg("total"))
     vectors = embed_rows(cut_into_tiles(counts, whole_rows=False), overall["mean"] or 1, dimensions, iterations)
