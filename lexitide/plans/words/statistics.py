@@ -4,6 +4,8 @@ Jobs that name a book or a line need a source with a ``book_lines`` table; the o
 folder of text files. Ties are always broken in code-point order.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,13 @@ from lexitide.operators.pairs import (
 )
 from lexitide.operators.ranking import top_k, with_position
 from lexitide.operators.similarity import most_similar
+from lexitide.session import shuffle_partitions, using_settings
 from lexitide.sources.books import read_book_lines, read_document_lines, read_lines
 from lexitide.sources.scratch import materialize
+from lexitide.sources.tables import read_table
 
 LINES_PER_BLOCK = 256
+TEXT_BYTES_PER_TASK = 8 << 20
 
 
 def line_words(spark: SparkSession, source: str) -> DataFrame:
@@ -199,17 +204,22 @@ def book_key_phrases(spark: SparkSession, source: str, k: int = 10, min_count: i
     A pair's ``score`` is its count in the book divided by the number of books that hold it. Returns
     ``(book_id, word, neighbor, n, n_books, score, rank)``.
     """
-    counts = materialize(successor_counts(read_book_lines(spark, source), ["book_id"]))
-    books_per_pair = (
-        counts.groupBy("word", "neighbor")
-        .agg(F.count("*").alias("n_books"), F.max("n").alias("peak"))
-        .where(F.col("peak") >= min_count)
-        .drop("peak")
-    )
-    scored = lookup(counts.where(F.col("n") >= min_count), books_per_pair, ["word", "neighbor"], stored=True).select(
-        "book_id", "word", "neighbor", "n", "n_books", (F.col("n") / F.col("n_books")).alias("score")
-    )
-    return top_k(scored, ["book_id"], [F.desc("score"), F.desc("n"), "word", "neighbor"], k)
+    # A task holds all the different pairs that it has seen, so the number of tasks follows the library's size.
+    lines = read_table(spark, source, "book_lines")
+    n_bytes = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    tasks = max(shuffle_partitions(spark), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
+    blocks = lines.repartition(tasks, "book_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        counts = materialize(successor_counts(blocks, ["book_id"]))
+        books_per_pair = (
+            counts.groupBy("word", "neighbor")
+            .agg(F.count("*").alias("n_books"), F.max("n").alias("peak"))
+            .where(F.col("peak") >= min_count)
+            .drop("peak")
+        )
+        frequent = lookup(counts.where(F.col("n") >= min_count), books_per_pair, ["word", "neighbor"], stored=True)
+        scored = frequent.selectExpr("book_id", "word", "neighbor", "n", "n_books", "n / n_books AS score")
+        return materialize(top_k(scored, ["book_id"], [F.desc("score"), F.desc("n"), "word", "neighbor"], k))
 
 
 def similar_words(
