@@ -19,3 +19,13 @@ def test_a_group_of_copies_takes_about_one_edit_test_per_line(spark, monkeypatch
     lines = [original, *(edited(draw, original, 2) for _ in range(29))]
     assert line_dedup.dedup_lines(documents(spark, lines)).where("n_removed = 1").count() == 29
     assert sum(tested) <= 3 * len(lines)
+
+
+def test_edit_tests_are_shared_among_tasks_although_their_texts_are_small(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    draw = random.Random(1)
+    originals = [sentence(draw, 40) for _ in range(20)]
+    lines = documents(spark, originals + [edited(draw, line, 1) for line in originals]).toDF("node", "line")
+    pairs = spark.range(20).selectExpr("id AS src", "id + 20 AS dst")
+    by_task = line_dedup._confirm(pairs, lines, line_dedup.FuzzyLines()).selectExpr("spark_partition_id()").collect()
+    assert len(by_task) == 20 and len(set(by_task)) > 1
