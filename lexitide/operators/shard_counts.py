@@ -26,6 +26,7 @@ _ROWS_PER_STEP = 1 << 11
 # Small enough for the processor's cache.
 _CELLS_PER_STEP = 1 << 17
 _CELLS_PER_SLICE = 1 << 19
+_BYTES_PER_SLICE = 1 << 20
 _VISITS_PER_SLICE, _DENSE_ROWS = 1 << 11, 1 << 9
 
 Ranked = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
@@ -178,7 +179,7 @@ def as_stripes(ranked: Ranked) -> pa.RecordBatch:
 def _encode(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted vocabulary of space-joined lines, each token's place in it, and each line's length and copies."""
     chunks, lengths, copies = [], [], []
-    for lines in batches:
+    for lines in _text_slices(batches):
         tokens = pc.split_pattern(lines["text"], " ")
         chunks.append(tokens.flatten().dictionary_encode())
         lengths.append(pc.list_value_length(tokens).to_numpy().astype(np.int64))
@@ -192,6 +193,13 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np
     return chunks[0].dictionary.take(order), tokens, np.concatenate(lengths), np.concatenate(copies)
 
 
+def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Splitting takes several times the text's memory, and a batch of stripes grows with the vocabulary."""
+    for batch in batches:
+        n_bytes = pc.binary_length(batch["text"]).to_numpy()
+        yield from (batch[low:high] for low, high in _steps(n_bytes, _BYTES_PER_SLICE, _BYTES_PER_SLICE))
+
+
 def _common_parts(tokens: np.ndarray, lengths: np.ndarray, column: np.ndarray) -> Iterator[np.ndarray]:
     """The columns and repeats of the lines' common words, how many each line has, and its most repeats of another."""
     parts, ends = [], np.cumsum(lengths)

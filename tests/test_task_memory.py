@@ -37,3 +37,17 @@ def test_the_least_count_applies_to_the_sum_of_a_words_slices(monkeypatch):
     ranked = shard_counts.ranked_pairs(batches, np.ones(1, bool), min_count=5)
     stripes = pa.concat_batches(list(map(shard_counts.as_stripes, ranked)))
     assert stripes.to_pydict() == {"word": ["a", "b"], "neighbors": ["b", "a"], "n": [5, 5]}
+
+
+def test_a_large_batch_is_split_into_words_a_slice_at_a_time(monkeypatch):
+    sizes, split = [], shard_counts.pc.split_pattern
+
+    def record(texts, pattern):
+        sizes.append(texts.nbytes)
+        return split(texts, pattern)
+
+    monkeypatch.setattr(shard_counts.pc, "split_pattern", record)
+    stripes = batches_of([" ".join(f"w{n}" for n in range(2000))] * 1000, 1000)
+    counts = np.concatenate([ranked[3] for ranked in shard_counts.ranked_pairs(stripes, None)])
+    assert counts.tolist() == [1000] * 1999
+    assert max(sizes) < 2_000_000 < sum(sizes) / 5
