@@ -1,6 +1,7 @@
 """What the search for similar lines moves, and that it parts no lines that belong together."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lexitide.llm.line_dedup import FuzzyLines
 from lexitide.llm.shared_keys import shared_buckets
 from lexitide.sources import scratch
 from tests.llm.support import documents, edited, sentence
+from tests.support import physical_plan
 
 
 def test_buckets_hold_all_members_of_each_shared_key(spark):
@@ -22,6 +24,18 @@ def test_buckets_hold_all_members_of_each_shared_key(spark):
     assert sorted(found.values()) == sorted(group for group in groups if len(group) > 1)
 
 
+def test_buckets_of_any_size_are_whole_and_found_in_generated_code(spark, configure):
+    configure("spark.sql.codegen.wholeStage", "false")
+    configure("spark.sql.adaptive.enabled", "false")
+    sizes = [*range(1, 300), 1024, 1025, 4096, 4097, 20_000]
+    sized = spark.createDataFrame([(size,) for size in sizes], "size BIGINT")
+    slots = sized.selectExpr("xxhash64(size) AS key", "explode(sequence(1, size)) AS member")
+    with shared_buckets(slots, sum(sizes), 15) as buckets:
+        assert re.search(r"\*\(\d+\) Generate posexplode\(entries", physical_plan(buckets))
+        found = dict(buckets.collect())
+    assert sorted(found.values()) == [list(range(1, size + 1)) for size in sizes[1:]]
+
+
 @pytest.mark.parametrize("min_percent", [0, 50, 90, 100])
 def test_classes_of_length_part_no_lines_that_could_be_similar(spark, min_percent):
     lengths = spark.range(1, 100_000).selectExpr("explode(array(id, id * 10007)) AS longer")
