@@ -1,8 +1,12 @@
-"""How many edit tests line deduplication runs."""
+"""How many edit tests line deduplication runs. All lines are made up for the tests."""
 
 import random
 
+import pytest
+
 from lexitide.llm import line_dedup
+from lexitide.llm.gram_bands import gram_minima
+from lexitide.sources.scratch import materialize
 from tests.llm.support import documents, edited, sentence
 
 
@@ -29,3 +33,50 @@ def test_edit_tests_are_shared_among_tasks_although_their_texts_are_small(spark,
     pairs = spark.range(20).selectExpr("id AS src", "id + 20 AS dst")
     by_task = line_dedup._confirm(pairs, lines, line_dedup.FuzzyLines()).selectExpr("spark_partition_id()").collect()
     assert len(by_task) == 20 and len(set(by_task)) > 1
+
+
+def test_near_misses_in_crowded_buckets_are_not_listed_as_pairs(spark, monkeypatch):
+    listed, confirm = [], line_dedup._confirm
+
+    def record(pairs, *arguments):
+        listed.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_confirm", record)
+    monkeypatch.setattr(line_dedup, "_SMALL_BUCKET_LINES", 1)
+    draw = random.Random(2)
+    passage = sentence(draw, 32)
+    family = [f"{passage} {''.join(chr(0x4E00 + draw.randrange(5000)) for _ in range(50))}" for _ in range(200)]
+    lines = family + [line[:-5] for line in family[:3]]
+    shortened = line_dedup.dedup_lines(documents(spark, lines)).where("n_removed = 1")
+    assert sorted(row.doc_id for row in shortened.collect()) == [200, 201, 202]
+    assert sum(listed) <= 10 * len(lines)
+
+
+def test_tiles_find_every_link_between_the_groups_of_overlapping_pools(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_CHARS", 1000)
+    draw = random.Random(3)
+    original = sentence(draw, 30).lower()[:-1]
+    texts = documents(spark, [edited(draw, original, draw.randint(1, 4)) for _ in range(60)]).toDF("node", "text")
+    placed = [(pool, n, max(n // 2, 10)) for n in range(60) for pool in draw.sample(range(5), 2)]
+    placed = spark.createDataFrame(placed, "pool BIGINT, node BIGINT, group BIGINT")
+    pools = materialize(placed.join(gram_minima(texts).select("node", "sketch"), "node"))
+    found = line_dedup._links_in_pools(pools, texts.toDF("node", "line"), line_dedup.FuzzyLines()).collect()
+
+    members = placed.join(texts, "node").select("pool", "group", "text")
+    pairs = members.toDF("pool", "src", "a").join(members.toDF("pool", "dst", "b"), "pool").where("src < dst")
+    similar = pairs.where("levenshtein(a, b) <= greatest(length(a), length(b)) DIV 10").select("src", "dst")
+    expected = set(map(tuple, similar.collect()))
+    assert 20 < len(expected) < 150 and {tuple(sorted(link)) for link in found} == expected
+
+
+@pytest.mark.parametrize("one_task_lines, expected", [(42, [0, 41]), (41, list(range(42)))])
+def test_lines_without_a_plausible_partner_leave_a_crowded_bucket(spark, monkeypatch, one_task_lines, expected):
+    monkeypatch.setattr(line_dedup, "_ONE_TASK_BUCKET_LINES", one_task_lines, raising=False)
+    draw = random.Random(4)
+    words = sentence(draw, 100).split()
+    # The same words in any order share all blocks of the fingerprint.
+    reordered = [" ".join(draw.sample(words, len(words))) for _ in range(41)]
+    lines = documents(spark, [*reordered, reordered[0].upper()]).toDF("node", "line")
+    crowded = line_dedup._search(lines, 100, line_dedup.FuzzyLines()).where("other IS NULL")
+    assert sorted(row.node for row in crowded.collect()) == expected
