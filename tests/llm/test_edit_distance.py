@@ -34,3 +34,12 @@ def test_what_two_huge_lines_share_at_their_ends_takes_no_quadratic_time(spark):
     began = time.monotonic()
     assert [row[0] for row in frame.select(FuzzyLines().links(frame.a, frame.b)).collect()] == [True, False]
     assert time.monotonic() - began < 20
+
+
+def test_a_low_limit_takes_no_quadratic_time_on_huge_texts_that_differ_at_both_ends(spark):
+    line = sentence(random.Random(2), 50_000)[:250_000]
+    frame = spark.createDataFrame([(f"é {line}", f"{line} 漢", most) for most in (3, 4)], "a STRING, b STRING, most INT")
+    began = time.monotonic()
+    verdicts = frame.select(edit_distance.within_distance(frame.a, frame.b, frame.most)).collect()
+    assert [row[0] for row in verdicts] == [False, True]
+    assert time.monotonic() - began < 20
